@@ -1,6 +1,6 @@
 """Measuring the logged decisions against users' feedback. A decision's truth is its latest label of 0 or 1."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msgscan.functions import stats
@@ -40,11 +40,13 @@ def misclassified_messages(spark: SparkSession, data_dir: str, output_dir: str |
     """Export every wrongly decided message with its error type, as CSV for people to go through."""
     output = OutputFolder(spark, "misclassified_messages", output_dir)
     wrong = materialize(feedback.wrong_decisions(*_log_and_feedback(spark, data_dir)))
-    counts = Observation()
-    false_positives, false_negatives = (F.count_if(F.col("truth") == truth) for truth in (0, 1))
-    counted = wrong.observe(counts, F.count("*").alias("total"), false_positives.alias("false_positives"), false_negatives.alias("false_negatives"))
-    output.export("misclassified.csv", counted)
-    output.figures("error_counts", counts.get)
+    output.export("misclassified.csv", wrong)
+    counts = wrong.agg(
+        F.count("*").alias("total"),
+        F.count_if(F.col("truth") == 0).alias("false_positives"),
+        F.count_if(F.col("truth") == 1).alias("false_negatives"),
+    )
+    output.figures("error_counts", counts.first().asDict())
     return wrong
 
 

@@ -1,6 +1,6 @@
 """Bringing labelled messages in, and making them fit for training."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msgscan.functions.text import whole_number
@@ -38,12 +38,9 @@ def validate_labelled(spark: SparkSession, data_dir: str, output_dir: str | None
     rows = read_table(spark, data_dir, "labelled_messages", labelled.REQUIRED_COLUMNS)
     checked = labelled.with_problems(rows)
     output.export("valid_rows.parquet", checked.where("is_valid").select(*rows.columns, "sent_at"))
-
-    counts = Observation()
+    quarantine = output.table("quarantine", checked.where(~F.col("is_valid")).select(*rows.columns, "problems"))
     per_problem = (F.count_if(F.array_contains("problems", name)).alias(name) for name in labelled.PROBLEMS)
-    quarantined = checked.where(~F.col("is_valid")).select(*rows.columns, "problems")
-    output.export("quarantine.parquet", quarantined.observe(counts, F.count("*").alias("quarantined"), *per_problem))
-    output.figures("problem_counts", counts.get)
+    output.figures("problem_counts", quarantine.agg(F.count("*").alias("quarantined"), *per_problem).first().asDict())
     return checked.select("row_id", "sent_at", "problems", "is_valid")
 
 

@@ -27,13 +27,13 @@ def label_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def start_labelling(feedback: DataFrame, labels: KeyedTable, set_aside_path: str, run: StreamRun) -> list[StreamingQuery]:
     """Keep each logged decision's latest label current, and set aside the feedback that can't be used."""
-    latest = F.max_by(F.struct(*FEEDBACK_ORDER, "user_label", "message"), F.struct(*FEEDBACK_ORDER))
+    latest = F.max_by(F.struct("log_id", *FEEDBACK_ORDER, "user_label", "message"), F.struct(*FEEDBACK_ORDER))
     current = (
         feedback.where(is_usable())
         .dropDuplicates(["feedback_id"])
         .groupBy("log_id")
         .agg(latest.alias("latest"), F.count("*").alias("votes"), (F.min("user_label") < F.max("user_label")).alias("disputed"))
-        .select("log_id", "latest.*", "votes", "disputed")
+        .select("latest.*", "votes", "disputed")
     )
     return [
         run.branch("labels").for_each_batch(current, labels.upsert, mode="update"),
