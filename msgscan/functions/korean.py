@@ -24,8 +24,8 @@ _END = "(?![^ ])"
 
 # Forms of the copula, and the endings that close or link a predicate. ᆸ and ᆻ are syllable-final consonants.
 _COPULAS = "입니다|입니까|이에요|예요|이며|이었습니다"
-_ENDINGS = "습니다|습니까|ᆸ니다|ᆸ니까|으?십시오|으?세요|어요|아요|네요|지만|는데|거나|으?려면|으?면서|으면"
-_TENSES = "(?:으?셨|으?시)?(?:았|었|였)?(?:겠)?"
+_ENDINGS = "습니다|습니까|ᆸ니다|ᆸ니까|어요|아요|네요|지만|는데|거나|으면|(?:으)?(?:십시오|세요|려면|면서|시면|셔서)"
+_TENSES = "(?:(?:으)?(?:셨|시))?(?:았|었|였)?(?:겠)?"
 # Particles of two syllables, then those of one that follow a consonant, a vowel, or either.
 _LONG_PARTICLES = "에서|에게|한테|께서|까지|부터|보다|처럼|으로|마다"
 _AFTER_CONSONANT = "이|은|을|과"

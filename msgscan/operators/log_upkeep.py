@@ -1,6 +1,6 @@
 """Keeping the stored detection log and its daily statistics in shape."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +23,19 @@ class DailyStats:
     def __init__(self, spark: SparkSession, path: str):
         self._table = KeyedTable(spark, path, self.SCHEMA, ["log_date", "message_type"])
 
-    def merge(self, log_rows: DataFrame, load: str) -> None:
-        """Add a load of log rows to the days that it touches, unless a load of this name was merged before."""
+    def merge_until(self, log: DataFrame, end: datetime | None = None) -> None:
+        """Add the log rows stored since the last load and before `end`, by default all of them.
+
+        A load is named after its end, so the table itself tells where to go on, and no row is added twice.
+        """
+        start = max(map(int, self._table.loads()), default=None)
+        stored_at = F.col("stored_at")
+        pending = log if start is None else log.where(stored_at >= F.timestamp_micros(F.lit(start)))
+        stop = times.epoch_micros(end) if end else pending.agg(F.unix_micros(F.max(stored_at)) + 1).first()[0]
+        if stop is not None and (start is None or stop > start):
+            self._merge(pending.where(stored_at < F.timestamp_micros(F.lit(stop))), load=str(stop))
+
+    def _merge(self, log_rows: DataFrame, load: str) -> None:
         score = F.when(stats.is_score("spam_score"), F.col("spam_score"))
         increments = log_rows.groupBy(
             times.day_of("detected_at").alias("log_date"), stats.or_unknown(F.upper("message_type")).alias("message_type")

@@ -8,7 +8,6 @@ from msgscan.functions.judge import is_spam_class
 from msgscan.operators.profile import per_group_and_overall
 from msgscan.session import materialize
 
-REQUIRED_COLUMNS = ("content", "human_class", "ai_class")
 CONTACT_PATTERNS = {"url": text.URL_HINT, "phone": text.PHONE}
 
 

@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 
 from msgscan.functions import judge as wording
 from msgscan.operators import judging, sampling
-from msgscan.operators.reported import REQUIRED_COLUMNS
 from msgscan.session import materialize, spread
 from msgscan.sources.judges import HostedJudge, Judge, RecordedJudge
 from msgscan.sources.outputs import OutputFolder
 from msgscan.sources.stored import StoredTable
-from msgscan.sources.tables import read_table
+from msgscan.sources.tables import REQUIRED_REPORT_COLUMNS, read_table
 
 MAIN_JUDGE = "alpha"
 
@@ -67,7 +66,7 @@ def judge_sample(
 ) -> DataFrame:
     """Try a judge on a random sample of reports, and compare its verdicts with the human and machine classes."""
     output = OutputFolder(spark, "judge_sample", output_dir)
-    reports = read_table(spark, data_dir, "spam_reports", REQUIRED_COLUMNS)
+    reports = read_table(spark, data_dir, "spam_reports", REQUIRED_REPORT_COLUMNS)
     sample = materialize(sampling.uniform_sample(reports, "seq_no", size, seed))
     matches = {"matches_human": judging.agrees_with("human_class"), "matches_ai": judging.agrees_with("ai_class")}
     judged = judging.with_verdicts(sample, judge or _recorded_judge(spark, data_dir)).withColumns(matches)
@@ -84,7 +83,7 @@ def judge_all_reports(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     started_at = datetime.now(UTC)
     output = OutputFolder(spark, "judge_all_reports", output_dir)
-    reports = read_table(spark, data_dir, "spam_reports", REQUIRED_COLUMNS)
+    reports = read_table(spark, data_dir, "spam_reports", REQUIRED_REPORT_COLUMNS)
     judge = judge or _recorded_judge(spark, data_dir)
     verdicts = StoredTable(spark, output.path(f"verdicts/{judge.name}"), judging.VERDICT_SCHEMA)
     judging.judge_pending(reports, judge, verdicts)

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,10 +46,9 @@ def daily_stats_upsert(
 ) -> DataFrame:
     """Keep the stored daily statistics current, merging the log load by load as it was stored, late rows included."""
     daily = log_upkeep.DailyStats(spark, OutputFolder(spark, "daily_stats_upsert", output_dir).path("daily_stats"))
-    log, stored_at = read_table(spark, data_dir, "detection_log"), F.col("stored_at")
-    for start, end in pairwise([None, *sorted(load_cuts), None]):
-        load = log.where(stored_at >= start if start else F.lit(True)).where(stored_at < end if end else F.lit(True))
-        daily.merge(load, f"from_{start:%Y%m%dT%H%M%S}" if start else "first")
+    log = read_table(spark, data_dir, "detection_log")
+    for end in (*sorted(load_cuts), None):
+        daily.merge_until(log, end)
     return daily.read()
 
 

@@ -9,7 +9,7 @@ from msgscan.models.learning import part
 from msgscan.operators import metrics, profile, reported, sampling
 from msgscan.session import materialize, spread
 from msgscan.sources.outputs import OutputFolder
-from msgscan.sources.tables import read_table
+from msgscan.sources.tables import REQUIRED_REPORT_COLUMNS, read_table
 
 
 def report_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +21,7 @@ def report_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_analysis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Counts, lengths, link and phone shares and the machine's agreement per human class, also as a text report."""
     output = OutputFolder(spark, "report_analysis", output_dir)
-    reports = read_table(spark, data_dir, "spam_reports", reported.REQUIRED_COLUMNS)
+    reports = read_table(spark, data_dir, "spam_reports", REQUIRED_REPORT_COLUMNS)
     analysis = materialize(reported.class_analysis(reports))
     shape = {"rows": analysis.agg(F.max("n")).first()[0], "columns": len(reports.columns)}
     figures = output.embed("class_figures", analysis.orderBy(F.desc("n"), "human_class"))
@@ -61,7 +61,7 @@ def report_classifier(
 ) -> DataFrame:
     """Learn spam against non-spam from the reports' human classes, and report the quality and the top words."""
     output = OutputFolder(spark, "report_classifier", output_dir)
-    reports = reported.with_features(spread(read_table(spark, data_dir, "spam_reports", reported.REQUIRED_COLUMNS)))
+    reports = reported.with_features(spread(read_table(spark, data_dir, "spam_reports", REQUIRED_REPORT_COLUMNS)))
     examples = reports.select(F.col("seq_no").alias("row_id"), "is_spam", F.col("content").alias("message"))
     examples = sampling.split(examples, "row_id", test_size=test_size, validation_size=0, seed=seed)
     model = ForestModel.fit(part(examples, "train"), ForestSettings(min_split=2, balanced=False, plain_words=True, seed=seed))

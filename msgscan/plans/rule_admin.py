@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from msgscan.operators import blacklist, rule_analysis, rules
 from msgscan.operators.screening import SPAM_THRESHOLD
-from msgscan.plans.screening import validated
+from msgscan.plans.common import validated
 from msgscan.session import spread
 from msgscan.sources.outputs import OutputFolder
 from msgscan.sources.stored import StoredTable

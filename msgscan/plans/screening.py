@@ -1,28 +1,19 @@
 """Checking the traffic against rules, the blacklist and the model."""
 
-import logging
 from collections.abc import Callable, Mapping
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msgscan.functions import stats
+from msgscan.models.registry import ModelRegistry
 from msgscan.operators import blacklist, matching, rules, screening
-from msgscan.plans.classifier import serving_registry
+from msgscan.plans.common import serving_registry, validated
 from msgscan.session import materialize
 from msgscan.sources.outputs import OutputFolder
 from msgscan.sources.stored import StoredTable
-from msgscan.sources.tables import read_table, read_traffic
-
-logger = logging.getLogger(__name__)
-
-
-def validated(all_rules: DataFrame, output: OutputFolder) -> DataFrame:
-    """The usable rules. The others are reported, each with its cause."""
-    unusable = output.embed("unusable_rules", rules.unusable(all_rules).orderBy("rule_id"))
-    if unusable:
-        logger.warning("Some rules can't be used; see %s", output.document("unusable_rules", {"rules": unusable}))
-    return rules.usable(all_rules)
+from msgscan.sources.tables import SCHEMAS, read_table, read_traffic, small_table
 
 
 def _log_new_messages(output: OutputFolder, data_dir: str, decide: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -73,6 +64,20 @@ def screen_messages_hybrid(
     )
 
 
+def try_message(
+    spark: SparkSession, data_dir: str, message: str, sender: str | None = None, model_path: str | None = None
+) -> DataFrame:
+    """Show what the filters would make of one message sent now, without logging it."""
+    row = (0, datetime.now(UTC), None, sender, None, None, message)
+    messages = small_table(spark, [row], SCHEMAS["relay_messages"])
+    if model_path:
+        messages = ModelRegistry(spark, model_path).load().score(messages)
+    usable = rules.usable(read_table(spark, data_dir, "filter_rules"))
+    entries = read_table(spark, data_dir, "sender_blacklist")
+    decision = screening.screen(messages, usable, entries, model_weight=1.0 if model_path else None)
+    return decision.select("is_spam", "spam_score", "details", "detected_patterns")
+
+
 def route_by_policy(
     spark: SparkSession,
     data_dir: str,

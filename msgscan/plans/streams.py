@@ -7,8 +7,7 @@ Run again with the same `output_dir`, a job resumes where it stopped. For live i
 from pyspark.sql import DataFrame, SparkSession
 
 from msgscan.operators import screening
-from msgscan.plans.classifier import serving_registry
-from msgscan.plans.screening import validated
+from msgscan.plans.common import serving_registry, validated
 from msgscan.sources.outputs import OutputFolder
 from msgscan.sources.stored import StoredTable
 from msgscan.sources.tables import read_table

@@ -20,9 +20,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
+def as_uri(spark: SparkSession, path: str) -> str:
     system, located = _locate(spark, path)
-    return system.isDirectory(located)
+    return system.makeQualified(located).toUri().toASCIIString()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

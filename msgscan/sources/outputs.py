@@ -6,11 +6,13 @@ import posixpath
 import uuid
 from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from msgscan.session import shared_folder
 from msgscan.sources import filesystem
+from msgscan.sources.workbooks import write_workbooks
 
 logger = logging.getLogger(__name__)
 
@@ -36,6 +38,7 @@ def save_table(rows: DataFrame, path: str, stamped: bool = True) -> str:
         ".parquet": rows.write.parquet,
         ".json": rows.write.json,
         ".jsonl": rows.write.json,
+        ".xlsx": partial(write_workbooks, rows),
     }
     stem, extension = posixpath.splitext(path)
     if extension not in writers:

@@ -37,8 +37,9 @@ class StoredTable:
     def exists(self) -> bool:
         return bool(self._writes())
 
-    def holds(self, load: str) -> bool:
-        return any(write.load == load for write in self._writes())
+    def loads(self) -> list[str]:
+        """The names of the loads that were written, oldest first."""
+        return [write.load for write in self._writes() if write.load]
 
     def write_count(self) -> int:
         """How many writes the table has seen."""
@@ -59,7 +60,7 @@ class StoredTable:
         self._write(rows, "whole", load)
 
     def _write(self, rows: DataFrame, kind: str, load: str) -> None:
-        if load and self.holds(load):
+        if load and load in self.loads():
             return
         name = f"{self.write_count() + 1:08d}-{kind}-{uuid.uuid4().hex[:8]}-{quote(load, safe='')}"
         columns = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)]
@@ -87,8 +88,8 @@ class KeyedTable:
         self.key = list(key)
         self.compact_every = compact_every
 
-    def holds(self, load: str) -> bool:
-        return self._changes.holds(load)
+    def loads(self) -> list[str]:
+        return self._changes.loads()
 
     def read(self) -> DataFrame:
         return self._newest(self._changes.read()).drop("write_no")

@@ -40,6 +40,7 @@ SCHEMAS = {
         edit_id bigint, rule_id bigint, edited_at timestamp, edit_type string, kind string, rule_text string,
         weight double, description string""",
 }
+REQUIRED_REPORT_COLUMNS = ("content", "human_class", "ai_class")
 
 
 def require_columns(rows: DataFrame, *names: str) -> None:

@@ -1,4 +1,4 @@
-"""Loading many Excel workbooks into one table. The files are parsed on the executors, each of them once."""
+"""Folders of Excel workbooks as tables. The files are parsed and written on the executors."""
 
 import logging
 import re
@@ -7,17 +7,21 @@ from dataclasses import dataclass
 from itertools import batched
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from msgscan.session import materialize, spread
-from msgscan.sources.xlsx import first_sheet_rows
+from msgscan.sources import filesystem
+from msgscan.sources.xlsx import first_sheet_rows, workbook_bytes
 
 logger = logging.getLogger(__name__)
 
 WORKBOOK_PATTERN = "*.xlsx"
 MAX_COLUMNS = 16_384
+ROWS_PER_WORKBOOK = 100_000
 _HEADER_ROW = 1
 _ROWS_PER_BATCH = 5_000
 _PARSED_SCHEMA = pa.schema(
@@ -88,6 +92,26 @@ def cell(header: str) -> Column:
     return F.try_element_at("cells", F.lit(header))
 
 
+def write_workbooks(rows: DataFrame, folder: str, rows_per_workbook: int = ROWS_PER_WORKBOOK) -> None:
+    """Write a new folder of workbooks. A task that is run again writes the same file names, so no row comes twice."""
+    spark, headers = rows.sparkSession, rows.columns
+    if filesystem.exists(spark, folder):
+        raise FileExistsError(folder)
+    filesystem.make_folder(spark, folder)
+    address = filesystem.as_uri(spark, folder)
+
+    def write_partition(partition: Iterator) -> None:
+        system, path = FileSystem.from_uri(address)
+        for number, chunk in enumerate(batched(partition, rows_per_workbook)):
+            name = f"part-{TaskContext.get().partitionId():05d}-{number:03d}.xlsx"
+            with system.open_output_stream(f"{path}/{name}") as file:
+                file.write(workbook_bytes([headers, *chunk]))
+
+    instants = {name: F.col(name).cast("string") for name, kind in rows.dtypes if kind == "timestamp"}
+    rows.withColumns(instants).foreachPartition(write_partition)
+    filesystem.write_text(spark, filesystem.join(folder, "_SUCCESS"), "")
+
+
 def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files = (file for batch in batches for file in zip(batch["file_name"], batch["file_bytes"]))
     records = (record for name, content in files for record in _parse_file(name.as_py(), content.as_py()))

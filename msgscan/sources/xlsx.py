@@ -1,17 +1,43 @@
-"""The cells of one XLSX file, read with the standard library."""
+"""Reading and writing the cells of one XLSX file with the standard library."""
 
 import io
+import math
 import posixpath
 import re
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import datetime, timedelta
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
+from xml.sax.saxutils import escape
 
 # The ids of the format's built-in date and time number formats.
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 
+# The fixed parts of a workbook with a single sheet.
+_STANDARD = "http://schemas.openxmlformats.org"
+_SHEET_NAMESPACE = f"{_STANDARD}/spreadsheetml/2006/main"
+_LINK_NAMESPACE = f"{_STANDARD}/officeDocument/2006/relationships"
+_CONTENT_TYPE = "application/vnd.openxmlformats-officedocument.spreadsheetml"
+_LINK = (
+    f'<Relationships xmlns="{_STANDARD}/package/2006/relationships">'
+    f'<Relationship Id="rId1" Type="{_LINK_NAMESPACE}/{{kind}}" Target="{{target}}"/></Relationships>'
+)
+_FIXED_PARTS = {
+    "[Content_Types].xml": (
+        f'<Types xmlns="{_STANDARD}/package/2006/content-types">'
+        '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
+        f'<Override PartName="/xl/workbook.xml" ContentType="{_CONTENT_TYPE}.sheet.main+xml"/>'
+        f'<Override PartName="/xl/worksheets/sheet1.xml" ContentType="{_CONTENT_TYPE}.worksheet+xml"/></Types>'
+    ),
+    "_rels/.rels": _LINK.format(kind="officeDocument", target="xl/workbook.xml"),
+    "xl/_rels/workbook.xml.rels": _LINK.format(kind="worksheet", target="worksheets/sheet1.xml"),
+    "xl/workbook.xml": (
+        f'<workbook xmlns="{_SHEET_NAMESPACE}" xmlns:r="{_LINK_NAMESPACE}">'
+        '<sheets><sheet name="Sheet1" sheetId="1" r:id="rId1"/></sheets></workbook>'
+    ),
+}
+
 
 def first_sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
     """Each non-empty row of the first tab: its number, and its non-empty cells as text by column number."""
@@ -31,6 +57,29 @@ def first_sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
                 yield row_no, cells
 
 
+def workbook_bytes(rows: Iterable[Sequence]) -> bytes:
+    """A workbook whose one sheet holds the rows. Values other than numbers and booleans are written as text."""
+    content = io.BytesIO()
+    cells = "".join(f"<row>{''.join(map(_cell_xml, row))}</row>" for row in rows)
+    sheet = f'<worksheet xmlns="{_SHEET_NAMESPACE}"><sheetData>{cells}</sheetData></worksheet>'
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for name, part in {**_FIXED_PARTS, "xl/worksheets/sheet1.xml": sheet}.items():
+            archive.writestr(name, part)
+    return content.getvalue()
+
+
+def _cell_xml(value: object) -> str:
+    if value is None:
+        return "<c/>"
+    if isinstance(value, bool):
+        return f'<c t="b"><v>{value:d}</v></c>'
+    if isinstance(value, int | float) and math.isfinite(value):
+        return f"<c><v>{value}</v></c>"
+    # XML can't hold control characters, so the format spells them _xHHHH_.
+    text = re.sub(r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]", lambda found: f"_x{ord(found[0]):04X}_", str(value))
+    return f'<c t="inlineStr"><is><t xml:space="preserve">{escape(text, {"\r": "&#13;"})}</t></is></c>'
+
+
 class _Workbook:
     """What a sheet's cells point to: shared strings and number formats."""
 

@@ -6,6 +6,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from statistics import fmean
 
 import duckdb
 import pyarrow as pa
@@ -75,6 +76,12 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
         assert all(map(same, got.values(), wanted.values())), f"{got} instead of {wanted}"
 
 
+def roc_area(rows: list[dict], label: str) -> float:
+    """The share of spam and non-spam pairs that `spam_probability` puts in the right order, ties counting half."""
+    ham, spam = ([row["spam_probability"] for row in rows if row[label] == value] for value in (0, 1))
+    return fmean((high > low) + (high == low) / 2 for high in spam for low in ham)
+
+
 def only(folder: Path, pattern: str) -> Path:
     (found,) = folder.glob(pattern)
     return found
