@@ -52,7 +52,9 @@ def tagged_morphemes(message: Column | str) -> Column:
     """The normalised text as morphemes between spaces, with a tag after each predicate and particle."""
     analysed = text.decompose(text.normalize(message))
     for pattern, replacement in _REWRITES:
-        analysed = F.regexp_replace(analysed, unicodedata.normalize("NFD", pattern), unicodedata.normalize("NFD", replacement))
+        analysed = F.regexp_replace(
+            analysed, unicodedata.normalize("NFD", pattern), unicodedata.normalize("NFD", replacement)
+        )
     return text.compose(analysed)
 
 

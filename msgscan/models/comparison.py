@@ -40,7 +40,9 @@ def compare_models(train: DataFrame, test: DataFrame) -> DataFrame:
         started = time.monotonic()
         model = learner.fit(train_rows)
         trained = time.monotonic()
-        outcomes = model.transform(test_rows).select(F.col("is_spam").alias("truth"), (F.col("prediction") == 1).alias("flagged"))
+        outcomes = model.transform(test_rows).select(
+            F.col("is_spam").alias("truth"), (F.col("prediction") == 1).alias("flagged")
+        )
         quality = metrics.decision_quality(outcomes).first()
         results.append((name, *quality, trained - started, 1000 * (time.monotonic() - trained) / max(quality.n, 1)))
     return small_table(train.sparkSession, results, RESULT_SCHEMA)

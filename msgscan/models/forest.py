@@ -46,7 +46,9 @@ class ForestSettings:
     def prepare(self, documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         """The weighted training rows of the documents that `vocabulary` was fitted on."""
         weight = _balancing_weight(documents) if self.balanced else F.lit(1.0)
-        return training_rows(self.vectorize(documents, vocabulary), vocabulary.documents, "features", weight.alias("weight"))
+        return training_rows(
+            self.vectorize(documents, vocabulary), vocabulary.documents, "features", weight.alias("weight")
+        )
 
     def learner(self) -> RandomForestClassifier:
         # MLlib limits the size of leaves, not of splits. Two leaves of half `min_split` need a node of at least that.

@@ -34,7 +34,9 @@ def training_rows(examples: DataFrame, row_count: int, *columns: Column | str) -
     cores = examples.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(cores, math.ceil(row_count / _FEWEST_ROWS_PER_TASK)), math.ceil(row_count / _MOST_ROWS_PER_TASK))
     label = F.col("is_spam").cast("double").alias("label", metadata=_TWO_CLASSES)
-    return materialize(examples.select("row_id", label, *columns).repartition(tasks, "row_id").sortWithinPartitions("row_id"))
+    return materialize(
+        examples.select("row_id", label, *columns).repartition(tasks, "row_id").sortWithinPartitions("row_id")
+    )
 
 
 def with_prediction(rows: DataFrame, probability: Column) -> DataFrame:
@@ -52,5 +54,7 @@ def classify(model: ProbabilisticClassificationModel, rows: DataFrame) -> DataFr
 def as_outcomes(scored: DataFrame, label: str = "is_spam") -> DataFrame:
     """Scored examples under the column names that the metrics read."""
     return scored.select(
-        F.col(label).alias("truth"), (F.col("prediction") == 1).alias("flagged"), F.col("spam_probability").alias("score")
+        F.col(label).alias("truth"),
+        (F.col("prediction") == 1).alias("flagged"),
+        F.col("spam_probability").alias("score"),
     )

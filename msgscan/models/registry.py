@@ -24,7 +24,9 @@ class ModelRegistry:
         version = len(self._records("versions")) + 1
         folder = f"models/version-{version}-{uuid.uuid4().hex[:8]}"
         model.save(self.spark, filesystem.join(self.path, folder))
-        entry = {"version": version, "name": name, "trained_at": _now(), "metrics": dict(metrics or {}), "folder": folder}
+        entry = {
+            "version": version, "name": name, "trained_at": _now(), "metrics": dict(metrics or {}), "folder": folder
+        }
         self._add_record("versions", version, entry)
         return version
 

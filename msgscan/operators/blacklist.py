@@ -45,7 +45,9 @@ def clean_feed(feed: DataFrame) -> DataFrame:
     problem = F.when(~stats.holds(F.col("sender").rlike(r"\A[0-9]+\z")), "bad_sender").when(
         (text.or_empty("expires_text") != "") & F.col("expires_at").isNull(), "bad_expiry"
     )
-    parsed = {"sender": F.translate("sender_text", "- ", ""), "expires_at": times.parse_instant("expires_text", "T", "Z")}
+    parsed = {
+        "sender": F.translate("sender_text", "- ", ""), "expires_at": times.parse_instant("expires_text", "T", "Z")
+    }
     return feed.withColumns(parsed).withColumn("problem", problem)
 
 
@@ -87,7 +89,9 @@ class SenderSummary:
 
     def with_answer(self, senders: DataFrame) -> DataFrame:
         """Add `maybe_listed` to distinct senders. It is true for every sender on the blacklist."""
-        asked = lookup_join(senders.withColumn("word_no", self._word_no(self.word_count)), self.words, "word_no", "sender")
+        asked = lookup_join(
+            senders.withColumn("word_no", self._word_no(self.word_count)), self.words, "word_no", "sender"
+        )
         all_bits_set = F.col("word").bitwiseAND(self._bits()) == self._bits()
         return asked.select(*senders.columns, stats.holds(all_bits_set).alias("maybe_listed"))
 

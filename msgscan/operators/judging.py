@@ -38,7 +38,9 @@ def with_verdicts(reports: DataFrame, judge: Judge) -> DataFrame:
     return read_verdicts(reports.join(judge.ask(reports), "seq_no", "left")).drop("reply", "body")
 
 
-def judge_pending(reports: DataFrame, judge: Judge, verdicts: StoredTable, reports_per_step: int = REPORTS_PER_STEP) -> None:
+def judge_pending(
+    reports: DataFrame, judge: Judge, verdicts: StoredTable, reports_per_step: int = REPORTS_PER_STEP
+) -> None:
     """Store a verdict for each report that has none yet.
 
     The work is done in up to `MAX_STEPS` even steps that are stored one by one, so a stopped run loses one at most.
@@ -126,7 +128,9 @@ def compare_judges(reports: DataFrame, replies: DataFrame) -> DataFrame:
         )
     )
     cost = calls.groupBy(*setup).agg(
-        F.count("*").alias("calls"), F.avg("seconds").alias("mean_seconds"), *(stats.total(name).alias(name) for name in usage)
+        F.count("*").alias("calls"),
+        F.avg("seconds").alias("mean_seconds"),
+        *(stats.total(name).alias(name) for name in usage),
     )
     is_ham = ~wording.is_spam_class("human_class")
     false_alarms = F.count_if(is_ham & (F.col("verdict") == wording.SPAM))

@@ -16,7 +16,9 @@ def with_problems(labelled: DataFrame) -> DataFrame:
     checks = (text.is_blank("message"), ~stats.holds(stats.is_label("is_spam")), F.col("sent_at").isNull())
     return (
         labelled.withColumn("sent_at", times.parse_instant("sent_time"))
-        .withColumn("problems", F.array_compact(F.array(*(F.when(failed, name) for name, failed in zip(PROBLEMS, checks)))))
+        .withColumn(
+            "problems", F.array_compact(F.array(*(F.when(failed, name) for name, failed in zip(PROBLEMS, checks))))
+        )
         .withColumn("is_valid", F.size("problems") == 0)
     )
 
@@ -25,5 +27,10 @@ def without_personal_data(rows: DataFrame, text_column: str) -> DataFrame:
     """Replace the text column by `masked`, and count the `urls`, `emails` and `phones` that were removed."""
     rows = rows.withColumnRenamed(text_column, "masked")
     for name, pattern in text.MASKS.items():
-        rows = rows.withColumns({f"{name.lower()}s": text.match_count(text.or_empty("masked"), pattern), "masked": text.mask("masked", name)})
+        rows = rows.withColumns(
+            {
+                f"{name.lower()}s": text.match_count(text.or_empty("masked"), pattern),
+                "masked": text.mask("masked", name),
+            }
+        )
     return rows

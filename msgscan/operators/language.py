@@ -59,7 +59,9 @@ def likely_typos(messages: DataFrame, row_id: str, message: str) -> DataFrame:
     of each other to be judged this way.
     """
     words = materialize(
-        messages.select(row_id, F.explode(text.matches(text.decompose(text.normalize(message)), r"\p{L}+")).alias("word"))
+        messages.select(
+            row_id, F.explode(text.matches(text.decompose(text.normalize(message)), r"\p{L}+")).alias("word")
+        )
         .where(F.length("word").between(_SHORTEST_CHECKED, _LONGEST_CHECKED))
         .groupBy("word")
         .agg(F.count("*").alias("uses"), F.min(row_id).alias(row_id))

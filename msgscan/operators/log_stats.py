@@ -26,7 +26,9 @@ def decision_counts() -> list[Column]:
     ]
 
 
-def search(log: DataFrame, first: date | None, last: date | None, is_spam: bool | None, page: int, limit: int) -> DataFrame:
+def search(
+    log: DataFrame, first: date | None, last: date | None, is_spam: bool | None, page: int, limit: int
+) -> DataFrame:
     """One page of the matching rows, oldest first, each with its number and the total of all matches."""
     if page < 1 or limit < 1:
         raise ValueError("Page and limit count from 1")
@@ -56,7 +58,9 @@ def period_report(log: DataFrame) -> DataFrame:
         F.count_if(detected & (F.col("action_taken") == BLOCKED)).alias("blocked"),
     )
     starts = {"day": F.col("day"), "week": F.trunc("day", "week"), "month": F.trunc("day", "month")}
-    periods = (F.struct(F.lit(name).alias("period_type"), start.alias("period_start")) for name, start in starts.items())
+    periods = (
+        F.struct(F.lit(name).alias("period_type"), start.alias("period_start")) for name, start in starts.items()
+    )
     period = Window.partitionBy("period_type", "period_start")
     return (
         daily.select("*", F.inline(F.array(*periods)))

@@ -14,7 +14,7 @@ RETENTION_DAYS = 90
 
 
 class DailyStats:
-    """Counts per UTC day and message type. They are stored as sums, so a load adds to them without rereading the log."""
+    """Counts per UTC day and message type, stored as sums so that a load adds to them without rereading the log."""
 
     SCHEMA = """
         log_date date, message_type string, checked bigint, detections bigint, failed bigint, blocked bigint,
@@ -38,7 +38,8 @@ class DailyStats:
     def _merge(self, log_rows: DataFrame, load: str) -> None:
         score = F.when(stats.is_score("spam_score"), F.col("spam_score"))
         increments = log_rows.groupBy(
-            times.day_of("detected_at").alias("log_date"), stats.or_unknown(F.upper("message_type")).alias("message_type")
+            times.day_of("detected_at").alias("log_date"),
+            stats.or_unknown(F.upper("message_type")).alias("message_type"),
         ).agg(
             *decision_counts(),
             F.count_if(F.col("is_spam").isNull()).alias("failed"),
@@ -48,7 +49,8 @@ class DailyStats:
         self._table.upsert(self._table.plus(increments), load)
 
     def read(self) -> DataFrame:
-        return self._table.read().withColumn("mean_score", stats.ratio("score_sum", "scored")).drop("scored", "score_sum")
+        sums = self._table.read()
+        return sums.withColumn("mean_score", stats.ratio("score_sum", "scored")).drop("scored", "score_sum")
 
 
 class LogCopy:

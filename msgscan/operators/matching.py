@@ -21,7 +21,9 @@ from msgscan.session import materialize
 RULES_PER_PASS = 20_000
 
 
-def with_hits(rows: DataFrame, rules: DataFrame, text: str = "message", rules_per_pass: int = RULES_PER_PASS) -> DataFrame:
+def with_hits(
+    rows: DataFrame, rules: DataFrame, text: str = "message", rules_per_pass: int = RULES_PER_PASS
+) -> DataFrame:
     """Add `hits`: the rows of the usable `rules` that hit the text, as structs in the order of the rule ids.
 
     At most `rules_per_pass` rules travel with a task. More rules take further passes over the texts.

@@ -39,7 +39,9 @@ def _count_per_score(outcomes: DataFrame, by: Sequence[str], *more: Column) -> D
     )
 
 
-def _as_thresholds(levels: DataFrame, by: Sequence[str], sums: Sequence[str] = (), maxima: Sequence[str] = ()) -> DataFrame:
+def _as_thresholds(
+    levels: DataFrame, by: Sequence[str], sums: Sequence[str] = (), maxima: Sequence[str] = ()
+) -> DataFrame:
     """Add to each distinct score the spam (`caught`) and non-spam (`false_alarms`) that score at least as high."""
     ranked = with_preceding(levels, by, ["score"], ["spam", "ham", *sums], maxima)
     return ranked.withColumns(
@@ -78,9 +80,13 @@ def evaluate(outcomes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def with_error_summary(quality: DataFrame) -> DataFrame:
     """Add the confusion counts as reports show them: a matrix with one row per truth, and the errors by kind."""
     errors = F.struct(
-        (F.col("fp") + F.col("fn")).alias("total"), F.col("fp").alias("false_positives"), F.col("fn").alias("false_negatives")
+        (F.col("fp") + F.col("fn")).alias("total"),
+        F.col("fp").alias("false_positives"),
+        F.col("fn").alias("false_negatives"),
+    )
+    return quality.withColumns(
+        {"confusion_matrix": F.array(F.array("tn", "fp"), F.array("fn", "tp")), "errors": errors}
     )
-    return quality.withColumns({"confusion_matrix": F.array(F.array("tn", "fp"), F.array("fn", "tp")), "errors": errors})
 
 
 def roc_points(outcomes: DataFrame) -> DataFrame:
@@ -118,7 +124,9 @@ def precision_recall_points(outcomes: DataFrame) -> DataFrame:
         (F.col("caught") / (F.col("caught") + F.col("false_alarms"))).alias("precision"),
         F.coalesce(stats.ratio("caught", "spam_total"), F.lit(1.0)).alias("recall"),
     )
-    closing = levels.agg((F.count("*") + 1).alias("point_no"), F.lit(1.0).alias("precision"), F.lit(0.0).alias("recall"))
+    closing = levels.agg(
+        (F.count("*") + 1).alias("point_no"), F.lit(1.0).alias("precision"), F.lit(0.0).alias("recall")
+    )
     return points.unionByName(closing, allowMissingColumns=True)
 
 
@@ -192,5 +200,7 @@ def per_class_report(rows: DataFrame, truth: str, predicted: str) -> DataFrame:
         for row_type, average in averages.items()
     )
     overall = classes.agg(F.array(*summaries).alias("rows")).select(F.inline("rows")).where(F.col("support") > 0)
-    per_class = classes.select(F.lit("class").alias("row_type"), F.col("class_name").cast("string"), *figures, "support")
+    per_class = classes.select(
+        F.lit("class").alias("row_type"), F.col("class_name").cast("string"), *figures, "support"
+    )
     return per_class.unionByName(overall)

@@ -53,7 +53,9 @@ def contact_ratios(reports: DataFrame) -> DataFrame:
     return (
         with_features(reports.where(F.col("human_class").isNotNull()))
         .groupBy("human_class")
-        .agg(F.count("content").alias("contents"), *(F.count_if(f"has_{name}").alias(name) for name in CONTACT_PATTERNS))
+        .agg(
+            F.count("content").alias("contents"), *(F.count_if(f"has_{name}").alias(name) for name in CONTACT_PATTERNS)
+        )
         .unpivot(["human_class", "contents"], list(CONTACT_PATTERNS), "feature", "hits")
         .select("human_class", "feature", "hits", stats.ratio("hits", "contents").alias("ratio"))
     )
@@ -80,4 +82,6 @@ def model_confusion(reports: DataFrame) -> DataFrame:
     classes = counts.select("ai_model", F.explode(F.array("human_class", "ai_class"))).distinct()
     cells = classes.toDF("ai_model", "human_class").join(classes.toDF("ai_model", "ai_class"), "ai_model")
     matrix = cells.join(counts, cell, "left").withColumn("n", stats.or_zero("n"))
-    return matrix.withColumn("row_share", stats.ratio("n", F.sum("n").over(Window.partitionBy("ai_model", "human_class"))))
+    return matrix.withColumn(
+        "row_share", stats.ratio("n", F.sum("n").over(Window.partitionBy("ai_model", "human_class")))
+    )

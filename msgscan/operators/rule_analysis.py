@@ -59,7 +59,9 @@ def changed_decisions(
     is_spam_now = F.col("new_score") >= threshold
     changed = materialize(
         with_hits(messages, both)
-        .select("message_id", "sender", "sent_at", score("in_old").alias("old_score"), score("in_new").alias("new_score"))
+        .select(
+            "message_id", "sender", "sent_at", score("in_old").alias("old_score"), score("in_new").alias("new_score")
+        )
         .where(is_spam_now != (F.col("old_score") >= threshold))
     )
     direction = F.when(is_spam_now, "newly_blocked").otherwise("newly_passed")
@@ -77,7 +79,9 @@ def keyword_suggestions(examples: DataFrame, rules: DataFrame, min_spam_rows: in
     spam_rows, ham_rows = F.col("spam_rows"), F.col("ham_rows")
     candidates = (
         with_hits(examples, keywords)
-        .select("is_spam", no_keyword.alias("missed"), F.explode(F.array_distinct(text.tokens("message"))).alias("token"))
+        .select(
+            "is_spam", no_keyword.alias("missed"), F.explode(F.array_distinct(text.tokens("message"))).alias("token")
+        )
         .where(~F.col("token").isin(*text.MASKS))
         .groupBy("token")
         .agg(

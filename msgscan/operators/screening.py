@@ -28,7 +28,9 @@ def rule_scores(hits: Column) -> dict[str, Column]:
     """keyword_score and pattern_score: the summed weights of the hits of that kind, at most 1."""
 
     def score(kind: str) -> Column:
-        summed = F.aggregate(hits, F.lit(0.0), lambda so_far, hit: so_far + F.when(hit["kind"] == kind, hit["weight"]).otherwise(0.0))
+        summed = F.aggregate(
+            hits, F.lit(0.0), lambda so_far, hit: so_far + F.when(hit["kind"] == kind, hit["weight"]).otherwise(0.0)
+        )
         return F.round(F.least(summed, F.lit(1.0)), SCORE_DECIMALS)
 
     return {"keyword_score": score(rule_ops.KEYWORD), "pattern_score": score(rule_ops.PATTERN)}
@@ -110,11 +112,20 @@ def with_contributions(log: DataFrame) -> DataFrame:
 def rule_decisions(log: DataFrame) -> DataFrame:
     """The log as a flat table of what the rules and the blacklist decided."""
     return with_contributions(log).select(
-        "message_id", "keyword_score", "pattern_score", "blacklisted", "spam_score", "is_spam", "action_taken", "rule_ids"
+        "message_id",
+        "keyword_score",
+        "pattern_score",
+        "blacklisted",
+        "spam_score",
+        "is_spam",
+        "action_taken",
+        "rule_ids",
     )
 
 
-def screen_as_of(messages: DataFrame, rule_versions: DataFrame, instant: str, threshold: float = SPAM_THRESHOLD) -> DataFrame:
+def screen_as_of(
+    messages: DataFrame, rule_versions: DataFrame, instant: str, threshold: float = SPAM_THRESHOLD
+) -> DataFrame:
     """Score each message by those of the usable `rule_versions` that were in force at its own `instant`."""
     _check_threshold(threshold)
     return (
@@ -145,4 +156,6 @@ def route(
     delivered = F.col("action_taken") != BLOCKED
     tagged = F.concat(F.lit(tag), text.or_empty("message"))
     outgoing = F.when(F.col("action_taken") == TAGGED, tagged).when(delivered, F.col("message"))
-    return decisions.withColumn("action_taken", action).withColumns({"delivered": delivered, "outgoing_message": outgoing})
+    return decisions.withColumn("action_taken", action).withColumns(
+        {"delivered": delivered, "outgoing_message": outgoing}
+    )

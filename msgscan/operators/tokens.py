@@ -54,7 +54,10 @@ def term_counts(documents: DataFrame, terms: str = "terms") -> DataFrame:
     in_distinct_part = F.col("place") < F.col("distinct_count")
     return (
         documents.select(terms, F.array_distinct(terms).alias("distinct_terms"))
-        .select(F.size("distinct_terms").alias("distinct_count"), F.posexplode(F.concat("distinct_terms", terms)).alias("place", "term"))
+        .select(
+            F.size("distinct_terms").alias("distinct_count"),
+            F.posexplode(F.concat("distinct_terms", terms)).alias("place", "term"),
+        )
         .groupBy("term")
         .agg(F.count_if(~in_distinct_part).alias("term_count"), F.count_if(in_distinct_part).alias("doc_freq"))
     )

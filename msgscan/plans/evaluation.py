@@ -17,7 +17,9 @@ def _log_and_feedback(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
 
 def _outcomes(log: DataFrame, labels: DataFrame) -> DataFrame:
     scored = feedback.with_truth(log.where(stats.is_score("spam_score")), labels)
-    return scored.select("model_version", "truth", F.col("is_spam").alias("flagged"), F.col("spam_score").alias("score"))
+    return scored.select(
+        "model_version", "truth", F.col("is_spam").alias("flagged"), F.col("spam_score").alias("score")
+    )
 
 
 def evaluation_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -28,7 +30,12 @@ def evaluation_report(spark: SparkSession, data_dir: str, output_dir: str | None
     scoped = outcomes.dropna(subset=["flagged"]).withColumn("model_version", stats.own_and_overall("model_version"))
     report = materialize(
         metrics.evaluate(scoped, ["model_version"]).select(
-            stats.overall_named("model_version").alias("model_version"), "n", *stats.CONFUSION, *stats.QUALITY, "roc_auc", "average_precision"
+            stats.overall_named("model_version").alias("model_version"),
+            "n",
+            *stats.CONFUSION,
+            *stats.QUALITY,
+            "roc_auc",
+            "average_precision",
         )
     )
     versions = output.embed("model_versions", metrics.with_error_summary(report).orderBy("model_version"))
@@ -65,7 +72,9 @@ def threshold_sweep(spark: SparkSession, data_dir: str, metric: str = "f1") -> D
     return metrics.sweep_thresholds(_outcomes(*_log_and_feedback(spark, data_dir)), metric=metric)
 
 
-def threshold_for_false_positive_target(spark: SparkSession, data_dir: str, target: float = feedback.FALSE_POSITIVE_TARGET) -> DataFrame:
+def threshold_for_false_positive_target(
+    spark: SparkSession, data_dir: str, target: float = feedback.FALSE_POSITIVE_TARGET
+) -> DataFrame:
     """Per model version, the threshold that catches the most spam within the false positive target."""
     outcomes = _outcomes(*_log_and_feedback(spark, data_dir)).dropna(subset=["model_version"])
     return metrics.threshold_within_target(outcomes, ["model_version"], target)

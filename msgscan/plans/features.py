@@ -31,7 +31,9 @@ def tfidf_sublinear(spark: SparkSession, data_dir: str, size: int = tfidf.VOCABU
 
 def tfidf_fit_transform(spark: SparkSession, data_dir: str, size: int = tfidf.VOCABULARY_SIZE) -> DataFrame:
     """Fit plain TF-IDF word weights on the reports, and apply them to the messages that got feedback."""
-    vocabulary = tfidf.Vocabulary.fit(tfidf.with_plain_words(spread(read_table(spark, data_dir, "spam_reports")), "content"), size)
+    vocabulary = tfidf.Vocabulary.fit(
+        tfidf.with_plain_words(spread(read_table(spark, data_dir, "spam_reports")), "content"), size
+    )
     feedback = read_table(spark, data_dir, "user_feedback").select("feedback_id", "message").distinct()
     return vocabulary.term_weights(tfidf.with_plain_words(feedback, "message"), "feedback_id")
 
@@ -51,7 +53,8 @@ def text_stat_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_features(spark: SparkSession, data_dir: str, holidays: Sequence[date] = features.HOLIDAYS) -> DataFrame:
     """Each message's date, hour and weekday in Korea, and whether that day is a holiday."""
-    return read_traffic(spark, data_dir, "sent_at").withColumns(features.local_time("sent_at", holidays)).drop("sent_at")
+    messages = read_traffic(spark, data_dir, "sent_at")
+    return messages.withColumns(features.local_time("sent_at", holidays)).drop("sent_at")
 
 
 def sender_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,11 @@ from msgscan.sources.workbooks import WORKBOOK_PATTERN, Workbooks, cell
 
 
 def workbook_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pattern: str = WORKBOOK_PATTERN, file_format: str = "csv"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pattern: str = WORKBOOK_PATTERN,
+    file_format: str = "csv",
 ) -> DataFrame:
     """Load the uploaded Excel workbooks into one message table, matching columns by name.
 

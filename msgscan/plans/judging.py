@@ -39,13 +39,17 @@ def judge_requests(spark: SparkSession, data_dir: str, output_dir: str | None =
     return requests
 
 
-def judge_live_calls(spark: SparkSession, data_dir: str, judge: HostedJudge, output_dir: str | None = None) -> DataFrame:
+def judge_live_calls(
+    spark: SparkSession, data_dir: str, judge: HostedJudge, output_dir: str | None = None
+) -> DataFrame:
     """Ask a hosted model about every report, and keep each call's verdict, duration and failure."""
     output = OutputFolder(spark, "judge_live_calls", output_dir)
     reports = read_table(spark, data_dir, "spam_reports", ["content"])
     columns = ("seq_no", "verdict", "reason", "http_status", "elapsed_seconds", "attempts", "error")
     calls = output.table("calls", judging.read_verdicts(judge.ask(reports)).select(*columns))
-    figures = calls.agg(F.count("*").alias("reports"), F.count("error").alias("failed"), F.avg("elapsed_seconds").alias("mean_seconds"))
+    figures = calls.agg(
+        F.count("*").alias("reports"), F.count("error").alias("failed"), F.avg("elapsed_seconds").alias("mean_seconds")
+    )
     output.figures("call_summary", figures.first().asDict())
     return calls
 
@@ -72,11 +76,15 @@ def judge_sample(
     judged = judging.with_verdicts(sample, judge or _recorded_judge(spark, data_dir)).withColumns(matches)
     judged = output.table("judged_sample", judged)
     rates = (F.avg(F.col(name).cast("int")).alias(name) for name in matches)
-    output.figures("sample_summary", judged.agg(*rates, F.avg("elapsed_seconds").alias("mean_seconds")).first().asDict())
+    output.figures(
+        "sample_summary", judged.agg(*rates, F.avg("elapsed_seconds").alias("mean_seconds")).first().asDict()
+    )
     return judged.select("seq_no", "verdict", "reason", "elapsed_seconds", *matches)
 
 
-def judge_all_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None, judge: Judge | None = None) -> DataFrame:
+def judge_all_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, judge: Judge | None = None
+) -> DataFrame:
     """Add a judge's verdict to every report, fill the empty notes, and save the table with a summary.
 
     Run again with the same `output_dir`, it asks only about the reports that the judge hasn't ruled on yet.
@@ -102,7 +110,9 @@ def judge_agreement_report(spark: SparkSession, data_dir: str, output_dir: str |
     """The main judge's verdict counts and agreement, overall and per human class, also as a text report."""
     output = OutputFolder(spark, "judge_agreement_report", output_dir)
     figures = judging.agreement(_recorded_verdicts(spark, data_dir))
-    output.text_report("judge_agreement", {"Verdicts and agreement": output.embed("agreement", figures.orderBy("human_class"))})
+    output.text_report(
+        "judge_agreement", {"Verdicts and agreement": output.embed("agreement", figures.orderBy("human_class"))}
+    )
     return figures
 
 

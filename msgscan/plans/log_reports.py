@@ -12,7 +12,9 @@ from msgscan.session import materialize
 from msgscan.sources.outputs import OutputFolder
 from msgscan.sources.tables import read_table
 
-LOAD_CUTS = (datetime(2025, 1, 15, 5, tzinfo=UTC), datetime(2025, 2, 14, 5, tzinfo=UTC), datetime(2025, 3, 14, 5, tzinfo=UTC))
+LOAD_CUTS = (
+    datetime(2025, 1, 15, 5, tzinfo=UTC), datetime(2025, 2, 14, 5, tzinfo=UTC), datetime(2025, 3, 14, 5, tzinfo=UTC)
+)
 
 
 def log_page(
@@ -29,7 +31,11 @@ def log_page(
 
 
 def periodic_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, start_date: date | None = None, end_date: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    start_date: date | None = None,
+    end_date: date | None = None,
 ) -> DataFrame:
     """Export the daily, weekly and monthly detections by spam type as CSV, for the whole log or a range of days."""
     output = OutputFolder(spark, "periodic_report", output_dir)
@@ -72,7 +78,9 @@ def sender_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_stats.sender_ranking(read_table(spark, data_dir, "detection_log"))
 
 
-def latency_throughput(spark: SparkSession, data_dir: str, target_seconds: float = log_stats.LATENCY_TARGET_SECONDS) -> DataFrame:
+def latency_throughput(
+    spark: SparkSession, data_dir: str, target_seconds: float = log_stats.LATENCY_TARGET_SECONDS
+) -> DataFrame:
     """Each model version's peak throughput and exact processing-time percentiles, against the latency target."""
     return log_stats.version_performance(read_table(spark, data_dir, "detection_log"), target_seconds)
 

@@ -13,12 +13,17 @@ from msgscan.sources.tables import SCHEMAS, read_table, table_path
 
 
 def dataset_profile(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, text_column: str = "message", label_column: str = "is_spam"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    text_column: str = "message",
+    label_column: str = "is_spam",
 ) -> DataFrame:
     """Profile the labelled messages, overall and per label, and save the profile with its chart data."""
     output = OutputFolder(spark, "dataset_profile", output_dir)
     data = read_files(spark, table_path(data_dir, "labelled_messages"), SCHEMAS["labelled_messages"])
-    return modes.analyze(spread(data), modes.ModeSettings(output.folder, output.path("model"), text_column, label_column)).table
+    settings = modes.ModeSettings(output.folder, output.path("model"), text_column, label_column)
+    return modes.analyze(spread(data), settings).table
 
 
 def length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

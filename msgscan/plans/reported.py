@@ -32,7 +32,9 @@ def report_analysis(spark: SparkSession, data_dir: str, output_dir: str | None =
 def length_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot figures of the reports' lengths for each human class."""
     reports = read_table(spark, data_dir, "spam_reports")
-    lengths = reports.select(F.col("human_class").alias("label"), F.length("content").alias("length"), F.lit(1).alias("n"))
+    lengths = reports.select(
+        F.col("human_class").alias("label"), F.length("content").alias("length"), F.lit(1).alias("n")
+    )
     return profile.length_boxplots(lengths).withColumnRenamed("label", "human_class")
 
 
@@ -64,8 +66,12 @@ def report_classifier(
     reports = reported.with_features(spread(read_table(spark, data_dir, "spam_reports", REQUIRED_REPORT_COLUMNS)))
     examples = reports.select(F.col("seq_no").alias("row_id"), "is_spam", F.col("content").alias("message"))
     examples = sampling.split(examples, "row_id", test_size=test_size, validation_size=0, seed=seed)
-    model = ForestModel.fit(part(examples, "train"), ForestSettings(min_split=2, balanced=False, plain_words=True, seed=seed))
-    scored = output.table("predictions", model.score(examples).select(F.col("row_id").alias("seq_no"), "is_spam", "split", "prediction"))
+    model = ForestModel.fit(
+        part(examples, "train"), ForestSettings(min_split=2, balanced=False, plain_words=True, seed=seed)
+    )
+    scored = output.table(
+        "predictions", model.score(examples).select(F.col("row_id").alias("seq_no"), "is_spam", "split", "prediction")
+    )
 
     per_class = output.embed("per_class", metrics.per_class_report(part(scored, "test"), "is_spam", "prediction"))
     top_words = model.term_importances(spark).where(F.col("term_rank") <= 10).orderBy(F.desc("term_rank"))

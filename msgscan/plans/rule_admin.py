@@ -54,4 +54,6 @@ def rule_change_impact(spark: SparkSession, data_dir: str, threshold: float = SP
 def keyword_candidates(spark: SparkSession, data_dir: str, min_spam_rows: int = 5, spam_per_ham: int = 9) -> DataFrame:
     """Suggest new keywords: tokens that mark spam in the labelled messages and that no keyword covers yet."""
     usable = rules.usable(read_table(spark, data_dir, "filter_rules"))
-    return rule_analysis.keyword_suggestions(spread(read_examples(spark, data_dir)), usable, min_spam_rows, spam_per_ham)
+    return rule_analysis.keyword_suggestions(
+        spread(read_examples(spark, data_dir)), usable, min_spam_rows, spam_per_ham
+    )

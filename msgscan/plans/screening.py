@@ -49,7 +49,9 @@ def screen_messages_hybrid(
     entries = read_table(spark, data_dir, "sender_blacklist")
     model = serving_registry(output, data_dir, model_path).load()
     log = _log_new_messages(
-        output, data_dir, lambda messages: screening.screen(model.score(messages), usable, entries, threshold, model_weight)
+        output,
+        data_dir,
+        lambda messages: screening.screen(model.score(messages), usable, entries, threshold, model_weight),
     )
     return screening.with_contributions(log).select(
         "message_id",
@@ -92,11 +94,16 @@ def route_by_policy(
     messages = read_traffic(spark, data_dir, *screening.MESSAGE_COLUMNS)
     decisions = screening.screen(messages, usable, read_table(spark, data_dir, "sender_blacklist"), threshold)
     routed = screening.route(decisions, policy, tag).withColumns(
-        {"route": F.when(F.col("delivered"), "outgoing").otherwise("blocked"), "blocked_message": F.when(~F.col("delivered"), F.col("message"))}
+        {
+            "route": F.when(F.col("delivered"), "outgoing").otherwise("blocked"),
+            "blocked_message": F.when(~F.col("delivered"), F.col("message")),
+        }
     )
     # One pass fills both outputs: the folders route=outgoing and route=blocked.
     routed = output.table("messages", routed.drop("message"), partition_by=["route"])
-    output.export("spam_decisions.parquet", routed.where("is_spam").drop("outgoing_message", "blocked_message", "route"))
+    output.export(
+        "spam_decisions.parquet", routed.where("is_spam").drop("outgoing_message", "blocked_message", "route")
+    )
     return routed.select("message_id", "recipient", "is_spam", "action_taken", "delivered", "outgoing_message")
 
 

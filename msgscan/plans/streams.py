@@ -57,11 +57,15 @@ def stream_rule_reload(
     return scores.read()
 
 
-def stream_model_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None, model_path: str | None = None) -> DataFrame:
+def stream_model_scoring(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_path: str | None = None
+) -> DataFrame:
     """Score a stream of messages with the saved model, recording which version decided."""
     output = OutputFolder(spark, "stream_model_scoring", output_dir)
     registry, predictions = serving_registry(output, data_dir, model_path), output.path("predictions")
-    query = messages.start_scoring(_replayed(output, data_dir, "relay_messages"), registry, predictions, _until_drained(output))
+    query = messages.start_scoring(
+        _replayed(output, data_dir, "relay_messages"), registry, predictions, _until_drained(output)
+    )
     finish(query)
     output.figures("throughput", {"batches": batch_figures(query)})
     return spark.read.schema(messages.PREDICTIONS_SCHEMA).parquet(predictions)

@@ -43,6 +43,8 @@ def top_tokens(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame
     return tokens.most_frequent(read_traffic(spark, data_dir, "message"), count)
 
 
-def frequent_tokens_approx(spark: SparkSession, data_dir: str, share: float = 0.005, tolerance: float = 0.001) -> DataFrame:
+def frequent_tokens_approx(
+    spark: SparkSession, data_dir: str, share: float = 0.005, tolerance: float = 0.001
+) -> DataFrame:
     """Estimate each week's most frequent tokens, to watch how the wording of the traffic shifts."""
     return tokens.weekly_frequent(read_traffic(spark, data_dir, "sent_at", "message"), share, tolerance)

@@ -92,13 +92,15 @@ class HostedJudge:
     first_pause_seconds: float = 1.0
 
     def ask(self, reports: DataFrame) -> DataFrame:
-        requests = reports.select("seq_no", wording.request_body(wording.prompt("content", self.prompt_style)).alias("request"))
+        requests = reports.select(
+            "seq_no", wording.request_body(wording.prompt("content", self.prompt_style)).alias("request")
+        )
         requests = requests.withColumn("request_key", F.sha2("request", 256))
         tasks = self.tasks or reports.sparkSession.sparkContext.defaultParallelism
         distinct = requests.select("request_key", "request").distinct().repartition(tasks, "request_key")
         # Stored at once: calls cost money, and must not be repeated when a later stage is retried.
         replies = materialize(distinct.mapInArrow(self._call_all, from_arrow_schema(_CALL_SCHEMA)))
-        return lookup_join(requests.select("seq_no", "request_key"), replies, "request_key", "seq_no").drop("request_key")
+        return lookup_join(requests.drop("request"), replies, "request_key", "seq_no").drop("request_key")
 
     def _call_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(self.calls_per_task) as pool:
@@ -115,8 +117,12 @@ class HostedJudge:
             except Exception as failure:
                 status, body, error = None, None, f"{type(failure).__name__}: {failure}"
             elapsed = time.monotonic() - started
-            may_pass = status is None or status == HTTPStatus.TOO_MANY_REQUESTS or status >= HTTPStatus.INTERNAL_SERVER_ERROR
-            if not may_pass or attempt == self.attempts:
+            if not _may_pass(status) or attempt == self.attempts:
                 break
             time.sleep(self.first_pause_seconds * 2 ** (attempt - 1))
         return dict(zip(_CALL_SCHEMA.names, (request_key, status, body, elapsed, attempt, error)))
+
+
+def _may_pass(status: int | None) -> bool:
+    """Whether a call that ended so is worth another try."""
+    return status is None or status == HTTPStatus.TOO_MANY_REQUESTS or status >= HTTPStatus.INTERNAL_SERVER_ERROR

@@ -81,7 +81,9 @@ class OutputFolder:
 
     def text_report(self, name: str, sections: Mapping[str, object]) -> str:
         """Write titled sections of plain text. A section is a value, a mapping or the result of `embed`."""
-        return self._write(name, "txt", "\n".join(f"## {title}\n{_as_text(body)}\n" for title, body in sections.items()))
+        return self._write(
+            name, "txt", "\n".join(f"## {title}\n{_as_text(body)}\n" for title, body in sections.items())
+        )
 
     def embed(self, name: str, rows: DataFrame) -> list[dict] | dict:
         """Rows for a document. Too many for one are written as a table beside it, which it then points to."""

@@ -33,7 +33,9 @@ def busy_windows(activity: DataFrame, settings: BurstSettings) -> DataFrame:
     """
     length = settings.window_minutes
     previous = F.lag("minute").over(Window.partitionBy("sender", "recipient").orderBy("minute"))
-    first_in_windows = F.when(F.col("recipient").isNull(), 0).otherwise(F.least(F.col("minute") - previous, F.lit(length)))
+    first_in_windows = F.when(F.col("recipient").isNull(), 0).otherwise(
+        F.least(F.col("minute") - previous, F.lit(length))
+    )
     return (
         activity.distinct()
         .groupBy("sender", "recipient", "minute")
@@ -61,9 +63,13 @@ class BurstMonitor:
         self._settings = settings
 
     def start(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
-        counted = F.col("sender").isNotNull() & times.at_most_after("sent_at", "queued_at", self._settings.allowed_delay)
+        counted = F.col("sender").isNotNull() & times.at_most_after(
+            "sent_at", "queued_at", self._settings.allowed_delay
+        )
         minute = times.periods_since_epoch("sent_at", times.SECONDS_PER_MINUTE).alias("minute")
-        return run.for_each_batch(messages.where(counted).select("message_id", "sender", "recipient", minute), self._add)
+        return run.for_each_batch(
+            messages.where(counted).select("message_id", "sender", "recipient", minute), self._add
+        )
 
     def alerts(self) -> DataFrame:
         start = F.col("start")
@@ -82,4 +88,6 @@ class BurstMonitor:
         self._activity.append(batch, load)
         reach = self._settings.window_minutes - 1
         nearby = self._activity.read().where(F.col("minute").between(first - reach, last + reach))
-        self._alerts.upsert(busy_windows(nearby, self._settings).where(F.col("start").between(first - reach, last)), load)
+        self._alerts.upsert(
+            busy_windows(nearby, self._settings).where(F.col("start").between(first - reach, last)), load
+        )

@@ -25,14 +25,20 @@ def label_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, LABEL_SCHEMA, ["log_id"])
 
 
-def start_labelling(feedback: DataFrame, labels: KeyedTable, set_aside_path: str, run: StreamRun) -> list[StreamingQuery]:
+def start_labelling(
+    feedback: DataFrame, labels: KeyedTable, set_aside_path: str, run: StreamRun
+) -> list[StreamingQuery]:
     """Keep each logged decision's latest label current, and set aside the feedback that can't be used."""
     latest = F.max_by(F.struct("log_id", *FEEDBACK_ORDER, "user_label", "message"), F.struct(*FEEDBACK_ORDER))
     current = (
         feedback.where(is_usable())
         .dropDuplicates(["feedback_id"])
         .groupBy("log_id")
-        .agg(latest.alias("latest"), F.count("*").alias("votes"), (F.min("user_label") < F.max("user_label")).alias("disputed"))
+        .agg(
+            latest.alias("latest"),
+            F.count("*").alias("votes"),
+            (F.min("user_label") < F.max("user_label")).alias("disputed"),
+        )
         .select("latest.*", "votes", "disputed")
     )
     return [
@@ -49,8 +55,12 @@ def start_error_alerts(
     Either side waits for the other for as long as it takes. Where rows are known to be at most `max_lateness` late,
     passing that lets the join forget older ones.
     """
-    decisions = log.where(F.col("is_spam").isNotNull()).select("log_id", "detected_at", "is_spam", "sender", "spam_score")
-    labels = feedback.where(is_usable()).select("feedback_id", F.col("log_id").alias("meant"), "submitted_at", "user_label")
+    decisions = log.where(F.col("is_spam").isNotNull()).select(
+        "log_id", "detected_at", "is_spam", "sender", "spam_score"
+    )
+    labels = feedback.where(is_usable()).select(
+        "feedback_id", F.col("log_id").alias("meant"), "submitted_at", "user_label"
+    )
     if max_lateness is not None:
         decisions = decisions.withWatermark("detected_at", f"{max_lateness.total_seconds()} seconds")
         labels = labels.withWatermark("submitted_at", f"{max_lateness.total_seconds()} seconds")
@@ -65,6 +75,13 @@ def start_error_alerts(
     alerts = (
         labels.dropDuplicates(["feedback_id", "submitted_at"])
         .join(decisions, contradicts_in_time)
-        .select("feedback_id", "log_id", error_type("user_label").alias("error_type"), "sender", "spam_score", delay.alias("delay_seconds"))
+        .select(
+            "feedback_id",
+            "log_id",
+            error_type("user_label").alias("error_type"),
+            "sender",
+            "spam_score",
+            delay.alias("delay_seconds"),
+        )
     )
     return run.append_to(alerts, alerts_path)

@@ -61,7 +61,9 @@ def start_screening_with_edits(
     return run.for_each_batch(_first_deliveries(messages, "queued_at", "message"), store)
 
 
-def start_scoring(messages: DataFrame, registry: ModelRegistry, predictions_path: str, run: StreamRun) -> StreamingQuery:
+def start_scoring(
+    messages: DataFrame, registry: ModelRegistry, predictions_path: str, run: StreamRun
+) -> StreamingQuery:
     """Score each message with the model version that is in service at the start, and record which one that is."""
     version = registry.active_version()
     scored = registry.load(version).score(_first_deliveries(messages, "message"))

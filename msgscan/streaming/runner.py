@@ -17,7 +17,9 @@ REFRESH_SECONDS = 30
 
 # State lives on the executors' disks, and only its changes are copied to the checkpoint.
 _STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -41,7 +43,9 @@ class StreamRun:
         """Append to a Parquet folder, exactly once."""
         return self._start(rows.sparkSession, rows.writeStream.format("parquet").option("path", path))
 
-    def for_each_batch(self, rows: DataFrame, store: Callable[[DataFrame, str], None], mode: str = "append") -> StreamingQuery:
+    def for_each_batch(
+        self, rows: DataFrame, store: Callable[[DataFrame, str], None], mode: str = "append"
+    ) -> StreamingQuery:
         """Pass each batch to `store`, with a load name that is the same if the batch is run again."""
 
         def handle(batch: DataFrame, batch_id: int) -> None:

@@ -22,7 +22,9 @@ def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch:
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(str(folder))
 
 
-def replay(spark: SparkSession, data_dir: str, table: str, work_folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+def replay(
+    spark: SparkSession, data_dir: str, table: str, work_folder: str, batches: int = REPLAY_BATCHES
+) -> DataFrame:
     """A stored table as a stream in its order of arrival, for back-filling what a stream job keeps.
 
     The rows are laid out once in `work_folder`; a resumed stream finds the same files there.

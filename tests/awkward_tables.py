@@ -49,7 +49,10 @@ ANSWERS = (
     "",
 )
 BODIES = (
-    *(json.dumps({"content": [{"text": answer}], "usage": {"input_tokens": 7, "output_tokens": 3}}) for answer in ANSWERS),
+    *(
+        json.dumps({"content": [{"text": answer}], "usage": {"input_tokens": 7, "output_tokens": 3}})
+        for answer in ANSWERS
+    ),
     *(json.dumps({"content": [{"text": answer}, {"text": "판정: 스팸"}]}, ensure_ascii=False) for answer in ANSWERS),
     '{"content": [{"text": 5}], "usage": {"input_tokens": "9", "output_tokens": 2.5}}',
     '{"content": [{"text": null}], "usage": {"input_tokens": 4}}',
@@ -87,11 +90,21 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
         return chance.sample(copied, len(copied))
 
     def envelope():
-        return {"sender": pick(*SENDERS), "recipient": pick("a", "b", "c", "", None), "message_type": pick("SMS", "sms", "MMS", "RCS", "SMS ", None)}
+        return {
+            "sender": pick(*SENDERS),
+            "recipient": pick("a", "b", "c", "", None),
+            "message_type": pick("SMS", "sms", "MMS", "RCS", "SMS ", None),
+        }
 
     def message(message_id):
         sent = instant()
-        return {"message_id": message_id, "sent_at": sent, "queued_at": sent + delay(), "message": pick(*TEXTS), **envelope()}
+        return {
+            "message_id": message_id,
+            "sent_at": sent,
+            "queued_at": sent + delay(),
+            "message": pick(*TEXTS),
+            **envelope(),
+        }
 
     def decision(log_id):
         detected = instant()
@@ -130,10 +143,21 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
 
     def labelled(row_id):
         sent_time = pick(
-            *("2025-03-09 02:30:00", "2024-02-29 23:59:59", "2025-02-29 00:00:00", "2025-01-01 24:00:00", "2025-1-1 00:00:00"),
+            *(
+                "2025-03-09 02:30:00",
+                "2024-02-29 23:59:59",
+                "2025-02-29 00:00:00",
+                "2025-01-01 24:00:00",
+                "2025-1-1 00:00:00",
+            ),
             *("2025-01-01T00:00:00", "2025-01-01 00:00:00\n", "２０２５-01-01 00:00:00", "2025-01-01 23:59:60", "", None),
         )
-        return {"row_id": row_id, "sent_time": sent_time, "message": pick(*TEXTS), "is_spam": pick(0, 0, 0, 1, 1, -1, 2, None)}
+        return {
+            "row_id": row_id,
+            "sent_time": sent_time,
+            "message": pick(*TEXTS),
+            "is_spam": pick(0, 0, 0, 1, 1, -1, 2, None),
+        }
 
     def report(seq_no):
         return {
@@ -161,8 +185,17 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
         return {
             "feed_name": pick("one", "two"),
             "fetched_at": instant(),
-            "sender_text": pick("0001", "00-05", "0 0 0 5", "005", f"7{chance.randrange(30)}", "00**", "０６", "06\n", "-", "", None),
-            "expires_text": pick(*["2025-03-31T23:59:59Z", "2024-01-01T00:00:00Z"] * 3, "2025-02-30T00:00:00Z", "2025-03-31 23:59:59", "soon", "", None),
+            "sender_text": pick(
+                "0001", "00-05", "0 0 0 5", "005", f"7{chance.randrange(30)}", "00**", "０６", "06\n", "-", "", None
+            ),
+            "expires_text": pick(
+                *["2025-03-31T23:59:59Z", "2024-01-01T00:00:00Z"] * 3,
+                "2025-02-30T00:00:00Z",
+                "2025-03-31 23:59:59",
+                "soon",
+                "",
+                None,
+            ),
         }
 
     return write_tables(
@@ -194,7 +227,13 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
         blacklist_feed=with_copies([fed() for _ in range(150)]),
         filter_rules=[{"rule_id": rule_id, **rule()} for rule_id in range(40)],
         rule_edits=[
-            {"edit_id": edit_id, "rule_id": chance.randrange(25, 45), "edited_at": instant(), "edit_type": pick("add", "update", "delete", "ADD"), **rule()}
+            {
+                "edit_id": edit_id,
+                "rule_id": chance.randrange(25, 45),
+                "edited_at": instant(),
+                "edit_type": pick("add", "update", "delete", "ADD"),
+                **rule(),
+            }
             for edit_id in range(80)
         ],
     )

@@ -13,7 +13,11 @@ def spark():
     # Not UTC and not even a whole hour from it, so that any dependence on the session's zone shows.
     session = build_session(
         "local[8]",
-        {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/St_Johns", "spark.driver.memory": "6g"},
+        {
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.session.timeZone": "America/St_Johns",
+            "spark.driver.memory": "6g",
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     return session

@@ -45,7 +45,9 @@ def test_training_is_accurate_on_held_out_rows_and_says_so(trained):
     assert all(row["prediction"] == (row["spam_probability"] > 0.5) for row in trained.rows.values())
 
     results = document(trained.folder, "training_results")
-    assert (results["test"]["metrics"]["accuracy"], results["test"]["metrics"]["roc_auc"]) == pytest.approx((accuracy, area))
+    assert (
+        results["test"]["metrics"]["accuracy"], results["test"]["metrics"]["roc_auc"]
+    ) == pytest.approx((accuracy, area))
     assert results["test"]["roc_curve"][-1]["tpr"] == 1 and results["validation"]["per_class"]
 
 
@@ -60,16 +62,24 @@ def test_the_vocabulary_comes_from_the_train_rows_alone(spark, trained):
 def test_loading_and_training_again_on_reordered_rows_give_the_same_model(spark, data_dir, trained, tmp_path):
     reordered = write_tables(tmp_path, labelled_messages=table_rows(data_dir, "labelled_messages")[::-1])
     for model in (ModelRegistry(spark, trained.model_path).load(), standard_model(spark, reordered)):
-        assert probabilities(by_key(model.score(read_examples(spark, data_dir)), "row_id")) == probabilities(trained.rows)
+        assert probabilities(
+            by_key(model.score(read_examples(spark, data_dir)), "row_id")
+        ) == probabilities(trained.rows)
 
 
 def test_predictions_on_the_traffic(spark, data_dir, trained, predictions):
     texts = {row["message_id"]: row["message"] or "" for row in table_rows(data_dir, "relay_messages")}
-    assert {key: row["processed"] for key, row in predictions.items()} == {key: normalized(text) for key, text in texts.items()}
+    assert {key: row["processed"] for key, row in predictions.items()} == {
+        key: normalized(text) for key, text in texts.items()
+    }
     for marker, label in (("(광고)", 1), ("인증코드", 0)):
         assert fmean(predictions[key]["prediction"] == label for key, text in texts.items() if marker in text) >= 0.9
-    assert len({(row["processed"], row["spam_probability"]) for row in predictions.values()}) == len(set(map(normalized, texts.values())))
-    assert document(trained.folder, "prediction_summary")["spam"] == sum(row["prediction"] for row in predictions.values())
+    assert len(
+        {(row["processed"], row["spam_probability"]) for row in predictions.values()}
+    ) == len(set(map(normalized, texts.values())))
+    assert document(trained.folder, "prediction_summary")["spam"] == sum(
+        row["prediction"] for row in predictions.values()
+    )
     assert len(read_files(spark, only(trained.folder, "predictions_*")).columns) == 10
 
 
@@ -77,7 +87,9 @@ def test_the_stream_scores_as_the_batch_does(spark, data_dir, trained, predictio
     streamed = by_key(streams.stream_model_scoring(spark, data_dir, tmp_path, trained.model_path), "message_id")
     assert probabilities(streamed) == probabilities(predictions)
     assert {row["model_version"] for row in streamed.values()} == {1}
-    assert sum(batch["rows"] for batch in document(tmp_path, "throughput")["batches"]) == len(table_rows(data_dir, "relay_messages"))
+    assert sum(
+        batch["rows"] for batch in document(tmp_path, "throughput")["batches"]
+    ) == len(table_rows(data_dir, "relay_messages"))
 
 
 def test_hybrid_screening_combines_the_rules_with_the_model(spark, data_dir, trained, predictions):
@@ -92,7 +104,11 @@ def test_hybrid_screening_combines_the_rules_with_the_model(spark, data_dir, tra
 
 
 def test_evaluation_on_feedback(spark, data_dir, trained, tmp_path):
-    labels = {row["feedback_id"]: row["user_label"] for row in table_rows(data_dir, "user_feedback") if row["user_label"] in (0, 1)}
+    labels = {
+        row["feedback_id"]: row["user_label"]
+        for row in table_rows(data_dir, "user_feedback")
+        if row["user_label"] in (0, 1)
+    }
     result = classifier.evaluate_classifier(spark, data_dir, tmp_path, trained.model_path).first()
     assert (result.n, result.positives, result.tp + result.fn) == (len(labels), sum(labels.values()), result.positives)
     assert 0.88 <= result.accuracy < 1 and result.roc_auc >= 0.9
@@ -120,7 +136,9 @@ def test_selection_takes_the_fewest_terms_that_reach_the_share(spark, data_dir,
 
 @pytest.mark.parametrize("label", [0, 1])
 def test_a_single_label_gives_a_constant_model_and_selects_nothing(spark, tmp_path, label):
-    folder = write_tables(tmp_path, labelled_messages=[{"row_id": no, "message": "same" * label, "is_spam": label} for no in range(12)])
+    folder = write_tables(
+        tmp_path, labelled_messages=[{"row_id": no, "message": "same" * label, "is_spam": label} for no in range(12)]
+    )
     assert {row.spam_probability for row in classifier.train_classifier(spark, folder).collect()} == {label}
     assert classifier.importance_feature_selection(spark, folder).where("selected OR cumulative > 0").isEmpty()
 
@@ -131,7 +149,9 @@ def test_retraining_activates_the_better_version(spark, data_dir, trained, tmp_p
     added = len(run_sql(data_dir, f"SELECT * FROM {TRUTHS} WHERE log_id IS NOT NULL"))
     assert list(first.values())[:4] == [1, sizes["train"], 0, sizes["test"]]
     assert list(second.values())[:4] == [2, sizes["train"], added, sizes["test"]]
-    assert first["f1"] == document(trained.folder, "training_results")["test"]["metrics"]["f1"] and second["accuracy"] >= 0.88
+    assert first["f1"] == document(
+        trained.folder, "training_results"
+    )["test"]["metrics"]["f1"] and second["accuracy"] >= 0.88
     assert second["active"] == (second["f1"] > first["f1"]) != first["active"]
     assert ModelRegistry(spark, tmp_path / "model").active_version() == (2 if second["active"] else 1)
 
@@ -165,7 +185,9 @@ def test_the_history_keeps_failed_runs_too(spark, small_dir):
 
 def test_failures_reach_the_caller(spark, trained, tmp_path):
     settings = modes.ModeSettings(str(tmp_path), trained.model_path)
-    for mode, path, complaint in (("guess", "x", "Unknown mode"), ("train", "", "needs a data path"), ("train", tmp_path / "x", "No data")):
+    for mode, path, complaint in (
+        ("guess", "x", "Unknown mode"), ("train", "", "needs a data path"), ("train", tmp_path / "x", "No data")
+    ):
         with pytest.raises((ValueError, FileNotFoundError), match=complaint):
             modes.run_mode(spark, mode, path, settings)
     assert modes.run_history(spark, tmp_path).read().where("status = 'failed'").count() == 3

@@ -49,7 +49,9 @@ def test_frequent_tokens_survive_a_tail_that_overflows_the_sketch(spark):
 def test_latency_quantiles(spark, request, tables):
     folder = request.getfixturevalue(tables)
     timed = "FROM detection_log WHERE isfinite(processing_time) AND processing_time >= 0"
-    weeks = run_sql(folder, f"SELECT {week('detected_at')}, list_sort(list(processing_time)) AS times {timed} GROUP BY 1")
+    weeks = run_sql(
+        folder, f"SELECT {week('detected_at')}, list_sort(list(processing_time)) AS times {timed} GROUP BY 1"
+    )
     estimates = by_key(log_reports.latency_quantiles_approx(spark, folder), "week_start")
     assert len(estimates) == len(weeks)
     for exact in weeks:
@@ -73,7 +75,9 @@ def test_spam_reach(spark, request, tables):
     estimates = {(row["sender"], row["period"]): row for row in rows_of(log_reports.spam_reach_approx(spark, folder))}
     assert len(estimates) == len(exact)
     for row in exact:
-        assert estimates[row["sender"], row["period"]] == {**row, "recipients": pytest.approx(row["recipients"], rel=0.05)}
+        assert estimates[row["sender"], row["period"]] == {
+            **row, "recipients": pytest.approx(row["recipients"], rel=0.05)
+        }
 
 
 def test_reach_of_a_large_sender_counts_a_recipient_once_across_months(spark):
@@ -83,17 +87,23 @@ def test_reach_of_a_large_sender_counts_a_recipient_once_across_months(spark):
         (F.col("id") % 150_000).cast("string").alias("recipient"),
         F.when(F.col("id") < 200_000, at("2025-01-31")).otherwise(at("2025-02-01")).alias("detected_at"),
     )
-    assert [row["recipients"] for row in rows_of(log_stats.spam_reach_estimates(log))] == pytest.approx([150_000] * 3, rel=0.05)
+    assert [
+        row["recipients"] for row in rows_of(log_stats.spam_reach_estimates(log))
+    ] == pytest.approx([150_000] * 3, rel=0.05)
 
 
 @on_both_sets
 def test_prefilter_never_misses_a_listed_sender(spark, request, tables, tmp_path):
     folder = request.getfixturevalue(tables)
     entries = table_rows(folder, "sender_blacklist")
-    sent = run_sql(folder, f"SELECT sender, count(*) AS n FROM {common_sql.TRAFFIC} WHERE sender IS NOT NULL GROUP BY ALL")
+    sent = run_sql(
+        folder, f"SELECT sender, count(*) AS n FROM {common_sql.TRAFFIC} WHERE sender IS NOT NULL GROUP BY ALL"
+    )
     found = by_key(screening.blacklist_prefilter(spark, folder, tmp_path), "sender")
     assert {sender: row["messages"] for sender, row in found.items()} == {row["sender"]: row["n"] for row in sent}
-    assert {sender for sender, row in found.items() if row["listed"] and row["maybe_listed"]} == set(found) & {entry["sender"] for entry in entries}
+    assert {
+        sender for sender, row in found.items() if row["listed"] and row["maybe_listed"]
+    } == set(found) & {entry["sender"] for entry in entries}
     assert document(tmp_path, "prefilter_summary")["summary_bytes"] <= 4 * len(entries) + 1_024
 
 

@@ -21,13 +21,18 @@ def elaborate_workbook() -> bytes:
     """Shared strings in runs, a date, a gap in rows and columns, and a first tab that is not the first file."""
 
     def links(**targets: str) -> str:
-        items = (f'<Relationship Id="{kind}" Type="kinds/{kind}" Target="{target}"/>' for kind, target in targets.items())
+        items = (
+            f'<Relationship Id="{kind}" Type="kinds/{kind}" Target="{target}"/>' for kind, target in targets.items()
+        )
         return f'<Relationships xmlns="urn:links">{"".join(items)}</Relationships>'
 
     parts = {
         "_rels/.rels": links(officeDocument="xl/workbook.xml"),
-        "xl/_rels/workbook.xml.rels": links(notes="sheet1.xml", data="/xl/sheet2.xml", sharedStrings="s.xml", styles="styles.xml"),
-        "xl/workbook.xml": '<w xmlns="urn:s" xmlns:r="urn:r"><sheets><sheet r:id="data"/><sheet r:id="notes"/></sheets></w>',
+        "xl/_rels/workbook.xml.rels": links(
+            notes="sheet1.xml", data="/xl/sheet2.xml", sharedStrings="s.xml", styles="styles.xml"
+        ),
+        "xl/workbook.xml": """<w xmlns="urn:s" xmlns:r="urn:r">
+            <sheets><sheet r:id="data"/><sheet r:id="notes"/></sheets></w>""",
         "xl/s.xml": """<sst xmlns="urn:s"><si><t>message</t></si><si><t>is_spam</t></si><si><t>timestamp</t></si>
             <si><r><t> two </t></r><r><t>runs_x000D_</t></r><rPh><t>reading aid</t></rPh></si><si><t/></si></sst>""",
         "xl/styles.xml": '<s xmlns="urn:s"><cellXfs><xf numFmtId="0"/><xf numFmtId="22"/></cellXfs></s>',
@@ -49,7 +54,9 @@ def elaborate_workbook() -> bytes:
 
 
 def uploads(folder, files: dict[str, bytes]) -> str:
-    rows = [{"file_name": name, "modified_at": at("2025-01-01"), "file_bytes": content} for name, content in files.items()]
+    rows = [
+        {"file_name": name, "modified_at": at("2025-01-01"), "file_bytes": content} for name, content in files.items()
+    ]
     return write_tables(folder, upload_files=rows)
 
 
@@ -76,7 +83,9 @@ def test_ingest_matches_columns_by_name_and_skips_what_it_cannot_read(spark, tmp
     skipped = by_key(read_files(spark, only(tmp_path, "skipped_files_*")), "file_name")
     assert set(skipped) == {"cut.xlsx", "empty.xlsx"} and all(row["error"] for row in skipped.values())
     united = read_files(spark, only(tmp_path, "messages_*.csv"))
-    assert united.columns == ["file_name", "row_no", "Message_", "a.b", "is_spam", "memo", "message", "timestamp", "unused"]
+    assert united.columns == [
+        "file_name", "row_no", "Message_", "a.b", "is_spam", "memo", "message", "timestamp", "unused"
+    ]
     assert united.count() == 4
 
 
@@ -92,23 +101,34 @@ def test_ingest_finds_every_filled_row_of_the_sample_uploads(spark, data_dir):
         archive = zipfile.ZipFile(io.BytesIO(content))
 
         def elements(part: str, tag: str):
-            return minidom.parseString(archive.read(part)).getElementsByTagName(tag) if part in archive.namelist() else []
+            return minidom.parseString(
+                archive.read(part)
+            ).getElementsByTagName(tag) if part in archive.namelist() else []
 
         def has_text(element) -> bool:
             return any(run.firstChild for run in element.getElementsByTagName("t"))
 
         def is_filled(cell) -> bool:
             values = cell.getElementsByTagName("v")
-            return shared[int(values[0].firstChild.data)] if cell.getAttribute("t") == "s" else bool(values) or has_text(cell)
+            return shared[
+                int(values[0].firstChild.data)
+            ] if cell.getAttribute("t") == "s" else bool(values) or has_text(cell)
 
         shared = [has_text(item) for item in elements("xl/sharedStrings.xml", "si")]
-        targets = {link.getAttribute("Id"): link.getAttribute("Target") for link in elements("xl/_rels/workbook.xml.rels", "Relationship")}
+        targets = {
+            link.getAttribute("Id"): link.getAttribute("Target")
+            for link in elements("xl/_rels/workbook.xml.rels", "Relationship")
+        }
         rows = elements("xl/" + targets[elements("xl/workbook.xml", "sheet")[0].getAttribute("r:id")], "row")
         return {int(row.getAttribute("r")) for row in rows if any(map(is_filled, row.getElementsByTagName("c")))} - {1}
 
-    readable = [file for file in table_rows(data_dir, "upload_files") if zipfile.is_zipfile(io.BytesIO(file["file_bytes"]))]
+    readable = [
+        file for file in table_rows(data_dir, "upload_files") if zipfile.is_zipfile(io.BytesIO(file["file_bytes"]))
+    ]
     expected = [(file["file_name"], row_no) for file in readable for row_no in filled_rows(file["file_bytes"])]
-    assert sorted(map(tuple, ingest.workbook_ingest(spark, data_dir).select("file_name", "row_no").collect())) == sorted(expected)
+    assert sorted(
+        map(tuple, ingest.workbook_ingest(spark, data_dir).select("file_name", "row_no").collect())
+    ) == sorted(expected)
 
 
 def test_a_single_workbook_or_a_folder_with_a_pattern(spark, tmp_path):
@@ -152,8 +172,12 @@ def test_a_table_too_long_for_a_document_is_written_beside_it(spark, tmp_path):
 
 def test_validation_puts_each_row_in_exactly_one_output(spark, awkward_dir, tmp_path):
     checked = by_key(ingest.validate_labelled(spark, awkward_dir, tmp_path), "row_id")
-    valid, quarantined = (by_key(read_files(spark, only(tmp_path, name)), "row_id") for name in ("valid_*", "quarantine_*"))
-    assert set(valid) == {row_id for row_id, row in checked.items() if row["is_valid"]} == set(checked) - set(quarantined)
+    valid, quarantined = (
+        by_key(read_files(spark, only(tmp_path, name)), "row_id") for name in ("valid_*", "quarantine_*")
+    )
+    assert set(valid) == {
+        row_id for row_id, row in checked.items() if row["is_valid"]
+    } == set(checked) - set(quarantined)
     for row in table_rows(awkward_dir, "labelled_messages"):
         assert row.items() <= (valid | quarantined)[row["row_id"]].items()
     assert document(tmp_path, "problem_counts")["bad_time"] == sum(row["sent_at"] is None for row in checked.values())

@@ -64,7 +64,9 @@ def test_a_sample_is_seeded_and_nothing_else_is_asked_about(spark, awkward_dir,
     for seq_no, row in sample.items():
         assert (row["verdict"], row["reason"]) == (expected[seq_no]["verdict"], expected[seq_no]["reason"])
         assert row["matches_human"] is (row["verdict"] == classes[seq_no])
-    assert document(tmp_path, "sample_summary")["matches_human"] == sum(row["matches_human"] for row in sample.values()) / 10
+    assert document(tmp_path, "sample_summary")["matches_human"] == sum(
+        row["matches_human"] for row in sample.values()
+    ) / 10
 
 
 def test_all_reports_get_verdict_and_note(spark, data_dir, tmp_path):
@@ -98,9 +100,13 @@ def test_hosted_judge_retries_records_failures_and_asks_once_per_content(spark,
             return 429, "slow down"
         return (400, "no") if case == "refused" else (200, json.dumps({"content": [{"text": "판정: 스팸\n판정 근거: 광고"}]}))
 
-    reports = [{"seq_no": no, "content": content} for no, content in enumerate(["flaky", "down", "refused", *["popular"] * 50])]
+    reports = [
+        {"seq_no": no, "content": content} for no, content in enumerate(["flaky", "down", "refused", *["popular"] * 50])
+    ]
     judge = HostedJudge("made up", service, first_pause_seconds=0)
-    found = by_key(jobs.judge_live_calls(spark, write_tables(tmp_path / "in", spam_reports=reports), judge, tmp_path), "seq_no")
+    found = by_key(
+        jobs.judge_live_calls(spark, write_tables(tmp_path / "in", spam_reports=reports), judge, tmp_path), "seq_no"
+    )
     assert [(found[no]["verdict"], found[no]["attempts"], found[no]["error"]) for no in (0, 1, 2, 52)] == [
         ("스팸", 2, None),
         ("판정 불가", 3, "TimeoutError: no answer"),
@@ -125,6 +131,8 @@ def test_http_endpoint_posts_json_and_returns_a_refusal_as_a_reply(monkeypatch):
 
 @pytest.mark.parametrize("job", [reported.report_analysis, reported.report_classifier, jobs.judge_all_reports])
 def test_jobs_on_reports_name_the_missing_columns(spark, small_dir, tmp_path, job):
-    read_table(spark, small_dir, "spam_reports").drop("content", "ai_class").write.parquet(f"{tmp_path}/spam_reports.parquet")
+    read_table(spark, small_dir, "spam_reports").drop("content", "ai_class").write.parquet(
+        f"{tmp_path}/spam_reports.parquet"
+    )
     with pytest.raises(ValueError, match="Missing columns: content, ai_class"):
         job(spark, str(tmp_path))

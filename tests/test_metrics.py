@@ -73,7 +73,9 @@ def test_filter_weights_are_the_minimum_that_newton_finds(spark, request, tables
     in_range = " AND ".join(f"details.{name} BETWEEN 0 AND 1" for name in FILTERS)
     rows = run_sql(folder, f"SELECT truth, details.* FROM detection_log JOIN {TRUTHS} USING (log_id) WHERE {in_range}")
     inputs = np.array([[1, *(row[name] for name in FILTERS)] for row in rows])
-    truth, penalty, weights = np.array([row["truth"] for row in rows]), np.diag([0, 0.001, 0.001, 0.001, 0.001]), np.zeros(5)
+    truth, penalty, weights = np.array([row["truth"] for row in rows]), np.diag(
+        [0, 0.001, 0.001, 0.001, 0.001]
+    ), np.zeros(5)
     for _ in range(30):
         chance = 1 / (1 + np.exp(-inputs @ weights))
         slope = inputs.T @ (chance - truth) / len(rows) + penalty @ weights

@@ -30,7 +30,9 @@ def test_naive_bayes_matches_brute_force(spark, request, tables):
         return re.findall(r"\S{2,}", normalized(row["message"]))
 
     folder = request.getfixturevalue(tables)
-    examples = {label: [row for row in table_rows(folder, "labelled_messages") if row["is_spam"] == label] for label in (0, 1)}
+    examples = {
+        label: [row for row in table_rows(folder, "labelled_messages") if row["is_spam"] == label] for label in (0, 1)
+    }
     counts = {label: Counter(token for row in rows for token in tokens(row)) for label, rows in examples.items()}
     vocabulary = set(counts[0] | counts[1])
     totals = {label: counts[label].total() + len(vocabulary) for label in counts}
@@ -39,13 +41,19 @@ def test_naive_bayes_matches_brute_force(spark, request, tables):
     for row in table_rows(folder, "relay_messages"):
         known = [token for token in tokens(row) if token in vocabulary]
         odds = math.log(len(examples[1]) / len(examples[0]))
-        odds += sum(math.log((counts[1][token] + 1) / totals[1] * totals[0] / (counts[0][token] + 1)) for token in known)
-        expected[row["message_id"]] = {"message_id": row["message_id"], "known_tokens": len(known), "log_odds": odds, "prediction": int(odds > 0)}
+        odds += sum(
+            math.log((counts[1][token] + 1) / totals[1] * totals[0] / (counts[0][token] + 1)) for token in known
+        )
+        expected[row["message_id"]] = {
+            "message_id": row["message_id"], "known_tokens": len(known), "log_odds": odds, "prediction": int(odds > 0)
+        }
     assert_same_rows(rows_of(jobs.naive_bayes_baseline(spark, folder)), list(expected.values()))
 
 
 def test_naive_bayes_needs_both_labels(spark, tmp_path):
-    folder = write_tables(tmp_path, labelled_messages=[{"row_id": 1, "message": "only", "is_spam": 1}], relay_messages=[{"message_id": 1}])
+    folder = write_tables(
+        tmp_path, labelled_messages=[{"row_id": 1, "message": "only", "is_spam": 1}], relay_messages=[{"message_id": 1}]
+    )
     assert jobs.naive_bayes_baseline(spark, folder).isEmpty()
 
 
@@ -53,9 +61,13 @@ def test_grid_search_refits_and_saves_the_best_combination(spark, data_dir, tmp_
     rows = rows_of(jobs.forest_grid_search(spark, data_dir, tmp_path, tuning.ForestGrid((5, 500), (1, 20), (5,))))
     (best,) = (row for row in rows if row["is_best"])
     assert len({row["mean_f1"] for row in rows}) == 4
-    assert (best["max_features"], best["trees"]) == (500, 20) and best["mean_f1"] == max(row["mean_f1"] for row in rows) >= 0.85
+    assert (
+        best["max_features"], best["trees"]
+    ) == (500, 20) and best["mean_f1"] == max(row["mean_f1"] for row in rows) >= 0.85
     saved = ModelRegistry(spark, tmp_path / "model").load()
-    assert (len(saved.vocabulary.terms), saved.forest.getNumTrees, saved.vocabulary.documents) == (500, 20, best["train_rows"])
+    assert (
+        len(saved.vocabulary.terms), saved.forest.getNumTrees, saved.vocabulary.documents
+    ) == (500, 20, best["train_rows"])
 
 
 def test_patience_counts_from_the_best_stage_and_ignores_what_comes_after():
@@ -67,7 +79,9 @@ def test_patience_counts_from_the_best_stage_and_ignores_what_comes_after():
 def test_boosting_goes_on_while_the_validation_area_rises(spark):
     inputs = [F.pmod(F.hash("id", F.lit(no)), F.lit(100)).cast("double") for no in range(6)]
     rows = spark.range(1_500).select(
-        F.col("id").alias("row_id"), (sum(inputs) > 300).cast("int").alias("is_spam"), array_to_vector(F.array(*inputs)).alias("features")
+        F.col("id").alias("row_id"),
+        (sum(inputs) > 300).cast("int").alias("is_spam"),
+        array_to_vector(F.array(*inputs)).alias("features"),
     )
     train, validation = training_rows(rows.where("row_id < 1000"), 1_000, "features"), rows.where("row_id >= 1000")
     model = boosting.fit_with_early_stopping(train, validation, BoostSettings(max_leaves=4, patience=5, max_trees=30))
@@ -79,17 +93,23 @@ def test_boosting_goes_on_while_the_validation_area_rises(spark):
 
 def test_boosted_classifier_is_accurate_and_scores_alike_once_loaded(spark, data_dir, tmp_path):
     rows = by_key(jobs.boosted_classifier(spark, data_dir, tmp_path), "log_id")
-    sizes, tested = Counter(row["split"] for row in rows.values()), [row for row in rows.values() if row["split"] == "test"]
+    sizes, tested = Counter(row["split"] for row in rows.values()), [
+        row for row in rows.values() if row["split"] == "test"
+    ]
     assert sizes["test"] == sizes["validation"] == len(rows) // 7
     assert fmean(row["prediction"] == row["truth"] for row in tested) >= 0.85
     results = document(tmp_path, "boosting_results")
     assert results["test"]["roc_auc"] == pytest.approx(roc_area(tested, "truth")) and results["test"]["roc_auc"] >= 0.88
 
     log = read_table(spark, data_dir, "detection_log")
-    messages = with_truth(log, read_table(spark, data_dir, "user_feedback"), "message").withColumnRenamed("log_id", "row_id")
+    messages = with_truth(
+        log, read_table(spark, data_dir, "user_feedback"), "message"
+    ).withColumnRenamed("log_id", "row_id")
     described = with_context(messages, log, read_table(spark, data_dir, "sender_registry"), "detected_at")
     again = by_key(BoostedModel.load(spark, results["model_path"]).score(described), "row_id")
-    assert {key: row["spam_probability"] for key, row in again.items()} == {key: row["spam_probability"] for key, row in rows.items()}
+    assert {key: row["spam_probability"] for key, row in again.items()} == {
+        key: row["spam_probability"] for key, row in rows.items()
+    }
 
 
 def test_cross_validation_covers_every_row_once(spark, data_dir):
@@ -97,8 +117,12 @@ def test_cross_validation_covers_every_row_once(spark, data_dir):
     folds = rows_of(jobs.boosted_cross_validation(spark, data_dir))
     areas = [fold["roc_auc"] for fold in folds]
     assert [fold["fold"] for fold in folds] == [0, 1, 2, 3, 4]
-    assert (sum(fold["n"] for fold in folds), sum(fold["positives"] for fold in folds)) == (labels[0] + labels[1], labels[1])
-    assert {(fold["mean_auc"], fold["std_auc"]) for fold in folds} == {(fmean(areas), pstdev(areas))} and fmean(areas) >= 0.9
+    assert (
+        sum(fold["n"] for fold in folds), sum(fold["positives"] for fold in folds)
+    ) == (labels[0] + labels[1], labels[1])
+    assert {
+        (fold["mean_auc"], fold["std_auc"]) for fold in folds
+    } == {(fmean(areas), pstdev(areas))} and fmean(areas) >= 0.9
 
 
 def test_trials_are_seeded_different_and_within_the_search_space():
@@ -106,7 +130,8 @@ def test_trials_are_seeded_different_and_within_the_search_space():
     assert trials == tuning.draw_boost_settings(100) and len(set(trials)) == 100
     for trial in trials:
         assert trial.max_leaves in range(16, 65, 4) and 4 <= trial.max_depth <= 12
-        assert math.exp(-3) <= trial.learning_rate <= 1 and 0.6 <= trial.feature_fraction <= 1 and 0.6 <= trial.row_fraction <= 1
+        assert math.exp(-3) <= trial.learning_rate <= 1
+        assert 0.6 <= trial.feature_fraction <= 1 and 0.6 <= trial.row_fraction <= 1
 
 
 def test_parameter_search_marks_the_best_trial(spark, data_dir):

@@ -10,7 +10,9 @@ from tests.support import by_key, table_rows
 
 
 def labelled(spark, spam: int, ham: int):
-    return spark.range(spam + ham).select(F.col("id").alias("row_id"), (F.col("id") < spam).cast("int").alias("is_spam"))
+    return spark.range(spam + ham).select(
+        F.col("id").alias("row_id"), (F.col("id") < spam).cast("int").alias("is_spam")
+    )
 
 
 def cells(rows, part: str) -> Counter:
@@ -69,9 +71,13 @@ def test_folds_are_even_per_label_and_in_total(spark, spam, ham):
         assert max(sizes) - min(sizes) <= 1
 
 
-@pytest.mark.parametrize(("spam", "ham", "scale"), [(100, 1_000, 4), (1_000, 100, 2), (20, 500, 0), (50_000, 99_000, 2_000)])
+@pytest.mark.parametrize(
+    ("spam", "ham", "scale"), [(100, 1_000, 4), (1_000, 100, 2), (20, 500, 0), (50_000, 99_000, 2_000)]
+)
 def test_resampling_reaches_the_ratio_exactly(spark, spam, ham, scale):
-    parts = {("train", 1): 15, ("train", 0): 35, ("validation", 1): 3, ("validation", 0): 7, ("test", 1): 3, ("test", 0): 7}
+    parts = {
+        ("train", 1): 15, ("train", 0): 35, ("validation", 1): 3, ("validation", 0): 7, ("test", 1): 3, ("test", 0): 7
+    }
     found = cells(sampling.resample_to_ratio(labelled(spark, spam, ham), "row_id", "is_spam"), "split")
     assert found == Counter({cell: share * scale for cell, share in parts.items()})
 

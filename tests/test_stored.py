@@ -108,7 +108,9 @@ def test_a_purge_keeps_whole_days_unchanged_and_a_second_removes_nothing(spark,
     assert copy.purge(90) == []
     kept = [row for row in table_rows(awkward_dir, "detection_log") if row["detected_at"] >= at("2024-12-30")]
     read_back = copy.read().drop("log_date")
-    assert read_back.count() == len(kept) and read_back.exceptAll(read_table(spark, awkward_dir, "detection_log")).isEmpty()
+    assert read_back.count() == len(kept) and read_back.exceptAll(
+        read_table(spark, awkward_dir, "detection_log")
+    ).isEmpty()
     assert (tmp_path / "log_date=2020-01-01").exists()
 
 
@@ -122,6 +124,10 @@ def test_periodic_report_exports_a_date_range(spark, awkward_dir, tmp_path):
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_shallow_and_deep_pages_neither_overlap_nor_skip(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(log_stats, "_SHALLOW_PAGE_ROWS", 150)
-    pages = [log_reports.log_page(spark, awkward_dir, None, None, None, page, 130).orderBy("row_no") for page in (1, 2, 3, 4)]
+    pages = [
+        log_reports.log_page(spark, awkward_dir, None, None, None, page, 130).orderBy("row_no") for page in (1, 2, 3, 4)
+    ]
     expected = sorted(table_rows(awkward_dir, "detection_log"), key=lambda row: (row["detected_at"], row["log_id"]))
-    assert [(row.log_id, row.total) for page in pages for row in page.collect()] == [(row["log_id"], 300) for row in expected]
+    assert [
+        (row.log_id, row.total) for page in pages for row in page.collect()
+    ] == [(row["log_id"], 300) for row in expected]

@@ -36,14 +36,18 @@ def in_two_halves(spark, awkward_dir, tmp_path):
     return land
 
 
-def test_screening_repeats_no_row_after_a_crash_between_writing_and_committing(spark, awkward_dir, tmp_path, run, in_two_halves):
+def test_screening_repeats_no_row_after_a_crash_between_writing_and_committing(
+    spark, awkward_dir, tmp_path, run, in_two_halves
+):
     class CrashingLog(StoredTable):
         def append(self, rows, load=""):
             super().append(rows, load)
             raise InterruptedError
 
     def screen(stream, log_type):
-        usable, blacklist = rules.usable(read_table(spark, awkward_dir, "filter_rules")), read_table(spark, awkward_dir, "sender_blacklist")
+        usable, blacklist = rules.usable(read_table(spark, awkward_dir, "filter_rules")), read_table(
+            spark, awkward_dir, "sender_blacklist"
+        )
         log = log_type(spark, tmp_path / "log", screening.LOG_SCHEMA)
         finish(messages.start_screening(stream, usable, blacklist, log, run))
         return log
@@ -52,7 +56,9 @@ def test_screening_repeats_no_row_after_a_crash_between_writing_and_committing(s
         with pytest.raises(StreamingQueryException):
             screen(stream, CrashingLog)
         log = screen(stream, StoredTable)
-    assert_same_rows(rows_of(screening.rule_decisions(log.read())), run_sql(awkward_dir, screening_sql.SCREEN_MESSAGES_SQL))
+    assert_same_rows(
+        rows_of(screening.rule_decisions(log.read())), run_sql(awkward_dir, screening_sql.SCREEN_MESSAGES_SQL)
+    )
 
 
 def test_edits_stored_while_the_stream_runs_apply_without_a_restart(spark, tmp_path):
@@ -93,7 +99,9 @@ def test_dashboard_survives_a_restart_and_disorder(spark, awkward_dir, tmp_path,
         finish(dashboard.start(stream, run))
     expected = run_sql(awkward_dir, streams_sql.MINUTE_DASHBOARD_SQL)
     assert_same_rows(rows_of(dashboard.read()), expected)
-    assert dashboard.late_rows() == len(table_rows(awkward_dir, "detection_log")) - sum(row["checked"] for row in expected)
+    assert dashboard.late_rows() == len(table_rows(awkward_dir, "detection_log")) - sum(
+        row["checked"] for row in expected
+    )
 
 
 def test_bursts_survive_a_restart_and_disorder(spark, awkward_dir, tmp_path, run, in_two_halves):
@@ -108,15 +116,23 @@ def test_labels_survive_a_restart_and_disorder(spark, awkward_dir, tmp_path, run
     for stream in in_two_halves("user_feedback"):
         finish(*feedback.start_labelling(stream, labels, set_aside, run))
     assert_same_rows(rows_of(labels.read()), run_sql(awkward_dir, streams_sql.CURRENT_LABELS_SQL))
-    unusable = [row for row in table_rows(awkward_dir, "user_feedback") if row["log_id"] is None or row["user_label"] not in (0, 1)]
+    unusable = [
+        row
+        for row in table_rows(awkward_dir, "user_feedback")
+        if row["log_id"] is None or row["user_label"] not in (0, 1)
+    ]
     assert_same_rows(rows_of(spark.read.parquet(set_aside)), unusable)
 
 
 @pytest.mark.parametrize("max_lateness", [None, timedelta(days=365)])
-def test_error_alerts_wait_for_whichever_side_comes_later(spark, awkward_dir, tmp_path, run, in_two_halves, max_lateness):
+def test_error_alerts_wait_for_whichever_side_comes_later(
+    spark, awkward_dir, tmp_path, run, in_two_halves, max_lateness
+):
     for log, labels in zip(in_two_halves("detection_log"), in_two_halves("user_feedback")):
         finish(feedback.start_error_alerts(log, labels, str(tmp_path / "alerts"), run, max_lateness))
-    assert_same_rows(rows_of(spark.read.parquet(str(tmp_path / "alerts"))), run_sql(awkward_dir, streams_sql.ERROR_ALERTS_SQL))
+    assert_same_rows(
+        rows_of(spark.read.parquet(str(tmp_path / "alerts"))), run_sql(awkward_dir, streams_sql.ERROR_ALERTS_SQL)
+    )
 
 
 def test_scoring_refuses_to_start_without_a_model(spark, tmp_path, run):
@@ -128,7 +144,9 @@ def test_scoring_refuses_to_start_without_a_model(spark, tmp_path, run):
 def test_a_replay_comes_in_several_batches_in_order_of_arrival(spark, small_dir, tmp_path, run):
     stored_at = []
     stream = replay(spark, small_dir, "detection_log", str(tmp_path))
-    query = run.for_each_batch(stream, lambda batch, _: stored_at.extend(sorted(row.stored_at for row in batch.collect())))
+    query = run.for_each_batch(
+        stream, lambda batch, _: stored_at.extend(sorted(row.stored_at for row in batch.collect()))
+    )
     finish(query)
     assert stored_at == sorted(stored_at) and len(stored_at) == len(table_rows(small_dir, "detection_log"))
     assert len(batch_figures(query)) == 3

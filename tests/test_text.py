@@ -20,7 +20,9 @@ from tests.support import assert_same_rows, by_key, rows_of, table_rows, write_t
 
 def normalized(message: str | None) -> str:
     masked = (message or "").lower()
-    for name, pattern in {"URL": r"https?://\S+|www\.\S+", "EMAIL": r"\S+@\S+", "PHONE": r"\d{2,4}[-\s]?\d{3,4}[-\s]?\d{4}"}.items():
+    for name, pattern in {
+        "URL": r"https?://\S+|www\.\S+", "EMAIL": r"\S+@\S+", "PHONE": r"\d{2,4}[-\s]?\d{3,4}[-\s]?\d{4}"
+    }.items():
         masked = re.sub(pattern, f"[{name}]", masked)
     return " ".join(re.findall(r"\w+", masked))
 
@@ -70,14 +72,24 @@ def test_a_very_long_run_is_processed_to_its_end(spark):
 @pytest.mark.parametrize(("tables", "size"), [("data_dir", 5_000), ("data_dir", 700), ("awkward_dir", 5_000)])
 def test_tfidf_matches_brute_force(spark, request, tables, size):
     folder = request.getfixturevalue(tables)
-    counts = {row["row_id"]: Counter(word_pair_terms(row["message"])) for row in table_rows(folder, "labelled_messages")}
+    counts = {
+        row["row_id"]: Counter(word_pair_terms(row["message"])) for row in table_rows(folder, "labelled_messages")
+    }
     occurrences = Counter(term for terms in counts.values() for term in terms.elements())
     holders = Counter(term for terms in counts.values() for term in terms)
-    kept = sorted(sorted((term for term in holders if holders[term] >= 2), key=lambda term: (-occurrences[term], term))[:size])
+    kept = sorted(
+        sorted((term for term in holders if holders[term] >= 2), key=lambda term: (-occurrences[term], term))[:size]
+    )
     idf = {term: math.log((1 + len(counts)) / (1 + holders[term])) + 1 for term in kept}
 
     vocabulary = [
-        {"term": term, "term_index": index, "term_count": occurrences[term], "doc_freq": holders[term], "idf": idf[term]}
+        {
+            "term": term,
+            "term_index": index,
+            "term_count": occurrences[term],
+            "doc_freq": holders[term],
+            "idf": idf[term],
+        }
         for index, term in enumerate(kept)
     ]
     assert_same_rows(rows_of(features.tfidf_vocabulary(spark, folder, size)), vocabulary)
@@ -127,7 +139,9 @@ def test_a_plugged_in_analyzer_falls_back_to_white_space_tokens(spark, tmp_path)
 def test_linguistic_profile(spark):
     texts = ["주문이 3건 도착했습니다. OK", "고객센타 무.료 ㅋㅋ", None, *["고객센터"] * language.COMMON_WORD_COUNT]
     found = by_key(language.linguistic_profile(messages(spark, texts), "row_id", "message"), "row_id")
-    parts = {name: round(found[0][f"{name}_ratio"] * 7) for name in ("noun", "predicate", "particle", "number", "foreign")}
+    parts = {
+        name: round(found[0][f"{name}_ratio"] * 7) for name in ("noun", "predicate", "particle", "number", "foreign")
+    }
     assert parts == {"noun": 3, "predicate": 1, "particle": 1, "number": 1, "foreign": 1}
     assert (found[0]["sentences"], found[0]["words_per_sentence"], found[0]["clauses_per_sentence"]) == (2, 2.0, 0.5)
     assert [found[row_id]["spelling_errors"] for row_id in range(4)] == [0, 3, 0, 0]
@@ -136,4 +150,6 @@ def test_linguistic_profile(spark):
 
 def test_part_of_speech_ratios_sum_to_one(spark, awkward_dir):
     for row in rows_of(features.linguistic_features(spark, awkward_dir)):
-        assert sum(value for name, value in row.items() if name.endswith("_ratio")) == pytest.approx(min(row["morphemes"], 1))
+        assert sum(
+            value for name, value in row.items() if name.endswith("_ratio")
+        ) == pytest.approx(min(row["morphemes"], 1))
