@@ -79,10 +79,10 @@ def mask(text: Column | str, name: str) -> Column:
 
 
 def _lowered_and_masked(text: Column | str) -> Column:
-    masked = F.lower(or_empty(text))
-    for name in MASKS:
-        masked = mask(masked, name)
-    return masked
+    without_urls = F.regexp_replace(F.lower(or_empty(text)), URL, "[URL]")
+    # The search for addresses is the costliest, and most messages can skip it.
+    without_emails = F.when(or_empty(text).contains("@"), mask(without_urls, "EMAIL")).otherwise(without_urls)
+    return mask(without_emails, "PHONE")
 
 
 def normalize(text: Column | str) -> Column:

@@ -1,12 +1,15 @@
 """Looking values up for a large table whose keys are skewed."""
 
 import re
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msgscan.functions.stats import or_zero, total
 
+SALT = "_salt"
 _PIECES_PER_TASK = 4
 _BYTES_PER_FIELD = 16
 
@@ -33,21 +36,34 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, row_id: str) -> D
 
 
 def salted_join(facts: DataFrame, lookup: DataFrame, key: str, row_id: str) -> DataFrame:
-    """A shuffled left join in which a frequent key, null included, is split by `row_id` over many tasks.
-
-    A key gets salts in proportion to its share of the rows, and its lookup row is repeated for each. Fewer than
-    `pieces` keys can have more than a `1 / pieces` share, which bounds the broadcast list of salted keys.
-    """
-    pieces = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _PIECES_PER_TASK
-    sizes = facts.groupBy(F.col(key).alias("_hot_key")).count()
-    salts = F.ceil(F.col("count") / sizes.agg(F.sum("count")).scalar() * pieces)
-    hot_keys = F.broadcast(sizes.select("_hot_key", salts.alias("_salts")).where(F.col("_salts") > 1))
-
-    def salted(rows: DataFrame, salt) -> DataFrame:
-        marked = rows.join(hot_keys, F.col(key).eqNullSafe(F.col("_hot_key")), "left")
-        return marked.select(*rows.columns, salt.alias("_salt"))
-
-    salt_count = F.coalesce("_salts", F.lit(1))
-    left = salted(facts, F.pmod(F.xxhash64(row_id), salt_count))
-    right = salted(lookup, F.explode(F.sequence(F.lit(0).cast("long"), salt_count - 1)))
-    return left.join(right.hint("merge"), [key, "_salt"], "left").drop("_salt")
+    """A shuffled left join in which a frequent key, null included, is split by `row_id` over many tasks."""
+    salting = Salting.measure(facts, key)
+    repeated = salting.repeat(lookup, key).hint("merge")
+    return salting.scatter(facts, key, row_id).join(repeated, [key, SALT], "left").drop(SALT)
+
+
+@dataclass(frozen=True)
+class Salting:
+    """The frequent keys of a table, each with a number of salts in proportion to its share of the rows."""
+
+    hot_keys: DataFrame
+
+    @classmethod
+    def measure(cls, facts: DataFrame, key: str) -> "Salting":
+        """Fewer than `pieces` keys can have more than a `1 / pieces` share, so the list is safe to broadcast."""
+        pieces = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _PIECES_PER_TASK
+        sizes = facts.groupBy(F.col(key).alias("_hot_key")).count()
+        salts = F.ceil(F.col("count") / sizes.agg(F.sum("count")).scalar() * pieces)
+        return cls(sizes.select("_hot_key", salts.alias("_salts")).where(F.col("_salts") > 1))
+
+    def scatter(self, facts: DataFrame, key: str, row_id: str) -> DataFrame:
+        """Give each row one of its key's salts."""
+        return self._salted(facts, key, lambda salts: F.pmod(F.xxhash64(row_id), salts))
+
+    def repeat(self, lookup: DataFrame, key: str) -> DataFrame:
+        """Repeat each row for all of its key's salts."""
+        return self._salted(lookup, key, lambda salts: F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))
+
+    def _salted(self, rows: DataFrame, key: str, salt: Callable[[Column], Column]) -> DataFrame:
+        marked = rows.join(F.broadcast(self.hot_keys), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
+        return marked.select(*rows.columns, salt(F.coalesce("_salts", F.lit(1))).alias(SALT))

@@ -42,12 +42,12 @@ def with_hits(
 def _hits(text: Column, rules: pa.Table, hits_type: ArrayType) -> Column:
     if not len(rules):
         return F.array().cast(hits_type)
-    keyword_places, pattern_places = defaultdict(list), []
+    keyword_places, pattern_places = defaultdict(list), defaultdict(list)
     for place, rule in enumerate(rules.select(["kind", "rule_text"]).to_pylist()):
         if rule["kind"] == KEYWORD:
             keyword_places[rule["rule_text"].lower()].append(place)
         else:
-            pattern_places.append(F.when(text.rlike(rule["rule_text"]), place))
+            pattern_places[rule["rule_text"]].append(place)
 
     keywords = ahocorasick.Automaton()
     for keyword, places in keyword_places.items():
@@ -72,8 +72,9 @@ def _hits(text: Column, rules: pa.Table, hits_type: ArrayType) -> Column:
         return pa.ListArray.from_arrays(offsets.astype(np.int32), records.take(hits % width))
 
     searched = F.lower(text) if keyword_places else F.lit("")
+    matched = F.array(*(F.when(text.rlike(pattern), F.lit(places)) for pattern, places in pattern_places.items()))
     # Marked so that the optimiser doesn't copy the search into every filter on its result.
-    return rule_hits.asNondeterministic()(searched, F.array_compact(F.array(*pattern_places).cast("array<int>")))
+    return rule_hits.asNondeterministic()(searched, F.flatten(F.array_compact(matched.cast("array<array<int>>"))))
 
 
 def _each_hit(messages: DataFrame, rules: DataFrame, kind: str) -> DataFrame:

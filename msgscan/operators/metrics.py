@@ -77,6 +77,14 @@ def evaluate(outcomes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return _as_thresholds(levels, by).groupBy(*by).agg(rows, *counts, *_areas()).withColumns(stats.quality_figures())
 
 
+def evaluate_groups_and_all(outcomes: DataFrame, group: str) -> DataFrame:
+    """`evaluate` for each non-null group and, in the same pass, for all rows together, even if there are none."""
+    measured = materialize(evaluate(outcomes.withColumn(group, stats.own_and_overall(group)), [group]))
+    if measured.isEmpty():
+        measured = measured.unionByName(evaluate(outcomes), allowMissingColumns=True)
+    return measured.withColumn(group, stats.overall_named(group))
+
+
 def with_error_summary(quality: DataFrame) -> DataFrame:
     """Add the confusion counts as reports show them: a matrix with one row per truth, and the errors by kind."""
     errors = F.struct(

@@ -20,6 +20,10 @@ def utc(instant: str) -> str:
     return f"make_timestamp(epoch_us({instant}))"
 
 
+def per_value_and_overall(column: str) -> str:
+    return f"GROUP BY ROLLUP ({column}) HAVING {column} IS NOT NULL OR grouping({column}) = 1"
+
+
 def ratio_or_zero(part: str, whole: str) -> str:
     return f"coalesce(({part}) / nullif({whole}, 0), 0)"
 

@@ -27,16 +27,8 @@ def evaluation_report(spark: SparkSession, data_dir: str, output_dir: str | None
     output = OutputFolder(spark, "evaluation_report", output_dir)
     log = read_table(spark, data_dir, "detection_log", ["is_spam", "spam_score"])
     outcomes = _outcomes(log, read_table(spark, data_dir, "user_feedback", ["user_label"]))
-    scoped = outcomes.dropna(subset=["flagged"]).withColumn("model_version", stats.own_and_overall("model_version"))
-    report = materialize(
-        metrics.evaluate(scoped, ["model_version"]).select(
-            stats.overall_named("model_version").alias("model_version"),
-            "n",
-            *stats.CONFUSION,
-            *stats.QUALITY,
-            "roc_auc",
-            "average_precision",
-        )
+    report = metrics.evaluate_groups_and_all(outcomes.dropna(subset=["flagged"]), "model_version").select(
+        "model_version", "n", *stats.CONFUSION, *stats.QUALITY, "roc_auc", "average_precision"
     )
     versions = output.embed("model_versions", metrics.with_error_summary(report).orderBy("model_version"))
     output.document("evaluation_report", {"model_versions": versions})

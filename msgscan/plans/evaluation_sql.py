@@ -4,6 +4,7 @@ from msgscan.plans.common_sql import QUALITY, TRUTHS, confusion, ratio_or_zero,
 
 _LOG = f"(SELECT * FROM detection_log LEFT JOIN {TRUTHS} USING (log_id))"
 _SCORED = f"(SELECT *, spam_score AS score FROM {_LOG} WHERE truth IS NOT NULL AND spam_score BETWEEN 0 AND 1)"
+_FILTER_NAME = "unnest(['keyword_filter', 'pattern_filter', 'blacklist', 'ml_model']) AS filter_name"
 
 
 def _ranked(rows: str, group: str) -> str:
@@ -27,9 +28,11 @@ _ROC_AREA = "(sum(mean_rank * truth) - sum(truth) * (sum(truth) + 1) / 2) / null
 
 EVALUATION_REPORT_SQL = f"""
 WITH scoped AS (SELECT *, unnest(['(all)', model_version]) AS scope FROM {_SCORED} WHERE is_spam IS NOT NULL)
-SELECT scope AS model_version, count(*) AS n, {confusion("truth = 1", "is_spam")}, {QUALITY}, {_ROC_AREA} AS roc_auc,
+SELECT scope AS model_version, count(truth) AS n, {confusion("truth = 1", "is_spam")}, {QUALITY},
+       {_ROC_AREA} AS roc_auc,
        CASE WHEN roc_auc IS NOT NULL THEN avg(precision_here) FILTER (truth = 1) END AS average_precision
-FROM {_ranked("scoped", "scope")} WHERE scope IS NOT NULL GROUP BY scope"""
+FROM {_ranked("scoped", "scope")} FULL JOIN (SELECT '(all)' AS scope) USING (scope)
+WHERE scope IS NOT NULL GROUP BY scope"""
 
 MISCLASSIFIED_MESSAGES_SQL = f"""
 SELECT log_id, sender, message, truth, spam_score, if(truth = 1, 'FN', 'FP') AS error_type
@@ -78,7 +81,7 @@ FROM counts"""
 
 FILTER_EFFECTIVENESS_SQL = f"""
 WITH each_filter AS (
-    SELECT log_id, truth, unnest(['keyword_filter', 'pattern_filter', 'blacklist', 'ml_model']) AS filter_name,
+    SELECT log_id, truth, {_FILTER_NAME},
            unnest([details.keyword_filter, details.pattern_filter, details.blacklist, details.ml_model]) AS part
     FROM {_LOG}),
 firing AS (
@@ -90,7 +93,7 @@ SELECT filter_name, count(*) FILTER (fires) AS fired, count(*) FILTER (fires AND
        {ratio_or_zero("true_hits", "true_hits + false_hits")} AS "precision",
        {ratio_or_zero("true_hits", "count(*) FILTER (truth = 1)")} AS recall,
        {ratio_or_zero("false_hits", "count(*) FILTER (truth = 0)")} AS false_positive_rate
-FROM firing GROUP BY filter_name"""
+FROM (SELECT {_FILTER_NAME}) LEFT JOIN firing USING (filter_name) GROUP BY filter_name"""
 
 LOGGED_PATTERN_STATS_SQL = f"""
 SELECT detected_pattern, count(*) AS hits, count(*) FILTER (is_spam) AS detections,

@@ -1,6 +1,6 @@
 """The jobs on recorded judge replies in DuckDB SQL."""
 
-from msgscan.plans.common_sql import SPACES
+from msgscan.plans.common_sql import SPACES, per_value_and_overall
 
 _REPLIES = rf"""(
     SELECT *, CASE WHEN json_valid(body) THEN body END AS reply,
@@ -23,15 +23,15 @@ _RIGHT_VERDICT = "if(human_class = '비스팸', '비스팸', '스팸')"
 JUDGE_REPLY_PARSE_SQL = f"SELECT call_id, seq_no, judge, verdict, reason FROM {_REPLIES}"
 
 JUDGE_AGREEMENT_REPORT_SQL = f"""
-SELECT scope AS human_class, count(*) AS n, count(*) FILTER (verdict = '스팸') AS spam,
-       count(*) FILTER (verdict = '비스팸') AS not_spam, count(*) FILTER (verdict = '판정 불확실') AS uncertain,
-       count(*) FILTER (verdict = '판정 불가') AS unavailable, count(*) FILTER (agreed) / n AS human_agreement,
-       count(*) FILTER (verdict = ai_class) / n AS ai_agreement, count(*) FILTER (is_right) / n AS binary_agreement,
-       n - count(*) FILTER (agreed) AS mismatches, 100 * mismatches / n AS mismatch_percent
-FROM (SELECT *, unnest(['(all)', human_class]) AS scope, verdict = human_class AS agreed,
-             verdict = {_RIGHT_VERDICT} AS is_right
-      FROM {_JUDGED})
-WHERE scope IS NOT NULL GROUP BY scope"""
+SELECT coalesce(report.human_class, '(all)') AS human_class, count(*) AS n,
+       count(*) FILTER (verdict = '스팸') AS spam, count(*) FILTER (verdict = '비스팸') AS not_spam,
+       count(*) FILTER (verdict = '판정 불확실') AS uncertain, count(*) FILTER (verdict = '판정 불가') AS unavailable,
+       count(*) FILTER (verdict = report.human_class) / nullif(n, 0) AS human_agreement,
+       count(*) FILTER (verdict = ai_class) / nullif(n, 0) AS ai_agreement,
+       count(*) FILTER (verdict = {_RIGHT_VERDICT}) / nullif(n, 0) AS binary_agreement,
+       count(*) FILTER (verdict IS DISTINCT FROM report.human_class) AS mismatches,
+       100 * mismatches / nullif(n, 0) AS mismatch_percent
+FROM {_JUDGED} report {per_value_and_overall("report.human_class")}"""
 
 JUDGE_CONTINGENCY_SQL = f"""
 SELECT human_class, avg((verdict = '스팸')::INT) AS spam_share, avg((verdict = '비스팸')::INT) AS not_spam_share,

@@ -1,13 +1,11 @@
 """The profiling jobs in DuckDB SQL."""
 
-from msgscan.plans.common_sql import PHONE, TRAFFIC, URL, word_count
+from msgscan.plans.common_sql import PHONE, TRAFFIC, URL, per_value_and_overall, word_count
 
 DATASET_PROFILE_SQL = rf"""
-WITH scoped AS (
-    SELECT unnest(['(all)', is_spam::VARCHAR]) AS scope, message, length(message) AS len,
-           {word_count("message")} AS words
-    FROM labelled_messages)
-SELECT scope, count(*) AS n, count(*) / (SELECT count(*) FROM labelled_messages) AS share,
+WITH sized AS (SELECT *, length(message) AS len, {word_count("message")} AS words FROM labelled_messages)
+SELECT coalesce(is_spam::VARCHAR, '(all)') AS scope, count(*) AS n,
+       count(*) / (SELECT nullif(count(*), 0) FROM labelled_messages) AS share,
        count(*) FILTER (message IS NULL) AS null_count, count(*) FILTER (message = '') AS empty_count,
        avg(len) AS len_mean, stddev_samp(len) AS len_std, min(len)::INT AS len_min, max(len)::INT AS len_max,
        quantile_cont(len, 0.5) AS len_median,
@@ -16,8 +14,9 @@ SELECT scope, count(*) AS n, count(*) / (SELECT count(*) FROM labelled_messages)
        count(*) FILTER (regexp_matches(message, '{URL}')) AS url_count,
        count(*) FILTER (regexp_matches(message, '{PHONE}')) AS phone_count,
        count(*) FILTER (regexp_matches(message, '[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{{2,}}')) AS email_count,
-       url_count / n AS url_ratio, phone_count / n AS phone_ratio, email_count / n AS email_ratio
-FROM scoped WHERE scope IS NOT NULL GROUP BY scope"""
+       url_count / nullif(n, 0) AS url_ratio, phone_count / nullif(n, 0) AS phone_ratio,
+       email_count / nullif(n, 0) AS email_ratio
+FROM sized {per_value_and_overall("is_spam")}"""
 
 LENGTH_QUANTILES_SQL = f"""
 SELECT count(*) AS n, avg(len) AS len_mean, stddev_samp(len) AS len_std, min(len) AS len_min, max(len) AS len_max,

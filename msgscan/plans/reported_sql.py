@@ -1,6 +1,6 @@
 """The analyses of reported messages in DuckDB SQL."""
 
-from msgscan.plans.common_sql import PHONE, URL_HINT, ratio_or_zero, word_count
+from msgscan.plans.common_sql import PHONE, URL_HINT, per_value_and_overall, ratio_or_zero, word_count
 
 _DESCRIBED = f"""(
     SELECT *, length(content)::INT AS msg_len, regexp_matches(content, '{URL_HINT}') AS has_url,
@@ -14,13 +14,13 @@ SELECT seq_no, msg_len, coalesce({word_count("content")}, 1) AS word_count, has_
 FROM {_DESCRIBED}"""
 
 REPORT_ANALYSIS_SQL = f"""
-SELECT scope AS human_class, count(*) AS n, count(content) AS len_count, avg(msg_len) AS len_mean,
-       stddev_samp(msg_len) AS len_std, min(msg_len) AS len_min, quantile_cont(msg_len, 0.25) AS len_q25,
-       quantile_cont(msg_len, 0.5) AS len_median, quantile_cont(msg_len, 0.75) AS len_q75,
-       max(msg_len) AS len_max, avg(has_url::INT) AS url_ratio, avg(has_phone::INT) AS phone_ratio,
-       count(*) FILTER (ai_class = scoped.human_class) / count(*) AS ai_agreement
-FROM (SELECT *, unnest(['(all)', human_class]) AS scope FROM {_DESCRIBED}) AS scoped
-WHERE scope IS NOT NULL GROUP BY scope"""
+SELECT coalesce(report.human_class, '(all)') AS human_class, count(*) AS n, count(content) AS len_count,
+       avg(msg_len) AS len_mean, stddev_samp(msg_len) AS len_std, min(msg_len) AS len_min,
+       quantile_cont(msg_len, 0.25) AS len_q25, quantile_cont(msg_len, 0.5) AS len_median,
+       quantile_cont(msg_len, 0.75) AS len_q75, max(msg_len) AS len_max,
+       avg(has_url::INT) AS url_ratio, avg(has_phone::INT) AS phone_ratio,
+       avg(coalesce(ai_class = report.human_class, false)::INT) AS ai_agreement
+FROM {_DESCRIBED} report {per_value_and_overall("report.human_class")}"""
 
 LENGTH_BOXPLOT_SQL = f"""
 WITH fenced AS (

@@ -7,6 +7,7 @@ Run again with the same `output_dir`, a job resumes where it stopped. For live i
 from pyspark.sql import DataFrame, SparkSession
 
 from msgscan.operators import screening
+from msgscan.operators.joins import Salting
 from msgscan.plans.common import serving_registry, validated
 from msgscan.sources.outputs import OutputFolder
 from msgscan.sources.stored import StoredTable
@@ -15,7 +16,7 @@ from msgscan.streaming import feedback, messages
 from msgscan.streaming.bursts import BurstMonitor, BurstSettings
 from msgscan.streaming.dashboard import Dashboard
 from msgscan.streaming.runner import StreamRun, batch_figures, finish
-from msgscan.streaming.sources import replay
+from msgscan.streaming.sources import disorder, replay
 
 
 def _replayed(output: OutputFolder, data_dir: str, table: str) -> DataFrame:
@@ -103,5 +104,10 @@ def stream_feedback_errors(spark: SparkSession, data_dir: str, output_dir: str |
     """Match streams of feedback and decisions, with an alert for each mistake reported within a day."""
     output = OutputFolder(spark, "stream_feedback_errors", output_dir)
     log, labels = (_replayed(output, data_dir, table) for table in ("detection_log", "user_feedback"))
-    finish(feedback.start_error_alerts(log, labels, output.path("alerts"), _until_drained(output)))
-    return spark.read.schema(feedback.ALERT_SCHEMA).parquet(output.path("alerts"))
+    lateness = disorder(read_table(spark, data_dir, "detection_log"), "detected_at", "stored_at")
+    busy = StoredTable(spark, output.path("busy_decisions"), "_hot_key bigint, _salts bigint")
+    busy.append(Salting.measure(read_table(spark, data_dir, "user_feedback"), "log_id").hot_keys, load="measured")
+
+    alerts = output.path("alerts")
+    finish(feedback.start_error_alerts(log, labels, alerts, _until_drained(output), lateness, Salting(busy.read())))
+    return spark.read.schema(feedback.ALERT_SCHEMA).parquet(alerts)

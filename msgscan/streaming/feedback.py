@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from msgscan.functions import times
 from msgscan.operators.feedback import FEEDBACK_ORDER, is_usable
+from msgscan.operators.joins import SALT, Salting
 from msgscan.operators.metrics import error_type
 from msgscan.sources.stored import KeyedTable
 from msgscan.streaming.runner import StreamRun
@@ -48,40 +49,42 @@ def start_labelling(
 
 
 def start_error_alerts(
-    log: DataFrame, feedback: DataFrame, alerts_path: str, run: StreamRun, max_lateness: timedelta | None = None
+    log: DataFrame,
+    feedback: DataFrame,
+    alerts_path: str,
+    run: StreamRun,
+    max_lateness: timedelta | None = None,
+    busy_decisions: Salting | None = None,
 ) -> StreamingQuery:
     """Join the two streams, and append an alert for each label that contradicts a decision of the day before it.
 
-    Either side waits for the other for as long as it takes. Where rows are known to be at most `max_lateness` late,
-    passing that lets the join forget older ones.
+    Either side waits for the other. If no row is more than `max_lateness` behind its stream, the join forgets what
+    can no longer match; without that promise it keeps everything. The feedback on `busy_decisions` is split over
+    several tasks. They must stay the same for as long as the checkpoint is used.
     """
-    decisions = log.where(F.col("is_spam").isNotNull()).select(
-        "log_id", "detected_at", "is_spam", "sender", "spam_score"
-    )
-    labels = feedback.where(is_usable()).select(
-        "feedback_id", F.col("log_id").alias("meant"), "submitted_at", "user_label"
-    )
+    decisions = log.dropna(subset=["is_spam"]).select("log_id", "detected_at", "is_spam", "sender", "spam_score")
+    labels = feedback.where(is_usable()).select("feedback_id", "log_id", "submitted_at", "user_label")
     if max_lateness is not None:
         decisions = decisions.withWatermark("detected_at", f"{max_lateness.total_seconds()} seconds")
         labels = labels.withWatermark("submitted_at", f"{max_lateness.total_seconds()} seconds")
+    labels, keys = labels.dropDuplicates(["feedback_id", "submitted_at"]), ["log_id"]
+    if busy_decisions:
+        decisions = busy_decisions.repeat(decisions, "log_id")
+        labels, keys = busy_decisions.scatter(labels, "log_id", "feedback_id"), ["log_id", SALT]
 
-    contradicts_in_time = (
-        (F.col("meant") == F.col("log_id"))
-        & (F.col("is_spam") != (F.col("user_label") == 1))
-        & (F.col("submitted_at") >= F.col("detected_at"))
-        & (F.col("submitted_at") <= F.col("detected_at") + F.lit(REPORTING_WINDOW))
-    )
+    contradicts_in_time = [
+        *(labels[key] == decisions[key] for key in keys),
+        F.col("is_spam") != (F.col("user_label") == 1),
+        F.col("submitted_at") >= F.col("detected_at"),
+        F.col("submitted_at") <= F.col("detected_at") + F.lit(REPORTING_WINDOW),
+    ]
     delay = F.floor(times.micros_between("detected_at", "submitted_at") / times.MICROS_PER_SECOND)
-    alerts = (
-        labels.dropDuplicates(["feedback_id", "submitted_at"])
-        .join(decisions, contradicts_in_time)
-        .select(
-            "feedback_id",
-            "log_id",
-            error_type("user_label").alias("error_type"),
-            "sender",
-            "spam_score",
-            delay.alias("delay_seconds"),
-        )
+    alerts = labels.join(decisions, contradicts_in_time).select(
+        "feedback_id",
+        labels["log_id"],
+        error_type("user_label").alias("error_type"),
+        "sender",
+        "spam_score",
+        delay.alias("delay_seconds"),
     )
     return run.append_to(alerts, alerts_path)

@@ -2,9 +2,12 @@
 
 import math
 import time
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from msgscan.functions import times
 from msgscan.sources import filesystem
 from msgscan.sources.filesystem import OwnFolder
 from msgscan.sources.tables import SCHEMAS, read_table
@@ -41,3 +44,9 @@ def replay(
         filesystem.write_text(spark, pointer, landing.path)
     folder = filesystem.read_text(spark, pointer)
     return watch_folder(spark, folder, table, math.ceil(len(filesystem.glob(spark, folder, "*.parquet")) / batches))
+
+
+def disorder(rows: DataFrame, event_time: str, arrival_time: str) -> timedelta:
+    """A delay that no row's event time lags behind the latest one seen, when the rows come in order of arrival."""
+    delay = times.micros_between(event_time, arrival_time)
+    return timedelta(seconds=1, microseconds=rows.agg(F.max(delay) - F.min(delay)).first()[0] or 0)

@@ -26,7 +26,7 @@ from msgscan.plans import (
     text,
     text_sql,
 )
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql, write_tables
 
 STATEMENTS = {
     evaluation.evaluation_report: evaluation_sql.EVALUATION_REPORT_SQL,
@@ -105,3 +105,9 @@ def test_on_awkward_tables(spark, awkward_dir, job):
     expected = run_sql(awkward_dir, STATEMENTS[job])
     assert expected
     assert_same_rows(rows_of(job(spark, awkward_dir)), expected)
+
+
+@each_job
+def test_on_empty_tables(spark, tmp_path, job):
+    folder = write_tables(tmp_path)
+    assert_same_rows(rows_of(job(spark, folder)), run_sql(folder, STATEMENTS[job]))
