@@ -7,7 +7,6 @@ spelled out.
 import sys
 import unicodedata
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +19,7 @@ WORD = f"[{WORD_CHARS}]"
 SYMBOL = f"[^{WORD_CHARS}{SPACE_CHARS}]"
 DIGIT = r"\p{Nd}"
 EMOJI = r"[\x{1F300}-\x{1FAFF}\x{2600}-\x{27BF}]"
+COMBINING_MARK = rf"(?=\p{{M}})[{''.join(filter(unicodedata.combining, map(chr, range(sys.maxunicode + 1))))}]"
 
 # What counts as a link, an e-mail address and a phone number. The look-behinds change no match; they keep the
 # search linear in long runs without white space.
@@ -100,12 +100,6 @@ def plain_words(text: Column | str) -> Column:
     return matches(F.lower(or_empty(text)), f"{WORD}{{2,}}")
 
 
-@cache
-def _combining_mark() -> str:
-    marks = "".join(filter(unicodedata.combining, map(chr, range(sys.maxunicode + 1))))
-    return rf"(?=\p{{M}})[{marks}]"
-
-
 def _unicode_form(method: str, text: Column | str, compatible: bool) -> Column:
     """Spark has no function for Unicode normalisation, but it ships with the ICU library, which has."""
     return F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit(method), or_empty(text), F.lit(compatible))
@@ -122,7 +116,7 @@ def compose(text: Column | str) -> Column:
 
 
 def strip_accents(text: Column | str) -> Column:
-    return F.regexp_replace(decompose(text), _combining_mark(), "")
+    return F.regexp_replace(decompose(text), COMBINING_MARK, "")
 
 
 def folded_words(processed: Column | str) -> Column:

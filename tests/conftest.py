@@ -1,4 +1,5 @@
 import os
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -9,16 +10,15 @@ from tests.support import settings
 
 
 @pytest.fixture(scope="session")
-def spark():
-    # Not UTC and not even a whole hour from it, so that any dependence on the session's zone shows.
-    session = build_session(
-        "local[8]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.session.timeZone": "America/St_Johns",
-            "spark.driver.memory": "6g",
-        },
-    )
+def spark(tmp_path_factory):
+    """A session that shows up hidden dependencies: its zone is far from UTC, and its workers can't import msgscan."""
+    own = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.driver.memory": "6g",
+    }
+    with chdir(tmp_path_factory.mktemp("workers")):
+        session = build_session("local[8]", own)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
