@@ -20,16 +20,18 @@ def _longest_expiry() -> Column:
     return F.when(F.count("expires_at") == F.count("*"), F.max("expires_at")).alias("expires_at")
 
 
-def with_block_status(messages: DataFrame, blacklist: DataFrame) -> DataFrame:
-    """Add the sender's `status` at the time of sending, whether that means `blocked`, and the block's `expires_at`."""
+def with_block_status(
+    messages: DataFrame, blacklist: DataFrame, instant: str = "sent_at", row_id: str = "message_id"
+) -> DataFrame:
+    """Add the sender's `status` at the row's `instant`, whether that means `blocked`, and the block's `expires_at`."""
     blocks = blacklist.groupBy("sender").agg(F.lit(True).alias("listed"), _longest_expiry())
     status = (
         F.when(F.col("listed").isNull(), "unlisted")
         .when(F.col("expires_at").isNull(), "permanent")
-        .when(F.col("expires_at") > F.col("sent_at"), "temporary")
+        .when(F.col("expires_at") > F.col(instant), "temporary")
         .otherwise("expired")
     )
-    return lookup_join(messages, blocks, "sender", "message_id").select(
+    return lookup_join(messages, blocks, "sender", row_id).select(
         *messages.columns, status.alias("status"), status.isin("permanent", "temporary").alias("blocked"), "expires_at"
     )
 

@@ -12,6 +12,8 @@ from msgscan.operators.screening import BLOCKED
 from msgscan.session import materialize
 
 LATENCY_TARGET_SECONDS = 0.01
+DRIFT_ALERT = 0.25
+_SCORE_BANDS = 10
 _SHALLOW_PAGE_ROWS = 100_000
 _QUANTILE_ACCURACY = 20_000
 _SKETCH_SIZE_LOG2 = 13
@@ -127,6 +129,46 @@ def sender_ranking(log: DataFrame) -> DataFrame:
     return lookup_join(senders, ranks, "detections", "sender").select(*senders.columns, "sender_rank")
 
 
+def company_report(log: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per customer and UTC month: its traffic, its spam, and how many of its numbers sent any.
+
+    The log is counted per sender before the join, so a busy sender costs one row a month there.
+    """
+    month = F.trunc(times.day_of("detected_at"), "month").alias("month_start")
+    return (
+        log.groupBy("sender", month)
+        .agg(*decision_counts())
+        .join(registry, "sender", "left")
+        .groupBy(stats.or_unknown("company").alias("company"), "month_start")
+        .agg(
+            F.count("sender").alias("senders"),
+            F.count(F.when(F.col("detections") > 0, F.col("sender"))).alias("spam_senders"),
+            *(F.sum(name).alias(name) for name in ("checked", "detections", "blocked")),
+        )
+        .withColumn("detection_rate", stats.ratio("detections", "checked"))
+    )
+
+
+def weekly_score_drift(log: DataFrame, alert_above: float = DRIFT_ALERT) -> DataFrame:
+    """How far each model version's scores have moved since its previous week with any scores.
+
+    The measure is the population stability index over ten equal score bands, each given half a row so that none is
+    empty. It is null in a version's first week.
+    """
+    band = F.least(F.floor(F.col("details.ml_model") * _SCORE_BANDS), F.lit(_SCORE_BANDS - 1))
+    shares = ((F.count_if(band == no) + 0.5) / (F.count("*") + 0.5 * _SCORE_BANDS) for no in range(_SCORE_BANDS))
+    changes = F.zip_with("shares", "shares_before", lambda now, before: (now - before) * F.log(now / before))
+    return (
+        log.where(F.col("model_version").isNotNull() & stats.is_score("details.ml_model"))
+        .groupBy("model_version", times.week_of("detected_at").alias("week_start"))
+        .agg(F.count("*").alias("n"), F.avg("details.ml_model").alias("mean_score"), F.array(*shares).alias("shares"))
+        .withColumn("shares_before", F.lag("shares").over(Window.partitionBy("model_version").orderBy("week_start")))
+        .withColumn("drift", F.aggregate(changes, F.lit(0.0), lambda summed, change: summed + change))
+        .withColumn("alert", stats.holds(F.col("drift") > alert_above))
+        .drop("shares", "shares_before")
+    )
+
+
 def version_performance(log: DataFrame, target_seconds: float = LATENCY_TARGET_SECONDS) -> DataFrame:
     """Each model version's busiest second and its exact processing-time percentiles."""
     checks = log.select(

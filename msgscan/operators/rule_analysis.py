@@ -1,4 +1,4 @@
-"""Tools for improving the rules: how well each works, what an edit would change, and what is missing."""
+"""Improving rules and blacklist: how well each rule works, what an edit would change, and what is missing."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from msgscan.functions import stats, text
 from msgscan.operators import screening
 from msgscan.operators.blacklist import with_block_status
+from msgscan.operators.feedback import with_truth
 from msgscan.operators.matching import with_hits
 from msgscan.operators.rules import KEYWORD
 from msgscan.session import materialize
@@ -93,3 +94,28 @@ def keyword_suggestions(examples: DataFrame, rules: DataFrame, min_spam_rows: in
         .withColumn("precision", stats.ratio(spam_rows, spam_rows + ham_rows))
     )
     return with_hits(candidates, keywords, text="token").where(no_keyword).drop("hits")
+
+
+def sender_suggestions(
+    log: DataFrame, feedback: DataFrame, blacklist: DataFrame, min_spam: int, min_spam_share: float
+) -> DataFrame:
+    """Senders that send mostly spam, and that no blacklist entry covered when they last sent any.
+
+    Where users have labelled a decision, their label counts in its place.
+    """
+    is_spam = F.coalesce(F.col("truth") == 1, F.col("is_spam"))
+    return (
+        with_truth(log.dropna(subset=["sender"]), feedback, how="left")
+        .groupBy("sender")
+        .agg(
+            F.count("*").alias("checked"),
+            F.count_if(is_spam).alias("spam"),
+            F.count_if(F.col("truth") == 1).alias("confirmed"),
+            F.max(F.when(is_spam, F.col("detected_at"))).alias("last_spam_at"),
+        )
+        .withColumn("spam_share", stats.ratio("spam", "checked"))
+        .where((F.col("spam") >= min_spam) & (F.col("spam_share") >= min_spam_share))
+        .transform(with_block_status, blacklist, instant="last_spam_at", row_id="sender")
+        .where(~F.col("blocked"))
+        .drop("blocked", "expires_at")
+    )

@@ -78,6 +78,17 @@ def sender_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_stats.sender_ranking(read_table(spark, data_dir, "detection_log"))
 
 
+def company_detections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's monthly traffic and spam over all of its numbers, to find accounts that need a warning."""
+    log, registry = read_table(spark, data_dir, "detection_log"), read_table(spark, data_dir, "sender_registry")
+    return log_stats.company_report(log, registry)
+
+
+def score_drift(spark: SparkSession, data_dir: str, alert_above: float = log_stats.DRIFT_ALERT) -> DataFrame:
+    """Flag the weeks in which a model's scores shift: a sign that retraining is due, well before feedback shows it."""
+    return log_stats.weekly_score_drift(read_table(spark, data_dir, "detection_log"), alert_above)
+
+
 def latency_throughput(
     spark: SparkSession, data_dir: str, target_seconds: float = log_stats.LATENCY_TARGET_SECONDS
 ) -> DataFrame:

@@ -63,3 +63,24 @@ SELECT version AS model_version, count(*) AS checked, max(in_tick) AS peak_per_s
        quantile_cont(took * 1000, 0.99) AS p99_ms, quantile_cont(took * 1000, 0.999) AS p999_ms,
        avg((took <= 0.01)::INT) AS within_target
 FROM checks GROUP BY version"""
+
+COMPANY_DETECTIONS_SQL = f"""
+SELECT coalesce(company, '(unknown)') AS company, date_trunc('month', log_date)::DATE AS month_start,
+       count(DISTINCT sender) AS senders, count(DISTINCT sender) FILTER (is_spam) AS spam_senders,
+       count(*) AS checked, count(*) FILTER (is_spam) AS detections,
+       count(*) FILTER (action_taken = 'blocked') AS blocked, detections / checked AS detection_rate
+FROM {_LOG} LEFT JOIN sender_registry USING (sender) GROUP BY 1, 2"""
+
+SCORE_DRIFT_SQL = f"""
+WITH scored AS (
+    SELECT model_version, date_trunc('week', log_date)::DATE AS week_start, details.ml_model AS score,
+           unnest(range(10)) AS band
+    FROM {_LOG} WHERE model_version IS NOT NULL AND details.ml_model BETWEEN 0 AND 1),
+bands AS (
+    SELECT model_version, week_start, count(*) AS n, avg(score) AS mean_score,
+           (count(*) FILTER (least(floor(score * 10), 9) = band) + 0.5) / (n + 5) AS share,
+           lag(share) OVER (PARTITION BY model_version, band ORDER BY week_start) AS earlier
+    FROM scored GROUP BY model_version, week_start, band)
+SELECT model_version, week_start, n, max(mean_score) AS mean_score,
+       sum((share - earlier) * ln(share / earlier)) AS drift, coalesce(drift > 0.25, false) AS alert
+FROM bands GROUP BY model_version, week_start, n"""

@@ -57,3 +57,11 @@ def keyword_candidates(spark: SparkSession, data_dir: str, min_spam_rows: int =
     return rule_analysis.keyword_suggestions(
         spread(read_examples(spark, data_dir)), usable, min_spam_rows, spam_per_ham
     )
+
+
+def blacklist_candidates(
+    spark: SparkSession, data_dir: str, min_spam: int = 5, min_spam_share: float = 0.5
+) -> DataFrame:
+    """Suggest senders to block: those that send mostly spam and are unlisted, or whose block has run out."""
+    tables = (read_table(spark, data_dir, name) for name in ("detection_log", "user_feedback", "sender_blacklist"))
+    return rule_analysis.sender_suggestions(*tables, min_spam, min_spam_share)

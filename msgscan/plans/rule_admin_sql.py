@@ -1,6 +1,6 @@
 """The jobs that maintain rules and blacklist in DuckDB SQL."""
 
-from msgscan.plans.common_sql import EXAMPLES, parsed_instant, ratio_or_zero, tokens
+from msgscan.plans.common_sql import EXAMPLES, TRUTHS, parsed_instant, ratio_or_zero, tokens
 from msgscan.plans.screening_sql import IS_USABLE, hits, screened
 
 RULE_HISTORY = """(
@@ -54,3 +54,15 @@ SELECT token, count(*) FILTER (is_spam = 1) AS spam_rows, count(*) FILTER (is_sp
 FROM held
 WHERE token NOT IN ('URL', 'EMAIL', 'PHONE') AND NOT EXISTS (SELECT 1 FROM keywords WHERE contains(token, keyword))
 GROUP BY token HAVING spam_rows >= 5 AND spam_rows >= 9 * ham_rows"""
+
+BLACKLIST_CANDIDATES_SQL = f"""
+WITH senders AS (
+    SELECT sender, count(*) AS checked, count(*) FILTER (is_bad) AS spam, count(*) FILTER (truth = 1) AS confirmed,
+           max(detected_at) FILTER (is_bad) AS last_spam_at, spam / checked AS spam_share
+    FROM (SELECT *, coalesce(truth = 1, is_spam) AS is_bad FROM detection_log LEFT JOIN {TRUTHS} USING (log_id))
+    WHERE sender IS NOT NULL GROUP BY sender HAVING spam >= 5 AND 2 * spam >= checked)
+SELECT *, if(sender IN (SELECT sender FROM sender_blacklist), 'expired', 'unlisted') AS status
+FROM senders
+WHERE NOT EXISTS (
+    SELECT 1 FROM sender_blacklist entry
+    WHERE entry.sender = senders.sender AND (expires_at IS NULL OR expires_at > last_spam_at))"""

@@ -12,6 +12,7 @@ from msgscan.operators.joins import SALT, Salting
 from msgscan.operators.metrics import error_type
 from msgscan.sources.stored import KeyedTable
 from msgscan.streaming.runner import StreamRun
+from msgscan.streaming.sources import thin_copies
 
 REPORTING_WINDOW = timedelta(hours=24)
 ALERT_SCHEMA = """
@@ -21,6 +22,11 @@ LABEL_SCHEMA = """
     disputed boolean"""
 
 
+def _usable(feedback: DataFrame, *columns: str) -> DataFrame:
+    labels = feedback.where(is_usable()).select("feedback_id", "log_id", "submitted_at", "user_label", *columns)
+    return thin_copies(labels, "feedback_id")
+
+
 def label_table(spark: SparkSession, path: str) -> KeyedTable:
     """The stored labels. Their columns are those of feedback, so retraining can read them in its place."""
     return KeyedTable(spark, path, LABEL_SCHEMA, ["log_id"])
@@ -32,7 +38,7 @@ def start_labelling(
     """Keep each logged decision's latest label current, and set aside the feedback that can't be used."""
     latest = F.max_by(F.struct("log_id", *FEEDBACK_ORDER, "user_label", "message"), F.struct(*FEEDBACK_ORDER))
     current = (
-        feedback.where(is_usable())
+        _usable(feedback, "message")
         .dropDuplicates(["feedback_id"])
         .groupBy("log_id")
         .agg(
@@ -63,7 +69,7 @@ def start_error_alerts(
     several tasks. They must stay the same for as long as the checkpoint is used.
     """
     decisions = log.dropna(subset=["is_spam"]).select("log_id", "detected_at", "is_spam", "sender", "spam_score")
-    labels = feedback.where(is_usable()).select("feedback_id", "log_id", "submitted_at", "user_label")
+    labels = _usable(feedback)
     if max_lateness is not None:
         decisions = decisions.withWatermark("detected_at", f"{max_lateness.total_seconds()} seconds")
         labels = labels.withWatermark("submitted_at", f"{max_lateness.total_seconds()} seconds")

@@ -16,6 +16,7 @@ from msgscan.operators import screening
 from msgscan.session import materialize
 from msgscan.sources.stored import StoredTable
 from msgscan.streaming.runner import StreamRun
+from msgscan.streaming.sources import thin_copies
 
 SCORES_SCHEMA = """
     message_id bigint, keyword_score double, pattern_score double, spam_score double, is_spam boolean,
@@ -24,7 +25,7 @@ PREDICTIONS_SCHEMA = "message_id bigint, spam_probability double, prediction int
 
 
 def _first_deliveries(messages: DataFrame, *columns: str) -> DataFrame:
-    return messages.select("message_id", *columns).dropDuplicates(["message_id"])
+    return thin_copies(messages.select("message_id", *columns), "message_id").dropDuplicates(["message_id"])
 
 
 def start_screening(

@@ -78,9 +78,10 @@ def _unless_configured(spark: SparkSession, defaults: dict[str, str]) -> Iterato
 
 def finish(*queries: StreamingQuery) -> None:
     """Wait for the queries to end. If one fails, the others are stopped."""
+    running = list(queries)
     try:
-        for query in queries:
-            query.awaitTermination()
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
         for query in queries:
             query.stop()

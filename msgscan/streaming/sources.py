@@ -2,8 +2,11 @@
 
 import math
 import time
+from collections.abc import Iterator
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +40,9 @@ def replay(
         landing = OwnFolder(spark, work_folder, table)
         rows = read_table(spark, data_dir, table)
         files = batches * math.ceil(max(rows.rdd.getNumPartitions(), 1) / batches)
-        rows.repartitionByRange(files, *ARRIVAL_ORDER[table]).write.parquet(landing.path, "append")
+        # Copies of a row tie in every column, so their place in the files keeps them from piling up in one task.
+        place_in_files = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+        rows.repartitionByRange(files, *ARRIVAL_ORDER[table], place_in_files).write.parquet(landing.path, "append")
         first_millis = int(time.time() - files) * 1000
         for place, file in enumerate(filesystem.glob(spark, landing.path, "*.parquet")):
             filesystem.set_modified(spark, file, first_millis + place * 1000)
@@ -46,7 +51,20 @@ def replay(
     return watch_folder(spark, folder, table, math.ceil(len(filesystem.glob(spark, folder, "*.parquet")) / batches))
 
 
+def thin_copies(stream: DataFrame, row_id: str) -> DataFrame:
+    """Drop the copies that lie close together, before a shuffle.
+
+    Dropping duplicates from a stream has no map-side step of its own, so a flood of one row would all go to one task.
+    """
+
+    def first_per_id(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[row_id].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(first_per_id, stream.schema)
+
+
 def disorder(rows: DataFrame, event_time: str, arrival_time: str) -> timedelta:
-    """A delay that no row's event time lags behind the latest one seen, when the rows come in order of arrival."""
+    """An upper bound on how far an event time can lag behind the latest one seen, if rows come in order of arrival."""
     delay = times.micros_between(event_time, arrival_time)
     return timedelta(seconds=1, microseconds=rows.agg(F.max(delay) - F.min(delay)).first()[0] or 0)

@@ -57,6 +57,8 @@ STATEMENTS = {
     log_reports.log_retention: log_reports_sql.LOG_RETENTION_SQL,
     log_reports.hourly_trend: log_reports_sql.HOURLY_TREND_SQL,
     log_reports.sender_frequency: log_reports_sql.SENDER_FREQUENCY_SQL,
+    log_reports.company_detections: log_reports_sql.COMPANY_DETECTIONS_SQL,
+    log_reports.score_drift: log_reports_sql.SCORE_DRIFT_SQL,
     log_reports.latency_throughput: log_reports_sql.LATENCY_THROUGHPUT_SQL,
     profiling.dataset_profile: profiling_sql.DATASET_PROFILE_SQL,
     profiling.length_quantiles: profiling_sql.LENGTH_QUANTILES_SQL,
@@ -73,6 +75,7 @@ STATEMENTS = {
     rule_admin.rule_effectiveness: rule_admin_sql.RULE_EFFECTIVENESS_SQL,
     rule_admin.rule_change_impact: rule_admin_sql.RULE_CHANGE_IMPACT_SQL,
     rule_admin.keyword_candidates: rule_admin_sql.KEYWORD_CANDIDATES_SQL,
+    rule_admin.blacklist_candidates: rule_admin_sql.BLACKLIST_CANDIDATES_SQL,
     screening.screen_messages: screening_sql.SCREEN_MESSAGES_SQL,
     screening.route_by_policy: screening_sql.ROUTE_BY_POLICY_SQL,
     screening.keyword_hits: screening_sql.KEYWORD_HITS_SQL,
