@@ -16,6 +16,7 @@ from msgscan.sources.filesystem import OwnFolder
 from msgscan.sources.tables import SCHEMAS, read_table
 
 REPLAY_BATCHES = 3
+_FEWEST_ROWS_PER_FILE = 5_000
 ARRIVAL_ORDER = {
     "relay_messages": ("queued_at", "message_id"),
     "detection_log": ("stored_at", "log_id"),
@@ -39,7 +40,8 @@ def replay(
     if not filesystem.exists(spark, pointer):
         landing = OwnFolder(spark, work_folder, table)
         rows = read_table(spark, data_dir, table)
-        files = batches * math.ceil(max(rows.rdd.getNumPartitions(), 1) / batches)
+        busy_cores = min(spark.sparkContext.defaultParallelism, rows.count() // batches // _FEWEST_ROWS_PER_FILE)
+        files = batches * max(math.ceil(rows.rdd.getNumPartitions() / batches), busy_cores, 1)
         # Copies of a row tie in every column, so their place in the files keeps them from piling up in one task.
         place_in_files = F.xxhash64("_metadata.file_path", "_metadata.row_index")
         rows.repartitionByRange(files, *ARRIVAL_ORDER[table], place_in_files).write.parquet(landing.path, "append")
