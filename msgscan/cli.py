@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame
 from msgscan import modes, plans
 from msgscan.models.tuning import ForestGrid
 from msgscan.session import build_session
+from msgscan.sources.files import read_report_sheet
 from msgscan.sources.outputs import save_table
+from msgscan.sources.tables import table_path
 
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -51,6 +53,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a job parameter")
     run.add_argument("--save-as", help="write the result to this .parquet, .csv, .json or .xlsx path")
 
+    load = commands.add_parser("import-reports", help="Turn exported sheets of reported messages into a table.")
+    load.add_argument("--data-path", required=True, help="a sheet with the reporting desk's headers, or a folder")
+    load.add_argument("--data-dir", required=True, help="the folder that gets the table spam_reports")
+
     for name, mode in modes.MODES.items():
         command = commands.add_parser(name, help=mode.__doc__, argument_default=argparse.SUPPRESS)
         command.add_argument("--data-path", required=True, help="a Parquet, Excel, CSV or JSON file, or a folder")
@@ -87,6 +93,9 @@ def main(argv: Sequence[str] | None = None) -> None:
                 save_table(result, arguments["save_as"], stamped=False)
             else:
                 result.show()
+        case "import-reports":
+            reports = read_report_sheet(build_session(), arguments["data_path"])
+            save_table(reports, table_path(arguments["data_dir"], "spam_reports"), stamped=False)
         case mode:
             data_path = arguments.pop("data_path")
             print(modes.run_mode(build_session(), mode, data_path, modes.ModeSettings(**arguments)).summary)

@@ -64,7 +64,7 @@ def parse_body(body: Column | str) -> Column:
     """
     listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]")))
     items = F.try_variant_get(listed, "$", "array<variant>")
-    return F.when(F.size(items) == 2, F.get(items, 0))
+    return F.get(F.flatten(F.filter(F.array(items), lambda found: F.size(found) == 2)), 0)
 
 
 def _typed_field(reply: str, path: str, json_types: str, result_type: str) -> Column:

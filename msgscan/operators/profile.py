@@ -4,7 +4,7 @@ Sizes are whole numbers with few distinct values. The rows are first counted per
 then taken, exactly, from that small frequency table.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from msgscan.functions import stats, text
@@ -52,7 +52,26 @@ def profile(frequencies: DataFrame) -> DataFrame:
     )
 
 
-def per_group_and_overall(counts: DataFrame, group: str, figures: list) -> DataFrame:
+def nested(scopes: DataFrame) -> DataFrame:
+    """The result of `profile` with related figures grouped into structs, as a document shows them."""
+
+    def group(prefix: str, *names: str) -> Column:
+        return F.struct(*(F.col(f"{prefix}_{name}").alias(name) for name in names))
+
+    summary = ("mean", "std", "min", "max", "median")
+    return scopes.select(
+        "scope",
+        "n",
+        "share",
+        "null_count",
+        "empty_count",
+        group("len", *summary).alias("text_length"),
+        group("words", *summary).alias("word_count"),
+        F.struct(*(group(name, "count", "ratio").alias(name) for name in PATTERNS)).alias("patterns"),
+    )
+
+
+def per_group_and_overall(counts: DataFrame, group: str, figures: list[Column]) -> DataFrame:
     """Aggregate a table of counts per non-null group, and once more over all of it, even if it is empty."""
     per_group = counts.where(F.col(group).isNotNull()).groupBy(group).agg(*figures)
     return counts.agg(F.lit(stats.ALL).alias(group), *figures).unionByName(per_group)

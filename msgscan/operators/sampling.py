@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from msgscan.sources.tables import require_columns
 
 SEED = 42
+SPLITS = ("train", "validation", "test")
 MAX_STRATA = 1_000
 _DRAW_BITS = 64
 _BITS_PER_PASS = 10
@@ -101,7 +102,7 @@ def resample_to_ratio(
     If a class has too few rows for `set_sizes`, all three sets shrink in proportion.
     """
     unit = math.gcd(*set_sizes)
-    set_parts = dict(zip(("train", "validation", "test"), (size // unit for size in set_sizes)))
+    set_parts = dict(zip(SPLITS, (size // unit for size in set_sizes)))
     class_parts = dict(zip(("1", "0"), spam_to_ham))
 
     def quotas(sizes: Sizes) -> Quotas:

@@ -6,9 +6,9 @@ import posixpath
 import uuid
 from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from msgscan.session import shared_folder
 from msgscan.sources import filesystem
@@ -16,6 +16,7 @@ from msgscan.sources.workbooks import write_workbooks
 
 logger = logging.getLogger(__name__)
 
+EXTENSIONS = (".parquet", ".xlsx", ".csv", ".json", ".jsonl")
 # Standard CSV that keeps quotes, line breaks and white space at the ends of a text.
 CSV_DIALECT = {
     "header": True,
@@ -33,22 +34,28 @@ def time_stamp() -> str:
 
 def save_table(rows: DataFrame, path: str, stamped: bool = True) -> str:
     """Write a folder of files in the format that the extension names, CSV by default, and return its path."""
-    writers = {
-        ".csv": rows.write.options(**CSV_DIALECT).csv,
-        ".parquet": rows.write.parquet,
-        ".json": rows.write.json,
-        ".jsonl": rows.write.json,
-        ".xlsx": partial(write_workbooks, rows),
-    }
     stem, extension = posixpath.splitext(path)
-    if extension not in writers:
+    if extension not in EXTENSIONS:
         stem, extension = path, ".csv"
     target = f"{stem}_{time_stamp()}{extension}" if stamped else stem + extension
-    writers[extension](target)
+    match extension:
+        case ".parquet":
+            rows.write.parquet(target)
+        case ".xlsx":
+            write_workbooks(_flat(rows), target)
+        case ".csv":
+            _flat(rows).write.options(**CSV_DIALECT).csv(target)
+        case _:
+            rows.write.json(target)
     logger.info("Wrote %s", target)
     return target
 
 
+def _flat(rows: DataFrame) -> DataFrame:
+    """Lists and structs as JSON text, for formats that have only plain cells."""
+    return rows.withColumns({name: F.to_json(name) for name, kind in rows.dtypes if kind.endswith(">")})
+
+
 class OutputFolder:
     """Where one job puts what it writes: the given folder, or a new one in the cluster's shared folder."""
 

@@ -46,7 +46,7 @@ def test_training_is_accurate_on_held_out_rows_and_says_so(trained):
 
     results = document(trained.folder, "training_results")
     assert (
-        results["test"]["metrics"]["accuracy"], results["test"]["metrics"]["roc_auc"]
+        results["test"]["accuracy"], results["test"]["roc_auc"]
     ) == pytest.approx((accuracy, area))
     assert results["test"]["roc_curve"][-1]["tpr"] == 1 and results["validation"]["per_class"]
 
@@ -151,7 +151,7 @@ def test_retraining_activates_the_better_version(spark, data_dir, trained, tmp_p
     assert list(second.values())[:4] == [2, sizes["train"], added, sizes["test"]]
     assert first["f1"] == document(
         trained.folder, "training_results"
-    )["test"]["metrics"]["f1"] and second["accuracy"] >= 0.88
+    )["test"]["f1"] and second["accuracy"] >= 0.88
     assert second["active"] == (second["f1"] > first["f1"]) != first["active"]
     assert ModelRegistry(spark, tmp_path / "model").active_version() == (2 if second["active"] else 1)
 

@@ -149,6 +149,12 @@ def test_saved_tables_read_back_unchanged(spark, tmp_path, extension):
     assert_same_rows(rows_of(read_files(spark, path, "id bigint").select("id", "message")), rows_of(table))
 
 
+@pytest.mark.parametrize("extension", [".csv", ".xlsx"])
+def test_lists_are_saved_as_json_where_cells_are_plain(spark, tmp_path, extension):
+    path = save_table(small_table(spark, [([1, 2],)], "rule_ids array<bigint>"), f"{tmp_path}/hits{extension}")
+    assert read_files(spark, path).first().rule_ids == "[1,2]"
+
+
 def test_long_tables_are_written_as_several_workbooks(spark, tmp_path):
     write_workbooks(spark.range(25, numPartitions=1), f"{tmp_path}/out", rows_per_workbook=10)
     assert sorted(len(list(first_sheet_rows(file.read_bytes()))) for file in tmp_path.glob("out/*.xlsx")) == [6, 11, 11]
