@@ -53,10 +53,6 @@ def parse_instant(text: str, separator: str = " ", suffix: str = "") -> Column:
     return F.when(F.col(text).rlike(shape), F.concat(F.substring(text, 1, 19), F.lit("Z")).try_cast("timestamp"))
 
 
-def epoch_micros(instant: datetime) -> int:
-    return (instant - datetime.fromtimestamp(0, UTC)) // timedelta(microseconds=1)
-
-
 def micros_between(earlier: Column | str, later: Column | str) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier)
 

@@ -9,7 +9,7 @@ from pyspark.ml.classification import RandomForestClassificationModel, RandomFor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from msgscan.models.learning import classify, training_rows
+from msgscan.models.learning import BINS_PER_TERM, classify, training_rows
 from msgscan.operators import tfidf
 from msgscan.operators.sampling import SEED
 from msgscan.operators.tfidf import Vocabulary
@@ -55,6 +55,7 @@ class ForestSettings:
         return RandomForestClassifier(
             numTrees=self.trees,
             maxDepth=DEEPEST_TREE,
+            maxBins=BINS_PER_TERM,
             minInstancesPerNode=math.ceil(self.min_split / 2),
             minWeightFractionPerNode=SMALLEST_LEAF_SHARE,
             featureSubsetStrategy="sqrt",

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from msgscan.session import materialize
 
 DECISION_THRESHOLD = 0.5
+# A term's weight is 0 in most rows. MLlib splits there first, and would spend more bins on the smallest weights.
+BINS_PER_TERM = 4
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 _FEWEST_ROWS_PER_TASK = 250
 _MOST_ROWS_PER_TASK = 10_000

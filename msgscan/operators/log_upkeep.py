@@ -26,14 +26,16 @@ class DailyStats:
     def merge_until(self, log: DataFrame, end: datetime | None = None) -> None:
         """Add the log rows stored since the last load and before `end`, by default all of them.
 
-        A load is named after its end, so the table itself tells where to go on, and no row is added twice.
+        A load is named after the time of its last row, so the table itself tells where to go on.
         """
-        start = max(map(int, self._table.loads()), default=None)
         stored_at = F.col("stored_at")
-        pending = log if start is None else log.where(stored_at >= F.timestamp_micros(F.lit(start)))
-        stop = times.epoch_micros(end) if end else pending.agg(F.unix_micros(F.max(stored_at)) + 1).first()[0]
-        if stop is not None and (start is None or stop > start):
-            self._merge(pending.where(stored_at < F.timestamp_micros(F.lit(stop))), load=str(stop))
+        if loads := self._table.loads():
+            log = log.where(stored_at > F.timestamp_micros(F.lit(int(loads[-1]))))
+        if end:
+            log = log.where(stored_at < end)
+        last = log.agg(F.unix_micros(F.max(stored_at))).first()[0]
+        if last is not None:
+            self._merge(log, load=str(last))
 
     def _merge(self, log_rows: DataFrame, load: str) -> None:
         score = F.when(stats.is_score("spam_score"), F.col("spam_score"))

@@ -23,6 +23,7 @@ WORKBOOK_PATTERN = "*.xlsx"
 MAX_COLUMNS = 16_384
 ROWS_PER_WORKBOOK = 100_000
 _HEADER_ROW = 1
+_SKIPS_LOGGED = 100
 _ROWS_PER_BATCH = 5_000
 _PARSED_SCHEMA = pa.schema(
     {
@@ -58,10 +59,13 @@ class Workbooks:
         read, skipped = parsed.agg(F.count_if(F.col("row_no") == _HEADER_ROW), F.count("error")).first()
         if not read and not skipped:
             raise FileNotFoundError(f"No file matches {pattern}")
+        workbooks = cls(parsed)
+        for name, error in workbooks.skipped().take(min(skipped, _SKIPS_LOGGED)):
+            logger.warning("Skipped %s: %s", name, error)
         if not read:
             raise ValueError(f"None of the {skipped} files that match {pattern} is a readable workbook")
-        logger.log(logging.WARNING if skipped else logging.INFO, "Read %d workbooks and skipped %d", read, skipped)
-        return cls(parsed)
+        logger.info("Read %d workbooks and skipped %d", read, skipped)
+        return workbooks
 
     def skipped(self) -> DataFrame:
         """The files that couldn't be read, each with its error."""

@@ -124,6 +124,7 @@ def test_http_endpoint_posts_json_and_returns_a_refusal_as_a_reply(monkeypatch):
         raise urllib.error.HTTPError(request.full_url, 503, "busy", {}, io.BytesIO(b"later"))
 
     monkeypatch.setattr("urllib.request.urlopen", refuse)
+    # The address and the token are made up for the test.
     endpoint = HttpEndpoint("https://judge.example/ask", {"Authorization": "made-up-token"}, 5)
     assert endpoint("{}") == (503, "later")
     assert "made-up-token" not in repr(endpoint)

@@ -14,7 +14,7 @@ from msgscan.streaming import feedback, messages
 from msgscan.streaming.bursts import BurstMonitor
 from msgscan.streaming.dashboard import Dashboard
 from msgscan.streaming.runner import StreamRun, batch_figures, finish
-from msgscan.streaming.sources import replay, watch_folder
+from msgscan.streaming.sources import replay, thin_copies, watch_folder
 from tests.support import assert_same_rows, at, by_key, document, rows_of, run_sql, table_rows, write_rows
 
 
@@ -152,6 +152,12 @@ def test_a_replay_comes_in_several_batches_in_order_of_arrival(spark, small_dir,
     assert len(batch_figures(query)) == 3
 
 
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark):
+    flooded = spark.range(30_000, numPartitions=1).selectExpr("if(id % 3 = 0, 0, id) AS message_id")
+    thinned = thin_copies(flooded, "message_id")
+    assert thinned.where("message_id = 0").count() <= 3 and thinned.distinct().count() == 20_001
+
+
 def test_a_back_fill_run_again_adds_nothing(spark, small_dir, tmp_path):
     first = rows_of(streams.stream_dashboard(spark, small_dir, tmp_path))
     assert document(tmp_path, "late_rows")["late_rows"] > 0
