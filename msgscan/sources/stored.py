@@ -6,7 +6,7 @@ micro-batch that it stems from; writing that name again does nothing. A table ha
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -33,6 +33,7 @@ class StoredTable:
         self.spark = spark
         self.path = str(path)
         self.schema = schema
+        self._known: list[_Write] = []
 
     def exists(self) -> bool:
         return bool(self._writes())
@@ -45,10 +46,11 @@ class StoredTable:
         """How many writes the table has seen."""
         return max((write.number for write in self._writes()), default=0)
 
-    def read(self) -> DataFrame:
+    def read(self, wanted: Callable[[str], bool] = lambda load: True) -> DataFrame:
+        """The table's rows, or only those of the loads whose names are `wanted`."""
         writes = self._writes()
         start = max((write.number for write in writes if write.replaces_earlier), default=0)
-        paths = [write.path for write in writes if write.number >= start]
+        paths = [write.path for write in writes if write.number >= start and wanted(write.load)]
         if not paths:
             return small_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
@@ -62,16 +64,23 @@ class StoredTable:
     def _write(self, rows: DataFrame, kind: str, load: str) -> None:
         if load and load in self.loads():
             return
-        name = f"{self.write_count() + 1:08d}-{kind}-{uuid.uuid4().hex[:8]}-{quote(load, safe='')}"
+        name = f"{self.write_count() + 1:08d}/{kind}-{uuid.uuid4().hex[:8]}-{quote(load, safe='')}"
         columns = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)]
         writer = rows.select(*columns).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(filesystem.join(self.path, name))
 
     def _writes(self) -> list[_Write]:
+        """The finished writes. All are listed once; from then on only the next number is looked for."""
+        while found := self._list(f"{self._known[-1].number + 1:08d}" if self._known else "[0-9]*"):
+            self._known += found
+        return self._known
+
+    def _list(self, numbers: str) -> list[_Write]:
         writes = []
-        for marker in filesystem.glob(self.spark, self.path, "[0-9]*-*-*-*/_SUCCESS"):
-            folder = marker.rpartition("/")[0]
-            number, kind, _, load = folder.rpartition("/")[2].split("-", 3)
+        for marker in filesystem.glob(self.spark, self.path, f"{numbers}/*/_SUCCESS"):
+            folder = marker.removesuffix("/_SUCCESS")
+            *_, number, name = folder.split("/")
+            kind, _, load = name.split("-", 2)
             writes.append(_Write(int(number), kind == "whole", unquote(load), folder))
         return writes
 

@@ -1,8 +1,9 @@
 """Alerts for senders that send many messages within a sliding window.
 
-Each batch is added to a narrow activity table, and only the windows that it touches are counted again from there. An
-alert so appears as soon as its window reaches the limit, and is kept exact as more messages or their copies come in.
-A stateful window would have to hold a busy sender's whole set of recipients in one state row.
+A copy has its original's time of queueing, so a watermark on that time bounds the state that drops copies: a later one
+is simply late. Each batch is then added to a narrow activity table, and only the windows that it touches are counted
+again from there. An alert so appears as soon as its window reaches the limit, and is kept exact as more messages come
+in. A stateful window would have to hold a busy sender's whole set of recipients in one state row.
 """
 
 from dataclasses import dataclass
@@ -15,14 +16,18 @@ from pyspark.sql.streaming import StreamingQuery
 from msgscan.functions import stats, times
 from msgscan.sources import filesystem
 from msgscan.sources.stored import KeyedTable, StoredTable
-from msgscan.streaming.runner import StreamRun
+from msgscan.streaming.runner import StreamRun, interval
+from msgscan.streaming.sources import thin_copies
 
 
 @dataclass(frozen=True)
 class BurstSettings:
+    """`allowed_delay` is that from sending to queueing; `queue_disorder` is how far the stream may be out of order."""
+
     min_messages: int = 20
     window_minutes: int = 10
     allowed_delay: timedelta = timedelta(minutes=10)
+    queue_disorder: timedelta = timedelta(hours=1)
 
 
 def busy_windows(activity: DataFrame, settings: BurstSettings) -> DataFrame:
@@ -37,8 +42,7 @@ def busy_windows(activity: DataFrame, settings: BurstSettings) -> DataFrame:
         F.least(F.col("minute") - previous, F.lit(length))
     )
     return (
-        activity.distinct()
-        .groupBy("sender", "recipient", "minute")
+        activity.groupBy("sender", "recipient", "minute")
         .agg(F.count("*").alias("messages"))
         .withColumn("first_in_windows", first_in_windows)
         .groupBy("sender", "minute", "first_in_windows")
@@ -54,7 +58,7 @@ def busy_windows(activity: DataFrame, settings: BurstSettings) -> DataFrame:
 
 
 class BurstMonitor:
-    ACTIVITY_SCHEMA = "message_id bigint, sender string, recipient string, minute bigint"
+    ACTIVITY_SCHEMA = "sender string, recipient string, minute bigint"
     ALERT_SCHEMA = "sender string, start bigint, messages bigint, recipients bigint"
 
     def __init__(self, spark: SparkSession, path: str, settings: BurstSettings = BurstSettings()):
@@ -67,9 +71,13 @@ class BurstMonitor:
             "sent_at", "queued_at", self._settings.allowed_delay
         )
         minute = times.periods_since_epoch("sent_at", times.SECONDS_PER_MINUTE).alias("minute")
-        return run.for_each_batch(
-            messages.where(counted).select("message_id", "sender", "recipient", minute), self._add
+        sent = messages.where(counted).select("message_id", "queued_at", "sender", "recipient", minute)
+        once = (
+            thin_copies(sent, "message_id")
+            .withWatermark("queued_at", interval(self._settings.queue_disorder))
+            .dropDuplicates(["message_id", "queued_at"])
         )
+        return run.for_each_batch(once.drop("message_id", "queued_at"), self._add)
 
     def alerts(self) -> DataFrame:
         start = F.col("start")
@@ -85,9 +93,14 @@ class BurstMonitor:
         first, last = batch.agg(F.min("minute"), F.max("minute")).first()
         if first is None:
             return
-        self._activity.append(batch, load)
         reach = self._settings.window_minutes - 1
-        nearby = self._activity.read().where(F.col("minute").between(first - reach, last + reach))
-        self._alerts.upsert(
-            busy_windows(nearby, self._settings).where(F.col("start").between(first - reach, last)), load
-        )
+
+        def is_nearby(stored_load: str) -> bool:
+            _, its_first, its_last = stored_load.split("~")
+            return int(its_first) <= last + reach and int(its_last) >= first - reach
+
+        # A load's name tells its minutes, so that old activity needn't be opened.
+        self._activity.append(batch, f"{load}~{first}~{last}")
+        nearby = self._activity.read(is_nearby).where(F.col("minute").between(first - reach, last + reach))
+        touched = busy_windows(nearby, self._settings).where(F.col("start").between(first - reach, last))
+        self._alerts.upsert(touched, load)

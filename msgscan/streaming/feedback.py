@@ -11,7 +11,7 @@ from msgscan.operators.feedback import FEEDBACK_ORDER, is_usable
 from msgscan.operators.joins import SALT, Salting
 from msgscan.operators.metrics import error_type
 from msgscan.sources.stored import KeyedTable
-from msgscan.streaming.runner import StreamRun
+from msgscan.streaming.runner import StreamRun, interval
 from msgscan.streaming.sources import thin_copies
 
 REPORTING_WINDOW = timedelta(hours=24)
@@ -71,8 +71,8 @@ def start_error_alerts(
     decisions = log.dropna(subset=["is_spam"]).select("log_id", "detected_at", "is_spam", "sender", "spam_score")
     labels = _usable(feedback)
     if max_lateness is not None:
-        decisions = decisions.withWatermark("detected_at", f"{max_lateness.total_seconds()} seconds")
-        labels = labels.withWatermark("submitted_at", f"{max_lateness.total_seconds()} seconds")
+        decisions = decisions.withWatermark("detected_at", interval(max_lateness))
+        labels = labels.withWatermark("submitted_at", interval(max_lateness))
     labels, keys = labels.dropDuplicates(["feedback_id", "submitted_at"]), ["log_id"]
     if busy_decisions:
         decisions = busy_decisions.repeat(decisions, "log_id")

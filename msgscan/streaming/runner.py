@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -76,6 +77,11 @@ def _unless_configured(spark: SparkSession, defaults: dict[str, str]) -> Iterato
             spark.conf.unset(name)
 
 
+def interval(duration: timedelta) -> str:
+    """A duration as watermarks take it."""
+    return f"{duration.total_seconds():f} seconds"
+
+
 def finish(*queries: StreamingQuery) -> None:
     """Wait for the queries to end. If one fails, the others are stopped."""
     running = list(queries)

@@ -97,7 +97,7 @@ def test_daily_statistics_pick_up_rows_stored_since_the_last_run(spark, awkward_
     daily.merge_until(log.where(F.col("stored_at") < at("2025-03-01")), end=at("2030-01-01"))
     daily.merge_until(log)
     assert_same_rows(rows_of(daily.read()), run_sql(awkward_dir, log_reports_sql.DAILY_STATS_SQL))
-    rewritten = spark.read.parquet(str(only(tmp_path, "00000002-*")))
+    rewritten = spark.read.parquet(str(only(tmp_path, "00000002/*")))
     assert rewritten.agg(F.min("log_date")).first()[0] == date(2025, 2, 28)
 
 

@@ -11,7 +11,7 @@ from msgscan.plans import screening_sql, streams, streams_sql
 from msgscan.sources.stored import StoredTable
 from msgscan.sources.tables import SCHEMAS, read_table, small_table
 from msgscan.streaming import feedback, messages
-from msgscan.streaming.bursts import BurstMonitor
+from msgscan.streaming.bursts import BurstMonitor, BurstSettings
 from msgscan.streaming.dashboard import Dashboard
 from msgscan.streaming.runner import StreamRun, batch_figures, finish
 from msgscan.streaming.sources import replay, thin_copies, watch_folder
@@ -106,11 +106,21 @@ def test_dashboard_survives_a_restart_and_disorder(spark, awkward_dir, tmp_path,
 
 def test_bursts_survive_a_restart_and_disorder(spark, awkward_dir, tmp_path, run, in_two_halves):
     for stream in in_two_halves("relay_messages"):
-        monitor = BurstMonitor(spark, tmp_path / "bursts")
+        monitor = BurstMonitor(spark, tmp_path / "bursts", BurstSettings(queue_disorder=timedelta(days=365)))
         finish(monitor.start(stream, run))
     assert_same_rows(rows_of(monitor.alerts()), run_sql(awkward_dir, streams_sql.SENDER_BURSTS_SQL))
 
 
+def test_bursts_ignore_copies_that_come_after_their_originals_were_forgotten(spark, awkward_dir, tmp_path, run):
+    monitor = BurstMonitor(spark, tmp_path / "bursts")
+    for delivery in range(3):
+        write_rows(
+            tmp_path / f"landing/{delivery}.parquet", "relay_messages", table_rows(awkward_dir, "relay_messages")
+        )
+        finish(monitor.start(watch_folder(spark, tmp_path / "landing", "relay_messages"), run))
+    assert_same_rows(rows_of(monitor.alerts()), run_sql(awkward_dir, streams_sql.SENDER_BURSTS_SQL))
+
+
 def test_labels_survive_a_restart_and_disorder(spark, awkward_dir, tmp_path, run, in_two_halves):
     labels, set_aside = feedback.label_table(spark, tmp_path / "labels"), str(tmp_path / "set_aside")
     for stream in in_two_halves("user_feedback"):
