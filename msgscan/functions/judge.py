@@ -84,6 +84,7 @@ def tokens_used(reply: str, name: str) -> Column:
 
 
 def verdict(answer_text: str) -> Column:
+    """The verdict that an answer states. One that states both counts as spam."""
     said = F.col(answer_text)
     return (
         F.when(said.isNull(), UNAVAILABLE)

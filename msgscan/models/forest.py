@@ -78,6 +78,8 @@ def _balancing_weight(examples: DataFrame) -> Column:
 
 @dataclass(frozen=True)
 class ForestModel:
+    """A fitted forest together with everything that turns a text into its features."""
+
     settings: ForestSettings
     vocabulary: Vocabulary
     forest: RandomForestClassificationModel

@@ -15,6 +15,8 @@ from msgscan.sources import filesystem
 
 
 class ModelRegistry:
+    """A folder of saved models, with one small JSON record per version and per activation."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)

@@ -55,6 +55,5 @@ def _with_feedback(train: DataFrame, feedback: DataFrame) -> DataFrame:
         key = F.struct(F.lit(source).alias("source"), F.col(row_id).alias("id"))
         return rows.select(key.alias("row_id"), "message", F.col(label).alias("is_spam"))
 
-    return examples(train, "labelled", "row_id", "is_spam").union(
-        examples(truths(feedback, "message"), "feedback", "log_id", "truth")
-    )
+    added = examples(truths(feedback, "message"), "feedback", "log_id", "truth")
+    return examples(train, "labelled", "row_id", "is_spam").union(added)

@@ -14,11 +14,10 @@ def with_problems(labelled: DataFrame) -> DataFrame:
     """Add the parsed `sent_at`, the row's `problems`, and `is_valid` for a row without any."""
     require_columns(labelled, *REQUIRED_COLUMNS)
     checks = (text.is_blank("message"), ~stats.holds(stats.is_label("is_spam")), F.col("sent_at").isNull())
+    problems = F.array(*(F.when(failed, name) for name, failed in zip(PROBLEMS, checks)))
     return (
         labelled.withColumn("sent_at", times.parse_instant("sent_time"))
-        .withColumn(
-            "problems", F.array_compact(F.array(*(F.when(failed, name) for name, failed in zip(PROBLEMS, checks))))
-        )
+        .withColumn("problems", F.array_compact(problems))
         .withColumn("is_valid", F.size("problems") == 0)
     )
 
@@ -27,10 +26,6 @@ def without_personal_data(rows: DataFrame, text_column: str) -> DataFrame:
     """Replace the text column by `masked`, and count the `urls`, `emails` and `phones` that were removed."""
     rows = rows.withColumnRenamed(text_column, "masked")
     for name, pattern in text.MASKS.items():
-        rows = rows.withColumns(
-            {
-                f"{name.lower()}s": text.match_count(text.or_empty("masked"), pattern),
-                "masked": text.mask("masked", name),
-            }
-        )
+        removed = text.match_count(text.or_empty("masked"), pattern)
+        rows = rows.withColumns({f"{name.lower()}s": removed, "masked": text.mask("masked", name)})
     return rows

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from msgscan.functions.stats import ALL
 from msgscan.models.forest import ForestModel, ForestSettings
 from msgscan.models.learning import part
 from msgscan.operators import metrics, profile, reported, sampling
@@ -66,19 +65,17 @@ def report_classifier(
     reports = reported.with_features(spread(read_table(spark, data_dir, "spam_reports", REQUIRED_REPORT_COLUMNS)))
     examples = reports.select(F.col("seq_no").alias("row_id"), "is_spam", F.col("content").alias("message"))
     examples = sampling.split(examples, "row_id", test_size=test_size, validation_size=0, seed=seed)
-    model = ForestModel.fit(
-        part(examples, "train"), ForestSettings(min_split=2, balanced=False, plain_words=True, seed=seed)
-    )
-    scored = output.table(
-        "predictions", model.score(examples).select(F.col("row_id").alias("seq_no"), "is_spam", "split", "prediction")
-    )
+    settings = ForestSettings(min_split=2, balanced=False, plain_words=True, seed=seed)
+    model = ForestModel.fit(part(examples, "train"), settings)
+    scored = model.score(examples).select(F.col("row_id").alias("seq_no"), "is_spam", "split", "prediction")
+    scored = output.table("predictions", scored)
 
-    per_class = output.embed("per_class", metrics.per_class_report(part(scored, "test"), "is_spam", "prediction"))
+    tested = part(scored, "test")
     top_words = model.term_importances(spark).where(F.col("term_rank") <= 10).orderBy(F.desc("term_rank"))
     sections = {
         "Split sizes": dict(scored.groupBy("split").count().collect()),
-        "Test accuracy": [row["f1"] for row in per_class if (row["row_type"], row["class_name"]) == ("accuracy", ALL)],
-        "Per class": per_class,
+        "Test accuracy": tested.agg(F.avg((F.col("prediction") == F.col("is_spam")).cast("int"))).first()[0],
+        "Per class": output.embed("per_class", metrics.per_class_report(tested, "is_spam", "prediction")),
         "Most important words, ascending": output.embed("top_words", top_words.select("term", "importance")),
     }
     output.text_report("report_classifier", sections)

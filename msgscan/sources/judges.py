@@ -33,6 +33,8 @@ _CALL_SCHEMA = pa.schema(
 
 
 class Judge(Protocol):
+    """Anything that can be asked about a table of reports."""
+
     name: str
 
     def ask(self, reports: DataFrame) -> DataFrame:

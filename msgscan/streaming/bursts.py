@@ -58,6 +58,8 @@ def busy_windows(activity: DataFrame, settings: BurstSettings) -> DataFrame:
 
 
 class BurstMonitor:
+    """Keeps the senders' activity and the alerts in two stored tables under one path."""
+
     ACTIVITY_SCHEMA = "sender string, recipient string, minute bigint"
     ALERT_SCHEMA = "sender string, start bigint, messages bigint, recipients bigint"
 

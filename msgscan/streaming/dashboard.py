@@ -19,6 +19,8 @@ ALLOWED_DELAY = timedelta(minutes=10)
 
 
 class Dashboard:
+    """`start` feeds the stored table from a stream of log rows, and `read` gives it as the dashboard shows it."""
+
     SCHEMA = """
         window_start timestamp, late boolean, checked bigint, detections bigint, blocked bigint, timed bigint,
         seconds double"""
