@@ -43,15 +43,21 @@ def judge_pending(
 ) -> None:
     """Store a verdict for each report that has none yet.
 
-    The work is done in up to `MAX_STEPS` even steps that are stored one by one, so a stopped run loses one at most.
+    The reports are taken in up to `MAX_STEPS` ranges of about equal size, which the scans can skip to. Each range is
+    stored as it is done, so a stopped run loses one at most.
     """
     pending = reports.select("seq_no", "content")
     if verdicts.exists():
         pending = materialize(pending.join(verdicts.read(), "seq_no", "left_anti"))
     waiting = pending.count()
     steps = min(math.ceil(waiting / reports_per_step), MAX_STEPS)
+    shares = [step / steps for step in range(1, steps)]
+    borders = [int(border) for border in pending.approxQuantile("seq_no", shares, 0.001)] if shares else []
     for step in range(steps):
-        verdicts.append(with_verdicts(pending.where(F.pmod(F.xxhash64("seq_no"), F.lit(steps)) == step), judge))
+        in_step = pending.where(F.col("seq_no") > borders[step - 1]) if step else pending
+        if step < len(borders):
+            in_step = in_step.where(F.col("seq_no") <= borders[step])
+        verdicts.append(with_verdicts(in_step, judge))
         logger.info("%s has judged %d%% of %d waiting reports", judge.name, 100 * (step + 1) // steps, waiting)
 
 

@@ -18,8 +18,8 @@ from msgscan.sources.files import read_files
 from msgscan.sources.outputs import save_table
 from msgscan.sources.samples import sample_messages
 from msgscan.sources.tables import read_examples
+from tests.plain_python import normalized, word_pair_terms
 from tests.support import by_key, document, only, roc_area, rows_of, run_sql, table_rows, write_tables
-from tests.test_text import normalized, word_pair_terms
 
 
 @pytest.fixture(scope="module")

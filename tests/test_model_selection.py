@@ -19,8 +19,8 @@ from msgscan.models.registry import ModelRegistry
 from msgscan.operators.feedback import with_truth
 from msgscan.plans import model_selection as jobs
 from msgscan.sources.tables import read_table
+from tests.plain_python import normalized
 from tests.support import assert_same_rows, by_key, document, roc_area, rows_of, table_rows, write_tables
-from tests.test_text import normalized
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from msgscan.operators import log_stats, rules
 from msgscan.operators.log_upkeep import DailyStats, LogCopy
 from msgscan.plans import log_reports, log_reports_sql, rule_admin, rule_admin_sql
-from msgscan.session import shared_folder
+from msgscan.session import materialize, shared_folder
 from msgscan.sources.files import read_files
 from msgscan.sources.stored import KeyedTable, StoredTable
 from msgscan.sources.tables import read_table
@@ -58,6 +58,19 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/shared"})) == "/shared"
 
 
+def test_intermediate_results_are_read_from_the_shared_folder_and_not_computed_again(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        computed.add(1)
+        yield from batches
+
+    rows = materialize(spark.range(10, numPartitions=2).mapInArrow(counted, "id bigint"))
+    assert (rows.count(), rows.count(), computed.value) == (10, 10, 2)
+    assert b"ReliableCheckpointRDD" in rows.rdd.toDebugString()
+    assert shared_folder(spark) in spark.sparkContext.getCheckpointDir()
+
+
 def test_rule_edits_may_come_late_twice_and_in_pieces(spark, awkward_dir, tmp_path):
     store, edits = rules.RuleStore(spark, tmp_path), read_table(spark, awkward_dir, "rule_edits")
     store.start_with(read_table(spark, awkward_dir, "filter_rules"))

@@ -2,8 +2,6 @@
 
 import math
 import random
-import re
-import unicodedata
 from collections import Counter
 
 import pytest
@@ -15,24 +13,10 @@ from msgscan.plans import features
 from msgscan.plans.text import morpheme_tokens
 from msgscan.sources.tables import small_table
 from tests.awkward_tables import TEXTS
+from tests.plain_python import normalized, word_pair_terms
 from tests.support import assert_same_rows, by_key, rows_of, table_rows, write_tables
 
 
-def normalized(message: str | None) -> str:
-    masked = (message or "").lower()
-    for name, pattern in {
-        "URL": r"https?://\S+|www\.\S+", "EMAIL": r"\S+@\S+", "PHONE": r"\d{2,4}[-\s]?\d{3,4}[-\s]?\d{4}"
-    }.items():
-        masked = re.sub(pattern, f"[{name}]", masked)
-    return " ".join(re.findall(r"\w+", masked))
-
-
-def word_pair_terms(message: str | None) -> list[str]:
-    decomposed = unicodedata.normalize("NFKD", normalized(message).lower())
-    words = re.findall(r"\w+", "".join(char for char in decomposed if not unicodedata.combining(char)))
-    return words + [" ".join(pair) for pair in zip(words, words[1:])]
-
-
 def messages(spark, texts):
     return small_table(spark, enumerate(texts), "row_id bigint, message string")
 
