@@ -38,7 +38,8 @@ def compare_models(train: DataFrame, test: DataFrame) -> DataFrame:
     results = []
     for name, (learner, (train_rows, test_rows)) in candidates.items():
         started = time.monotonic()
-        model = learner.fit(train_rows)
+        # A copy has no training summary. That holds the session, which can't always be sent to the executors.
+        model = learner.fit(train_rows).copy()
         trained = time.monotonic()
         outcomes = model.transform(test_rows).select(
             F.col("is_spam").alias("truth"), (F.col("prediction") == 1).alias("flagged")

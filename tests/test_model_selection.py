@@ -8,6 +8,7 @@ from statistics import fmean, pstdev
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from msgscan.models import boosting, tuning
@@ -141,6 +142,8 @@ def test_parameter_search_marks_the_best_trial(spark, data_dir):
 
 
 def test_all_four_models_are_measured_on_the_same_rows(spark, data_dir, tmp_path):
+    # A session that has observed a query can no longer be serialised, which must not matter to any model.
+    spark.range(1).observe(Observation(), F.count("*")).collect()
     rows = by_key(jobs.model_comparison(spark, data_dir, tmp_path), "model_name")
     assert set(rows) == {"naive_bayes", "random_forest", "svm", "boosted_trees"}
     assert len({(row["test_rows"], row["tp"] + row["fn"], row["fp"] + row["tn"]) for row in rows.values()}) == 1
