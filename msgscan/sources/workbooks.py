@@ -4,6 +4,7 @@ import logging
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import batched
 
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from msgscan.session import materialize, spread
 from msgscan.sources import filesystem
-from msgscan.sources.xlsx import first_sheet_rows, workbook_bytes
+from msgscan.sources.xlsx import sheet_rows, workbook_bytes
 
 logger = logging.getLogger(__name__)
 
@@ -38,23 +39,28 @@ _PARSED_SCHEMA = pa.schema(
 
 @dataclass(frozen=True)
 class Workbooks:
-    """The first sheets of a set of workbooks. `parsed` holds their rows, and a header row or an error per file."""
+    """One sheet, by default the first, of each workbook. `parsed` holds the rows, and per file a header or an error."""
 
     parsed: DataFrame
 
     @classmethod
-    def from_path(cls, spark: SparkSession, path: str, pattern: str = WORKBOOK_PATTERN) -> "Workbooks":
+    def from_path(
+        cls, spark: SparkSession, path: str, pattern: str = WORKBOOK_PATTERN, sheet: str | None = None
+    ) -> "Workbooks":
         """Load one workbook, or those in a folder whose names match."""
         name = F.substring_index("path", "/", -1)
         files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(str(path))
-        return cls.from_files(files.select(name.alias("file_name"), F.col("content").alias("file_bytes")), pattern)
+        return cls.from_files(
+            files.select(name.alias("file_name"), F.col("content").alias("file_bytes")), pattern, sheet
+        )
 
     @classmethod
-    def from_files(cls, files: DataFrame, pattern: str = WORKBOOK_PATTERN) -> "Workbooks":
+    def from_files(cls, files: DataFrame, pattern: str = WORKBOOK_PATTERN, sheet: str | None = None) -> "Workbooks":
         """Load the rows of `file_name` and `file_bytes` whose names match, where * and ? are wildcards."""
         name_regex = re.escape(pattern).replace(r"\*", ".*").replace(r"\?", ".")
         matching = files.where(F.col("file_name").rlike(rf"(?s)\A{name_regex}\z")).select("file_name", "file_bytes")
-        parsed = materialize(spread(matching).mapInArrow(_parse_files, from_arrow_schema(_PARSED_SCHEMA)))
+        parse = partial(_parse_files, sheet=sheet)
+        parsed = materialize(spread(matching).mapInArrow(parse, from_arrow_schema(_PARSED_SCHEMA)))
 
         read, skipped = parsed.agg(F.count_if(F.col("row_no") == _HEADER_ROW), F.count("error")).first()
         if not read and not skipped:
@@ -116,17 +122,20 @@ def write_workbooks(rows: DataFrame, folder: str, rows_per_workbook: int = ROWS_
     filesystem.write_text(spark, filesystem.join(folder, "_SUCCESS"), "")
 
 
-def _parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _parse_files(batches: Iterator[pa.RecordBatch], sheet: str | None) -> Iterator[pa.RecordBatch]:
     files = (file for batch in batches for file in zip(batch["file_name"], batch["file_bytes"]))
-    records = (record for name, content in files for record in _parse_file(name.as_py(), content.as_py()))
+    records = (record for name, content in files for record in _parse_file(name.as_py(), content.as_py(), sheet))
     for chunk in batched(records, _ROWS_PER_BATCH):
         yield pa.RecordBatch.from_pylist(list(chunk), _PARSED_SCHEMA)
 
 
-def _parse_file(name: str, content: bytes) -> Iterator[dict]:
+def _parse_file(name: str, content: bytes, sheet: str | None) -> Iterator[dict]:
     try:
         # Read to the end first: a file that breaks halfway must not leave half of its rows behind.
-        rows = {_HEADER_ROW: {}} | dict(first_sheet_rows(content))
+        rows = {_HEADER_ROW: {}} | dict(sheet_rows(content, sheet))
+    except MemoryError:
+        # No fault of the file: the task must fail and be tried again.
+        raise
     except Exception as error:
         yield {"file_name": name, "error": f"{type(error).__name__}: {error}"}
         return

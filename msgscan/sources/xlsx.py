@@ -39,12 +39,12 @@ _FIXED_PARTS = {
 }
 
 
-def first_sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
-    """Each non-empty row of the first tab: its number, and its non-empty cells as text by column number."""
+def sheet_rows(content: bytes, sheet: str | None = None) -> Iterator[tuple[int, dict[int, str]]]:
+    """Each non-empty row of the named or else the first tab: its number, and its cells as text by column number."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         book = _Workbook(archive)
         row_no = 0
-        for _, row in ElementTree.iterparse(archive.open(book.first_sheet)):
+        for _, row in ElementTree.iterparse(archive.open(book.sheet_path(sheet))):
             if not row.tag.endswith("}row"):
                 continue
             row_no, column_no, cells = int(row.get("r", row_no + 1)), 0, {}
@@ -87,13 +87,19 @@ class _Workbook:
         self._archive = archive
         path = self._parts("")["officeDocument"]
         book, parts = self._xml(path), self._parts(path)
-        tab = book.find("{*}sheets/{*}sheet")
-        self.first_sheet = parts[{name.rpartition("}")[2]: value for name, value in tab.items()}["id"]]
+        tabs = ({key.rpartition("}")[2]: value for key, value in tab.items()} for tab in book.find("{*}sheets"))
+        self._tabs = [(tab.get("name"), parts.get(tab["id"])) for tab in tabs]
         self._strings = [_joined_runs(item) for item in self._xml(parts.get("sharedStrings")).iterfind("{*}si")]
         self._date_styles = _date_styles(self._xml(parts.get("styles")))
         from_1904 = any(flags.get("date1904") in ("1", "true") for flags in book.iterfind("{*}workbookPr"))
         self._day_zero = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
 
+    def sheet_path(self, sheet: str | None) -> str:
+        for name, path in self._tabs:
+            if sheet in (None, name):
+                return path
+        raise LookupError(f"No sheet named {sheet!r}")
+
     def text_of(self, cell: Element) -> str:
         kind, value = cell.get("t", "n"), cell.findtext("{*}v", "")
         if kind == "inlineStr":

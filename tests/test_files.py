@@ -2,7 +2,6 @@
 
 import io
 import zipfile
-from xml.dom import minidom
 
 import pytest
 
@@ -12,8 +11,9 @@ from msgscan.sources.outputs import MAX_DOCUMENT_ROWS, OutputFolder, save_table
 from msgscan.sources.samples import sample_messages
 from msgscan.sources.tables import small_table
 from msgscan.sources.workbooks import Workbooks, write_workbooks
-from msgscan.sources.xlsx import first_sheet_rows, workbook_bytes
+from msgscan.sources.xlsx import sheet_rows, workbook_bytes
 from tests.awkward_tables import TEXTS
+from tests.plain_python import uploaded_rows
 from tests.support import assert_same_rows, at, by_key, document, only, rows_of, table_rows, write_tables
 
 
@@ -32,7 +32,7 @@ def elaborate_workbook() -> bytes:
             notes="sheet1.xml", data="/xl/sheet2.xml", sharedStrings="s.xml", styles="styles.xml"
         ),
         "xl/workbook.xml": """<w xmlns="urn:s" xmlns:r="urn:r">
-            <sheets><sheet r:id="data"/><sheet r:id="notes"/></sheets></w>""",
+            <sheets><sheet r:id="data"/><sheet name="메모" r:id="notes"/></sheets></w>""",
         "xl/s.xml": """<sst xmlns="urn:s"><si><t>message</t></si><si><t>is_spam</t></si><si><t>timestamp</t></si>
             <si><r><t> two </t></r><r><t>runs_x000D_</t></r><rPh><t>reading aid</t></rPh></si><si><t/></si></sst>""",
         "xl/styles.xml": '<s xmlns="urn:s"><cellXfs><xf numFmtId="0"/><xf numFmtId="22"/></cellXfs></s>',
@@ -96,39 +96,18 @@ def test_ingest_fails_without_a_readable_workbook(spark, tmp_path):
         ingest.workbook_ingest(spark, uploads(tmp_path / "broken", {"a.xlsx": b"x"}))
 
 
-def test_ingest_finds_every_filled_row_of_the_sample_uploads(spark, data_dir):
-    def filled_rows(content: bytes) -> set[int]:
-        archive = zipfile.ZipFile(io.BytesIO(content))
+def test_ingest_of_the_sample_uploads_matches_a_plain_reader(spark, data_dir):
+    expected = [row for file in table_rows(data_dir, "upload_files") for row in uploaded_rows(file)]
+    assert len(expected) > 100
+    assert_same_rows(rows_of(ingest.workbook_ingest(spark, data_dir)), expected)
 
-        def elements(part: str, tag: str):
-            return minidom.parseString(
-                archive.read(part)
-            ).getElementsByTagName(tag) if part in archive.namelist() else []
 
-        def has_text(element) -> bool:
-            return any(run.firstChild for run in element.getElementsByTagName("t"))
-
-        def is_filled(cell) -> bool:
-            values = cell.getElementsByTagName("v")
-            return shared[
-                int(values[0].firstChild.data)
-            ] if cell.getAttribute("t") == "s" else bool(values) or has_text(cell)
-
-        shared = [has_text(item) for item in elements("xl/sharedStrings.xml", "si")]
-        targets = {
-            link.getAttribute("Id"): link.getAttribute("Target")
-            for link in elements("xl/_rels/workbook.xml.rels", "Relationship")
-        }
-        rows = elements("xl/" + targets[elements("xl/workbook.xml", "sheet")[0].getAttribute("r:id")], "row")
-        return {int(row.getAttribute("r")) for row in rows if any(map(is_filled, row.getElementsByTagName("c")))} - {1}
-
-    readable = [
-        file for file in table_rows(data_dir, "upload_files") if zipfile.is_zipfile(io.BytesIO(file["file_bytes"]))
-    ]
-    expected = [(file["file_name"], row_no) for file in readable for row_no in filled_rows(file["file_bytes"])]
-    assert sorted(
-        map(tuple, ingest.workbook_ingest(spark, data_dir).select("file_name", "row_no").collect())
-    ) == sorted(expected)
+def test_a_sheet_can_be_chosen_by_name(spark, tmp_path):
+    (tmp_path / "with.xlsx").write_bytes(elaborate_workbook())
+    (tmp_path / "without.xlsx").write_bytes(PLAIN)
+    workbooks = Workbooks.from_path(spark, tmp_path, sheet="메모")
+    assert workbooks.rows().count() == 1
+    assert tuple(workbooks.skipped().first()) == ("without.xlsx", "LookupError: No sheet named '메모'")
 
 
 def test_a_single_workbook_or_a_folder_with_a_pattern(spark, tmp_path):
@@ -157,7 +136,7 @@ def test_lists_are_saved_as_json_where_cells_are_plain(spark, tmp_path, extensio
 
 def test_long_tables_are_written_as_several_workbooks(spark, tmp_path):
     write_workbooks(spark.range(25, numPartitions=1), f"{tmp_path}/out", rows_per_workbook=10)
-    assert sorted(len(list(first_sheet_rows(file.read_bytes()))) for file in tmp_path.glob("out/*.xlsx")) == [6, 11, 11]
+    assert sorted(len(list(sheet_rows(file.read_bytes()))) for file in tmp_path.glob("out/*.xlsx")) == [6, 11, 11]
     with pytest.raises(FileExistsError):
         write_workbooks(spark.range(1), f"{tmp_path}/out")
 
