@@ -14,6 +14,8 @@ from msgscan.session import materialize
 LATENCY_TARGET_SECONDS = 0.01
 DRIFT_ALERT = 0.25
 _SCORE_BANDS = 10
+# The 99th percentile of the chi-squared distribution with nine degrees of freedom, one less than the bands.
+_CHANCE_DRIFT = 21.67
 _SHALLOW_PAGE_ROWS = 100_000
 _QUANTILE_ACCURACY = 20_000
 _SKETCH_SIZE_LOG2 = 13
@@ -153,18 +155,20 @@ def weekly_score_drift(log: DataFrame, alert_above: float = DRIFT_ALERT) -> Data
     """How far each model version's scores have moved since its previous week with any scores.
 
     The measure is the population stability index over ten equal score bands, each given half a row so that none is
-    empty. It is null in a version's first week.
+    empty. It is null in a version's first week. No alert is raised for a drift that two small weeks show by chance.
     """
     band = F.least(F.floor(F.col("details.ml_model") * _SCORE_BANDS), F.lit(_SCORE_BANDS - 1))
     shares = ((F.count_if(band == no) + 0.5) / (F.count("*") + 0.5 * _SCORE_BANDS) for no in range(_SCORE_BANDS))
     changes = F.zip_with("shares", "shares_before", lambda now, before: (now - before) * F.log(now / before))
+    weeks = Window.partitionBy("model_version").orderBy("week_start")
+    by_chance = _CHANCE_DRIFT * (1 / F.col("n") + 1 / F.lag("n").over(weeks))
     return (
         log.where(F.col("model_version").isNotNull() & stats.is_score("details.ml_model"))
         .groupBy("model_version", times.week_of("detected_at").alias("week_start"))
         .agg(F.count("*").alias("n"), F.avg("details.ml_model").alias("mean_score"), F.array(*shares).alias("shares"))
-        .withColumn("shares_before", F.lag("shares").over(Window.partitionBy("model_version").orderBy("week_start")))
+        .withColumn("shares_before", F.lag("shares").over(weeks))
         .withColumn("drift", F.aggregate(changes, F.lit(0.0), lambda summed, change: summed + change))
-        .withColumn("alert", stats.holds(F.col("drift") > alert_above))
+        .withColumn("alert", stats.holds(F.col("drift") > F.greatest(by_chance, F.lit(alert_above))))
         .drop("shares", "shares_before")
     )
 

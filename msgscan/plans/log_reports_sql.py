@@ -82,5 +82,7 @@ bands AS (
            lag(share) OVER (PARTITION BY model_version, band ORDER BY week_start) AS earlier
     FROM scored GROUP BY model_version, week_start, band)
 SELECT model_version, week_start, n, max(mean_score) AS mean_score,
-       sum((share - earlier) * ln(share / earlier)) AS drift, coalesce(drift > 0.25, false) AS alert
-FROM bands GROUP BY model_version, week_start, n"""
+       sum((share - earlier) * ln(share / earlier)) AS drift,
+       coalesce(drift > 0.25 AND drift > 21.67 * (1 / n + 1 / lag(n) OVER weeks), false) AS alert
+FROM bands GROUP BY model_version, week_start, n
+WINDOW weeks AS (PARTITION BY model_version ORDER BY week_start)"""
