@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 from msgscan import cli, modes
 from msgscan.models.forest import ForestModel, ForestSettings
 from msgscan.models.registry import ModelRegistry
+from msgscan.models.retraining import retrain
+from msgscan.models.tuning import ForestGrid
 from msgscan.plans import classifier, reported, screening, streams
 from msgscan.plans.common import standard_model
 from msgscan.plans.common_sql import TRUTHS
 from msgscan.sources.files import read_files
 from msgscan.sources.outputs import save_table
-from msgscan.sources.samples import sample_messages
+from msgscan.sources.samples import SPAM_TEMPLATES, sample_messages
 from msgscan.sources.tables import read_examples
+from msgscan.streaming.feedback import label_table
 from tests.plain_python import normalized, word_pair_terms
 from tests.support import by_key, document, only, roc_area, rows_of, run_sql, table_rows, write_tables
 
@@ -168,6 +171,32 @@ def test_rolling_back_skips_versions_that_never_served(spark, tmp_path):
         registry.activate(4)
 
 
+def test_a_model_in_service_is_retrained_from_the_stored_labels(spark, tmp_path):
+    examples, registry = sample_messages(spark), ModelRegistry(spark, tmp_path / "model")
+    ham = examples.where("is_spam = 0")
+    registry.activate(registry.register(ForestModel.fit(ham, ForestSettings(trees=5)), "knows no spam"))
+    labels = label_table(spark, tmp_path / "labels")
+    reported_spam = examples.where("is_spam = 1").selectExpr(
+        "row_id AS log_id", "row_id AS feedback_id", "timestamp AS submitted_at", "1 AS user_label", "message"
+    )
+    labels.upsert(reported_spam.withColumns({"votes": F.lit(1), "disputed": F.lit(False)}))
+
+    def retrained() -> list[tuple]:
+        versions = retrain(registry, ham, sample_messages(spark, seed=1), labels.read())
+        return [tuple(row) for row in versions.select("version", "labelled_rows", "feedback_rows", "active").collect()]
+
+    assert retrained() == [(1, 70, 0, False), (2, 70, 30, True)]
+    assert retrained() == [(2, 70, 30, True), (3, 70, 30, False)]
+
+
+def test_training_with_a_grid_keeps_its_best_settings(spark, small_dir, tmp_path):
+    settings = modes.ModeSettings(str(tmp_path), str(tmp_path / "model"), grid=ForestGrid((1, 200), (5,), (2,)))
+    modes.train(sample_messages(spark), settings)
+    assert ModelRegistry(spark, settings.model_path).load().settings == ForestSettings(200, 5, 2)
+    tried = screening.try_message(spark, small_dir, SPAM_TEMPLATES[0], model_path=settings.model_path)
+    assert tried.first().details.ml_model > 0.5
+
+
 def test_the_history_keeps_failed_runs_too(spark, small_dir):
     labelled = table_rows(small_dir, "labelled_messages")
     usable = sum(row["is_spam"] in (0, 1) for row in labelled)

@@ -8,12 +8,14 @@ from dataclasses import dataclass, field
 
 import pytest
 
+from msgscan import cli
 from msgscan.operators import judging
 from msgscan.plans import judging as jobs
 from msgscan.plans import judging_sql, reported
 from msgscan.sources.judges import HostedJudge, HttpEndpoint, Judge, RecordedJudge
 from msgscan.sources.stored import StoredTable
 from msgscan.sources.tables import read_table
+from msgscan.sources.xlsx import workbook_bytes
 from tests.support import assert_same_rows, by_key, document, only, rows_of, run_sql, table_rows, write_tables
 
 
@@ -117,6 +119,15 @@ def test_hosted_judge_retries_records_failures_and_asks_once_per_content(spark,
     assert document(tmp_path, "call_summary").items() >= {"reports": 53, "failed": 2}.items()
 
 
+def test_an_imported_sheet_is_judged_by_a_hosted_service(spark, tmp_path):
+    sheet = [["일련번호", "접수시간", "내용", "휴먼 분류", "AI 분류"], [7, "2025-03-10 09:00:00", "글", "비스팸", "스미싱"]]
+    (tmp_path / "reported.xlsx").write_bytes(workbook_bytes(sheet))
+    cli.main(["import-reports", "--data-path", str(tmp_path / "reported.xlsx"), "--data-dir", str(tmp_path)])
+    reply = json.dumps({"content": [{"text": "판정: 비스팸\n판정 근거: 안내"}]})
+    judged = jobs.judge_all_reports(spark, str(tmp_path), judge=HostedJudge("made up", lambda _: (200, reply)))
+    assert tuple(judged.first())[:4] == (7, "비스팸", "안내", "made up 판정: 비스팸 - 안내")
+
+
 def test_http_endpoint_posts_json_and_returns_a_refusal_as_a_reply(monkeypatch):
     def refuse(request, timeout):
         assert (request.get_method(), request.data, timeout) == ("POST", b"{}", 5)
