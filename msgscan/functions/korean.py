@@ -31,10 +31,15 @@ _LONG_PARTICLES = "에서|에게|한테|께서|까지|부터|보다|처럼|으
 _AFTER_CONSONANT = "이|은|을|과"
 _AFTER_VOWEL = "가|는|를|와|로"
 _AFTER_EITHER = "에는|에도|에|의|도|만"
+# Particles that are safe to split off a noun of one syllable, and words that only seem to end in a particle.
+_AFTER_ONE_SYLLABLE = f"(?<={_FINAL})을|(?<={_VOWEL})를|(?<={_JAMO})에"
+_WHOLE_WORDS = "곧바로|그대로|제대로|스스로|어린이|고양이|전문가|분석가|상한가|하한가|최저가"
 # Contracted stem endings and the stems that they stand for. ᅧ, ᅪ and ᅯ are vowels within a syllable.
 _CONTRACTIONS = {"했|해": "하", "됐|돼": "되", "ᅧᆻ?": "ᅵ", "ᅪᆻ?": "ᅩ", "ᅯᆻ?": "ᅮ", "(?<=[ᅡᅥᅢ])ᆻ": ""}
 
 _PREDICATE = f"다{PREDICATE_TAG}"
+_PARTICLE = f" $0{PARTICLE_TAG}"
+_REST_OF_WORD = f"{_JAMO}++(?<!{_WHOLE_WORDS})"
 _REWRITES = (
     (f"(?<={_JAMO})(?=[0-9A-Za-z])|(?<=[0-9A-Za-z])(?={_JAMO})", " "),
     (f"(?:{_COPULAS}){_END}", f" 이{_PREDICATE}"),
@@ -42,9 +47,10 @@ _REWRITES = (
     (f"(?<={_TWO_SYLLABLES}{_FINAL}?)(하|되)(?:는|고|여|어|면|며|기|게){_END}", f"$1{_PREDICATE}"),
     *((f"(?:{short})(?={_PREDICATE})", stem) for short, stem in _CONTRACTIONS.items()),
     (f"(?=(?:하|되|드리){_PREDICATE})(?<={_TWO_SYLLABLES}{_FINAL}?)", " "),
-    (f"(?<={_JAMO})(?:{_LONG_PARTICLES})(?:는|도|만|의)?{_END}", f" $0{PARTICLE_TAG}"),
-    (f"(?=(?:{_AFTER_CONSONANT}|{_AFTER_EITHER}){_END})(?<={_TWO_SYLLABLES}{_FINAL}){_JAMO}+", f" $0{PARTICLE_TAG}"),
-    (f"(?=(?:{_AFTER_VOWEL}|{_AFTER_EITHER}){_END})(?<={_TWO_SYLLABLES}ᆯ?){_JAMO}+", f" $0{PARTICLE_TAG}"),
+    (f"(?<={_JAMO})(?:{_LONG_PARTICLES})(?:는|도|만|의)?{_END}", _PARTICLE),
+    (f"(?:{_AFTER_ONE_SYLLABLE}){_END}", _PARTICLE),
+    (f"(?=(?:{_AFTER_CONSONANT}|{_AFTER_EITHER}){_END})(?<={_TWO_SYLLABLES}{_FINAL}){_REST_OF_WORD}", _PARTICLE),
+    (f"(?=(?:{_AFTER_VOWEL}|{_AFTER_EITHER}){_END})(?<={_TWO_SYLLABLES}ᆯ?){_REST_OF_WORD}", _PARTICLE),
 )
 
 

@@ -100,7 +100,8 @@ def test_stemmer_splits_particles_and_restores_dictionary_forms(spark):
     expected = {
         "주문이 체결되었습니다.": ["주문", "체결", "되다"],
         "쿠폰을 확인하세요": ["쿠폰", "확인", "하다"],
-        "학교에서 밥을 먹었어요": ["학교", "에서", "밥을", "먹다"],
+        "학교에서 밥을 먹었어요": ["학교", "에서", "먹다"],
+        "가을 전문가가 곧바로 문 앞에 차를": ["가을", "전문가", "곧바로"],
         "승강기가 멈춥니다": ["승강기", "멈추다"],
         "예약이 잡혔습니다": ["예약", "잡히다"],
         "관리비는 4200원입니다": ["관리비", "4200", "이다"],
