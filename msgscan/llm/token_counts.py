@@ -77,7 +77,9 @@ def count_tokens(
 
     share = min(0.1, sample_documents / max(1, documents.count()))
     sample = documents.sample(share, seed=0).select(batches.utf8(text_column).alias("text")).repartition(1)
-    table = batches.broadcast(spark, pickle.loads(sample.mapInArrow(build_table, "table binary").first()["table"]))
+    built = sample.mapInArrow(build_table, "table binary").first()
+    empty = LengthTable(pa.array([], pa.binary()), np.empty(0))
+    table = batches.broadcast(spark, pickle.loads(built["table"]) if built else empty)
 
     def count(texts: pa.Array) -> pa.Array:
         pretokens, offsets = encoder.value.split(texts)
