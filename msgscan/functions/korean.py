@@ -3,6 +3,9 @@
 It splits particles off nouns and brings predicates into their dictionary form, by their endings alone. The rules
 work on decomposed Hangul, because an ending can begin inside a syllable (멈춥니다 is 멈추 + ㅂ니다) and a particle's
 form depends on whether a consonant precedes it. Irregular verbs and rare endings are left as they are.
+
+Several particles of one syllable also end common nouns (한도, 문의, 결과). Such a border is only marked as doubtful
+here, and `operators.language` settles it by how the word is used elsewhere.
 """
 
 import unicodedata
@@ -14,6 +17,7 @@ from msgscan.functions import text
 
 PREDICATE_TAG = "/V"
 PARTICLE_TAG = "/J"
+DOUBTFUL = "|"
 HANGUL = r"\p{IsHangul}"
 
 _VOWEL = r"[\u1161-\u1175]"
@@ -21,41 +25,45 @@ _FINAL = r"[\u11A8-\u11C2]"
 _JAMO = r"[\u1100-\u11FF]"
 _TWO_SYLLABLES = f"{_VOWEL}{_JAMO}{{1,2}}{_VOWEL}"
 _END = "(?![^ ])"
+# A cut inside a word. It becomes a space last of all, so that no rule takes a stem for the end of a word.
+_CUT = "~"
 
 # Forms of the copula, and the endings that close or link a predicate. ᆸ and ᆻ are syllable-final consonants.
 _COPULAS = "입니다|입니까|이에요|예요|이며|이었습니다"
 _ENDINGS = "습니다|습니까|ᆸ니다|ᆸ니까|어요|아요|네요|지만|는데|거나|으면|(?:으)?(?:십시오|세요|려면|면서|시면|셔서)"
+_PLAIN_ENDINGS = "다|고|어|던|음|으며|으나|으니|는지"
 _TENSES = "(?:(?:으)?(?:셨|시))?(?:았|었|였)?(?:겠)?"
-# Particles of two syllables, then those of one that follow a consonant, a vowel, or either.
+# Particles of two syllables; those of one that hardly any noun ends in; and those that are doubtful, after a
+# consonant, after a vowel, or after either.
 _LONG_PARTICLES = "에서|에게|한테|께서|까지|부터|보다|처럼|으로|마다"
-_AFTER_CONSONANT = "이|은|을|과"
-_AFTER_VOWEL = "가|는|를|와|로"
-_AFTER_EITHER = "에는|에도|에|의|도|만"
-# Particles that are safe to split off a noun of one syllable, and words that only seem to end in a particle.
-_AFTER_ONE_SYLLABLE = f"(?<={_FINAL})을|(?<={_VOWEL})를|(?<={_JAMO})에"
-_WHOLE_WORDS = "곧바로|그대로|제대로|스스로|어린이|고양이|전문가|분석가|상한가|하한가|최저가"
+_SURE_PARTICLES = f"(?<={_FINAL})을|(?<={_VOWEL})를|(?<={_JAMO})에(?:는|도)?|(?<={_TWO_SYLLABLES})는"
+_AFTER_CONSONANT = "이|은|과"
+_AFTER_VOWEL = "가|와"
+_AFTER_EITHER = "의|도|만"
 # Contracted stem endings and the stems that they stand for. ᅧ, ᅪ and ᅯ are vowels within a syllable.
 _CONTRACTIONS = {"했|해": "하", "됐|돼": "되", "ᅧᆻ?": "ᅵ", "ᅪᆻ?": "ᅩ", "ᅯᆻ?": "ᅮ", "(?<=[ᅡᅥᅢ])ᆻ": ""}
 
 _PREDICATE = f"다{PREDICATE_TAG}"
-_PARTICLE = f" $0{PARTICLE_TAG}"
-_REST_OF_WORD = f"{_JAMO}++(?<!{_WHOLE_WORDS})"
+_PARTICLE = f"{_CUT}$0{PARTICLE_TAG}"
 _REWRITES = (
     (f"(?<={_JAMO})(?=[0-9A-Za-z])|(?<=[0-9A-Za-z])(?={_JAMO})", " "),
-    (f"(?:{_COPULAS}){_END}", f" 이{_PREDICATE}"),
+    (f"(?:{_COPULAS}){_END}", f"{_CUT}이{_PREDICATE}"),
     (f"(?<={_JAMO}){_TENSES}(?:{_ENDINGS}){_END}|(?<=[ᅧᅪᅯ]|해|돼)요{_END}", _PREDICATE),
+    (f"(?:(?<={_JAMO})(?:았|었|였)|(?<=[ᅡᅥᅢᅧᅪᅯᅫ]ᆻ))(?:{_PLAIN_ENDINGS}){_END}", _PREDICATE),
     (f"(?<={_TWO_SYLLABLES}{_FINAL}?)(하|되)(?:는|고|여|어|면|며|기|게){_END}", f"$1{_PREDICATE}"),
     *((f"(?:{short})(?={_PREDICATE})", stem) for short, stem in _CONTRACTIONS.items()),
-    (f"(?=(?:하|되|드리){_PREDICATE})(?<={_TWO_SYLLABLES}{_FINAL}?)", " "),
-    (f"(?<={_JAMO})(?:{_LONG_PARTICLES})(?:는|도|만|의)?{_END}", _PARTICLE),
-    (f"(?:{_AFTER_ONE_SYLLABLE}){_END}", _PARTICLE),
-    (f"(?=(?:{_AFTER_CONSONANT}|{_AFTER_EITHER}){_END})(?<={_TWO_SYLLABLES}{_FINAL}){_REST_OF_WORD}", _PARTICLE),
-    (f"(?=(?:{_AFTER_VOWEL}|{_AFTER_EITHER}){_END})(?<={_TWO_SYLLABLES}ᆯ?){_REST_OF_WORD}", _PARTICLE),
+    (f"(?=(?:하|되|드리){_PREDICATE})(?<={_TWO_SYLLABLES}{_FINAL}?)", _CUT),
+    (f"(?<={_JAMO})(?:{_LONG_PARTICLES})(?:는|도|만|의)?(?![^ {_CUT}])", _PARTICLE),
+    (f"(?:{_SURE_PARTICLES}){_END}", _PARTICLE),
+    (f"(?=(?:{_AFTER_CONSONANT}|{_AFTER_EITHER}){_END})(?<={_TWO_SYLLABLES}{_FINAL})", DOUBTFUL),
+    (f"(?=(?:{_AFTER_VOWEL}|{_AFTER_EITHER}){_END})(?<={_TWO_SYLLABLES})", DOUBTFUL),
+    (f"(?=로{_END})(?<={_TWO_SYLLABLES}ᆯ?)", DOUBTFUL),
+    (_CUT, " "),
 )
 
 
 def tagged_morphemes(message: Column | str) -> Column:
-    """The normalised text as morphemes between spaces, with a tag after each predicate and particle."""
+    """The normalised text as morphemes between spaces, with tags on predicates, particles and doubtful borders."""
     analysed = text.decompose(text.normalize(message))
     for pattern, replacement in _REWRITES:
         analysed = F.regexp_replace(
@@ -64,6 +72,16 @@ def tagged_morphemes(message: Column | str) -> Column:
     return text.compose(analysed)
 
 
-def morphemes(message: Column | str) -> Column:
-    """The stemmed morphemes that are longer than one character. Words that no rule fits stay whole."""
-    return text.matches(tagged_morphemes(message), "[^ /]{2,}")
+def settle(tagged: Column | str, confirmed: Column | str) -> Column:
+    """Split the doubtful words that the array `confirmed` holds, and close up the others."""
+
+    def settled(word: Column) -> Column:
+        split = F.concat(F.translate(word, DOUBTFUL, " "), F.lit(PARTICLE_TAG))
+        return F.when(F.array_contains(confirmed, word), split).otherwise(F.translate(word, DOUBTFUL, ""))
+
+    return F.array_join(F.transform(F.split(tagged, " "), settled), " ")
+
+
+def morphemes(tagged: Column | str) -> Column:
+    """The morphemes of a settled text that are longer than one character. Words that no rule fits stay whole."""
+    return text.matches(tagged, "[^ /]{2,}")

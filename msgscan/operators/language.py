@@ -7,12 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from msgscan.functions import korean, stats, text
+from msgscan.operators.joins import lookup_join
 from msgscan.session import materialize
 
 type Analyzer = Callable[[str], list[str]]
 
-COMMON_WORD_COUNT = 20
-_SHORTEST_CHECKED, _LONGEST_CHECKED = 8, 40
+# A word is taken for a typo of a neighbour that is in at least this many times as many distinct texts.
+TYPO_RATIO = 20
+_SHORTEST_CHECKED = 8
 
 # How each part of speech looks in the stemmer's tagged text.
 _PARTS_OF_SPEECH = {
@@ -51,34 +53,71 @@ def analyzed_morphemes(message: str, make_analyzer: Callable[[], Analyzer]) -> C
     return F.filter(analyze(text.normalize(message)), lambda token: F.length(token) > 1)
 
 
+def with_morphemes(messages: DataFrame, row_id: str, message: str) -> DataFrame:
+    """Add `tagged`: the stemmer's morphemes, with the doubtful particles settled by the messages themselves.
+
+    A last syllable is split off as a particle if what is left also occurs alone or with another particle, and the
+    whole word is never followed by a particle or a verb ending of its own, as only a noun would be.
+    """
+    marked = materialize(messages.withColumn("tagged", korean.tagged_morphemes(message)))
+    words = marked.select(row_id, F.explode(F.array_distinct(F.split("tagged", " "))).alias("word"))
+    is_doubtful = F.col("word").contains(korean.DOUBTFUL)
+    distinct = materialize(words.select("word").distinct())
+    distinct = distinct.withColumn("stem", F.substring_index("word", korean.DOUBTFUL, 1))
+    closed_up = distinct.where(is_doubtful).withColumn("stem", F.translate("word", korean.DOUBTFUL, ""))
+    in_several_forms = distinct.union(closed_up).groupBy("stem").count().where(F.col("count") > 1)
+    confirmed = materialize(
+        distinct.where(is_doubtful)
+        .join(in_several_forms, "stem", "left_semi")
+        .join(closed_up.join(distinct, "stem", "left_semi"), "word", "left_anti")
+        .select("word")
+    )
+    per_message = _listed_words(words.where(is_doubtful), confirmed, row_id)
+    return marked.join(per_message, row_id, "left").withColumn("tagged", korean.settle("tagged", "listed")).drop("listed")
+
+
 def likely_typos(messages: DataFrame, row_id: str, message: str) -> DataFrame:
-    """Per message with any, the number of words that occur nowhere else but are one letter off a common word.
+    """Per message with any, the number of its distinct words that are one letter off a far more common word.
 
-    The messages are their own dictionary. Two words are that close if leaving out at most one letter of each makes
-    them equal, so the search is an equi-join on those shortened forms. Short words are too often real neighbours
-    of each other to be judged this way.
+    The messages are their own dictionary. A word counts once per distinct text, so repeating messages changes nothing.
+    Two words are that close if leaving out at most one letter of each makes them equal, so the search is an equi-join
+    on those shortened forms. Short words are too often real neighbours of each other to be judged this way.
     """
+    letters = text.matches(text.decompose("processed"), rf"\p{{L}}{{{_SHORTEST_CHECKED},}}")
+    texts = messages.select(row_id, text.normalize(message).alias("processed"))
     words = materialize(
-        messages.select(
-            row_id, F.explode(text.matches(text.decompose(text.normalize(message)), r"\p{L}+")).alias("word")
-        )
-        .where(F.length("word").between(_SHORTEST_CHECKED, _LONGEST_CHECKED))
-        .groupBy("word")
-        .agg(F.count("*").alias("uses"), F.min(row_id).alias(row_id))
+        texts.select(row_id, F.xxhash64("processed").alias("text"), F.explode(F.array_distinct(letters)).alias("word"))
+    )
+    counted = materialize(words.groupBy("word").agg(F.count_distinct("text").alias("uses")))
+    common, size = counted.where(F.col("uses") >= TYPO_RATIO), F.length("word")
+
+    # Only a word of nearly a common word's length can be close to one, which spares very long words the search.
+    near_sizes = common.select(F.explode(F.sequence(size - 1, size + 1)).alias("size")).agg(F.collect_set("size"))
+    forms = F.transform(F.sequence(F.lit(1), size + 1), lambda at: F.xxhash64(F.overlay("word", F.lit(""), at, 1)))
+    neighbours = common.select("uses", F.explode(forms).alias("form")).groupBy("form").agg(F.max("uses").alias("most"))
+    typos = materialize(
+        counted.where(F.array_contains(near_sizes.scalar(), size))
+        .withColumn("form", F.explode(forms))
+        .join(neighbours, "form")
+        .where(F.col("uses") * TYPO_RATIO <= F.col("most"))
+        .select("word")
+        .distinct()
     )
-    places = F.sequence(F.lit(1), F.length("word") + 1)
-    shortened = F.explode(F.transform(places, lambda place: F.overlay("word", F.lit(""), place, 1))).alias("shortened")
-    common = words.where(F.col("uses") >= COMMON_WORD_COUNT).select(shortened).distinct()
-    unique = words.where(F.col("uses") == 1).select(row_id, "word", shortened)
-    return unique.join(common, "shortened", "left_semi").groupBy(row_id).agg(F.count_distinct("word").alias("typos"))
+    return _listed_words(words, typos, row_id).select(row_id, F.size("listed").alias("typos"))
+
+
+def _listed_words(words: DataFrame, listed: DataFrame, row_id: str) -> DataFrame:
+    """Per row with any, those of its words that are `listed`."""
+    looked_up = lookup_join(words, listed.withColumn("is_listed", F.lit(True)), "word", row_id)
+    return looked_up.where("is_listed").groupBy(row_id).agg(F.collect_list("word").alias("listed"))
 
 
 def linguistic_profile(messages: DataFrame, row_id: str, message: str) -> DataFrame:
     """Part-of-speech ratios, sentence complexity and spelling errors per message. Nothing is null."""
     raw = text.or_empty(message)
-    counted = messages.select(
+    counted = with_morphemes(messages, row_id, message).select(
         row_id,
-        korean.tagged_morphemes(message).alias("tagged"),
+        "tagged",
         text.word_count(raw).alias("words"),
         F.size(F.filter(F.split(raw, _SENTENCE_END), lambda part: part.rlike(text.WORD))).alias("sentences"),
         text.match_count(text.compose(raw), "|".join(_MALFORMED)).alias("malformed"),

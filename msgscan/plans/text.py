@@ -26,8 +26,11 @@ def morpheme_tokens(
     spark: SparkSession, data_dir: str, make_analyzer: Callable[[], language.Analyzer] | None = None
 ) -> DataFrame:
     """Each labelled message's stemmed Korean morphemes, by the built-in stemmer or by an analyser of the caller's."""
-    found = language.analyzed_morphemes("message", make_analyzer) if make_analyzer else korean.morphemes("message")
-    rows = spread(read_table(spark, data_dir, "labelled_messages"))
+    rows = spread(read_table(spark, data_dir, "labelled_messages").select("row_id", "message"))
+    if make_analyzer:
+        found = language.analyzed_morphemes("message", make_analyzer)
+    else:
+        rows, found = language.with_morphemes(rows, "row_id", "message"), korean.morphemes("tagged")
     return rows.select("row_id", found.alias("tokens")).withColumn("token_count", F.size("tokens"))
 
 

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from msgscan.functions import korean, text
+from msgscan.functions import text
 from msgscan.operators import language
 from msgscan.operators.tfidf import Vocabulary, with_plain_words
 from msgscan.plans import features
@@ -96,7 +96,13 @@ def test_texts_without_any_term_have_no_weights(spark, tmp_path):
     assert features.tfidf_sublinear(spark, folder).isEmpty()
 
 
-def test_stemmer_splits_particles_and_restores_dictionary_forms(spark):
+def stemmed(spark, folder, texts) -> list[list[str]]:
+    rows = [{"row_id": row_id, "message": message} for row_id, message in enumerate(texts)]
+    found = by_key(morpheme_tokens(spark, write_tables(folder, labelled_messages=rows)), "row_id")
+    return [found[row_id]["tokens"] for row_id in range(len(texts))]
+
+
+def test_stemmer_splits_particles_and_restores_dictionary_forms(spark, tmp_path):
     expected = {
         "주문이 체결되었습니다.": ["주문", "체결", "되다"],
         "쿠폰을 확인하세요": ["쿠폰", "확인", "하다"],
@@ -107,9 +113,18 @@ def test_stemmer_splits_particles_and_restores_dictionary_forms(spark):
         "관리비는 4200원입니다": ["관리비", "4200", "이다"],
         "특가 문의 한도": ["특가", "문의", "한도"],
         "FREE spins www.a.example": ["free", "spins", "URL"],
+        "입금되었다 확인했고 보냈던": ["입금", "되다", "확인", "하다", "보내다"],
+        "주문 전문가를 승강기도 예약합니다": ["주문", "전문가", "승강기", "예약", "하다"],
         None: [],
     }
-    assert evaluated(spark, korean.morphemes("message"), list(expected)) == list(expected.values())
+    assert stemmed(spark, tmp_path, list(expected)) == list(expected.values())
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_noun_keeps_a_last_syllable_that_looks_like_a_particle(spark, tmp_path):
+    nouns = ["대출한도", "상담문의", "수신동의", "검사결과"]
+    texts = [" ".join(nouns), "대출한도가 검사결과를", "전문 전문가 전문가와"]
+    assert stemmed(spark, tmp_path, texts) == [nouns, ["대출한도", "검사결과"], ["전문", "전문가", "전문가"]]
 
 
 def test_a_plugged_in_analyzer_falls_back_to_white_space_tokens(spark, tmp_path):
@@ -122,7 +137,7 @@ def test_a_plugged_in_analyzer_falls_back_to_white_space_tokens(spark, tmp_path)
 
 
 def test_linguistic_profile(spark):
-    texts = ["주문이 3건 도착했습니다. OK", "고객센타 무.료 ㅋㅋ", None, *["고객센터"] * language.COMMON_WORD_COUNT]
+    texts = ["주문이 3건 도착했습니다. OK", "고객센타 무.료 ㅋㅋ", None, *(f"고객센터 주문 {no}" for no in range(language.TYPO_RATIO))]
     found = by_key(language.linguistic_profile(messages(spark, texts), "row_id", "message"), "row_id")
     parts = {
         name: round(found[0][f"{name}_ratio"] * 7) for name in ("noun", "predicate", "particle", "number", "foreign")
@@ -133,6 +148,14 @@ def test_linguistic_profile(spark):
     assert set(found[2].values()) == {2, 0}
 
 
+def test_repeating_the_table_changes_no_spelling_error_however_long_the_word(spark):
+    long = "donaudampfschifffahrtsgesellschaftskapitaenswitwe"
+    texts = ["고객센타", long[:-1], *(f"고객센터 {long} {no}" for no in range(language.TYPO_RATIO))]
+    for repeats in (1, 25):
+        found = language.linguistic_profile(messages(spark, texts * repeats), "row_id", "message").orderBy("row_id")
+        assert [row.spelling_errors for row in found.collect()] == [1, 1, *[0] * language.TYPO_RATIO] * repeats
+
+
 def test_part_of_speech_ratios_sum_to_one(spark, awkward_dir):
     for row in rows_of(features.linguistic_features(spark, awkward_dir)):
         assert sum(
