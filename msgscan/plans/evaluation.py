@@ -39,7 +39,7 @@ def misclassified_messages(spark: SparkSession, data_dir: str, output_dir: str |
     """Export every wrongly decided message with its error type, as CSV for people to go through."""
     output = OutputFolder(spark, "misclassified_messages", output_dir)
     wrong = materialize(feedback.wrong_decisions(*_log_and_feedback(spark, data_dir)))
-    output.export("misclassified.csv", wrong)
+    output.export("misclassified.csv", wrong, for_excel=True)
     counts = wrong.agg(
         F.count("*").alias("total"),
         F.count_if(F.col("truth") == 0).alias("false_positives"),

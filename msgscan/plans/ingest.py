@@ -17,13 +17,14 @@ def workbook_ingest(
     output_dir: str | None = None,
     pattern: str = WORKBOOK_PATTERN,
     file_format: str = "csv",
+    sheet: str | None = None,
 ) -> DataFrame:
     """Load the uploaded Excel workbooks into one message table, matching columns by name.
 
     Writes the united table and the list of skipped files, and returns each sheet row's time, text and label.
     """
     output = OutputFolder(spark, "workbook_ingest", output_dir)
-    workbooks = Workbooks.from_files(read_table(spark, data_dir, "upload_files"), pattern)
+    workbooks = Workbooks.from_files(read_table(spark, data_dir, "upload_files"), pattern, sheet)
     output.export("skipped_files.csv", workbooks.skipped())
     output.export(f"messages.{file_format}", workbooks.united())
     return workbooks.rows().select(

@@ -45,20 +45,30 @@ def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
     return len(_matching(spark, folder, pattern)) > 0
 
 
+def size_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    system, located = _locate(spark, path)
+    return system.getContentSummary(located).getLength()
+
+
 def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
     system, located = _locate(spark, path)
     system.setTimes(located, epoch_millis, -1)
 
 
 def write_text(spark: SparkSession, path: str, content: str) -> None:
-    """Create a UTF-8 file that appears whole or not at all. An existing file is an error."""
+    write_bytes(spark, path, content.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file that appears whole or not at all. An existing file is an error."""
     system, final = _locate(spark, path)
     if system.exists(final):
         raise FileExistsError(path)
     _, draft = _locate(spark, join(final.getParent().toString(), f".draft-{uuid.uuid4().hex}"))
     stream = system.create(draft, False)
     try:
-        stream.write(content.encode())
+        stream.write(content)
     finally:
         stream.close()
     if not system.rename(draft, final):
@@ -79,7 +89,8 @@ class OwnFolder:
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         self._spark = spark
-        self.path = join(parent, f"{prefix}-{uuid.uuid4().hex}")
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self.path = join(parent, self.name)
         make_folder(spark, self.path)
 
     def children(self, pattern: str = "*") -> list[str]:

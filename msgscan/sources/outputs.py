@@ -10,13 +10,14 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from msgscan.session import shared_folder
+from msgscan.session import materialize, shared_folder
 from msgscan.sources import filesystem
 from msgscan.sources.workbooks import write_workbooks
 
 logger = logging.getLogger(__name__)
 
-EXTENSIONS = (".parquet", ".xlsx", ".csv", ".json", ".jsonl")
+FORMATS = ("parquet", "xlsx", "csv", "json", "jsonl")
+EXTENSIONS = tuple(f".{name}" for name in FORMATS)
 # Standard CSV that keeps quotes, line breaks and white space at the ends of a text.
 CSV_DIALECT = {
     "header": True,
@@ -26,14 +27,18 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 MAX_DOCUMENT_ROWS = 10_000
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def time_stamp() -> str:
     return datetime.now(UTC).strftime("%Y%m%d_%H%M%S_%f")
 
 
-def save_table(rows: DataFrame, path: str, stamped: bool = True) -> str:
-    """Write a folder of files in the format that the extension names, CSV by default, and return its path."""
+def save_table(rows: DataFrame, path: str, stamped: bool = True, for_excel: bool = False) -> str:
+    """Write a folder of files in the format that the extension names, CSV by default, and return its path.
+
+    `for_excel` starts each CSV file with a byte order mark, without which Excel garbles Korean text.
+    """
     stem, extension = posixpath.splitext(path)
     if extension not in EXTENSIONS:
         stem, extension = path, ".csv"
@@ -44,7 +49,8 @@ def save_table(rows: DataFrame, path: str, stamped: bool = True) -> str:
         case ".xlsx":
             write_workbooks(_flat(rows), target)
         case ".csv":
-            _flat(rows).write.options(**CSV_DIALECT).csv(target)
+            first, *others = rows.columns
+            _flat(rows).toDF(BYTE_ORDER_MARK * for_excel + first, *others).write.options(**CSV_DIALECT).csv(target)
         case _:
             rows.write.json(target)
     logger.info("Wrote %s", target)
@@ -66,9 +72,19 @@ class OutputFolder:
     def path(self, name: str) -> str:
         return filesystem.join(self.folder, name)
 
-    def export(self, name: str, rows: DataFrame) -> str:
+    def export(self, name: str, rows: DataFrame, for_excel: bool = False) -> str:
         """Write rows in the format of the name's extension, and return the path."""
-        return save_table(rows, self.path(name))
+        return save_table(rows, self.path(name), for_excel=for_excel)
+
+    def result(self, name: str, rows: DataFrame, file_format: str) -> tuple[DataFrame, str]:
+        """Compute rows once and write them in a format of the user's choice. Returns the rows and their path."""
+        if file_format not in FORMATS:
+            raise ValueError(f"Unknown format {file_format!r}; choose from {', '.join(FORMATS)}")
+        if file_format == "parquet":
+            path = self.export(f"{name}.parquet", rows)
+            return self.spark.read.schema(rows.schema).parquet(path), path
+        rows = materialize(rows)
+        return rows, self.export(f"{name}.{file_format}", rows)
 
     def table(self, name: str, rows: DataFrame, partition_by: Sequence[str] | None = None) -> DataFrame:
         """Write rows as Parquet and return them as read back, so that they are computed only once."""

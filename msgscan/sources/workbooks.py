@@ -2,7 +2,7 @@
 
 import logging
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched
@@ -81,10 +81,10 @@ class Workbooks:
         """The rows below the headers, with their `cells` by header and all `headers` of their sheet."""
         return self.parsed.where(F.col("row_no") > _HEADER_ROW).drop("error")
 
-    def united(self) -> DataFrame:
-        """One text column per header of any workbook, null where a workbook lacks it."""
+    def united(self, always: Sequence[str] = ()) -> DataFrame:
+        """One text column per header of any workbook or of `always`, null where a workbook lacks it."""
         found = self.parsed.where(F.col("row_no") == _HEADER_ROW).select(F.explode("headers")).distinct()
-        headers = sorted(header for (header,) in found.limit(MAX_COLUMNS + 1).collect())
+        headers = sorted({*always, *(header for (header,) in found.limit(MAX_COLUMNS + 1).collect())})
         if len(headers) > MAX_COLUMNS:
             raise ValueError(f"The workbooks have over {MAX_COLUMNS} different headers, more than a sheet can hold")
 
@@ -119,6 +119,8 @@ def write_workbooks(rows: DataFrame, folder: str, rows_per_workbook: int = ROWS_
 
     instants = {name: F.col(name).cast("string") for name, kind in rows.dtypes if kind == "timestamp"}
     rows.withColumns(instants).foreachPartition(write_partition)
+    if not filesystem.has_match(spark, folder, WORKBOOK_PATTERN):
+        filesystem.write_bytes(spark, filesystem.join(folder, "part-00000-000.xlsx"), workbook_bytes([headers]))
     filesystem.write_text(spark, filesystem.join(folder, "_SUCCESS"), "")
 
 
