@@ -1,91 +1,130 @@
-"""Finding the rules that hit a text, in one pass over the texts and without a shuffle.
+"""Finding the rules that hit a text.
 
-Patterns are compiled into the query and run in the JVM. Keywords are searched all at once with an Aho-Corasick
-automaton, so the cost per message doesn't grow with their number.
+Rules that are measured to be small travel with the tasks, and the texts are matched in one pass without a shuffle:
+patterns in the JVM, and keywords all at once with an Aho-Corasick automaton. A keyword list too large for that is
+joined with the texts on short substrings.
 """
 
 from collections import defaultdict
-from itertools import count
 
 import ahocorasick
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from msgscan.functions import patterns, stats
+from msgscan.operators.joins import salted_join
 from msgscan.operators.rules import KEYWORD, PATTERN
 from msgscan.session import materialize
 
-RULES_PER_PASS = 20_000
+SHIPPED_RULE_BYTES = 8 << 20
+_BYTES_PER_RULE = 100
+_KEY_LENGTH = 6
+_INSTANTS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 def with_hits(
-    rows: DataFrame, rules: DataFrame, text: str = "message", rules_per_pass: int = RULES_PER_PASS
+    rows: DataFrame, rules: DataFrame, text: str = "message", shipped_bytes: int = SHIPPED_RULE_BYTES
 ) -> DataFrame:
     """Add `hits`: the rows of the usable `rules` that hit the text, as structs in the order of the rule ids.
 
-    At most `rules_per_pass` rules travel with a task. More rules take further passes over the texts.
+    Also adds `unchecked_rule_ids`: the patterns that overflowed the stack on this text, and so count as no hit.
     """
-    hits_type = ArrayType(rules.schema.toNullable())
-    ordered = rules.orderBy("rule_id", *rules.columns)
-    for start in count(0, rules_per_pass):
-        upcoming = ordered.offset(start).limit(rules_per_pass + 1).toArrow()
-        found = _hits(F.col(text), upcoming.slice(0, rules_per_pass), hits_type)
-        rows = rows.withColumn("hits", F.concat("hits", found) if start else found)
-        if len(upcoming) <= rules_per_pass:
-            return rows
-        rows = materialize(rows)
-
-
-def _hits(text: Column, rules: pa.Table, hits_type: ArrayType) -> Column:
-    if not len(rules):
-        return F.array().cast(hits_type)
-    keyword_places, pattern_places = defaultdict(list), defaultdict(list)
-    for place, rule in enumerate(rules.select(["kind", "rule_text"]).to_pylist()):
-        if rule["kind"] == KEYWORD:
-            keyword_places[rule["rule_text"].lower()].append(place)
-        else:
-            pattern_places[rule["rule_text"]].append(place)
-
-    keywords = ahocorasick.Automaton()
-    for keyword, places in keyword_places.items():
-        keywords.add_word(keyword, places)
-    keywords.make_automaton()
-    records = rules.to_struct_array().combine_chunks()
-    width = len(records)
-
-    @F.arrow_udf(hits_type)
-    def rule_hits(lowered: pa.Array, patterns: pa.Array) -> pa.Array:
-        # A hit is the number row * width + place, so sorting orders hits by row and then by rule.
-        by_keyword = (
-            row * width + place
-            for row, message in enumerate(lowered.to_pylist())
-            if message
-            for _, places in keywords.iter(message)
-            for place in places
-        )
-        by_pattern = pc.list_parent_indices(patterns).to_numpy() * width + patterns.flatten().to_numpy()
-        hits = np.union1d(np.fromiter(by_keyword, np.int64), by_pattern)
-        offsets = np.searchsorted(hits, np.arange(len(lowered) + 1) * width)
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), records.take(hits % width))
-
-    searched = F.lower(text) if keyword_places else F.lit("")
-    matched = F.array(*(F.when(text.rlike(pattern), F.lit(places)) for pattern, places in pattern_places.items()))
+    if _can_all_be_shipped(rules, shipped_bytes):
+        return _with_shipped_hits(rows, rules, F.col(text))
+
+    is_pattern, digest = F.col("kind") == PATTERN, F.sha2(F.lower(text), 256)
+    texts = rows.select(digest.alias("_digest"), F.lower(text).alias("lowered")).dropna().distinct()
+    by_keyword = _joined_keyword_hits(materialize(texts), rules.where(~is_pattern))
+    by_pattern = _with_shipped_hits(rows, rules.where(is_pattern), F.col(text)).withColumn("_digest", digest)
+    both = F.sort_array(F.flatten(F.array_compact(F.array("hits", "_keywords"))))
+    joined = salted_join(by_pattern, by_keyword, "_digest", rows.columns[0])
+    return joined.select(*rows.columns, both.alias("hits"), "unchecked_rule_ids")
+
+
+def _can_all_be_shipped(rules: DataFrame, limit: int) -> bool:
+    """Measure the rules. Keywords can be joined instead, but patterns that don't fit are an error."""
+    size = F.octet_length("rule_text") + _BYTES_PER_RULE
+    pattern_bytes, all_bytes = rules.agg(stats.total(size, F.col("kind") == PATTERN), stats.total(size)).first()
+    if pattern_bytes > limit:
+        raise ValueError(f"Every pattern runs on every text, and {pattern_bytes} bytes of them are too many")
+    return all_bytes <= limit
+
+
+def _with_shipped_hits(rows: DataFrame, rules: DataFrame, text: Column) -> DataFrame:
+    shipped = rules.select("rule_id", F.to_json(F.struct("*"), _INSTANTS).alias("record"), "kind", "rule_text")
+    shipped = sorted(shipped.collect())
+    places = {KEYWORD: defaultdict(list), PATTERN: defaultdict(list)}
+    for place, rule in enumerate(shipped):
+        places[rule.kind][rule.rule_text.lower() if rule.kind == KEYWORD else rule.rule_text].append(place)
+    records = F.lit(f"[{','.join(rule.record for rule in shipped)}]")
+    records = F.from_json(records, ArrayType(rules.schema.toNullable()), _INSTANTS)
+
+    def pattern_places(outcome: bool | None) -> Column:
+        tested = enumerate(places[PATTERN].values())
+        found = F.array(*(F.when(F.col("_outcomes")[at].eqNullSafe(outcome), F.lit(own)) for at, own in tested))
+        return F.flatten(F.array_compact(found.cast("array<array<int>>")))
+
+    outcomes = (F.when(text.isNull(), False).otherwise(patterns.occurs(text, pattern)) for pattern in places[PATTERN])
+    searched = {
+        "_outcomes": F.array(*outcomes).cast("array<boolean>"),
+        "_keywords": _keyword_places(text, places[KEYWORD]),
+    }
+    hit = F.sort_array(F.concat("_keywords", pattern_places(True)))
+    results = {
+        "hits": F.transform(hit, lambda place: records[place]),
+        "unchecked_rule_ids": F.transform(F.sort_array(pattern_places(None)), lambda place: records[place]["rule_id"]),
+    }
+    return rows.withColumns(searched).withColumns(results).drop(*searched)
+
+
+def _keyword_places(text: Column, places: dict[str, list[int]]) -> Column:
+    """The places of the keywords that the text holds, ignoring case."""
+    if not places:
+        return F.array().cast("array<int>")
+    automaton = ahocorasick.Automaton()
+    for keyword, own in places.items():
+        automaton.add_word(keyword, own)
+    automaton.make_automaton()
+
+    @F.arrow_udf("array<int>")
+    def search(lowered: pa.Array) -> pa.Array:
+        found = ({place for _, own in automaton.iter(message or "") for place in own} for message in lowered.to_pylist())
+        return pa.array(map(list, found), pa.list_(pa.int32()))
+
     # Marked so that the optimiser doesn't copy the search into every filter on its result.
-    return rule_hits.asNondeterministic()(searched, F.flatten(F.array_compact(matched.cast("array<array<int>>"))))
+    return search.asNondeterministic()(F.lower(text))
+
+
+def _joined_keyword_hits(texts: DataFrame, keywords: DataFrame) -> DataFrame:
+    """The `_keywords` that each distinct text holds. A keyword meets the texts that share one substring of it.
+
+    That key is the keyword's substring with the lowest hash, so keywords with a common start don't share a key.
+    """
+
+    def substrings(of: Column, length: int) -> Column:
+        return F.array_distinct(F.regexp_extract_all(of, F.lit(f"(?s)(?=(.{{{length}}}))."), 1))
 
+    keyword = F.lower("rule_text")
+    hashed = F.transform(substrings(keyword, _KEY_LENGTH), lambda part: F.struct(F.hash(part), part.alias("part")))
+    keyed = keywords.select(F.coalesce(F.array_min(hashed)["part"], keyword).alias("key"), F.struct("*").alias("rule"))
+    keyed = materialize(keyed.groupBy("key").agg(F.collect_list("rule").alias("rules")))
 
-def _each_hit(messages: DataFrame, rules: DataFrame, kind: str) -> DataFrame:
-    return with_hits(messages, rules.where(F.col("kind") == kind)).select("message_id", "message", F.inline("hits"))
+    lengths = keyed.agg(F.collect_set(F.length("key"))).first()[0]
+    keys = F.explode(F.concat(*(substrings(F.col("lowered"), length) for length in lengths))).alias("key")
+    met = salted_join(texts.select("_digest", keys), keyed, "key", "_digest")
+    candidates = met.select("_digest", F.explode("rules").alias("rule")).join(texts, "_digest")
+    confirmed = candidates.where(F.col("lowered").contains(F.lower("rule.rule_text")))
+    return confirmed.groupBy("_digest").agg(F.collect_list("rule").alias("_keywords"))
 
 
 def keyword_matches(messages: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per message and keyword rule that hits it, with where and how often."""
     message, keyword = F.lower("message"), F.lower("rule_text")
     occurrences = (F.octet_length(message) - F.octet_length(F.replace(message, keyword))) / F.octet_length(keyword)
-    return _each_hit(messages, rules, KEYWORD).select(
+    hits = with_hits(messages, rules.where(F.col("kind") == KEYWORD))
+    return hits.select("message_id", "message", F.inline("hits")).select(
         "message_id",
         "rule_id",
         F.col("rule_text").alias("keyword"),
@@ -96,8 +135,17 @@ def keyword_matches(messages: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def pattern_matches(messages: DataFrame, rules: DataFrame) -> DataFrame:
-    """One row per message and pattern rule that hits it, with the first match and the number of matches."""
-    found = F.regexp_extract_all("message", F.col("rule_text"), 0)
-    return _each_hit(messages, rules, PATTERN).select(
-        "message_id", "rule_id", "weight", F.get(found, 0).alias("first_match"), F.size(found).alias("occurrences")
+    """One row per message and pattern rule that hits it, with the first match and the number of matches.
+
+    A pattern that overflows the stack on a message gives a row in which both are null.
+    """
+    own = rules.where(F.col("kind") == PATTERN)
+    _can_all_be_shipped(own, SHIPPED_RULE_BYTES)
+    tried = (
+        F.struct(F.lit(rule.rule_id), F.lit(rule.weight), patterns.all_matches(F.col("message"), rule.rule_text))
+        for rule in own.collect()
     )
+    tried = F.array(*tried).cast("array<struct<rule_id: bigint, weight: double, found: array<string>>>")
+    each = messages.where(F.col("message").isNotNull()).select("message_id", F.inline(tried))
+    described = {"first_match": F.get("found", 0), "occurrences": F.array_size("found")}
+    return each.withColumns(described).where(~F.col("occurrences").eqNullSafe(0)).drop("found")

@@ -93,7 +93,7 @@ def keyword_suggestions(examples: DataFrame, rules: DataFrame, min_spam_rows: in
         .where((spam_rows >= min_spam_rows) & (spam_rows >= spam_per_ham * ham_rows))
         .withColumn("precision", stats.ratio(spam_rows, spam_rows + ham_rows))
     )
-    return with_hits(candidates, keywords, text="token").where(no_keyword).drop("hits")
+    return with_hits(candidates, keywords, text="token").where(no_keyword).select(*candidates.columns)
 
 
 def sender_suggestions(

@@ -21,7 +21,7 @@ LOG_SCHEMA = """
     message_id bigint, detected_at timestamp, sent_at timestamp, sender string, recipient string,
     message_type string, is_spam boolean, spam_score double, action_taken string,
     details struct<keyword_filter: double, pattern_filter: double, blacklist: double, ml_model: double>,
-    rule_ids array<bigint>, detected_patterns array<string>"""
+    rule_ids array<bigint>, detected_patterns array<string>, unchecked_rule_ids array<bigint>"""
 
 
 def rule_scores(hits: Column) -> dict[str, Column]:
@@ -92,6 +92,7 @@ def screen(
             ).alias("details"),
             F.col("hits.rule_id").alias("rule_ids"),
             F.sort_array(F.array_distinct("hits.rule_text")).alias("detected_patterns"),
+            "unchecked_rule_ids",
             "message",
         )
     )
@@ -140,6 +141,7 @@ def screen_as_of(
             "spam_score",
             (F.col("spam_score") >= threshold).alias("is_spam"),
             F.col("hits.rule_id").alias("rule_ids"),
+            "unchecked_rule_ids",
         )
     )
 

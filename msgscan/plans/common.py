@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from msgscan.models.forest import ForestModel
 from msgscan.models.learning import part
@@ -24,6 +25,20 @@ def validated(all_rules: DataFrame, output: OutputFolder) -> DataFrame:
     return rules.usable(all_rules)
 
 
+def report_unchecked(pairs: DataFrame, output: OutputFolder) -> None:
+    """Report the rows of `message_id` and `rule_id` for which the pattern overflowed the stack."""
+    unchecked = output.embed("unchecked_patterns", pairs)
+    if unchecked:
+        path = output.document("unchecked_patterns", {"pairs": unchecked})
+        logger.warning("Some patterns repeat a group too often for some messages, and count as no hit; see %s", path)
+
+
+def reviewed(log: DataFrame, output: OutputFolder) -> DataFrame:
+    """Stored decisions without their `unchecked_rule_ids`, which are reported."""
+    report_unchecked(log.select("message_id", F.explode("unchecked_rule_ids").alias("rule_id")), output)
+    return log.drop("unchecked_rule_ids")
+
+
 def split_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable labelled messages in the standard split that all of the model jobs share."""
     return spread(sampling.split(read_examples(spark, data_dir), "row_id", "is_spam"))

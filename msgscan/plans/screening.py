@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from msgscan.functions import stats
 from msgscan.models.registry import ModelRegistry
 from msgscan.operators import blacklist, matching, rules, screening
-from msgscan.plans.common import serving_registry, validated
+from msgscan.plans.common import report_unchecked, reviewed, serving_registry, validated
 from msgscan.session import materialize
 from msgscan.sources.outputs import OutputFolder
 from msgscan.sources.stored import StoredTable
@@ -21,7 +21,7 @@ def _log_new_messages(output: OutputFolder, data_dir: str, decide: Callable[[Dat
     log = StoredTable(output.spark, output.path("detection_log"), screening.LOG_SCHEMA)
     messages = read_traffic(output.spark, data_dir, *screening.MESSAGE_COLUMNS)
     log.append(decide(messages.join(log.read(), "message_id", "left_anti") if log.exists() else messages))
-    return log.read()
+    return reviewed(log.read(), output)
 
 
 def screen_messages(
@@ -116,8 +116,10 @@ def keyword_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 def pattern_hits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Explain the pattern scores: every pattern rule that hits each message, with the matched text."""
     patterns = read_table(spark, data_dir, "filter_rules").where(F.col("kind") == rules.PATTERN)
-    usable = validated(patterns, OutputFolder(spark, "pattern_hits", output_dir))
-    return matching.pattern_matches(read_traffic(spark, data_dir, "message"), usable)
+    output = OutputFolder(spark, "pattern_hits", output_dir)
+    found = materialize(matching.pattern_matches(read_traffic(spark, data_dir, "message"), validated(patterns, output)))
+    report_unchecked(found.where(F.col("occurrences").isNull()).select("message_id", "rule_id"), output)
+    return found.where(F.col("occurrences").isNotNull())
 
 
 def blacklist_check(spark: SparkSession, data_dir: str) -> DataFrame:
