@@ -1,5 +1,6 @@
 """Keeping the stored detection log and its daily statistics in shape."""
 
+import json
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,8 +8,9 @@ from pyspark.sql import functions as F
 
 from msgscan.functions import stats, times
 from msgscan.operators.log_stats import decision_counts
-from msgscan.sources.filesystem import OwnFolder
+from msgscan.sources import filesystem
 from msgscan.sources.stored import KeyedTable
+from msgscan.sources.tables import SCHEMAS, small_table
 
 RETENTION_DAYS = 90
 
@@ -17,79 +19,112 @@ class DailyStats:
     """Counts per UTC day and message type, stored as sums so that a load adds to them without rereading the log."""
 
     SCHEMA = """
-        log_date date, message_type string, checked bigint, detections bigint, failed bigint, blocked bigint,
-        scored bigint, score_sum double"""
+        log_date date, message_type string, open_in string, checked bigint, detections bigint, failed bigint,
+        blocked bigint, scored bigint, score_sum double"""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, self.SCHEMA, ["log_date", "message_type"])
+        self._table = KeyedTable.of_sums(spark, path, self.SCHEMA, ["log_date", "message_type", "open_in"])
 
     def merge_until(self, log: DataFrame, end: datetime | None = None) -> None:
         """Add the log rows stored since the last load and before `end`, by default all of them.
 
-        A load is named after the time of its last row, so the table itself tells where to go on.
+        A load is named after its last instant and the number of rows at it, so the table itself tells where to go
+        on. That instant may still gain rows: its figures are stored as open, and the next load counts it afresh.
         """
         stored_at = F.col("stored_at")
         if loads := self._table.loads():
-            log = log.where(stored_at > F.timestamp_micros(F.lit(int(loads[-1]))))
+            log = log.where(stored_at >= F.timestamp_micros(F.lit(int(loads[-1].partition("+")[0]))))
         if end:
             log = log.where(stored_at < end)
         last = log.agg(F.unix_micros(F.max(stored_at))).first()[0]
         if last is not None:
-            self._merge(log, load=str(last))
+            is_open = stored_at == F.timestamp_micros(F.lit(last))
+            load = f"{last}+{log.where(is_open).count()}"
+            self._merge(log.withColumn("open_in", F.when(is_open, load)), load)
 
     def _merge(self, log_rows: DataFrame, load: str) -> None:
         score = F.when(stats.is_score("spam_score"), F.col("spam_score"))
         increments = log_rows.groupBy(
             times.day_of("detected_at").alias("log_date"),
             stats.or_unknown(F.upper("message_type")).alias("message_type"),
+            "open_in",
         ).agg(
             *decision_counts(),
             F.count_if(F.col("is_spam").isNull()).alias("failed"),
             F.count(score).alias("scored"),
             F.sum(score).alias("score_sum"),
         )
-        self._table.upsert(self._table.plus(increments), load)
+        self._table.upsert(increments, load)
 
     def read(self) -> DataFrame:
-        sums = self._table.read()
+        counts = F.col("open_in").isNull() | F.col("open_in").isin(self._table.loads()[-1:])
+        parts, key = self._table.read().where(counts).drop("open_in"), ["log_date", "message_type"]
+        sums = parts.groupBy(*key).agg(*(F.sum(name).alias(name) for name in parts.columns if name not in key))
         return sums.withColumn("mean_score", stats.ratio("score_sum", "scored")).drop("scored", "score_sum")
 
 
 class LogCopy:
-    """A copy of the log with one folder per UTC day, from which whole days are purged without rewriting the rest."""
+    """A lasting copy of the log, in one folder per load and UTC day, with a stored list of the folders that are live.
 
-    def __init__(self, log: DataFrame, parent_folder: str):
-        self._spark = log.sparkSession
-        self._folder = OwnFolder(self._spark, parent_folder, "detection_log")
-        dated = log.withColumn("log_date", times.day_of("detected_at"))
-        self._schema = dated.schema
-        # Ranges keep each day in few files, and still split a day that is too large for one task.
-        tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-        dated.repartitionByRange(tasks, "log_date", "log_id").write.parquet(self.path, "append", partitionBy="log_date")
+    Adding copies only new rows, and purging only takes days off the list. Expired folders that this object wrote are
+    deleted. Those of earlier runs are not its to delete: the list names them as `released`, for the storage's clean-up.
+    """
 
-    @property
-    def path(self) -> str:
-        return self._folder.path
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._path = str(path)
+        self._own_loads: list[filesystem.OwnFolder] = []
+        lists = filesystem.glob(spark, self._path, "lists/*.json")
+        self._list_count = len(lists)
+        empty = {"live": [], "released": [], "stored_until": None, "first_day": None}
+        self._list = json.loads(filesystem.read_text(spark, lists[-1])) if lists else empty
 
     def read(self) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(self.path)
+        folders = [filesystem.join(self._path, folder) for folder in self._list["live"]]
+        schema = SCHEMAS["detection_log"]
+        return self._spark.read.schema(schema).parquet(*folders) if folders else small_table(self._spark, [], schema)
+
+    def add_new(self, log: DataFrame) -> None:
+        """Copy the rows stored since the last time, except those of days that have expired already."""
+        if self._list["first_day"]:
+            log = log.where(times.within_days("detected_at", date.fromisoformat(self._list["first_day"]), None))
+        if self._list["stored_until"] is not None:
+            is_recent = F.col("stored_at") >= F.timestamp_micros(F.lit(self._list["stored_until"]))
+            log = log.where(is_recent).join(self.read().where(is_recent), "log_id", "left_anti")
+        last = log.agg(F.unix_micros(F.max("stored_at"))).first()[0]
+        if last is None:
+            return
+        self._own_loads.append(load := filesystem.OwnFolder(self._spark, self._path, "load"))
+        # Ranges keep each day in few files, and still split a day that is too large for one task.
+        tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        dated = log.withColumn("log_date", times.day_of("detected_at")).repartitionByRange(tasks, "log_date", "log_id")
+        dated.write.parquet(load.path, "append", partitionBy="log_date")
+        added = [f"{load.name}/{day}" for day in load.children("log_date=*")]
+        self._store_list(live=self._list["live"] + added, stored_until=last)
 
     def purge(self, retention_days: int = RETENTION_DAYS) -> list[date]:
         """Keep the latest day and those before it within the period. Return the days that were removed."""
         if retention_days < 1:
             raise ValueError("The retention period must be at least one day")
-        days = {name: date.fromisoformat(name.partition("=")[2]) for name in self._folder.children("log_date=[0-9]*")}
+        days = {folder: date.fromisoformat(folder.rpartition("=")[2]) for folder in self._list["live"]}
         today = max(days.values(), default=None)
-        expired = {name for name, day in days.items() if today - day >= timedelta(days=retention_days)}
-        self._folder.remove(expired)
-        return sorted(days[name] for name in expired)
-
-
-def purge_account(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per UTC day, the log rows before and after a purge."""
-
-    def per_day(log: DataFrame, name: str) -> DataFrame:
-        return log.groupBy(times.day_of("detected_at").alias("log_date")).agg(F.count("*").alias(name))
-
-    days = per_day(before, "rows_before").join(per_day(after, "rows_after"), "log_date", "left").fillna(0)
-    return days.withColumn("rows_removed", F.col("rows_before") - F.col("rows_after"))
+        expired = {folder for folder, day in days.items() if today - day >= timedelta(days=retention_days)}
+        if expired:
+            own = tuple(f"{load.name}/" for load in self._own_loads)
+            self._store_list(
+                live=[folder for folder in days if folder not in expired],
+                released=sorted(folder for folder in expired if not folder.startswith(own)),
+                first_day=(today - timedelta(days=retention_days - 1)).isoformat(),
+            )
+            for load in self._own_loads:
+                load.remove({folder.partition("/")[2] for folder in expired})
+        return sorted({days[folder] for folder in expired})
+
+    def _store_list(self, **changes) -> None:
+        self._list, self._list_count = self._list | {"released": []} | changes, self._list_count + 1
+        path = filesystem.join(self._path, "lists", f"{self._list_count:08d}.json")
+        filesystem.write_text(self._spark, path, json.dumps(self._list, indent=2))
+
+
+def rows_per_day(log: DataFrame, name: str) -> DataFrame:
+    return log.groupBy(times.day_of("detected_at").alias("log_date")).agg(F.count("*").alias(name))

@@ -59,12 +59,16 @@ def after_edits(rules: DataFrame, edits: DataFrame) -> DataFrame:
     return _merge(_unedited(rules), edits).where(~F.col("deleted")).select(*RULE_COLUMNS)
 
 
-def versions(rules: DataFrame, edits: DataFrame) -> DataFrame:
-    """Every state of every rule, in force from `valid_from` until just before `valid_to`. Null is open-ended."""
+def versions(rules: DataFrame, edits: DataFrame, first: Column, last: Column) -> DataFrame:
+    """The states of the rules between two instants, in force from `valid_from` until just before `valid_to`.
+
+    Null is open-ended. A rule's history up to `first` is folded into one state before anything is sorted.
+    """
+    at_first = _merge(_unedited(rules), edits.where(F.col("edited_at") <= first))
+    since = _changes(edits.where((F.col("edited_at") > first) & (F.col("edited_at") <= last)))
     next_edit = F.lead("edited_at").over(Window.partitionBy("rule_id").orderBy(*_EDIT_ORDER))
     return (
-        _unedited(rules)
-        .unionByName(_changes(edits))
+        at_first.unionByName(since)
         .withColumns({"valid_from": F.col("edited_at"), "valid_to": next_edit})
         .where(~F.col("deleted"))
         .select(*RULE_COLUMNS, "valid_from", "valid_to")

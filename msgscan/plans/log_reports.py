@@ -61,11 +61,13 @@ def daily_stats_upsert(
 def log_retention(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, retention_days: int = log_upkeep.RETENTION_DAYS
 ) -> DataFrame:
-    """Store a copy of the log, remove its days beyond the retention period, and account for every day."""
-    log = read_table(spark, data_dir, "detection_log")
-    copy = log_upkeep.LogCopy(log, OutputFolder(spark, "log_retention", output_dir).folder)
+    """Bring the stored copy of the log up to date, remove its expired days, and account for every day."""
+    copy = log_upkeep.LogCopy(spark, OutputFolder(spark, "log_retention", output_dir).path("retained_log"))
+    copy.add_new(read_table(spark, data_dir, "detection_log"))
+    before = materialize(log_upkeep.rows_per_day(copy.read(), "rows_before"))
     copy.purge(retention_days)
-    return log_upkeep.purge_account(log, copy.read())
+    days = before.join(log_upkeep.rows_per_day(copy.read(), "rows_after"), "log_date", "left").fillna(0)
+    return days.withColumn("rows_removed", F.col("rows_before") - F.col("rows_after"))
 
 
 def hourly_trend(spark: SparkSession, data_dir: str, utc_offset_hours: int = times.KOREA_UTC_OFFSET_HOURS) -> DataFrame:

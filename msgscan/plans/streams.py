@@ -1,22 +1,21 @@
 """Back-filling the stream jobs: a stored table is replayed through one, and what it then keeps is returned.
 
-Run again with the same `output_dir`, a job resumes where it stopped. For live input, start the same jobs from
-`msgscan.streaming` on `watch_folder`.
+Run again with the same `output_dir`, a job resumes where it stopped and takes in the rows that the table has gained.
+For live input, start the same jobs from `msgscan.streaming` on `watch_folder`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from msgscan.operators import screening
-from msgscan.operators.joins import Salting
-from msgscan.plans.common import serving_registry, validated
+from msgscan.plans.common import reviewed, serving_registry, validated
 from msgscan.sources.outputs import OutputFolder
 from msgscan.sources.stored import StoredTable
 from msgscan.sources.tables import read_table
 from msgscan.streaming import feedback, messages
 from msgscan.streaming.bursts import BurstMonitor, BurstSettings
 from msgscan.streaming.dashboard import Dashboard
-from msgscan.streaming.runner import StreamRun, batch_figures, finish
-from msgscan.streaming.sources import disorder, replay
+from msgscan.streaming.runner import StreamRun, finish
+from msgscan.streaming.sources import replay
 
 
 def _replayed(output: OutputFolder, data_dir: str, table: str) -> DataFrame:
@@ -37,7 +36,7 @@ def stream_screen_messages(
     log = StoredTable(spark, output.path("detection_log"), screening.LOG_SCHEMA)
     stream = _replayed(output, data_dir, "relay_messages")
     finish(messages.start_screening(stream, usable, entries, log, _until_drained(output), threshold))
-    return screening.rule_decisions(log.read())
+    return screening.rule_decisions(reviewed(log.read(), output))
 
 
 def stream_rule_reload(
@@ -55,7 +54,7 @@ def stream_rule_reload(
         threshold,
     )
     finish(query)
-    return scores.read()
+    return reviewed(scores.read(), output)
 
 
 def stream_model_scoring(
@@ -64,12 +63,10 @@ def stream_model_scoring(
     """Score a stream of messages with the saved model, recording which version decided."""
     output = OutputFolder(spark, "stream_model_scoring", output_dir)
     registry, predictions = serving_registry(output, data_dir, model_path), output.path("predictions")
-    query = messages.start_scoring(
-        _replayed(output, data_dir, "relay_messages"), registry, predictions, _until_drained(output)
-    )
-    finish(query)
-    output.figures("throughput", {"batches": batch_figures(query)})
-    return spark.read.schema(messages.PREDICTIONS_SCHEMA).parquet(predictions)
+    run = _until_drained(output)
+    finish(messages.start_scoring(_replayed(output, data_dir, "relay_messages"), registry, predictions, run))
+    output.figures("throughput", {"batches": output.embed("throughput", run.batch_figures(spark).orderBy("batch"))})
+    return messages.prediction_table(spark, predictions).read()
 
 
 def stream_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -104,10 +101,6 @@ def stream_feedback_errors(spark: SparkSession, data_dir: str, output_dir: str |
     """Match streams of feedback and decisions, with an alert for each mistake reported within a day."""
     output = OutputFolder(spark, "stream_feedback_errors", output_dir)
     log, labels = (_replayed(output, data_dir, table) for table in ("detection_log", "user_feedback"))
-    lateness = disorder(read_table(spark, data_dir, "detection_log"), "detected_at", "stored_at")
-    busy = StoredTable(spark, output.path("busy_decisions"), "_hot_key bigint, _salts bigint")
-    busy.append(Salting.measure(read_table(spark, data_dir, "user_feedback"), "log_id").hot_keys, load="measured")
-
-    alerts = output.path("alerts")
-    finish(feedback.start_error_alerts(log, labels, alerts, _until_drained(output), lateness, Salting(busy.read())))
-    return spark.read.schema(feedback.ALERT_SCHEMA).parquet(alerts)
+    alerts = StoredTable(spark, output.path("alerts"), feedback.ALERT_SCHEMA)
+    finish(feedback.start_error_alerts(log, labels, alerts, _until_drained(output)))
+    return alerts.read()

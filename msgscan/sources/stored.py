@@ -6,51 +6,54 @@ micro-batch that it stems from; writing that name again does nothing. A table ha
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from msgscan.operators.grouping import latest_per_key
 from msgscan.sources import filesystem
 from msgscan.sources.tables import small_table
 
 
 class _Write(NamedTuple):
+    """A write holds the rows of all writes from `first` to its own `number`."""
+
     number: int
-    replaces_earlier: bool
+    first: int
     load: str
     path: str
 
 
 class StoredTable:
-    """A table that is appended to, or replaced as a whole."""
+    """A table that is appended to, or whose latest writes are replaced."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.path = str(path)
         self.schema = schema
-        self._known: list[_Write] = []
+        self._current: list[_Write] = []
+        self._loads: dict[str, None] = {}
 
     def exists(self) -> bool:
         return bool(self._writes())
 
     def loads(self) -> list[str]:
         """The names of the loads that were written, oldest first."""
-        return [write.load for write in self._writes() if write.load]
+        self._writes()
+        return list(self._loads)
 
     def write_count(self) -> int:
         """How many writes the table has seen."""
-        return max((write.number for write in self._writes()), default=0)
-
-    def read(self, wanted: Callable[[str], bool] = lambda load: True) -> DataFrame:
-        """The table's rows, or only those of the loads whose names are `wanted`."""
         writes = self._writes()
-        start = max((write.number for write in writes if write.replaces_earlier), default=0)
-        paths = [write.path for write in writes if write.number >= start and wanted(write.load)]
+        return writes[-1].number if writes else 0
+
+    def read(self, wanted: Callable[[str], bool] = lambda load: True, first: int = 1) -> DataFrame:
+        """The table's rows, or only those of the loads whose names are `wanted`, or of the writes from `first` on."""
+        paths = [write.path for write in self._writes() if write.number >= first and wanted(write.load)]
         if not paths:
             return small_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
@@ -58,22 +61,27 @@ class StoredTable:
     def append(self, rows: DataFrame, load: str = "") -> None:
         self._write(rows, "more", load)
 
-    def replace(self, rows: DataFrame, load: str = "") -> None:
-        self._write(rows, "whole", load)
+    def replace(self, rows: DataFrame, load: str = "", first: int = 1) -> None:
+        """Put `rows` in the place of the writes from `first` on, by default of the whole table."""
+        self._write(rows, "whole" if first == 1 else str(first), load)
 
     def _write(self, rows: DataFrame, kind: str, load: str) -> None:
-        if load and load in self.loads():
-            return
         name = f"{self.write_count() + 1:08d}/{kind}-{uuid.uuid4().hex[:8]}-{quote(load, safe='')}"
+        if load in self._loads:
+            return
         columns = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)]
         writer = rows.select(*columns).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(filesystem.join(self.path, name))
 
     def _writes(self) -> list[_Write]:
-        """The finished writes. All are listed once; from then on only the next number is looked for."""
-        while found := self._list(f"{self._known[-1].number + 1:08d}" if self._known else "[0-9]*"):
-            self._known += found
-        return self._known
+        """The writes that aren't replaced. All are listed once; from then on only the next number is looked for."""
+        while found := self._list(f"{self._current[-1].number + 1:08d}" if self._current else "[0-9]*"):
+            for write in found:
+                while self._current and self._current[-1].number >= write.first:
+                    self._current.pop()
+                self._current.append(write)
+            self._loads.update((write.load, None) for write in found if write.load)
+        return self._current
 
     def _list(self, numbers: str) -> list[_Write]:
         writes = []
@@ -81,47 +89,82 @@ class StoredTable:
             folder = marker.removesuffix("/_SUCCESS")
             *_, number, name = folder.split("/")
             kind, _, load = name.split("-", 2)
-            writes.append(_Write(int(number), kind == "whole", unquote(load), folder))
+            first = {"more": number, "whole": 1}.get(kind, kind)
+            writes.append(_Write(int(number), int(first), unquote(load), folder))
         return writes
 
 
 class KeyedTable:
-    """A table with one row per key, of which an upsert writes only the rows that changed.
+    """A table with one row per key. An upsert writes only its own rows, and reads nothing.
 
-    Reading takes each key's newest row. Every `compact_every`-th upsert writes the table anew, which bounds the
-    number of folders that a reader merges.
+    `merge` holds the aggregates that fold several rows of a key into one with the same columns; reading applies them.
+    Every `compact_every` writes are folded into one, as are every `compact_every` of those, and so on. A reader so
+    opens few folders, and no row is rewritten more than a few times.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], compact_every: int = 50):
-        self._changes = StoredTable(spark, path, f"{schema}, write_no bigint")
-        self.key = list(key)
-        self.compact_every = compact_every
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        merge: Sequence[Column],
+        compact_every: int = 32,
+    ):
+        self._changes = StoredTable(spark, path, schema)
+        self._key = list(key)
+        self._merge = list(merge)
+        self._compact_every = compact_every
+
+    @classmethod
+    def of_sums(cls, spark: SparkSession, path: str, schema: str, key: Sequence[str], **settings) -> "KeyedTable":
+        """A table of counters, to which each upsert adds."""
+        sums = [F.sum(name).alias(name) for name in StructType.fromDDL(schema).names if name not in key]
+        return cls(spark, path, schema, key, sums, **settings)
 
     def loads(self) -> list[str]:
         return self._changes.loads()
 
     def read(self) -> DataFrame:
-        return self._newest(self._changes.read()).drop("write_no")
+        return self._fold(self._changes.read())
 
     def upsert(self, rows: DataFrame, load: str = "") -> None:
-        write_no = self._changes.write_count() + 1
-        changed = rows.withColumn("write_no", F.lit(write_no))
-        if write_no % self.compact_every:
-            self._changes.append(changed, load)
-        else:
-            self._changes.replace(self._newest(self._changes.read().unionByName(changed)), load)
-
-    def plus(self, increments: DataFrame) -> DataFrame:
-        """The stored counters plus `increments`, for the keys that have an increment."""
-        counters = [name for name in increments.columns if name not in self.key]
-        stored = self.read().select(*increments.columns, F.lit(False).alias("touched"))
-        return (
-            stored.unionByName(increments.withColumn("touched", F.lit(True)))
-            .groupBy(*self.key)
-            .agg(*(F.sum(name).alias(name) for name in counters), F.max("touched").alias("touched"))
-            .where("touched")
-            .drop("touched")
-        )
-
-    def _newest(self, changes: DataFrame) -> DataFrame:
-        return latest_per_key(changes, self.key, ["write_no"])
+        number, folded = self._changes.write_count() + 1, 1
+        while number % (folded * self._compact_every) == 0:
+            folded *= self._compact_every
+        earlier = self._changes.read(first=number - folded + 1)
+        self._changes.replace(self._fold(earlier.unionByName(rows.select(*earlier.columns))), load, number - folded + 1)
+
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self._key).agg(*self._merge)
+
+
+class PeriodTable:
+    """An appended table whose rows have a numbered `period`, such as an hour, and are read by period.
+
+    A load's name tells its first and last period, so a read opens only the loads that can matter, however long the
+    table has grown.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, period: str):
+        self._table = StoredTable(spark, path, schema)
+        self._period = period
+
+    def append(self, rows: DataFrame, load: str) -> None:
+        first, last = rows.agg(F.min(self._period), F.max(self._period)).first()
+        if first is not None:
+            self._table.append(rows.sortWithinPartitions(self._period), f"{load}~{first}~{last}")
+
+    def read(self, periods: Iterable[int], without_load: str | None = None) -> DataFrame:
+        periods = sorted(set(periods))
+
+        def is_wanted(name: str) -> bool:
+            load, first, last = name.rsplit("~", 2)
+            return load != without_load and bisect_left(periods, int(first)) < bisect_right(periods, int(last))
+
+        return self._table.read(is_wanted).where(f"{self._period} IN ({', '.join(map(str, periods)) or 'NULL'})")
+
+
+def periods_in(rows: DataFrame, period: str) -> list[int]:
+    """The distinct periods of some rows. The calendar bounds their number, whatever that of the rows."""
+    return rows.agg(F.collect_set(period)).first()[0]

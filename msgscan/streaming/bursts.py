@@ -1,9 +1,8 @@
 """Alerts for senders that send many messages within a sliding window.
 
-A copy has its original's time of queueing, so a watermark on that time bounds the state that drops copies: a later one
-is simply late. Each batch is then added to a narrow activity table, and only the windows that it touches are counted
+Each batch's first deliveries are added to a narrow activity table, and only the windows that they touch are counted
 again from there. An alert so appears as soon as its window reaches the limit, and is kept exact as more messages come
-in. A stateful window would have to hold a busy sender's whole set of recipients in one state row.
+in, in whatever order. A stateful window would have to hold a busy sender's whole set of recipients in one state row.
 """
 
 from dataclasses import dataclass
@@ -15,19 +14,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from msgscan.functions import stats, times
 from msgscan.sources import filesystem
-from msgscan.sources.stored import KeyedTable, StoredTable
-from msgscan.streaming.runner import StreamRun, interval
-from msgscan.streaming.sources import thin_copies
+from msgscan.sources.stored import KeyedTable, PeriodTable, periods_in
+from msgscan.streaming.runner import StreamRun
 
 
 @dataclass(frozen=True)
 class BurstSettings:
-    """`allowed_delay` is that from sending to queueing; `queue_disorder` is how far the stream may be out of order."""
+    """`allowed_delay` is that from sending to queueing."""
 
     min_messages: int = 20
     window_minutes: int = 10
     allowed_delay: timedelta = timedelta(minutes=10)
-    queue_disorder: timedelta = timedelta(hours=1)
 
 
 def busy_windows(activity: DataFrame, settings: BurstSettings) -> DataFrame:
@@ -60,12 +57,14 @@ def busy_windows(activity: DataFrame, settings: BurstSettings) -> DataFrame:
 class BurstMonitor:
     """Keeps the senders' activity and the alerts in two stored tables under one path."""
 
-    ACTIVITY_SCHEMA = "sender string, recipient string, minute bigint"
+    ACTIVITY_SCHEMA = "sender string, recipient string, minute bigint, period bigint"
     ALERT_SCHEMA = "sender string, start bigint, messages bigint, recipients bigint"
 
     def __init__(self, spark: SparkSession, path: str, settings: BurstSettings = BurstSettings()):
-        self._activity = StoredTable(spark, filesystem.join(path, "activity"), self.ACTIVITY_SCHEMA)
-        self._alerts = KeyedTable(spark, filesystem.join(path, "alerts"), self.ALERT_SCHEMA, ["sender", "start"])
+        self._activity = PeriodTable(spark, filesystem.join(path, "activity"), self.ACTIVITY_SCHEMA, "period")
+        # A window's figures only ever grow, so the largest are the latest.
+        grown = [F.max(name).alias(name) for name in ("messages", "recipients")]
+        self._alerts = KeyedTable(spark, filesystem.join(path, "alerts"), self.ALERT_SCHEMA, ["sender", "start"], grown)
         self._settings = settings
 
     def start(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
@@ -74,12 +73,7 @@ class BurstMonitor:
         )
         minute = times.periods_since_epoch("sent_at", times.SECONDS_PER_MINUTE).alias("minute")
         sent = messages.where(counted).select("message_id", "queued_at", "sender", "recipient", minute)
-        once = (
-            thin_copies(sent, "message_id")
-            .withWatermark("queued_at", interval(self._settings.queue_disorder))
-            .dropDuplicates(["message_id", "queued_at"])
-        )
-        return run.for_each_batch(once.drop("message_id", "queued_at"), self._add)
+        return run.for_first_deliveries(sent, ["message_id"], "queued_at", self._add)
 
     def alerts(self) -> DataFrame:
         start = F.col("start")
@@ -92,17 +86,9 @@ class BurstMonitor:
         )
 
     def _add(self, batch: DataFrame, load: str) -> None:
-        first, last = batch.agg(F.min("minute"), F.max("minute")).first()
-        if first is None:
-            return
-        reach = self._settings.window_minutes - 1
-
-        def is_nearby(stored_load: str) -> bool:
-            _, its_first, its_last = stored_load.split("~")
-            return int(its_first) <= last + reach and int(its_last) >= first - reach
-
-        # A load's name tells its minutes, so that old activity needn't be opened.
-        self._activity.append(batch, f"{load}~{first}~{last}")
-        nearby = self._activity.read(is_nearby).where(F.col("minute").between(first - reach, last + reach))
-        touched = busy_windows(nearby, self._settings).where(F.col("start").between(first - reach, last))
-        self._alerts.upsert(touched, load)
+        # A period is as long as a window, so a message's windows lie within its own period and the two beside it.
+        sent = batch.withColumn("period", F.floor(F.col("minute") / self._settings.window_minutes))
+        self._activity.append(sent, load)
+        nearby = self._activity.read(period + step for period in periods_in(sent, "period") for step in (-1, 0, 1))
+        # Other windows, at the edges of what is read, are undercounted. That can't lower what is stored for them.
+        self._alerts.upsert(busy_windows(nearby, self._settings), load)

@@ -26,7 +26,7 @@ class Dashboard:
         seconds double"""
 
     def __init__(self, spark: SparkSession, path: str, allowed_delay: timedelta = ALLOWED_DELAY):
-        self._table = KeyedTable(spark, path, self.SCHEMA, ["window_start", "late"])
+        self._table = KeyedTable.of_sums(spark, path, self.SCHEMA, ["window_start", "late"])
         self._allowed_delay = allowed_delay
 
     def start(self, log: DataFrame, run: StreamRun) -> StreamingQuery:
@@ -57,4 +57,4 @@ class Dashboard:
 
     def _add(self, checks: DataFrame, load: str) -> None:
         timing = (F.count("seconds").alias("timed"), F.sum("seconds").alias("seconds"))
-        self._table.upsert(self._table.plus(checks.groupBy(*self._table.key).agg(*decision_counts(), *timing)), load)
+        self._table.upsert(checks.groupBy("window_start", "late").agg(*decision_counts(), *timing), load)

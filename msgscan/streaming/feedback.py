@@ -8,89 +8,87 @@ from pyspark.sql.streaming import StreamingQuery
 
 from msgscan.functions import times
 from msgscan.operators.feedback import FEEDBACK_ORDER, is_usable
-from msgscan.operators.joins import SALT, Salting
+from msgscan.operators.joins import lookup_join
 from msgscan.operators.metrics import error_type
-from msgscan.sources.stored import KeyedTable
-from msgscan.streaming.runner import StreamRun, interval
-from msgscan.streaming.sources import thin_copies
+from msgscan.sources.stored import KeyedTable, PeriodTable, StoredTable, periods_in
+from msgscan.streaming.runner import StreamRun
 
-REPORTING_WINDOW = timedelta(hours=24)
+REPORTING_HOURS = 24
 ALERT_SCHEMA = """
     feedback_id bigint, log_id bigint, error_type string, sender string, spam_score double, delay_seconds bigint"""
 LABEL_SCHEMA = """
     log_id bigint, feedback_id bigint, submitted_at timestamp, user_label int, message string, votes bigint,
     disputed boolean"""
-
-
-def _usable(feedback: DataFrame, *columns: str) -> DataFrame:
-    labels = feedback.where(is_usable()).select("feedback_id", "log_id", "submitted_at", "user_label", *columns)
-    return thin_copies(labels, "feedback_id")
+# A decision or a label, as the error alerts keep it until its counterpart comes.
+_EVENT_SCHEMA = """
+    is_label boolean, event_id bigint, log_id bigint, happened_at timestamp, hour bigint, says_spam int, sender string,
+    spam_score double, load string"""
 
 
 def label_table(spark: SparkSession, path: str) -> KeyedTable:
     """The stored labels. Their columns are those of feedback, so retraining can read them in its place."""
-    return KeyedTable(spark, path, LABEL_SCHEMA, ["log_id"])
+    from_latest = ("feedback_id", "submitted_at", "user_label", "message")
+    latest = F.max_by(F.struct(*from_latest), F.struct(*FEEDBACK_ORDER))
+    disputed = F.max("disputed") | (F.min("user_label") < F.max("user_label"))
+    merge = [*(latest[name].alias(name) for name in from_latest), F.sum("votes").alias("votes")]
+    return KeyedTable(spark, path, LABEL_SCHEMA, ["log_id"], [*merge, disputed.alias("disputed")])
 
 
 def start_labelling(
     feedback: DataFrame, labels: KeyedTable, set_aside_path: str, run: StreamRun
 ) -> list[StreamingQuery]:
     """Keep each logged decision's latest label current, and set aside the feedback that can't be used."""
-    latest = F.max_by(F.struct("log_id", *FEEDBACK_ORDER, "user_label", "message"), F.struct(*FEEDBACK_ORDER))
-    current = (
-        _usable(feedback, "message")
-        .dropDuplicates(["feedback_id"])
-        .groupBy("log_id")
-        .agg(
-            latest.alias("latest"),
-            F.count("*").alias("votes"),
-            (F.min("user_label") < F.max("user_label")).alias("disputed"),
-        )
-        .select("latest.*", "votes", "disputed")
-    )
+    votes = feedback.where(is_usable()).withColumns({"votes": F.lit(1), "disputed": F.lit(False)})
     return [
-        run.branch("labels").for_each_batch(current, labels.upsert, mode="update"),
+        run.branch("labels").for_first_deliveries(votes, ["feedback_id"], "submitted_at", labels.upsert),
         run.branch("set_aside").append_to(feedback.where(~is_usable()), set_aside_path),
     ]
 
 
-def start_error_alerts(
-    log: DataFrame,
-    feedback: DataFrame,
-    alerts_path: str,
-    run: StreamRun,
-    max_lateness: timedelta | None = None,
-    busy_decisions: Salting | None = None,
-) -> StreamingQuery:
-    """Join the two streams, and append an alert for each label that contradicts a decision of the day before it.
+def start_error_alerts(log: DataFrame, feedback: DataFrame, alerts: StoredTable, run: StreamRun) -> StreamingQuery:
+    """Match the two streams, and append an alert for each label that contradicts a decision of the day before it.
 
-    Either side waits for the other. If no row is more than `max_lateness` behind its stream, the join forgets what
-    can no longer match; without that promise it keeps everything. The feedback on `busy_decisions` is split over
-    several tasks. They must stay the same for as long as the checkpoint is used.
+    Either side may come any time after the other. Both are kept in a table by hour, and a batch is joined only with
+    the hours in which its counterparts can lie. A pair is reported by the batch that completes it.
     """
-    decisions = log.dropna(subset=["is_spam"]).select("log_id", "detected_at", "is_spam", "sender", "spam_score")
-    labels = _usable(feedback)
-    if max_lateness is not None:
-        decisions = decisions.withWatermark("detected_at", interval(max_lateness))
-        labels = labels.withWatermark("submitted_at", interval(max_lateness))
-    labels, keys = labels.dropDuplicates(["feedback_id", "submitted_at"]), ["log_id"]
-    if busy_decisions:
-        decisions = busy_decisions.repeat(decisions, "log_id")
-        labels, keys = busy_decisions.scatter(labels, "log_id", "feedback_id"), ["log_id", SALT]
+    decisions = log.dropna(subset=["is_spam"]).selectExpr(
+        "false AS is_label",
+        "log_id AS event_id",
+        "log_id",
+        "detected_at AS happened_at",
+        "int(is_spam) AS says_spam",
+        "sender",
+        "spam_score",
+    )
+    labels = feedback.where(is_usable()).selectExpr(
+        "true AS is_label", "feedback_id AS event_id", "log_id", "submitted_at AS happened_at", "user_label AS says_spam"
+    )
+    events = PeriodTable(log.sparkSession, run.path("events"), _EVENT_SCHEMA, "hour")
 
-    contradicts_in_time = [
-        *(labels[key] == decisions[key] for key in keys),
-        F.col("is_spam") != (F.col("user_label") == 1),
-        F.col("submitted_at") >= F.col("detected_at"),
-        F.col("submitted_at") <= F.col("detected_at") + F.lit(REPORTING_WINDOW),
-    ]
-    delay = F.floor(times.micros_between("detected_at", "submitted_at") / times.MICROS_PER_SECOND)
-    alerts = labels.join(decisions, contradicts_in_time).select(
-        "feedback_id",
-        labels["log_id"],
-        error_type("user_label").alias("error_type"),
+    def store(batch: DataFrame, load: str) -> None:
+        events.append(batch.withColumn("load", F.lit(load)), load)
+        reach = range(-REPORTING_HOURS, REPORTING_HOURS + 1)
+        nearby = events.read(hour + step for hour in periods_in(batch, "hour") for step in reach)
+        alerts.append(_contradictions(nearby, load), load)
+
+    both = decisions.unionByName(labels, allowMissingColumns=True)
+    return run.for_first_deliveries(both, ["is_label", "event_id"], "happened_at", store)
+
+
+def _contradictions(events: DataFrame, load: str) -> DataFrame:
+    """The alerts for pairs of a label and its decision of which at least one came with `load`."""
+    decisions = events.where(~F.col("is_label")).selectExpr(
+        "log_id", "happened_at AS detected_at", "says_spam AS decided", "sender", "spam_score", "load AS decided_in"
+    )
+    pairs = lookup_join(events.where("is_label").drop("sender", "spam_score"), decisions, "log_id", "event_id")
+    delay = times.micros_between("detected_at", "happened_at")
+    in_time = (delay >= 0) & times.at_most_after("detected_at", "happened_at", timedelta(hours=REPORTING_HOURS))
+    is_new = (F.col("load") == load) | (F.col("decided_in") == load)
+    return pairs.where(is_new & in_time & (F.col("says_spam") != F.col("decided"))).select(
+        F.col("event_id").alias("feedback_id"),
+        "log_id",
+        error_type("says_spam").alias("error_type"),
         "sender",
         "spam_score",
-        delay.alias("delay_seconds"),
+        F.floor(delay / times.MICROS_PER_SECOND).alias("delay_seconds"),
     )
-    return run.append_to(alerts, alerts_path)

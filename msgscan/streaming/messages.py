@@ -1,12 +1,8 @@
-"""Deciding on a stream of messages.
-
-The queue may deliver a message again at any later time, and late messages must still be checked, so there is no
-watermark: the ids seen so far stay in the state store, and nothing else does.
-"""
+"""Deciding on a stream of messages. Each is decided once, however late it or a copy of it is delivered."""
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,17 +11,17 @@ from msgscan.operators import rules as rule_ops
 from msgscan.operators import screening
 from msgscan.session import materialize
 from msgscan.sources.stored import StoredTable
-from msgscan.streaming.runner import StreamRun
-from msgscan.streaming.sources import thin_copies
+from msgscan.streaming.runner import Store, StreamRun
 
 SCORES_SCHEMA = """
     message_id bigint, keyword_score double, pattern_score double, spam_score double, is_spam boolean,
-    rule_ids array<bigint>"""
+    rule_ids array<bigint>, unchecked_rule_ids array<bigint>"""
 PREDICTIONS_SCHEMA = "message_id bigint, spam_probability double, prediction int, model_version int"
 
 
-def _first_deliveries(messages: DataFrame, *columns: str) -> DataFrame:
-    return thin_copies(messages.select("message_id", *columns), "message_id").dropDuplicates(["message_id"])
+def _for_new_messages(messages: DataFrame, columns: tuple[str, ...], run: StreamRun, store: Store) -> StreamingQuery:
+    needed = messages.select("message_id", "queued_at", *columns)
+    return run.for_first_deliveries(needed, ["message_id"], "queued_at", store)
 
 
 def start_screening(
@@ -42,7 +38,7 @@ def start_screening(
     def store(batch: DataFrame, load: str) -> None:
         log.append(screening.screen(batch, fixed_rules, blacklist, threshold), load)
 
-    return run.for_each_batch(_first_deliveries(messages, *screening.MESSAGE_COLUMNS), store)
+    return _for_new_messages(messages, screening.MESSAGE_COLUMNS, run, store)
 
 
 def start_screening_with_edits(
@@ -56,10 +52,16 @@ def start_screening_with_edits(
     """Judge each message by the rules in force when it was queued. The edits are read and validated for every batch."""
 
     def store(batch: DataFrame, load: str) -> None:
-        versions = rule_ops.usable(rule_ops.versions(rules, read_edits()))
+        span = batch.agg(F.unix_micros(F.min("queued_at")), F.unix_micros(F.max("queued_at"))).first()
+        first, last = (F.timestamp_micros(F.lit(micros)) for micros in span)
+        versions = materialize(rule_ops.usable(rule_ops.versions(rules, read_edits(), first, last)))
         scores.append(screening.screen_as_of(batch, versions, "queued_at", threshold), load)
 
-    return run.for_each_batch(_first_deliveries(messages, "queued_at", "message"), store)
+    return _for_new_messages(messages, ("message",), run, store)
+
+
+def prediction_table(spark: SparkSession, path: str) -> StoredTable:
+    return StoredTable(spark, path, PREDICTIONS_SCHEMA)
 
 
 def start_scoring(
@@ -67,5 +69,9 @@ def start_scoring(
 ) -> StreamingQuery:
     """Score each message with the model version that is in service at the start, and record which one that is."""
     version = registry.active_version()
-    scored = registry.load(version).score(_first_deliveries(messages, "message"))
-    return run.append_to(scored.drop("message").withColumn("model_version", F.lit(version)), predictions_path)
+    model, predictions = registry.load(version), prediction_table(messages.sparkSession, predictions_path)
+
+    def store(batch: DataFrame, load: str) -> None:
+        predictions.append(model.score(batch).withColumn("model_version", F.lit(version)), load)
+
+    return _for_new_messages(messages, ("message",), run, store)

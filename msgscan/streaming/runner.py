@@ -1,28 +1,24 @@
 """Starting streams so that they resume after a stop without losing or repeating rows."""
 
+import json
 import logging
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+import time
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from msgscan.session import cached
+from msgscan.functions import times
+from msgscan.session import cached, materialize, spread
 from msgscan.sources import filesystem
+from msgscan.sources.stored import PeriodTable, periods_in
 
 logger = logging.getLogger(__name__)
 
 REFRESH_SECONDS = 30
 
-# State lives on the executors' disks, and only its changes are copied to the checkpoint.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+type Store = Callable[[DataFrame, str], None]
 
 
 @dataclass(frozen=True)
@@ -38,48 +34,57 @@ class StreamRun:
 
     def branch(self, name: str) -> "StreamRun":
         """The same settings for one of several queries of a job."""
-        return replace(self, checkpoint=filesystem.join(self.checkpoint, name))
+        return replace(self, checkpoint=self.path(name))
+
+    def path(self, *names: str) -> str:
+        return filesystem.join(self.checkpoint, *names)
 
     def append_to(self, rows: DataFrame, path: str) -> StreamingQuery:
         """Append to a Parquet folder, exactly once."""
-        return self._start(rows.sparkSession, rows.writeStream.format("parquet").option("path", path))
+        return self._start(rows.writeStream.format("parquet").option("path", path))
 
-    def for_each_batch(
-        self, rows: DataFrame, store: Callable[[DataFrame, str], None], mode: str = "append"
-    ) -> StreamingQuery:
+    def for_each_batch(self, rows: DataFrame, store: Store) -> StreamingQuery:
         """Pass each batch to `store`, with a load name that is the same if the batch is run again."""
 
         def handle(batch: DataFrame, batch_id: int) -> None:
+            started = time.monotonic()
             with cached(batch):
-                # Counting also makes stateful operators save their state when `store` has seen the load before.
-                logger.info("Batch %d has %d rows", batch_id, batch.count())
+                count = batch.count()
                 store(batch, f"batch_{batch_id}")
-
-        return self._start(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(handle))
-
-    def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+            figures = {"batch": batch_id, "rows": count, "rows_per_second": count / (time.monotonic() - started)}
+            logger.info("Batch %(batch)d: %(rows)d rows, %(rows_per_second).0f a second", figures)
+            if not filesystem.exists(batch.sparkSession, path := self.path("figures", f"{batch_id}.json")):
+                filesystem.write_text(batch.sparkSession, path, json.dumps(figures))
+
+        return self._start(rows.writeStream.foreachBatch(handle))
+
+    def for_first_deliveries(self, rows: DataFrame, key: Sequence[str], instant: str, store: Store) -> StreamingQuery:
+        """Like `for_each_batch`, but without exact copies of rows that came before, however long ago.
+
+        A copy has its original's `instant`. The keys seen are therefore kept in a table by `hour`, a column that the
+        batches gain, and a batch is checked against the hours that it touches. There is no watermark to lose late
+        rows to, and no state that grows with the age of the stream.
+        """
+        hourly = rows.withColumn("hour", times.periods_since_epoch(instant, times.SECONDS_PER_HOUR))
+        schema = hourly.select(*key, "hour").schema.toNullable().toDDL()
+        seen = PeriodTable(rows.sparkSession, self.path("seen"), schema, "hour")
+
+        def store_new(batch: DataFrame, load: str) -> None:
+            earlier = seen.read(periods_in(batch, "hour"), without_load=load)
+            new = materialize(batch.distinct().join(earlier, list(key), "left_anti"))
+            seen.append(new, load)
+            store(spread(new), load)
+
+        return self.for_each_batch(hourly, store_new)
+
+    def batch_figures(self, spark: SparkSession) -> DataFrame:
+        """Rows and rows per second of every batch so far, those before a restart included."""
+        filesystem.make_folder(spark, self.path("figures"))
+        return spark.read.json(self.path("figures"), "batch bigint, rows bigint, rows_per_second double")
+
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"availableNow": True} if self.drain else {"processingTime": f"{self.refresh_seconds} seconds"}
-        defaults = _STATE_DEFAULTS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        with _unless_configured(spark, defaults):
-            return writer.trigger(**trigger).option("checkpointLocation", self.checkpoint).start()
-
-
-@contextmanager
-def _unless_configured(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Fill in settings that the session lacks. A query copies them as it starts, so they can be taken back."""
-    missing = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in missing:
-            spark.conf.unset(name)
-
-
-def interval(duration: timedelta) -> str:
-    """A duration as watermarks take it."""
-    return f"{duration.total_seconds():f} seconds"
+        return writer.trigger(**trigger).option("checkpointLocation", self.checkpoint).start()
 
 
 def finish(*queries: StreamingQuery) -> None:
@@ -91,11 +96,3 @@ def finish(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
-
-
-def batch_figures(query: StreamingQuery) -> list[dict]:
-    """Rows and rows per second of the query's recent batches."""
-    return [
-        {"batch": batch.batchId, "rows": batch.numInputRows, "rows_per_second": batch.processedRowsPerSecond}
-        for batch in query.recentProgress
-    ]

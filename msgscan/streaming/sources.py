@@ -2,17 +2,12 @@
 
 import math
 import time
-from collections.abc import Iterator
-from datetime import timedelta
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from msgscan.functions import times
+from msgscan.session import materialize
 from msgscan.sources import filesystem
-from msgscan.sources.filesystem import OwnFolder
 from msgscan.sources.tables import SCHEMAS, read_table
 
 REPLAY_BATCHES = 3
@@ -34,39 +29,25 @@ def replay(
 ) -> DataFrame:
     """A stored table as a stream in its order of arrival, for back-filling what a stream job keeps.
 
-    The rows are laid out once in `work_folder`; a resumed stream finds the same files there.
+    The rows are landed as files in `work_folder`. Replaying there again lands only what the table has gained since.
     """
-    pointer = filesystem.join(work_folder, f"{table}.txt")
-    if not filesystem.exists(spark, pointer):
-        landing = OwnFolder(spark, work_folder, table)
-        rows = read_table(spark, data_dir, table)
-        busy_cores = min(spark.sparkContext.defaultParallelism, rows.count() // batches // _FEWEST_ROWS_PER_FILE)
-        files = batches * max(math.ceil(rows.rdd.getNumPartitions() / batches), busy_cores, 1)
-        # Copies of a row tie in every column, so their place in the files keeps them from piling up in one task.
-        place_in_files = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-        rows.repartitionByRange(files, *ARRIVAL_ORDER[table], place_in_files).write.parquet(landing.path, "append")
+    landing = filesystem.join(work_folder, table)
+    filesystem.make_folder(spark, landing)
+    landed = set(filesystem.glob(spark, landing, "*.parquet"))
+    # Copies of a row tie in every column, so their place in the files keeps them from piling up in one task.
+    place_in_files = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    rows = read_table(spark, data_dir, table).withColumn("_place", place_in_files)
+    if landed:
+        _, row_id = ARRIVAL_ORDER[table]
+        new = rows.drop("_place").distinct().join(spark.read.parquet(landing).select(row_id), row_id, "left_anti")
+        rows = materialize(new.withColumn("_place", F.lit(0)))
+
+    count, files = rows.count(), batches
+    if count:
+        busy_cores = min(spark.sparkContext.defaultParallelism, count // batches // _FEWEST_ROWS_PER_FILE)
+        files *= max(math.ceil(rows.rdd.getNumPartitions() / batches), busy_cores, 1)
+        rows.repartitionByRange(files, *ARRIVAL_ORDER[table], "_place").drop("_place").write.parquet(landing, "append")
         first_millis = int(time.time() - files) * 1000
-        for place, file in enumerate(filesystem.glob(spark, landing.path, "*.parquet")):
+        for place, file in enumerate(sorted(set(filesystem.glob(spark, landing, "*.parquet")) - landed)):
             filesystem.set_modified(spark, file, first_millis + place * 1000)
-        filesystem.write_text(spark, pointer, landing.path)
-    folder = filesystem.read_text(spark, pointer)
-    return watch_folder(spark, folder, table, math.ceil(len(filesystem.glob(spark, folder, "*.parquet")) / batches))
-
-
-def thin_copies(stream: DataFrame, row_id: str) -> DataFrame:
-    """Drop the copies that lie close together, before a shuffle.
-
-    Dropping duplicates from a stream has no map-side step of its own, so a flood of one row would all go to one task.
-    """
-
-    def first_per_id(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[row_id].to_numpy(), return_index=True)[1])
-
-    return stream.mapInArrow(first_per_id, stream.schema)
-
-
-def disorder(rows: DataFrame, event_time: str, arrival_time: str) -> timedelta:
-    """An upper bound on how far an event time can lag behind the latest one seen, if rows come in order of arrival."""
-    delay = times.micros_between(event_time, arrival_time)
-    return timedelta(seconds=1, microseconds=rows.agg(F.max(delay) - F.min(delay)).first()[0] or 0)
+    return watch_folder(spark, landing, table, files // batches)

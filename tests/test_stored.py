@@ -14,7 +14,7 @@ from msgscan.session import materialize, shared_folder
 from msgscan.sources.files import read_files
 from msgscan.sources.stored import KeyedTable, StoredTable
 from msgscan.sources.tables import read_table
-from tests.support import assert_same_rows, at, document, only, rows_of, run_sql, table_rows
+from tests.support import assert_same_rows, at, document, only, rows_of, run_sql, table_rows, write_tables
 
 
 def ids(table) -> list[int]:
@@ -44,11 +44,12 @@ def test_a_stopped_write_leaves_the_table_as_it_was(spark, tmp_path):
 
 
 def test_upserts_survive_compaction(spark, tmp_path):
-    table = KeyedTable(spark, tmp_path, "id bigint, n bigint", ["id"], compact_every=3)
-    for start in range(4):
-        table.upsert(table.plus(spark.range(start, start + 2).withColumn("n", F.lit(1))))
-    assert dict(table.read().collect()) == {0: 1, 1: 2, 2: 2, 3: 2, 4: 1}
-    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 2
+    table = KeyedTable.of_sums(spark, tmp_path, "id bigint, n bigint", ["id"], compact_every=3)
+    for start in range(13):
+        table.upsert(spark.range(start, start + 2).withColumn("n", F.lit(1)))
+    reopened = KeyedTable.of_sums(spark, tmp_path, "id bigint, n bigint", ["id"]).read()
+    assert dict(reopened.collect()) == {0: 1, **dict.fromkeys(range(1, 13), 2), 13: 1}
+    assert sorted({int(file.split("/")[-3]) for file in reopened.inputFiles()}) == [9, 12, 13]
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -114,13 +115,39 @@ def test_daily_statistics_pick_up_rows_stored_since_the_last_run(spark, awkward_
     assert rewritten.agg(F.min("log_date")).first()[0] == date(2025, 2, 28)
 
 
+def logged(*days: str) -> list[dict]:
+    """Log rows that were all stored at the same instant."""
+    return [{"log_id": no, "detected_at": at(day), "stored_at": at("2025-04-01")} for no, day in enumerate(days)]
+
+
+def test_daily_statistics_count_a_new_row_that_ties_with_the_last_load(spark, tmp_path):
+    for rows in (1, 2, 2):
+        folder = write_tables(tmp_path / f"{rows} rows", detection_log=logged(*["2025-03-31"] * rows))
+        assert [day.checked for day in log_reports.daily_stats_upsert(spark, folder, tmp_path).collect()] == [rows]
+
+
+def test_retention_keeps_one_copy_and_removes_each_row_once(spark, tmp_path):
+    def purged(*days: str) -> list[tuple]:
+        folder = write_tables(tmp_path / f"{len(days)} rows", detection_log=logged(*days))
+        account = log_reports.log_retention(spark, folder, tmp_path / "out", retention_days=2)
+        return sorted((day.day, *counts) for day, *counts in account.collect())
+
+    days = ("2025-03-01", "2025-03-02", "2025-03-03")
+    assert purged(*days) == [(1, 1, 0, 1), (2, 1, 1, 0), (3, 1, 1, 0)]
+    files = set((tmp_path / "out").rglob("*.parquet"))
+    assert purged(*days) == [(2, 1, 1, 0), (3, 1, 1, 0)]
+    assert set((tmp_path / "out").rglob("*.parquet")) == files and len(files) == 2
+    assert purged(*days, "2025-03-03", "2025-03-04") == [(2, 1, 0, 1), (3, 2, 2, 0), (4, 1, 1, 0)]
+
+
 def test_a_purge_keeps_whole_days_unchanged_and_a_second_removes_nothing(spark, awkward_dir, tmp_path):
     (tmp_path / "log_date=2020-01-01").mkdir()
-    copy = LogCopy(read_table(spark, awkward_dir, "detection_log"), tmp_path)
+    copy = LogCopy(spark, tmp_path)
+    copy.add_new(read_table(spark, awkward_dir, "detection_log"))
     assert copy.purge(90) == [date(2024, 12, 29)]
     assert copy.purge(90) == []
     kept = [row for row in table_rows(awkward_dir, "detection_log") if row["detected_at"] >= at("2024-12-30")]
-    read_back = copy.read().drop("log_date")
+    read_back = copy.read()
     assert read_back.count() == len(kept) and read_back.exceptAll(
         read_table(spark, awkward_dir, "detection_log")
     ).isEmpty()

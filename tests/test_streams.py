@@ -8,14 +8,14 @@ from pyspark.errors import StreamingQueryException
 from msgscan.models.registry import ModelRegistry
 from msgscan.operators import rules, screening
 from msgscan.plans import screening_sql, streams, streams_sql
-from msgscan.sources.stored import StoredTable
+from msgscan.sources.stored import PeriodTable, StoredTable
 from msgscan.sources.tables import SCHEMAS, read_table, small_table
 from msgscan.streaming import feedback, messages
-from msgscan.streaming.bursts import BurstMonitor, BurstSettings
+from msgscan.streaming.bursts import BurstMonitor
 from msgscan.streaming.dashboard import Dashboard
-from msgscan.streaming.runner import StreamRun, batch_figures, finish
-from msgscan.streaming.sources import replay, thin_copies, watch_folder
-from tests.support import assert_same_rows, at, by_key, document, rows_of, run_sql, table_rows, write_rows
+from msgscan.streaming.runner import StreamRun, finish
+from msgscan.streaming.sources import replay, watch_folder
+from tests.support import assert_same_rows, at, by_key, document, rows_of, run_sql, table_rows, write_rows, write_tables
 
 
 @pytest.fixture
@@ -66,8 +66,10 @@ def test_edits_stored_while_the_stream_runs_apply_without_a_restart(spark, tmp_p
         write_rows(tmp_path / table / f"_{name}", table, rows)
         (tmp_path / table / f"_{name}").rename(tmp_path / table / f"{name}.parquet")
 
+    long_text = "free" + " and\n" * 4_000 + "coupon"
+
     def queued(message_id: int, day: str) -> dict:
-        return {"message_id": message_id, "sent_at": at(day), "queued_at": at(day), "message": "free coupon"}
+        return {"message_id": message_id, "sent_at": at(day), "queued_at": at(day), "message": long_text}
 
     def edit(edit_id: int, kind: str, text: str) -> dict:
         rule = {"rule_id": edit_id, "kind": kind, "rule_text": text, "weight": 0.9}
@@ -85,12 +87,14 @@ def test_edits_stored_while_the_stream_runs_apply_without_a_restart(spark, tmp_p
     )
     try:
         query.processAllAvailable()
-        land("rule_edits", 1, [edit(1, "keyword", "coupon"), edit(2, "pattern", "(broken")])
+        added = [edit(1, "keyword", "coupon"), edit(2, "pattern", "(broken"), edit(3, "pattern", r"free(.|\n)*coupon")]
+        land("rule_edits", 1, added)
         land("relay_messages", 1, [queued(1, "2025-01-01"), queued(2, "2025-01-01"), queued(3, "2025-01-02")])
         query.processAllAvailable()
     finally:
         query.stop()
-    assert {key: row["rule_ids"] for key, row in by_key(scores.read(), "message_id").items()} == {1: [], 2: [], 3: [1]}
+    assert dict(scores.read().select("message_id", "rule_ids").collect()) == {1: [], 2: [], 3: [1, 3]}
+    assert scores.read().count() == 3
 
 
 def test_dashboard_survives_a_restart_and_disorder(spark, awkward_dir, tmp_path, run, in_two_halves):
@@ -106,12 +110,12 @@ def test_dashboard_survives_a_restart_and_disorder(spark, awkward_dir, tmp_path,
 
 def test_bursts_survive_a_restart_and_disorder(spark, awkward_dir, tmp_path, run, in_two_halves):
     for stream in in_two_halves("relay_messages"):
-        monitor = BurstMonitor(spark, tmp_path / "bursts", BurstSettings(queue_disorder=timedelta(days=365)))
+        monitor = BurstMonitor(spark, tmp_path / "bursts")
         finish(monitor.start(stream, run))
     assert_same_rows(rows_of(monitor.alerts()), run_sql(awkward_dir, streams_sql.SENDER_BURSTS_SQL))
 
 
-def test_bursts_ignore_copies_that_come_after_their_originals_were_forgotten(spark, awkward_dir, tmp_path, run):
+def test_bursts_ignore_copies_that_come_much_later(spark, awkward_dir, tmp_path, run):
     monitor = BurstMonitor(spark, tmp_path / "bursts")
     for delivery in range(3):
         write_rows(
@@ -134,15 +138,11 @@ def test_labels_survive_a_restart_and_disorder(spark, awkward_dir, tmp_path, run
     assert_same_rows(rows_of(spark.read.parquet(set_aside)), unusable)
 
 
-@pytest.mark.parametrize("max_lateness", [None, timedelta(days=365)])
-def test_error_alerts_wait_for_whichever_side_comes_later(
-    spark, awkward_dir, tmp_path, run, in_two_halves, max_lateness
-):
+def test_error_alerts_wait_for_whichever_side_comes_later(spark, awkward_dir, tmp_path, run, in_two_halves):
+    alerts = StoredTable(spark, tmp_path / "alerts", feedback.ALERT_SCHEMA)
     for log, labels in zip(in_two_halves("detection_log"), in_two_halves("user_feedback")):
-        finish(feedback.start_error_alerts(log, labels, str(tmp_path / "alerts"), run, max_lateness))
-    assert_same_rows(
-        rows_of(spark.read.parquet(str(tmp_path / "alerts"))), run_sql(awkward_dir, streams_sql.ERROR_ALERTS_SQL)
-    )
+        finish(feedback.start_error_alerts(log, labels, alerts, run))
+    assert_same_rows(rows_of(alerts.read()), run_sql(awkward_dir, streams_sql.ERROR_ALERTS_SQL))
 
 
 def test_scoring_refuses_to_start_without_a_model(spark, tmp_path, run):
@@ -159,13 +159,47 @@ def test_a_replay_comes_in_several_batches_in_order_of_arrival(spark, small_dir,
     )
     finish(query)
     assert stored_at == sorted(stored_at) and len(stored_at) == len(table_rows(small_dir, "detection_log"))
-    assert len(batch_figures(query)) == 3
+    assert run.batch_figures(spark).count() == 3
 
 
-def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark):
-    flooded = spark.range(30_000, numPartitions=1).selectExpr("if(id % 3 = 0, 0, id) AS message_id")
-    thinned = thin_copies(flooded, "message_id")
-    assert thinned.where("message_id = 0").count() <= 3 and thinned.distinct().count() == 20_001
+def sent_on(day: int, count: int) -> list[dict]:
+    instant = at("2025-01-01") + timedelta(days=day)
+    return [{"message_id": 100 * day + no, "sent_at": instant, "queued_at": instant, "sender": "1"} for no in range(count)]
+
+
+def test_a_burst_in_a_late_file_raises_its_alerts(spark, tmp_path, run):
+    monitor = BurstMonitor(spark, tmp_path / "bursts")
+    for day, count in ((50, 1), (51, 1), (0, 30)):
+        write_rows(tmp_path / f"landing/{day}.parquet", "relay_messages", sent_on(day, count))
+        finish(monitor.start(watch_folder(spark, tmp_path / "landing", "relay_messages"), run))
+    assert [alert.messages for alert in monitor.alerts().collect()] == [30] * 10
+
+
+def test_a_batch_costs_the_same_however_old_the_stream_and_late_copies_still_go(spark, tmp_path, run, monkeypatch):
+    files_read, passed, read = [], [], PeriodTable.read
+
+    def watched_read(*arguments, **options):
+        rows = read(*arguments, **options)
+        files_read.append(len(rows.inputFiles()))
+        return rows
+
+    monkeypatch.setattr(PeriodTable, "read", watched_read)
+    daily = [sent_on(day, 5) + sent_on(day + 1, 5) for day in range(8)]
+    flood_of_old_copies = sent_on(0, 1) * 5_000 + sent_on(0, 6)
+    for number, rows in enumerate([*daily, flood_of_old_copies]):
+        write_rows(tmp_path / f"landing/{number}.parquet", "relay_messages", rows)
+        stream = watch_folder(spark, tmp_path / "landing", "relay_messages")
+        query = run.for_first_deliveries(stream, ["message_id"], "queued_at", lambda new, _: passed.append(new.count()))
+        finish(query)
+        assert not query.lastProgress.stateOperators
+    assert passed == [10, *[5] * 7, 1] and files_read == [0, *[1] * 8]
+    assert [batch.rows for batch in run.batch_figures(spark).orderBy("batch").collect()] == [*[10] * 8, 5_006]
+
+
+def test_a_back_fill_takes_in_what_its_table_has_gained(spark, tmp_path):
+    for count in (6, 12):
+        folder = write_tables(tmp_path / f"{count} messages", relay_messages=sent_on(0, count))
+        assert set(by_key(streams.stream_screen_messages(spark, folder, tmp_path), "message_id")) == set(range(count))
 
 
 def test_a_back_fill_run_again_adds_nothing(spark, small_dir, tmp_path):
