@@ -6,7 +6,7 @@ from pyspark.ml.classification import LinearSVC, NaiveBayes
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from msgscan.models.boosting import BoostSettings, without_rare_terms
+from msgscan.models.boosting import BoostSettings
 from msgscan.models.forest import ForestSettings
 from msgscan.operators import metrics
 from msgscan.session import cached, materialize
@@ -27,21 +27,19 @@ def compare_models(train: DataFrame, test: DataFrame) -> DataFrame:
         prepared = settings.prepare(documents, vocabulary)
     held_out = materialize(settings.vectorize(settings.with_terms(test), vocabulary).select("is_spam", "features"))
 
-    all_terms = (prepared, held_out)
-    common_terms = tuple(without_rare_terms(rows, vocabulary) for rows in all_terms)
     candidates = {
-        "naive_bayes": (NaiveBayes(), all_terms),
-        "random_forest": (settings.learner(), all_terms),
-        "svm": (LinearSVC(regParam=1e-3, maxIter=30, standardization=False), all_terms),
-        "boosted_trees": (BoostSettings(learning_rate=0.3).learner(BOOSTED_TREES, vocabulary.documents), common_terms),
+        "naive_bayes": NaiveBayes(),
+        "random_forest": settings.learner(),
+        "svm": LinearSVC(regParam=1e-3, maxIter=30, standardization=False),
+        "boosted_trees": BoostSettings(learning_rate=0.3).learner(BOOSTED_TREES),
     }
     results = []
-    for name, (learner, (train_rows, test_rows)) in candidates.items():
+    for name, learner in candidates.items():
         started = time.monotonic()
         # A copy has no training summary. That holds the session, which can't always be sent to the executors.
-        model = learner.fit(train_rows).copy()
+        model = learner.fit(prepared).copy()
         trained = time.monotonic()
-        outcomes = model.transform(test_rows).select(
+        outcomes = model.transform(held_out).select(
             F.col("is_spam").alias("truth"), (F.col("prediction") == 1).alias("flagged")
         )
         quality = metrics.decision_quality(outcomes).first()

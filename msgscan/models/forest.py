@@ -18,8 +18,6 @@ from msgscan.sources import filesystem
 from msgscan.sources.tables import small_table
 
 DEEPEST_TREE = 30
-# No leaf holds less than this share of the rows, which bounds the model's size however much it learns from.
-SMALLEST_LEAF_SHARE = 1e-5
 _WEIGHT_STEP = 2**-16
 
 
@@ -33,9 +31,13 @@ class ForestSettings:
     balanced: bool = True
     plain_words: bool = False
     seed: int = SEED
+    bins: int = BINS_PER_TERM
 
-    def with_terms(self, rows: DataFrame, text_column: str = "message") -> DataFrame:
-        return (tfidf.with_plain_words if self.plain_words else tfidf.with_word_pairs)(rows, text_column)
+    def with_terms(self, rows: DataFrame, text_column: str = "message", normalized: Column | None = None) -> DataFrame:
+        """Add `terms`. A caller that has the `normalized` text already can pass it in."""
+        if self.plain_words:
+            return tfidf.with_plain_words(rows, text_column)
+        return tfidf.with_word_pairs(rows, text_column, normalized)
 
     def fit_vocabulary(self, documents: DataFrame) -> Vocabulary:
         return Vocabulary.fit(documents, self.max_features, min_doc_freq=1 if self.plain_words else 2)
@@ -43,21 +45,19 @@ class ForestSettings:
     def vectorize(self, documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         return vocabulary.vectorize(documents, sublinear=not self.plain_words)
 
-    def prepare(self, documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    def prepare(self, documents: DataFrame, vocabulary: Vocabulary, side_by_side: bool = False) -> DataFrame:
         """The weighted training rows of the documents that `vocabulary` was fitted on."""
-        weight = _balancing_weight(documents) if self.balanced else F.lit(1.0)
-        return training_rows(
-            self.vectorize(documents, vocabulary), vocabulary.documents, "features", weight.alias("weight")
-        )
+        weight = (_balancing_weight(documents) if self.balanced else F.lit(1.0)).alias("weight")
+        vectors = self.vectorize(documents, vocabulary)
+        return training_rows(vectors, vocabulary.documents, "features", weight, side_by_side=side_by_side)
 
     def learner(self) -> RandomForestClassifier:
         # MLlib limits the size of leaves, not of splits. Two leaves of half `min_split` need a node of at least that.
         return RandomForestClassifier(
             numTrees=self.trees,
             maxDepth=DEEPEST_TREE,
-            maxBins=BINS_PER_TERM,
+            maxBins=self.bins,
             minInstancesPerNode=math.ceil(self.min_split / 2),
-            minWeightFractionPerNode=SMALLEST_LEAF_SHARE,
             featureSubsetStrategy="sqrt",
             weightCol="weight",
             cacheNodeIds=True,
@@ -91,11 +91,12 @@ class ForestModel:
             prepared = settings.prepare(documents, vocabulary)
         return cls(settings, vocabulary, settings.learner().fit(prepared))
 
-    def score(self, rows: DataFrame, text_column: str = "message") -> DataFrame:
+    def score(self, rows: DataFrame, text_column: str = "message", normalized_column: str | None = None) -> DataFrame:
         """Add `spam_probability` and `prediction` to a table or a stream, without a shuffle."""
         # The caller's columns ride along in a struct, where the working columns can't overwrite them.
         packed = rows.select(F.struct("*").alias("row"), F.col(text_column).cast("string").alias("message"))
-        features = self.settings.vectorize(self.settings.with_terms(packed), self.vocabulary)
+        normalized = F.col("row")[normalized_column] if normalized_column else None
+        features = self.settings.vectorize(self.settings.with_terms(packed, "message", normalized), self.vocabulary)
         return classify(self.forest, features).select("row.*", "spam_probability", "prediction")
 
     def term_importances(self, spark: SparkSession) -> DataFrame:

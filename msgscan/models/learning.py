@@ -18,6 +18,7 @@ BINS_PER_TERM = 4
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 _FEWEST_ROWS_PER_TASK = 250
 _MOST_ROWS_PER_TASK = 10_000
+_TASKS_FOR_FEW_ROWS = 8
 
 
 def part(rows: DataFrame, name: str) -> DataFrame:
@@ -25,16 +26,18 @@ def part(rows: DataFrame, name: str) -> DataFrame:
     return rows.where(F.col("split") == name)
 
 
-def training_rows(examples: DataFrame, row_count: int, *columns: Column | str) -> DataFrame:
+def training_rows(examples: DataFrame, row_count: int, *columns: Column | str, side_by_side: bool = False) -> DataFrame:
     """Store `label` and the given columns for a learner that passes over them many times.
 
-    Learners draw their random numbers per partition, so the rows are placed and ordered by id: the same examples
-    and seed then give the same model. Tasks are kept small because tree learners unpack each row to full width.
+    Learners draw their random numbers per partition, so the rows are placed and ordered by id, in a number of
+    partitions that follows from their count alone: the same examples and seed give the same model on any cluster.
+    Tasks are kept small because tree learners unpack each row to full width. Few rows are still shared among several
+    tasks, unless fits run `side_by_side` and keep the cores busy that way.
     """
     if row_count == 0:
         raise ValueError("There are no rows labelled 0 or 1 to train on")
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, math.ceil(row_count / _FEWEST_ROWS_PER_TASK)), math.ceil(row_count / _MOST_ROWS_PER_TASK))
+    fewest = 1 if side_by_side else min(_TASKS_FOR_FEW_ROWS, math.ceil(row_count / _FEWEST_ROWS_PER_TASK))
+    tasks = max(fewest, math.ceil(row_count / _MOST_ROWS_PER_TASK))
     label = F.col("is_spam").cast("double").alias("label", metadata=_TWO_CLASSES)
     return materialize(
         examples.select("row_id", label, *columns).repartition(tasks, "row_id").sortWithinPartitions("row_id")

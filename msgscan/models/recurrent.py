@@ -4,18 +4,22 @@ Training is data-parallel. In each epoch every task improves the current weights
 the tasks' weights. Tokens are hashed to a fixed number of embeddings, so the weights never grow with the data.
 """
 
+import json
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msgscan.functions import text
 from msgscan.models.learning import training_rows, with_prediction
 from msgscan.operators.sampling import SEED
+from msgscan.sources import filesystem
 
 EMBEDDINGS = 8_192
 STATE_SIZE = 16
@@ -47,6 +51,15 @@ class RecurrentModel:
             model = model._after_epoch(rows, seed + epoch)
         return model
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        filesystem.write_text(spark, path, json.dumps({"weights": self.weights.tolist()}))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "RecurrentModel":
+        if not filesystem.exists(spark, path):
+            raise FileNotFoundError(f"No trained model at {path}")
+        return cls(np.array(json.loads(filesystem.read_text(spark, path))["weights"]))
+
     def score(self, rows: DataFrame, text_column: str = "message") -> DataFrame:
         """Add `spam_probability` and `prediction`."""
 
@@ -105,13 +118,9 @@ class RecurrentModel:
                 seen += len(batch)
             yield pd.DataFrame({"seen": [seen], "weights": [local.weights]})
 
-        averaged = (
-            rows.mapInPandas(improve, "seen bigint, weights array<double>")
-            .select("seen", F.posexplode("weights").alias("place", "weight"))
-            .groupBy("place")
-            .agg((F.sum(F.col("weight") * F.col("seen")) / F.sum("seen")).alias("weight"))
-        )
-        return RecurrentModel(averaged.toArrow().sort_by("place")["weight"].to_numpy())
+        improved = rows.mapInPandas(improve, "seen double, weights array<double>")
+        averaged = improved.select(Summarizer.mean(array_to_vector("weights"), F.col("seen"))).first()[0]
+        return RecurrentModel(averaged.toArray())
 
 
 def _layers(flat: np.ndarray) -> list[np.ndarray]:

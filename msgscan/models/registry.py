@@ -64,8 +64,12 @@ class ModelRegistry:
 
     def load(self, version: int | None = None) -> ForestModel:
         """Load a version, by default the one in service."""
+        return ForestModel.load(self.spark, self.folder_of(version))
+
+    def folder_of(self, version: int | None = None) -> str:
+        """Where a version is saved, by default the one in service."""
         entry = self.describe(self.active_version() if version is None else version)
-        return ForestModel.load(self.spark, filesystem.join(self.path, entry["folder"]))
+        return filesystem.join(self.path, entry["folder"])
 
     def _record_path(self, kind: str, number: int) -> str:
         return filesystem.join(self.path, kind, f"{number:06d}.json")

@@ -1,27 +1,32 @@
 """A model's measured quality as sections of a JSON report. The input is the result of `as_outcomes`."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from msgscan.operators import metrics
+from msgscan.session import run_concurrently
 from msgscan.sources.outputs import OutputFolder
+from msgscan.sources.tables import small_table
 
 
 def decision_report(output: OutputFolder, outcomes: DataFrame) -> dict:
-    """The confusion matrix, the figures that follow from it, and those of each class."""
+    """The confusion matrix from one pass over the rows, the figures that follow from it, and those of each class."""
     figures = metrics.with_error_summary(metrics.decision_quality(outcomes)).first().asDict(recursive=True)
-    classes = outcomes.select("truth", F.col("flagged").cast("int").alias("predicted"))
-    return figures | {"per_class": output.embed("per_class", metrics.per_class_report(classes, "truth", "predicted"))}
+    matrix = figures["confusion_matrix"]
+    cells = [(truth, predicted, n) for truth in (0, 1) for predicted, n in enumerate(matrix[truth]) if n]
+    pairs = small_table(output.spark, cells, "truth int, predicted int, n bigint")
+    return figures | {"per_class": output.embed("per_class", metrics.per_class_figures(pairs, "truth", "predicted"))}
 
 
 def ranking_report(output: OutputFolder, outcomes: DataFrame) -> dict:
-    """Both curves with their areas, and the quality at each threshold."""
-    thresholds = output.embed("thresholds", metrics.sweep_thresholds(outcomes).orderBy("step_no"))
-    return metrics.ranking_quality(outcomes).first().asDict() | {
-        "best_threshold": next(step for step in thresholds if step["is_best"]),
-        "thresholds": thresholds,
-        "roc_curve": output.embed("roc_curve", metrics.roc_points(outcomes).orderBy("point_no")),
-        "precision_recall_curve": output.embed(
-            "precision_recall_curve", metrics.precision_recall_points(outcomes).orderBy("point_no")
-        ),
+    """Both curves with their areas, and the quality at each threshold, all from one table of counts per score."""
+    ranking = metrics.Ranking.of(outcomes)
+    builders = {
+        "areas": ranking.areas,
+        "thresholds": lambda: ranking.sweep().orderBy("step_no"),
+        "roc_curve": lambda: ranking.roc_points().orderBy("point_no"),
+        "precision_recall_curve": lambda: ranking.precision_recall_points().orderBy("point_no"),
     }
+    built = run_concurrently(output.spark, lambda name: output.embed(name, builders[name]()), builders)
+    sections = dict(zip(builders, built))
+    best = next(step for step in sections["thresholds"] if step["is_best"])
+    return sections.pop("areas")[0] | {"best_threshold": best} | sections

@@ -4,7 +4,8 @@ Unless told otherwise, the functions read the columns `truth` (1 for spam, else
 `score`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -97,60 +98,91 @@ def with_error_summary(quality: DataFrame) -> DataFrame:
     )
 
 
-def roc_points(outcomes: DataFrame) -> DataFrame:
-    """The ROC curve from the origin on, without the points that lie between two equal steps."""
-    levels = _count_per_score(outcomes, []).withColumn("level", F.struct("score", "spam", "ham"))
-    lower = F.col("level_before")
-    is_end = lower.isNull() | (F.col("caught") + F.col("false_alarms") == F.col("spam") + F.col("ham"))
-    is_corner = (lower["spam"] != F.col("spam")) | (lower["ham"] != F.col("ham"))
-    corners = materialize(
-        _as_thresholds(levels, [], maxima=["level"])
-        .where(is_end | is_corner)
-        .select(
+@dataclass(frozen=True)
+class Ranking:
+    """The counts at and above each distinct score. Areas, curves and thresholds all follow from this one table."""
+
+    levels: DataFrame
+
+    @classmethod
+    def of(cls, outcomes: DataFrame) -> "Ranking":
+        extras = {"points": F.lit(1), "level": F.struct("score", "spam", "ham")}
+        counted = _count_per_score(outcomes, []).withColumns(extras)
+        return cls(materialize(_as_thresholds(counted, [], sums=["points"], maxima=["level"])))
+
+    def areas(self) -> DataFrame:
+        return self.levels.agg(*_areas())
+
+    def roc_points(self) -> DataFrame:
+        """The ROC curve from the origin on, without the points that lie between two equal steps."""
+        lower = F.col("level_before")
+        is_end = lower.isNull() | (F.col("caught") + F.col("false_alarms") == F.col("spam") + F.col("ham"))
+        is_corner = (lower["spam"] != F.col("spam")) | (lower["ham"] != F.col("ham"))
+        corners = self.levels.where(is_end | is_corner).select(
             F.col("score").alias("threshold"),
             F.col("caught").alias("tp"),
             F.col("false_alarms").alias("fp"),
             stats.ratio("caught", "spam_total").alias("tpr"),
             stats.ratio("false_alarms", "ham_total").alias("fpr"),
         )
-    )
-    # A rate is 0 at the origin, unless it is undefined along the whole curve.
-    origin = corners.agg(
-        *(F.lit(0).cast("long").alias(name) for name in ("point_no", "tp", "fp")),
-        *((F.max(rate) * 0).alias(rate) for rate in ("tpr", "fpr")),
-    )
-    numbered = with_row_numbers(corners, ["threshold"], "point_no", descending=True)
-    return numbered.unionByName(origin, allowMissingColumns=True)
+        # A rate is 0 at the origin, unless it is undefined along the whole curve.
+        origin = corners.agg(
+            *(F.lit(0).cast("long").alias(name) for name in ("point_no", "tp", "fp")),
+            *((F.max(rate) * 0).alias(rate) for rate in ("tpr", "fpr")),
+        )
+        numbered = with_row_numbers(corners, ["threshold"], "point_no", descending=True)
+        return numbered.unionByName(origin, allowMissingColumns=True)
+
+    def precision_recall_points(self) -> DataFrame:
+        """Precision and recall at every distinct score, ascending, and the closing point of recall 0."""
+        points = self.levels.select(
+            (F.col("points_before") + 1).alias("point_no"),
+            F.col("score").alias("threshold"),
+            (F.col("caught") / (F.col("caught") + F.col("false_alarms"))).alias("precision"),
+            F.coalesce(stats.ratio("caught", "spam_total"), F.lit(1.0)).alias("recall"),
+        )
+        closing = self.levels.agg(
+            (F.count("*") + 1).alias("point_no"), F.lit(1.0).alias("precision"), F.lit(0.0).alias("recall")
+        )
+        return points.unionByName(closing, allowMissingColumns=True)
+
+    def sweep(self, thresholds: Sequence[float] = THRESHOLDS, metric: str = "f1") -> DataFrame:
+        """The same as `sweep_thresholds`."""
+
+        def counts(flagged: Column) -> list[Column]:
+            cells = {"tp": ("spam", flagged), "fp": ("ham", flagged), "fn": ("spam", ~flagged), "tn": ("ham", ~flagged)}
+            return [stats.total(*cells[name]).alias(name) for name in stats.CONFUSION]
+
+        return _sweep(self.levels, counts, thresholds, metric)
+
+
+def roc_points(outcomes: DataFrame) -> DataFrame:
+    return Ranking.of(outcomes).roc_points()
 
 
 def precision_recall_points(outcomes: DataFrame) -> DataFrame:
-    """Precision and recall at every distinct score, ascending, and the closing point of recall 0."""
-    levels = _as_thresholds(_count_per_score(outcomes, []).withColumn("points", F.lit(1)), [], sums=["points"])
-    points = levels.select(
-        (F.col("points_before") + 1).alias("point_no"),
-        F.col("score").alias("threshold"),
-        (F.col("caught") / (F.col("caught") + F.col("false_alarms"))).alias("precision"),
-        F.coalesce(stats.ratio("caught", "spam_total"), F.lit(1.0)).alias("recall"),
-    )
-    closing = levels.agg(
-        (F.count("*") + 1).alias("point_no"), F.lit(1.0).alias("precision"), F.lit(0.0).alias("recall")
-    )
-    return points.unionByName(closing, allowMissingColumns=True)
+    return Ranking.of(outcomes).precision_recall_points()
 
 
 def sweep_thresholds(outcomes: DataFrame, thresholds: Sequence[float] = THRESHOLDS, metric: str = "f1") -> DataFrame:
     """Decision quality at each threshold, from one pass. The first with the highest `metric` is the best."""
+    return _sweep(outcomes, lambda flagged: stats.confusion_counts(_is_spam(), flagged), thresholds, metric)
+
+
+def _sweep(
+    scored: DataFrame, confusion: Callable[[Column], list[Column]], thresholds: Sequence[float], metric: str
+) -> DataFrame:
     if metric not in stats.QUALITY:
         raise ValueError(f"Unknown metric {metric!r}; choose from {', '.join(stats.QUALITY)}")
     steps = (
         F.struct(
             F.lit(step_no).alias("step_no"),
             F.lit(float(threshold)).alias("threshold"),
-            *stats.confusion_counts(_is_spam(), F.col("score") >= threshold),
+            *confusion(F.col("score") >= threshold),
         )
         for step_no, threshold in enumerate(thresholds)
     )
-    counts = outcomes.agg(F.array(*steps).alias("steps")).select(F.inline("steps"))
+    counts = scored.agg(F.array(*steps).alias("steps")).select(F.inline("steps"))
     is_best = F.row_number().over(Window.orderBy(F.desc(metric), "step_no")) == 1
     return counts.withColumns(stats.quality_figures()).select(*counts.columns, *stats.QUALITY, is_best.alias("is_best"))
 
@@ -177,6 +209,11 @@ def threshold_within_target(outcomes: DataFrame, by: Sequence[str], false_positi
 def per_class_report(rows: DataFrame, truth: str, predicted: str) -> DataFrame:
     """Precision, recall, F1 and support of any number of classes, with their averages and the accuracy."""
     pairs = rows.dropna(subset=[truth, predicted]).groupBy(truth, predicted).agg(F.count("*").alias("n"))
+    return per_class_figures(pairs, truth, predicted)
+
+
+def per_class_figures(pairs: DataFrame, truth: str, predicted: str) -> DataFrame:
+    """`per_class_report` from the number `n` of rows with each pair of true and predicted class."""
     is_truth, is_predicted = F.col("class_name") == F.col(truth), F.col("class_name") == F.col(predicted)
     correct = stats.total("n", is_truth & is_predicted)
     support, chosen = stats.total("n", is_truth), stats.total("n", is_predicted)

@@ -1,28 +1,28 @@
 """TF-IDF weights: a vocabulary is fitted by one aggregate, and applied row by row without a shuffle."""
 
-import json
 import math
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msgscan.functions import text
-from msgscan.functions.vectors import map_stored_values
+from msgscan.functions.vectors import constant_array, dampen_counts
 from msgscan.operators.tokens import top_terms
 from msgscan.sources.tables import small_table
 
 VOCABULARY_SIZE = 5_000
 
 
-def with_word_pairs(rows: DataFrame, text_column: str) -> DataFrame:
+def with_word_pairs(rows: DataFrame, text_column: str, normalized: Column | None = None) -> DataFrame:
     """Add `terms`: the accent-free words of the normalised text, and the pairs of adjacent ones."""
-    words = rows.withColumn("terms", text.folded_words(text.normalize(text_column)))
+    normalized = text.normalize(text_column) if normalized is None else normalized
+    words = rows.withColumn("terms", text.folded_words(normalized))
     return words.withColumn("terms", text.ngrams("terms", 2))
 
 
@@ -67,6 +67,10 @@ class Vocabulary:
         ranked = sorted(self.terms, key=lambda term: -term.term_count)
         return Vocabulary(tuple(sorted(ranked[:size])), self.documents)
 
+    def at_places(self, places: Container[int]) -> "Vocabulary":
+        """The terms at the given positions of the vectors."""
+        return Vocabulary(tuple(term for place, term in enumerate(self.terms) if place in places), self.documents)
+
     @property
     def width(self) -> int:
         """The length of the vectors. MLlib needs at least one position, even if no term was kept."""
@@ -81,26 +85,31 @@ class Vocabulary:
 
     def vectorize(self, documents: DataFrame, sublinear: bool = False, output: str = "features") -> DataFrame:
         """Replace `terms` by a sparse vector of unit length. `sublinear` dampens a count to 1 + ln(count)."""
-        return self._weigh(documents, sublinear, output).drop("_counts")
+        idf = Vectors.dense([self.idf(term) for term in self.terms] or [0.0])
+        rows = self._count(documents).withColumn("_counts", dampen_counts("_counts") if sublinear else F.col("_counts"))
+        rows = ElementwiseProduct(scalingVec=idf, inputCol="_counts", outputCol="_tfidf").transform(rows)
+        return Normalizer(inputCol="_tfidf", outputCol=output).transform(rows).drop("terms", "_counts", "_tfidf")
 
     def term_weights(self, documents: DataFrame, row_id: str, sublinear: bool = False) -> DataFrame:
         """The same weights in long form: one row per document and known term, with its count."""
-        counts, weights = F.unwrap_udt("_counts"), F.unwrap_udt("_weights")
-        entries = F.arrays_zip(counts["indices"], counts["values"], weights["values"])
-        names = F.from_json(F.lit(json.dumps([term.term for term in self.terms], ensure_ascii=False)), "array<string>")
+        names = constant_array([term.term for term in self.terms], "string")
+        idf = constant_array([self.idf(term) for term in self.terms], "double")
+        counts = F.unwrap_udt("_counts")
+        raw = F.zip_with("places", "counts", lambda place, tf: (1 + F.log(tf) if sublinear else tf) * idf[place])
+        norm = F.sqrt(F.aggregate("raw", F.lit(0.0), lambda so_far, weight: so_far + weight * weight))
         return (
-            self._weigh(documents, sublinear, "_weights")
-            .select(row_id, F.inline(entries).alias("term_index", "tf", "weight"))
-            .select(row_id, F.get(names, "term_index").alias("term"), F.col("tf").cast("int"), "weight")
+            self._count(documents)
+            .select(row_id, counts["indices"].alias("places"), counts["values"].alias("counts"))
+            .withColumn("raw", raw)
+            .withColumn("norm", norm)
+            .select(row_id, "norm", F.inline(F.arrays_zip("places", "counts", "raw")).alias("place", "tf", "weight"))
+            .withColumn("weight", F.col("weight") / F.col("norm"))
+            .select(row_id, F.get(names, "place").alias("term"), F.col("tf").cast("int"), "weight")
         )
 
     @cached_property
     def _counter(self) -> CountVectorizerModel:
         return CountVectorizerModel.from_vocabulary([term.term for term in self.terms] or [""], "terms", "_counts")
 
-    def _weigh(self, documents: DataFrame, sublinear: bool, output: str) -> DataFrame:
-        idf = Vectors.dense([self.idf(term) for term in self.terms] or [0.0])
-        tf = map_stored_values("_counts", lambda count: 1 + F.log(count)) if sublinear else F.col("_counts")
-        rows = self._counter.transform(documents).withMetadata("_counts", {}).withColumn("_tf", tf)
-        rows = ElementwiseProduct(scalingVec=idf, inputCol="_tf", outputCol="_tfidf").transform(rows)
-        return Normalizer(inputCol="_tfidf", outputCol=output).transform(rows).drop("terms", "_tf", "_tfidf")
+    def _count(self, documents: DataFrame) -> DataFrame:
+        return self._counter.transform(documents).withMetadata("_counts", {})

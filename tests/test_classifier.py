@@ -13,16 +13,17 @@ from msgscan.models.forest import ForestModel, ForestSettings
 from msgscan.models.registry import ModelRegistry
 from msgscan.models.retraining import retrain
 from msgscan.models.tuning import ForestGrid
-from msgscan.plans import classifier, reported, screening, streams
+from msgscan.plans import classifier, ingest, reported, screening, streams
 from msgscan.plans.common import standard_model
 from msgscan.plans.common_sql import TRUTHS
 from msgscan.sources.files import read_files
 from msgscan.sources.outputs import save_table
 from msgscan.sources.samples import SPAM_TEMPLATES, sample_messages
 from msgscan.sources.tables import read_examples
+from msgscan.sources.xlsx import workbook_bytes
 from msgscan.streaming.feedback import label_table
 from tests.plain_python import normalized, word_pair_terms
-from tests.support import by_key, document, only, roc_area, rows_of, run_sql, table_rows, write_tables
+from tests.support import assert_same_rows, by_key, document, only, roc_area, rows_of, run_sql, table_rows, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -70,6 +71,55 @@ def test_loading_and_training_again_on_reordered_rows_give_the_same_model(spark,
         ) == probabilities(trained.rows)
 
 
+def test_the_model_is_the_same_on_any_number_of_cores(spark, small_dir, tmp_path, monkeypatch):
+    def trained_on(cores: int) -> list:
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        without_ids = read_examples(spark, small_dir).drop("row_id")
+        without_ids = without_ids.withColumn("copy", F.explode(F.lit([1, 2, 3]))).repartition(cores)
+        folder = tmp_path / f"{cores} cores"
+        return rows_of(modes.train(without_ids, modes.ModeSettings(str(folder), str(folder))).table.orderBy("row_id"))
+
+    assert trained_on(1) == trained_on(4)
+
+
+def test_workbooks_go_in_and_workbooks_of_predictions_come_out(spark, data_dir, trained, tmp_path):
+    scored = classifier.workbook_predictions(spark, data_dir, tmp_path, trained.model_path)
+    rows, ingested = rows_of(scored), ingest.workbook_ingest(spark, data_dir).drop("other_headers")
+    expected = ModelRegistry(spark, trained.model_path).load().score(ingested)
+    assert_same_rows(rows_of(scored.drop("memo", "processed")), rows_of(expected))
+    assert all(row["processed"] == normalized(row["message"]) for row in rows) and any(row["memo"] for row in rows)
+    assert list(only(tmp_path, "predictions_*.xlsx").glob("*.xlsx"))
+
+    labelled = [row for row in rows if row["is_spam"] in (0, 1)]
+    assert fmean(row["prediction"] == row["is_spam"] for row in labelled if row["message"]) >= 0.85
+    mistakes = only(tmp_path, "misclassified_*.csv")
+    assert {file.read_bytes()[:12] for file in mistakes.glob("*.csv")} == {b"\xef\xbb\xbffile_name"}
+    assert read_files(spark, mistakes).select("file_name").count() == sum(
+        row["prediction"] != row["is_spam"] for row in labelled
+    )
+
+
+def test_a_named_sheet_is_required_and_may_be_empty(spark, trained, tmp_path):
+    folder = write_tables(tmp_path, upload_files=[{"file_name": "a.xlsx", "file_bytes": workbook_bytes([["message"]])}])
+    assert classifier.workbook_predictions(spark, folder, None, trained.model_path, sheet="Sheet1").isEmpty()
+    with pytest.raises(ValueError, match="readable workbook"):
+        classifier.workbook_predictions(spark, folder, None, trained.model_path, sheet="absent")
+
+
+def test_the_student_is_small_and_keeps_the_teachers_accuracy(spark, data_dir, trained, tmp_path):
+    rows = by_key(classifier.model_distillation(spark, data_dir, tmp_path, trained.model_path), "row_id")
+    assert {key: (row["split"], row["teacher_probability"]) for key, row in rows.items()} == {
+        key: (row["split"], row["spam_probability"]) for key, row in trained.rows.items()
+    }
+    tested = [row for row in rows.values() if row["split"] == "test"]
+    assert fmean((row["teacher_probability"] > 0.5) == (row["student_probability"] > 0.5) for row in tested) >= 0.9
+    assert 0 < tested[0]["student_bytes"] <= 0.3 * tested[0]["teacher_bytes"]
+    results = document(tmp_path, "distillation_results")
+    assert results["student"]["test_accuracy"] >= results["teacher"]["test_accuracy"] - 0.03
+    with pytest.raises(FileNotFoundError):
+        classifier.model_distillation(spark, data_dir, tmp_path, str(tmp_path / "absent"))
+
+
 def test_predictions_on_the_traffic(spark, data_dir, trained, predictions):
     texts = {row["message_id"]: row["message"] or "" for row in table_rows(data_dir, "relay_messages")}
     assert {key: row["processed"] for key, row in predictions.items()} == {

@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter
+from itertools import product
 from statistics import fmean, pstdev
 
 import numpy as np
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from msgscan.models import boosting, tuning
 from msgscan.models.boosted_model import BoostedModel, with_context
 from msgscan.models.boosting import BoostSettings
+from msgscan.models.comparison import compare_models
 from msgscan.models.learning import classify, training_rows
 from msgscan.models.recurrent import RecurrentModel
 from msgscan.models.registry import ModelRegistry
@@ -71,6 +73,37 @@ def test_grid_search_refits_and_saves_the_best_combination(spark, data_dir, tmp_
     ) == (500, 20, best["train_rows"])
 
 
+@pytest.fixture
+def few_examples(tmp_path) -> str:
+    """Made-up messages that one word tells apart."""
+    rows = [{"row_id": no, "message": ("hello", "prize")[no % 2], "is_spam": no % 2} for no in range(100)]
+    return write_tables(tmp_path / "in", labelled_messages=rows)
+
+
+def test_the_full_grid_has_every_combination_and_ties_go_to_the_lowest(spark, few_examples):
+    rows = sorted(jobs.forest_grid_search(spark, few_examples).collect())
+    assert [row[:3] for row in rows] == list(product((3_000, 5_000, 10_000), (50, 100, 200), (2, 5, 10)))
+    assert [row[3:] for row in rows] == [(70, 1.0, 0.0, True), *[(70, 1.0, 0.0, False)] * 26]
+
+
+def test_all_hundred_trials_get_the_same_number_of_trees(spark, few_examples, monkeypatch):
+    budgets, learner = [], BoostSettings.learner
+    monkeypatch.setattr(BoostSettings, "learner", lambda self, trees: budgets.append(trees) or learner(self, trees))
+    rows = jobs.boosted_parameter_search(spark, few_examples, trees=1).collect()
+    assert budgets == [1] * 100 and len({row[1:6] for row in rows}) == 100
+    assert [(row.trial_no, row.roc_auc, row.is_best) for row in rows] == [(no, 1.0, no == 1) for no in range(1, 101)]
+
+
+def test_a_spam_word_in_one_of_a_thousand_rows_is_learned(spark):
+    rows = spark.range(30_000).selectExpr(
+        "id AS row_id",
+        "int(id % 1000 = 0 OR id % 2 = 1) AS is_spam",
+        "CASE WHEN id % 1000 = 0 THEN 'jackpot' WHEN id % 2 = 1 THEN 'prize' END AS message",
+    )
+    missed = dict(compare_models(rows, rows.where("row_id < 3000")).select("model_name", "fn").collect())
+    assert missed["boosted_trees"] == missed["random_forest"] == 0
+
+
 def test_patience_counts_from_the_best_stage_and_ignores_what_comes_after():
     assert boosting.best_stage([0.5, 0.7, 0.7, 0.6, 0.9], patience=2) == (2, True)
     assert boosting.best_stage([0.5, 0.7, 0.7, 0.6, 0.9], patience=3) == (5, False)
@@ -107,7 +140,9 @@ def test_boosted_classifier_is_accurate_and_scores_alike_once_loaded(spark, data
         log, read_table(spark, data_dir, "user_feedback"), "message"
     ).withColumnRenamed("log_id", "row_id")
     described = with_context(messages, log, read_table(spark, data_dir, "sender_registry"), "detected_at")
-    again = by_key(BoostedModel.load(spark, results["model_path"]).score(described), "row_id")
+    model = BoostedModel.load(spark, results["model_path"])
+    assert model.trees.numFeatures > sum(len(vocabulary.terms) for vocabulary in model.vocabularies.values()) > 3_000
+    again = by_key(model.score(described), "row_id")
     assert {key: row["spam_probability"] for key, row in again.items()} == {
         key: row["spam_probability"] for key, row in rows.items()
     }
@@ -175,3 +210,5 @@ def test_recurrent_model_is_accurate_and_scores_every_message(spark, data_dir, t
     assert document(tmp_path, "sequence_model_results")["test"]["accuracy"] >= 0.92
     assert set(rows) == set(texts) and all(0 <= row["spam_probability"] <= 1 for row in rows.values())
     assert len({(texts[key], row["spam_probability"]) for key, row in rows.items()}) == len(set(texts.values()))
+    saved = document(tmp_path, "sequence_model_results")["model_path"]
+    assert by_key(jobs.sequence_model_scoring(spark, data_dir, epochs=0, model_path=saved), "message_id") == rows

@@ -50,6 +50,12 @@ def test_rules_weights_and_splits_are_applied_without_a_shuffle_or_a_join(spark,
     assert not any(re.search("Exchange|Join", plan(rows)) for rows in applied)
 
 
+def test_patterns_need_no_python_and_term_weights_no_json(spark, small_dir, plan):
+    usable = rules.usable(read_table(spark, small_dir, "filter_rules").where("kind = 'pattern'"))
+    assert "EvalPython" not in plan(matching.with_hits(read_table(spark, small_dir, "relay_messages"), usable))
+    assert not re.search("(?i)json", plan(features.tfidf_sublinear(spark, small_dir)))
+
+
 def test_a_log_search_reaches_the_scan_and_sorts_only_its_first_pages(spark, small_dir, plan):
     explained = plan(log_reports.log_page(spark, small_dir))
     assert "GreaterThanOrEqual(detected_at" in explained and "TakeOrderedAndProject" in explained
