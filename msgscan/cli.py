@@ -5,6 +5,7 @@ import importlib
 import inspect
 import json
 import logging
+import os
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -12,10 +13,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from msgscan import modes, plans
+from msgscan.functions.judge import PROMPT_STYLES
 from msgscan.models.tuning import ForestGrid
 from msgscan.session import build_session
 from msgscan.sources.files import read_report_sheet
-from msgscan.sources.outputs import save_table
+from msgscan.sources.judges import HostedJudge, HttpEndpoint
+from msgscan.sources.outputs import FORMATS, save_table
 from msgscan.sources.tables import table_path
 
 
@@ -52,10 +55,22 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data-dir", required=True, help="the folder that holds NAME.parquet for each table")
     run.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a job parameter")
     run.add_argument("--save-as", help="write the result to this .parquet, .csv, .json or .xlsx path")
+    judge = run.add_argument_group("hosted judge", "For the jobs that take a judge.")
+    judge.add_argument("--judge-url", help="where the requests are posted")
+    judge.add_argument("--judge-model", help="the model that the requests name")
+    judge.add_argument("--judge-style", choices=PROMPT_STYLES, default="brief")
+    judge.add_argument(
+        "--judge-header",
+        action="append",
+        default=[],
+        metavar="NAME=VARIABLE",
+        help="an HTTP header, with its value taken from that environment variable",
+    )
 
     load = commands.add_parser("import-reports", help="Turn exported sheets of reported messages into a table.")
     load.add_argument("--data-path", required=True, help="a sheet with the reporting desk's headers, or a folder")
     load.add_argument("--data-dir", required=True, help="the folder that gets the table spam_reports")
+    load.add_argument("--sheet", help="the name of the sheet, if it isn't the first")
 
     for name, mode in modes.MODES.items():
         command = commands.add_parser(name, help=mode.__doc__, argument_default=argparse.SUPPRESS)
@@ -64,6 +79,12 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--model-path", default="models/spam_classifier")
         for column in ("--text-column", "--label-column", "--id-column"):
             command.add_argument(column)
+        command.add_argument("--sheet", help="the name of a workbook's sheet, if it isn't the first")
+        command.add_argument(
+            "--single-line", dest="multiline", action="store_false", help="no CSV field holds a line break"
+        )
+        if mode in (modes.train, modes.predict):
+            command.add_argument("--output-format", choices=FORMATS)
         if mode is modes.train:
             command.add_argument("--test-size", type=float)
             command.add_argument("--validation-size", type=float)
@@ -72,6 +93,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _hosted_judge(arguments: dict) -> HostedJudge:
+    named = (header.partition("=") for header in arguments["judge_header"])
+    endpoint = HttpEndpoint(arguments["judge_url"], {name: os.environ[variable] for name, _, variable in named})
+    model = arguments["judge_model"]
+    return HostedJudge(model or "hosted", endpoint, arguments["judge_style"], model=model)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("msgscan").setLevel(logging.INFO)
@@ -84,6 +112,8 @@ def main(argv: Sequence[str] | None = None) -> None:
                 print(f"{name}: {job.__doc__.splitlines()[0]}")
         case "run":
             job, settings = available_jobs()[arguments["job"]], dict(arguments["set"])
+            if arguments["judge_url"]:
+                settings["judge"] = _hosted_judge(arguments)
             try:
                 inspect.signature(job).bind(None, arguments["data_dir"], **settings)
             except TypeError as mismatch:
@@ -94,7 +124,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             else:
                 result.show()
         case "import-reports":
-            reports = read_report_sheet(build_session(), arguments["data_path"])
+            reports = read_report_sheet(build_session(), arguments["data_path"], arguments["sheet"])
             save_table(reports, table_path(arguments["data_dir"], "spam_reports"), stamped=False)
         case mode:
             data_path = arguments.pop("data_path")

@@ -20,22 +20,19 @@ HTTP_OK = 200
 MAX_TOKENS = 1000
 TEMPERATURE = 0.1
 
-_QUESTION = "아래 문자가 스팸인지 아닌지 가려 주세요.\n\n메시지: "
+# The wording of the prompts. Recorded exchanges are found by their whole prompt, so it must stay as they have it.
+_QUESTION = "스팸인지 가려 주세요.\n메시지: "
 _CRITERIA = """
-
-살펴볼 점:
-1. 광고를 목적으로 하는가
-2. 링크나 전화번호가 들어 있는가
-3. 긴급함을 내세우거나 과장하는가
+살필 점:
+1. 광고인가
+2. 링크나 전화번호가 있는가
+3. 재촉하거나 부풀리는가
 4. 개인정보를 달라고 하는가
-5. 문법이 틀리거나 의심스러운 표현이 있는가"""
-_ANSWER_FORM = f"\n\n답은 이 두 줄로 적어 주세요.\n{VERDICT_MARKER}[{SPAM} 또는 {NOT_SPAM}]\n{REASON_MARKER}"
+5. 말이 틀리거나 수상한가"""
+_ANSWER_FORM = f"\n답 형식:\n{VERDICT_MARKER}[{SPAM} 또는 {NOT_SPAM}]\n{REASON_MARKER}[이유]"
 
 # What follows the message in each style of prompt.
-PROMPT_STYLES = {
-    "brief": f"{_ANSWER_FORM}[그렇게 본 까닭]",
-    "detailed": f"{_CRITERIA}{_ANSWER_FORM}[살펴볼 점마다 그렇게 본 까닭]",
-}
+PROMPT_STYLES = {"brief": _ANSWER_FORM, "detailed": _CRITERIA + _ANSWER_FORM}
 
 
 def prompt(content: Column | str, style: str) -> Column:
@@ -45,11 +42,12 @@ def prompt(content: Column | str, style: str) -> Column:
     return F.concat(F.lit(_QUESTION), text.or_empty(content), F.lit(PROMPT_STYLES[style]))
 
 
-def request_body(question: Column) -> Column:
-    """The JSON request that carries a prompt as its one user turn."""
+def request_body(question: Column, model: str | None = None) -> Column:
+    """The JSON request that carries a prompt as its one user turn, and names a `model` if the service needs one."""
     turn = F.struct(F.lit("user").alias("role"), question.alias("content"))
     return F.to_json(
         F.struct(
+            *([F.lit(model).alias("model")] if model else []),
             F.lit(MAX_TOKENS).alias("max_tokens"),
             F.lit(TEMPERATURE).alias("temperature"),
             F.array(turn).alias("messages"),
@@ -57,6 +55,12 @@ def request_body(question: Column) -> Column:
     )
 
 
+def request_key(body: Column | str) -> Column:
+    """A digest of what a request asks, whatever its key order, spacing and escaping."""
+    schema = "model string, max_tokens bigint, temperature double, messages array<struct<role: string, content: string>>"
+    return F.sha2(F.to_json(F.from_json(body, schema)), 256)
+
+
 def parse_body(body: Column | str) -> Column:
     """A reply's body as a variant, null unless all of it is one valid JSON value.
 

@@ -18,7 +18,6 @@ logger = logging.getLogger(__name__)
 
 VERDICT_SCHEMA = "seq_no bigint, verdict string, reason string, http_status int, elapsed_seconds double"
 REPORTS_PER_STEP = 1_000_000
-MAX_STEPS = 20
 NOTE_REASON_LENGTH = 50
 ACCURACY_TARGET = 0.95
 
@@ -43,16 +42,16 @@ def judge_pending(
 ) -> None:
     """Store a verdict for each report that has none yet.
 
-    The reports are taken in up to `MAX_STEPS` ranges of about equal size, which the scans can skip to. Each range is
-    stored as it is done, so a stopped run loses one at most.
+    The reports are taken in ranges of about equal size, which the scans can skip to, and each range is stored as it
+    is done. Within a range, a hosted judge keeps its own replies as they come.
     """
     pending = reports.select("seq_no", "content")
     if verdicts.exists():
         pending = materialize(pending.join(verdicts.read(), "seq_no", "left_anti"))
     waiting = pending.count()
-    steps = min(math.ceil(waiting / reports_per_step), MAX_STEPS)
+    steps = math.ceil(waiting / reports_per_step)
     shares = [step / steps for step in range(1, steps)]
-    borders = [int(border) for border in pending.approxQuantile("seq_no", shares, 0.001)] if shares else []
+    borders = [int(border) for border in pending.approxQuantile("seq_no", shares, 0.1 / steps)] if shares else []
     for step in range(steps):
         in_step = pending.where(F.col("seq_no") > borders[step - 1]) if step else pending
         if step < len(borders):

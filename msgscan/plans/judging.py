@@ -3,6 +3,8 @@
 Jobs that take a `judge` fall back on the recorded replies of the service "alpha", and then use no network.
 """
 
+import re
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from msgscan.functions import judge as wording
 from msgscan.operators import judging, sampling
 from msgscan.session import materialize, spread
-from msgscan.sources.judges import HostedJudge, Judge, RecordedJudge
+from msgscan.sources.judges import HostedJudge, Judge, RecordedJudge, ReplayedJudge
 from msgscan.sources.outputs import OutputFolder
 from msgscan.sources.stored import StoredTable
 from msgscan.sources.tables import REQUIRED_REPORT_COLUMNS, read_table
@@ -27,6 +29,18 @@ def _recorded_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judging.with_verdicts(read_table(spark, data_dir, "spam_reports"), _recorded_judge(spark, data_dir))
 
 
+def _folder_name(judge: Judge) -> str:
+    """Model names often hold colons and slashes, which a folder's name can't."""
+    return re.sub("[:/]", "_", judge.name)
+
+
+def _resumable(judge: Judge, output: OutputFolder) -> Judge:
+    """Have a hosted judge keep its replies in the output folder, where the next run finds them."""
+    if isinstance(judge, HostedJudge) and not judge.reply_folder:
+        return replace(judge, reply_folder=output.path(f"replies/{_folder_name(judge)}"))
+    return judge
+
+
 def judge_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the brief and the detailed request for every report as JSON lines, ready for a batch service."""
     styles = (
@@ -40,11 +54,15 @@ def judge_requests(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def judge_live_calls(
-    spark: SparkSession, data_dir: str, judge: HostedJudge, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, judge: HostedJudge | None = None, output_dir: str | None = None
 ) -> DataFrame:
-    """Ask a hosted model about every report, and keep each call's verdict, duration and failure."""
+    """Ask a hosted model about every report, and keep each call's verdict, duration and failure.
+
+    Without a `judge`, the requests are answered from the recorded exchanges with the main one.
+    """
     output = OutputFolder(spark, "judge_live_calls", output_dir)
     reports = read_table(spark, data_dir, "spam_reports", ["content"])
+    judge = _resumable(judge or ReplayedJudge(MAIN_JUDGE, read_table(spark, data_dir, "judge_exchanges")), output)
     columns = ("seq_no", "verdict", "reason", "http_status", "elapsed_seconds", "attempts", "error")
     calls = output.table("calls", judging.read_verdicts(judge.ask(reports)).select(*columns))
     figures = calls.agg(
@@ -67,6 +85,7 @@ def judge_sample(
     size: int = 10,
     seed: int = sampling.SEED,
     judge: Judge | None = None,
+    file_format: str = "parquet",
 ) -> DataFrame:
     """Try a judge on a random sample of reports, and compare its verdicts with the human and machine classes."""
     output = OutputFolder(spark, "judge_sample", output_dir)
@@ -74,7 +93,7 @@ def judge_sample(
     sample = materialize(sampling.uniform_sample(reports, "seq_no", size, seed))
     matches = {"matches_human": judging.agrees_with("human_class"), "matches_ai": judging.agrees_with("ai_class")}
     judged = judging.with_verdicts(sample, judge or _recorded_judge(spark, data_dir)).withColumns(matches)
-    judged = output.table("judged_sample", judged)
+    judged, _ = output.result("judged_sample", judged, file_format)
     rates = (F.avg(F.col(name).cast("int")).alias(name) for name in matches)
     output.figures(
         "sample_summary", judged.agg(*rates, F.avg("elapsed_seconds").alias("mean_seconds")).first().asDict()
@@ -83,7 +102,12 @@ def judge_sample(
 
 
 def judge_all_reports(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, judge: Judge | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    judge: Judge | None = None,
+    file_format: str = "parquet",
+    reports_per_step: int = judging.REPORTS_PER_STEP,
 ) -> DataFrame:
     """Add a judge's verdict to every report, fill the empty notes, and save the table with a summary.
 
@@ -92,12 +116,12 @@ def judge_all_reports(
     started_at = datetime.now(UTC)
     output = OutputFolder(spark, "judge_all_reports", output_dir)
     reports = read_table(spark, data_dir, "spam_reports", REQUIRED_REPORT_COLUMNS)
-    judge = judge or _recorded_judge(spark, data_dir)
-    verdicts = StoredTable(spark, output.path(f"verdicts/{judge.name}"), judging.VERDICT_SCHEMA)
-    judging.judge_pending(reports, judge, verdicts)
+    judge = _resumable(judge or _recorded_judge(spark, data_dir), output)
+    verdicts = StoredTable(spark, output.path(f"verdicts/{_folder_name(judge)}"), judging.VERDICT_SCHEMA)
+    judging.judge_pending(reports, judge, verdicts, reports_per_step)
 
     added = {"note": judging.filled_note(judge.name), "judged_at": F.lit(started_at)}
-    judged = output.table("judged_reports", reports.join(verdicts.read(), "seq_no").withColumns(added))
+    judged, _ = output.result("judged_reports", reports.join(verdicts.read(), "seq_no").withColumns(added), file_format)
     sections = {
         "Verdicts and agreement": output.embed("agreement", judging.agreement(judged).orderBy("human_class")),
         "First mismatches": output.embed("mismatches", judging.first_mismatches(judged)),

@@ -1,25 +1,39 @@
 """Where verdicts come from: a hosted language model, or a recording of one."""
 
+import logging
+import threading
 import time
 import urllib.error
 import urllib.request
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 from http import HTTPStatus
+from itertools import islice
 from typing import Protocol
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from msgscan.functions import judge as wording
 from msgscan.operators.grouping import latest_per_key
 from msgscan.operators.joins import fits_broadcast, lookup_join
-from msgscan.session import materialize
+from msgscan.session import materialize, shared_folder
+from msgscan.sources import filesystem
+
+logger = logging.getLogger(__name__)
 
 CALL_ORDER = ("called_at", "call_id")
+MAX_REPLIES_PER_CHUNK = 1_000
+PROGRESS_SECONDS = 5
 _CALL_SCHEMA = pa.schema(
     {
         "request_key": pa.string(),
@@ -57,6 +71,36 @@ class RecordedJudge:
         return latest_per_key(calls, ["seq_no"], CALL_ORDER).drop(*CALL_ORDER)
 
 
+@dataclass(frozen=True)
+class ReplayedJudge:
+    """Answers from the recorded exchanges with a hosted model, by request alone, so no call is paid for twice.
+
+    Of several recordings of a request the first successful one counts, or else the first failure. Recordings hold no
+    durations, and a request that was never recorded fails.
+    """
+
+    name: str
+    exchanges: DataFrame
+    prompt_style: str = "brief"
+
+    def ask(self, reports: DataFrame) -> DataFrame:
+        failed = ~F.col("http_status").eqNullSafe(wording.HTTP_OK)
+        error = F.when(F.col("http_status").isNull(), "timeout").when(failed, F.format_string("HTTP %d", "http_status"))
+        reply = F.min_by(F.struct("http_status", "body", error.alias("error")), F.struct(failed, "exchange_id"))
+        replies = materialize(
+            self.exchanges.where(F.col("model_id") == self.name)
+            .groupBy(wording.request_key("request_body").alias("request_key"))
+            .agg(reply.alias("reply"), F.count("*").cast("int").alias("attempts"))
+            .select("request_key", "reply.*", "attempts")
+        )
+        completed = {
+            "elapsed_seconds": F.lit(None).cast("double"),
+            "error": F.when(F.col("attempts").isNull(), "not recorded").otherwise(F.col("error")),
+            "attempts": F.coalesce("attempts", F.lit(0)),
+        }
+        return _answered(_requests(reports, self.prompt_style), replies).withColumns(completed)
+
+
 @dataclass(frozen=True)
 class HttpEndpoint:
     """Posts a JSON request and returns the reply's status and body."""
@@ -83,6 +127,9 @@ class HostedJudge:
     `send` takes a request body and returns status and reply body, as `HttpEndpoint` does. Equal contents are asked
     about once. Errors, throttling and server faults are tried again with growing pauses; what still fails is
     recorded in `error` and never fails the job.
+
+    Calls cost money, so the tasks store the replies in `reply_folder` as they come, and a request whose reply is
+    there is not sent again. A stop loses only the chunk that each task has under way: a tenth of its calls at most.
     """
 
     name: str
@@ -92,23 +139,39 @@ class HostedJudge:
     calls_per_task: int = 4
     attempts: int = 3
     first_pause_seconds: float = 1.0
+    model: str | None = None
+    reply_folder: str | None = None
 
     def ask(self, reports: DataFrame) -> DataFrame:
-        requests = reports.select(
-            "seq_no", wording.request_body(wording.prompt("content", self.prompt_style)).alias("request")
-        )
-        requests = requests.withColumn("request_key", F.sha2("request", 256))
-        tasks = self.tasks or reports.sparkSession.sparkContext.defaultParallelism
-        distinct = requests.select("request_key", "request").distinct().repartition(tasks, "request_key")
-        # Stored at once: calls cost money, and must not be repeated when a later stage is retried.
-        replies = materialize(distinct.mapInArrow(self._call_all, from_arrow_schema(_CALL_SCHEMA)))
-        return lookup_join(requests.drop("request"), replies, "request_key", "seq_no").drop("request_key")
-
-    def _call_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spark = reports.sparkSession
+        folder = self.reply_folder or filesystem.join(shared_folder(spark), f"replies-{uuid.uuid4().hex}")
+        chunks = filesystem.join(folder, uuid.uuid4().hex)
+        filesystem.make_folder(spark, chunks)
+
+        def stored() -> DataFrame:
+            return spark.read.schema(from_arrow_schema(_CALL_SCHEMA)).parquet(folder, recursiveFileLookup=True)
+
+        requests = _requests(reports, self.prompt_style, self.model)
+        unanswered = requests.drop("seq_no").distinct().join(stored(), "request_key", "left_anti")
+        tasks = self.tasks or spark.sparkContext.defaultParallelism
+        unanswered = materialize(unanswered.repartition(tasks, "request_key").sortWithinPartitions("request_key"))
+        with _logging_progress(spark, self.name, chunks, unanswered.count()):
+            unanswered.foreachPartition(partial(self._call_all, filesystem.as_uri(spark, chunks)))
+        return _answered(requests, materialize(stored().dropDuplicates(["request_key"])))
+
+    def _call_all(self, folder_uri: str, requests: Iterator[Row]) -> None:
+        """A chunk is named after the number of its task's requests that are done, so a retry goes on from there."""
+        system, folder = FileSystem.from_uri(filesystem.join(folder_uri, str(TaskContext.get().partitionId())))
+        system.create_dir(folder)
+        stored = system.get_file_info(FileSelector(folder))
+        done = max((_calls_done(file.base_name) for file in stored if file.extension == "parquet"), default=0)
+        requests = islice(requests, done, None)
         with ThreadPoolExecutor(self.calls_per_task) as pool:
-            for batch in batches:
-                calls = pool.map(self._call, batch["request_key"].to_pylist(), batch["request"].to_pylist())
-                yield pa.RecordBatch.from_pylist(list(calls), _CALL_SCHEMA)
+            while chunk := list(islice(requests, max(self.calls_per_task, min(done // 10, MAX_REPLIES_PER_CHUNK)))):
+                calls = list(pool.map(lambda row: self._call(row.request_key, row.request), chunk))
+                done, draft = done + len(calls), f"{folder}/.draft-{uuid.uuid4().hex}"
+                pq.write_table(pa.Table.from_pylist(calls, _CALL_SCHEMA), draft, filesystem=system)
+                system.move(draft, f"{folder}/{done}.parquet")
 
     def _call(self, request_key: str, request: str) -> dict:
         for attempt in range(1, self.attempts + 1):
@@ -125,6 +188,43 @@ class HostedJudge:
         return dict(zip(_CALL_SCHEMA.names, (request_key, status, body, elapsed, attempt, error)))
 
 
+def _requests(reports: DataFrame, prompt_style: str, model: str | None = None) -> DataFrame:
+    request = wording.request_body(wording.prompt("content", prompt_style), model)
+    return reports.select("seq_no", request.alias("request")).withColumn("request_key", wording.request_key("request"))
+
+
+def _answered(requests: DataFrame, replies: DataFrame) -> DataFrame:
+    return lookup_join(requests.drop("request"), replies, "request_key", "seq_no").drop("request_key")
+
+
+def _calls_done(chunk_name: str) -> int:
+    return int(chunk_name.removesuffix(".parquet"))
+
+
+@contextmanager
+def _logging_progress(spark: SparkSession, judge: str, chunks: str, total: int) -> Iterator[None]:
+    """Log how many replies the tasks have stored, at growing intervals and at the end."""
+    over = threading.Event()
+
+    def log() -> None:
+        per_task = {}
+        for task, _, name in (path.rpartition("/") for path in filesystem.glob(spark, chunks, "*/*.parquet")):
+            per_task[task] = max(per_task.get(task, 0), _calls_done(name))
+        logger.info("%s has answered %d of %d requests", judge, sum(per_task.values()), total)
+
+    def watch() -> None:
+        started = time.monotonic()
+        while not over.wait(max(PROGRESS_SECONDS, (time.monotonic() - started) / 20)):
+            log()
+
+    threading.Thread(target=watch, daemon=True).start()
+    try:
+        yield
+    finally:
+        over.set()
+        log()
+
+
 def _may_pass(status: int | None) -> bool:
     """Whether a call that ended so is worth another try."""
     return status is None or status == HTTPStatus.TOO_MANY_REQUESTS or status >= HTTPStatus.INTERNAL_SERVER_ERROR

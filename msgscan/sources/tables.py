@@ -31,6 +31,7 @@ SCHEMAS = {
     "judge_replies": """
         call_id bigint, seq_no bigint, judge string, prompt_style string, called_at timestamp,
         elapsed_seconds double, http_status int, body string""",
+    "judge_exchanges": "exchange_id bigint, model_id string, request_body string, http_status int, body string",
     "sender_registry": "sender string, company string, registered_at timestamp",
     "sender_blacklist": "entry_id bigint, sender string, expires_at timestamp, description string",
     "blacklist_feed": """

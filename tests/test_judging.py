@@ -2,16 +2,20 @@
 
 import io
 import json
+import logging
+import os
 import urllib.error
 import uuid
 from dataclasses import dataclass, field
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from msgscan import cli
 from msgscan.operators import judging
 from msgscan.plans import judging as jobs
 from msgscan.plans import judging_sql, reported
+from msgscan.sources.files import read_files
 from msgscan.sources.judges import HostedJudge, HttpEndpoint, Judge, RecordedJudge
 from msgscan.sources.stored import StoredTable
 from msgscan.sources.tables import read_table
@@ -89,6 +93,65 @@ def test_a_resumed_run_asks_about_no_report_twice(spark, awkward_dir, watched, t
     assert sorted(seq_no for step in watched.asked for seq_no in step) == sorted(row["seq_no"] for row in judged)
 
 
+def test_a_run_stopped_near_its_end_repeats_only_the_chunks_under_way(spark, tmp_path, caplog):
+    calls, stopping = tmp_path / "calls", tmp_path / "stopping"
+    calls.mkdir()
+    stopping.touch()
+
+    def service(_: str) -> tuple[int, str]:
+        if stopping.exists() and len(list(calls.iterdir())) >= 180:
+            os._exit(1)
+        (calls / str(uuid.uuid4())).touch()
+        return 200, json.dumps({"content": [{"text": "판정: 스팸"}]})
+
+    folder = write_tables(tmp_path / "in", spam_reports=[{"seq_no": no, "content": f"글 {no}"} for no in range(200)])
+    judge = HostedJudge("made up", service)
+    caplog.set_level(logging.INFO, "msgscan")
+    with pytest.raises(Py4JJavaError):
+        jobs.judge_all_reports(spark, folder, tmp_path / "out", judge)
+    assert "of 200 requests" in caplog.text
+    stopping.unlink()
+    judged = by_key(jobs.judge_all_reports(spark, folder, tmp_path / "out", judge), "seq_no")
+    assert [row["verdict"] for row in judged.values()] == ["스팸"] * 200
+    assert len(list(calls.iterdir())) <= 200 + spark.sparkContext.defaultParallelism * judge.calls_per_task
+
+
+def test_without_a_service_requests_are_answered_from_the_recorded_exchanges(spark, data_dir):
+    def asked(body: str) -> str | None:
+        try:
+            return json.dumps(json.loads(body), sort_keys=True)
+        except ValueError:
+            return None
+
+    statuses = {}
+    for exchange in sorted(table_rows(data_dir, "judge_exchanges"), key=lambda row: row["exchange_id"]):
+        statuses.setdefault((exchange["model_id"], asked(exchange["request_body"])), []).append(exchange["http_status"])
+    calls = by_key(jobs.judge_live_calls(spark, data_dir), "seq_no")
+    requests = rows_of(jobs.judge_requests(spark, data_dir).where("prompt_style = 'brief'"))
+    for request in requests:
+        recorded, call = statuses.get(("alpha", asked(request["request_body"])), []), calls[request["seq_no"]]
+        assert (call["attempts"], call["error"] is None) == (len(recorded), 200 in recorded)
+    assert sum(call["verdict"] in ("스팸", "비스팸") for call in calls.values()) > 0.7 * len(requests)
+
+
+def test_the_command_line_builds_a_hosted_judge_and_writes_a_workbook(spark, tmp_path, monkeypatch):
+    def endpoint(url, headers):
+        def echo(request_body: str) -> tuple[int, str]:
+            heard = f"{url} {headers['X-Key']} {json.loads(request_body)['model']}"
+            return 200, json.dumps({"content": [{"text": f"판정: 스팸\n판정 근거: {heard}"}]})
+
+        return echo
+
+    monkeypatch.setattr(cli, "HttpEndpoint", endpoint)
+    monkeypatch.setenv("JUDGE_KEY", "made-up-key")
+    folder = write_tables(tmp_path / "in", spam_reports=[{"seq_no": 1, "content": "글"}])
+    judge = ["--judge-url", "https://judge.example", "--judge-model", "big:1", "--judge-header", "X-Key=JUDGE_KEY"]
+    settings = ["--set", f"output_dir={tmp_path}", "--set", "file_format=xlsx"]
+    cli.main(["run", "judge_all_reports", "--data-dir", folder, *judge, *settings])
+    written = read_files(spark, only(tmp_path, "judged_reports_*.xlsx")).first()
+    assert written.reason == "https://judge.example made-up-key big:1"
+
+
 def test_hosted_judge_retries_records_failures_and_asks_once_per_content(spark, tmp_path):
     calls = tmp_path / "calls"
     calls.mkdir()
