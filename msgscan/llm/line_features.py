@@ -17,6 +17,10 @@ BYTE_CLASSES = {
     "emphasis": b"!?",
     "non_ascii": bytes(range(128, 256)),
 }
+# Shares of words are taken as if a line had this many ordinary ones more, since a short line proves little.
+_PRIOR_WORDS = 8
+# A single character is weak evidence. Small values let the penalty on the weights hold such features back.
+_ONE_CHARACTER = 0.05
 _CLASS_NAMES = (*BYTE_CLASSES, "symbol")
 NAMES = (
     *(f"{name}_share" for name in _CLASS_NAMES),
@@ -56,7 +60,7 @@ def describe_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     placed = line_of << 32 | codes
 
     def share_equal_to_previous(keys: np.ndarray) -> np.ndarray:
-        return np.bincount(line_of[1:][keys[1:] == keys[:-1]], minlength=len(lines)) / np.maximum(counts, 1)
+        return np.bincount(line_of[1:][keys[1:] == keys[:-1]], minlength=len(lines)) / (counts + _PRIOR_WORDS)
 
     letters, letter_offsets = batches.unpack(words)
     filled = np.flatnonzero(counts)
@@ -75,8 +79,8 @@ def describe_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]
         np.log1p(sizes / np.maximum(counts, 1)) / 2,
         share_equal_to_previous(np.sort(placed)),
         share_equal_to_previous(placed),
-        class_of[first] == _CLASS_NAMES.index("lower"),
-        np.isin(last, list(b".!?\"'")),
+        _ONE_CHARACTER * (class_of[first] == _CLASS_NAMES.index("lower")),
+        _ONE_CHARACTER * np.isin(last, list(b".!?\"'")),
         repeated,
         (np.bincount(text_of, repeated * weights) / np.bincount(text_of, weights))[text_of],
     ]
