@@ -86,7 +86,7 @@ def _searches(benchmark: DataFrame, window: int, part_bytes: int) -> Iterator[Ca
         placed = materialize(placed.withColumn("part", F.floor(F.col("bytes_before") / part_bytes)))
         parts = [placed.where(F.col("part") == part) for (part,) in placed.select("part").distinct().collect()]
     for part in parts:
-        patterns = batches.broadcast(benchmark.sparkSession, _Patterns(part.select("item_id", "text").toArrow(), window))
+        patterns = batches.broadcast(part.sparkSession, _Patterns(part.select("item_id", "text").toArrow(), window))
         yield batches.text_function(
             lambda texts, patterns=patterns: patterns.value.search(texts),
             "struct<n_words: bigint, hit_words: array<int>, items: array<string>>",

@@ -62,10 +62,8 @@ def find_near_duplicates(
     repeat or be null, as only fingerprints make links; a component in which all ids are null has a null id.
     An empty table gives an empty result.
     """
-    prints = documents.select(
-        F.col(id_column).alias("doc_id"), fingerprint(text_column, shingle_words).alias("fingerprint")
-    )
-    return group_fingerprints(materialize(prints), max_distance)
+    prints = _fingerprints(documents, shingle_words, id_column, text_column)
+    return group_fingerprints(materialize(prints.drop("row")), max_distance).drop("root")
 
 
 def drop_near_duplicates(
@@ -75,26 +73,43 @@ def drop_near_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Keep the document with the smallest id of each component, with all of its columns.
+    """Keep exactly one row of each component, with all of its columns: that with the smallest id.
 
-    Rows are dropped by id: rows without an id stay, and so do all rows of an id that is the smallest of a component.
+    A null id comes after all others. Of a component's rows with the same id, the one whose text has the lowest hash
+    stays. Only such rows, which their id can't tell apart, are fingerprinted a second time.
     """
-    grouped = find_near_duplicates(documents, shingle_words, max_distance, id_column, text_column)
-    ids = grouped.groupBy("doc_id").agg(F.max("component_id").alias("component_id"))
-    dropped = materialize(ids.where(F.col("component_id") < F.col("doc_id")).select("doc_id"))
-    rows = documents.select(F.col(id_column).alias("doc_id"), F.struct("*").alias("row"))
-    return without_listed(rows, dropped).select("row.*")
+    prints = _fingerprints(documents, shingle_words, id_column, text_column)
+    grouped = materialize(group_fingerprints(materialize(prints.drop("row")), max_distance))
+    leads = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    ids = grouped.groupBy("doc_id").agg(F.count("doc_id").alias("rows"), F.max(leads).alias("leads"))
+    listed = materialize(ids.where((F.col("rows") != 1) | ~F.col("leads")))
+    kept = without_listed(prints.where(F.col("doc_id").isNotNull()), listed.select("doc_id")).select("row")
+
+    ambiguous = listed.where("leads").select(F.col("doc_id").alias("ambiguous_id"))
+    if not ambiguous.isEmpty():
+        rows = prints.drop("fingerprint").join(ambiguous, F.equal_null("doc_id", "ambiguous_id"), "left_semi")
+        key = F.struct("doc_id", "fingerprint").alias("key")
+        rivals = _fingerprints(rows.select("row.*"), shingle_words, id_column, text_column).select(key, "row")
+        rivals = rivals.join(grouped.where(leads).select(key, "root").distinct(), "key")
+        winners = rivals.groupBy("root").agg(F.min_by("row", F.xxhash64(F.col("row")[text_column])).alias("row"))
+        kept = kept.union(winners.select("row"))
+    return kept.select("row.*")
+
+
+def _fingerprints(documents: DataFrame, shingle_words: int, id_column: str, text_column: str) -> DataFrame:
+    hashed = fingerprint(text_column, shingle_words).alias("fingerprint")
+    return documents.select(F.col(id_column).alias("doc_id"), hashed, F.struct("*").alias("row"))
 
 
 def group_fingerprints(prints: DataFrame, max_distance: int, tile_size: int = TILE_SIZE) -> DataFrame:
-    """Add `component_id` to materialized rows of `doc_id` and `fingerprint`. Equal fingerprints are linked as one."""
+    """Add their component's smallest id and `root` fingerprint to materialized rows of `doc_id` and `fingerprint`."""
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     roots = connected_components(_links(distinct.select("fingerprint"), max_distance, tile_size))
     rooted = distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
     rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
     names = materialize(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")))
-    named = materialize(lookup_join(rooted, names, "root", "fingerprint").select("fingerprint", "component_id"))
-    return lookup_join(prints, named, "fingerprint", "doc_id").select("doc_id", "fingerprint", "component_id")
+    named = materialize(lookup_join(rooted, names, "root", "fingerprint").drop("first_id"))
+    return lookup_join(prints, named, "fingerprint", "doc_id").select("doc_id", "fingerprint", "component_id", "root")
 
 
 def block_masks(fingerprints: int, max_distance: int) -> list[int]:

@@ -115,7 +115,7 @@ def write_token_shards(
 
 
 def read_token_shards(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
-    """Per document: `doc_id`, `start` (ids before it), `n_tokens`, `ids_crc32` and, `with_ids`, the `ids` themselves."""
+    """Per document: `doc_id`, `start` (ids before it), `n_tokens`, `ids_crc32` and, `with_ids`, the `ids`."""
     folder_uri = filesystem.as_uri(spark, folder)
 
     def read(entries: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

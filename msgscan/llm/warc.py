@@ -115,7 +115,13 @@ def _revisits(large: DataFrame) -> DataFrame:
 
 
 def _member(
-    date: str, page_id: int | None, url: str | None, payload: bytes | None, digest: str, size: int, refers_to: int | None
+    date: str,
+    page_id: int | None,
+    url: str | None,
+    payload: bytes | None,
+    digest: str,
+    size: int,
+    refers_to: int | None,
 ) -> bytes:
     def record_id(page: int | None) -> str:
         return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{date}/{page}/{digest}').urn}>"

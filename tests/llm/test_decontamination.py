@@ -57,7 +57,8 @@ def benchmark(spark, items=ITEMS):
 @given(st.integers(1, 7), st.integers(2, 4), st.integers(0, 700), st.integers(0, 1_000))
 def test_the_search_finds_exactly_the_occurrences(length, alphabet, size, seed):
     chance = np.random.default_rng(seed)
-    patterns, text = np.unique(chance.integers(alphabet, size=(6, length)), axis=0), chance.integers(alphabet, size=size)
+    patterns = np.unique(chance.integers(alphabet, size=(6, length)), axis=0)
+    text = chance.integers(alphabet, size=size)
     numbers = {tuple(pattern): number for number, pattern in enumerate(patterns)}
     runs = ((start, tuple(text[start : start + length])) for start in range(size))
     assert sorted(zip(*WuManber(patterns).find(text))) == [(at, numbers[run]) for at, run in runs if run in numbers]

@@ -50,7 +50,8 @@ def test_odd_rows_and_dropping(spark):
 
     kept = simhash.drop_near_duplicates(corpus)
     assert kept.columns == corpus.columns
-    assert tuples(kept, "doc_id") == in_any_order((doc_id,) for doc_id, _ in rows if doc_id not in (2, 1_001, 1_002))
+    first_of_their_groups = {row for row in rows if row[0] not in (2, 1_001, 1_002)} - {(None, None)}
+    assert tuples(kept, "doc_id", "text") == in_any_order(first_of_their_groups)
 
 
 def test_crowded_buckets_are_tiled_without_losing_a_link(spark, as_on_a_cluster):

@@ -36,8 +36,8 @@ def test_matching_statistics_are_the_longest_matches(passages, streamed):
 
     automaton = SuffixAutomaton()
     for number, passage in enumerate(passages):
-        ends = range(1, len(passage) + 1)
-        assert automaton.add(passage) == [longest(passage, end, [*passages[:number], passage[: end - 1]]) for end in ends]
+        expected = [longest(passage, n + 1, [*passages[:number], passage[:n]]) for n in range(len(passage))]
+        assert automaton.add(passage) == expected
     assert automaton.matching_statistics(streamed) == [longest(streamed, n + 1, passages) for n in range(len(streamed))]
 
 

@@ -43,7 +43,8 @@ def test_pages_come_back_and_a_large_payload_is_stored_once(spark, tmp_path, as_
     records = read_archives(spark, str(tmp_path))
     assert tuples(records, *columns) == in_any_order(expected(*page) for page in PAGES)
     assert records.where("page_id = 50").first().url == "https://example.test/a%0D%0AWARC-Type:%20revisit"
-    assert all(gzip.decompress((tmp_path / row.file).read_bytes())[:10] == b"WARC/1.1\r\n" for row in manifest.collect())
+    for archive in manifest.collect():
+        assert gzip.decompress((tmp_path / archive.file).read_bytes()).startswith(b"WARC/1.1\r\n")
     with pytest.raises(FileExistsError):
         write_archives(pages(spark, PAGES), str(tmp_path))
 
