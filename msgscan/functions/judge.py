@@ -57,7 +57,8 @@ def request_body(question: Column, model: str | None = None) -> Column:
 
 def request_key(body: Column | str) -> Column:
     """A digest of what a request asks, whatever its key order, spacing and escaping."""
-    schema = "model string, max_tokens bigint, temperature double, messages array<struct<role: string, content: string>>"
+    schema = """
+        model string, max_tokens bigint, temperature double, messages array<struct<role: string, content: string>>"""
     return F.sha2(F.to_json(F.from_json(body, schema)), 256)
 
 

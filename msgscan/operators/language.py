@@ -72,8 +72,8 @@ def with_morphemes(messages: DataFrame, row_id: str, message: str) -> DataFrame:
         .join(closed_up.join(distinct, "stem", "left_semi"), "word", "left_anti")
         .select("word")
     )
-    per_message = _listed_words(words.where(is_doubtful), confirmed, row_id)
-    return marked.join(per_message, row_id, "left").withColumn("tagged", korean.settle("tagged", "listed")).drop("listed")
+    settled = marked.join(_listed_words(words.where(is_doubtful), confirmed, row_id), row_id, "left")
+    return settled.withColumn("tagged", korean.settle("tagged", "listed")).drop("listed")
 
 
 def likely_typos(messages: DataFrame, row_id: str, message: str) -> DataFrame:

@@ -90,7 +90,7 @@ def _keyword_places(text: Column, places: dict[str, list[int]]) -> Column:
 
     @F.arrow_udf("array<int>")
     def search(lowered: pa.Array) -> pa.Array:
-        found = ({place for _, own in automaton.iter(message or "") for place in own} for message in lowered.to_pylist())
+        found = ({place for _, own in automaton.iter(one or "") for place in own} for one in lowered.to_pylist())
         return pa.array(map(list, found), pa.list_(pa.int32()))
 
     # Marked so that the optimiser doesn't copy the search into every filter on its result.

@@ -18,6 +18,10 @@ from pyspark.sql.types import StructType
 from msgscan.sources import filesystem
 from msgscan.sources.tables import small_table
 
+COMPACT_EVERY = 32
+# Appends that hold more than this between them are in files large enough to be left as they are.
+COMPACT_BYTES = 1 << 30
+
 
 class _Write(NamedTuple):
     """A write holds the rows of all writes from `first` to its own `number`."""
@@ -29,12 +33,17 @@ class _Write(NamedTuple):
 
 
 class StoredTable:
-    """A table that is appended to, or whose latest writes are replaced."""
+    """A table that is appended to, or whose latest writes are replaced.
+
+    Every `compact_every` small appends are folded into one write, as are every `compact_every` of those, and so on.
+    A reader so opens few folders, and no row is rewritten more than a few times.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, compact_every: int | None = COMPACT_EVERY):
         self.spark = spark
         self.path = str(path)
         self.schema = schema
+        self._compact_every = compact_every
         self._current: list[_Write] = []
         self._loads: dict[str, None] = {}
 
@@ -59,7 +68,19 @@ class StoredTable:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def append(self, rows: DataFrame, load: str = "") -> None:
-        self._write(rows, "more", load)
+        first = self.next_fold()
+        earlier = [write.path for write in self._writes() if write.number >= first]
+        if earlier and sum(filesystem.size_bytes(self.spark, path) for path in earlier) <= COMPACT_BYTES:
+            self.replace(self.read(first=first).union(self._conformed(rows)), load, first)
+        else:
+            self._write(rows, "more", load)
+
+    def next_fold(self) -> int:
+        """The first of the writes that the next one is due to fold into itself; its own number if there are none."""
+        number, folded = self.write_count() + 1, 1
+        while self._compact_every and number % (folded * self._compact_every) == 0:
+            folded *= self._compact_every
+        return number - folded + 1
 
     def replace(self, rows: DataFrame, load: str = "", first: int = 1) -> None:
         """Put `rows` in the place of the writes from `first` on, by default of the whole table."""
@@ -69,10 +90,12 @@ class StoredTable:
         name = f"{self.write_count() + 1:08d}/{kind}-{uuid.uuid4().hex[:8]}-{quote(load, safe='')}"
         if load in self._loads:
             return
-        columns = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)]
-        writer = rows.select(*columns).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer = self._conformed(rows).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(filesystem.join(self.path, name))
 
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)))
+
     def _writes(self) -> list[_Write]:
         """The writes that aren't replaced. All are listed once; from then on only the next number is looked for."""
         while found := self._list(f"{self._current[-1].number + 1:08d}" if self._current else "[0-9]*"):
@@ -97,9 +120,8 @@ class StoredTable:
 class KeyedTable:
     """A table with one row per key. An upsert writes only its own rows, and reads nothing.
 
-    `merge` holds the aggregates that fold several rows of a key into one with the same columns; reading applies them.
-    Every `compact_every` writes are folded into one, as are every `compact_every` of those, and so on. A reader so
-    opens few folders, and no row is rewritten more than a few times.
+    `merge` holds the aggregates that fold several rows of a key into one with the same columns. They are applied
+    on reading, and whenever writes are compacted.
     """
 
     def __init__(
@@ -109,12 +131,11 @@ class KeyedTable:
         schema: str,
         key: Sequence[str],
         merge: Sequence[Column],
-        compact_every: int = 32,
+        compact_every: int = COMPACT_EVERY,
     ):
-        self._changes = StoredTable(spark, path, schema)
+        self._changes = StoredTable(spark, path, schema, compact_every)
         self._key = list(key)
         self._merge = list(merge)
-        self._compact_every = compact_every
 
     @classmethod
     def of_sums(cls, spark: SparkSession, path: str, schema: str, key: Sequence[str], **settings) -> "KeyedTable":
@@ -129,11 +150,9 @@ class KeyedTable:
         return self._fold(self._changes.read())
 
     def upsert(self, rows: DataFrame, load: str = "") -> None:
-        number, folded = self._changes.write_count() + 1, 1
-        while number % (folded * self._compact_every) == 0:
-            folded *= self._compact_every
-        earlier = self._changes.read(first=number - folded + 1)
-        self._changes.replace(self._fold(earlier.unionByName(rows.select(*earlier.columns))), load, number - folded + 1)
+        first = self._changes.next_fold()
+        earlier = self._changes.read(first=first)
+        self._changes.replace(self._fold(earlier.unionByName(rows.select(*earlier.columns))), load, first)
 
     def _fold(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self._key).agg(*self._merge)
@@ -147,7 +166,7 @@ class PeriodTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, period: str):
-        self._table = StoredTable(spark, path, schema)
+        self._table = StoredTable(spark, path, schema, compact_every=None)
         self._period = period
 
     def append(self, rows: DataFrame, load: str) -> None:

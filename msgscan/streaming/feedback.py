@@ -61,7 +61,11 @@ def start_error_alerts(log: DataFrame, feedback: DataFrame, alerts: StoredTable,
         "spam_score",
     )
     labels = feedback.where(is_usable()).selectExpr(
-        "true AS is_label", "feedback_id AS event_id", "log_id", "submitted_at AS happened_at", "user_label AS says_spam"
+        "true AS is_label",
+        "feedback_id AS event_id",
+        "log_id",
+        "submitted_at AS happened_at",
+        "user_label AS says_spam",
     )
     events = PeriodTable(log.sparkSession, run.path("events"), _EVENT_SCHEMA, "hour")
 

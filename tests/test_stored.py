@@ -43,6 +43,14 @@ def test_a_stopped_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert ids(table) == [0]
 
 
+def test_small_appends_are_compacted_and_their_loads_still_known(spark, tmp_path):
+    for number in (0, 1, 2, 3, 1):
+        StoredTable(spark, tmp_path, "id bigint", compact_every=3).append(spark.range(number, number + 1), str(number))
+    table = StoredTable(spark, tmp_path, "id bigint")
+    assert ids(table) == [0, 1, 2, 3]
+    assert {int(file.split("/")[-3]) for file in table.read().inputFiles()} == {3, 4}
+
+
 def test_upserts_survive_compaction(spark, tmp_path):
     table = KeyedTable.of_sums(spark, tmp_path, "id bigint, n bigint", ["id"], compact_every=3)
     for start in range(13):

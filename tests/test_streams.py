@@ -164,7 +164,8 @@ def test_a_replay_comes_in_several_batches_in_order_of_arrival(spark, small_dir,
 
 def sent_on(day: int, count: int) -> list[dict]:
     instant = at("2025-01-01") + timedelta(days=day)
-    return [{"message_id": 100 * day + no, "sent_at": instant, "queued_at": instant, "sender": "1"} for no in range(count)]
+    envelope = {"sent_at": instant, "queued_at": instant, "sender": "1"}
+    return [{"message_id": 100 * day + no, **envelope} for no in range(count)]
 
 
 def test_a_burst_in_a_late_file_raises_its_alerts(spark, tmp_path, run):
