@@ -81,21 +81,25 @@ class Workbooks:
         """The rows below the headers, with their `cells` by header and all `headers` of their sheet."""
         return self.parsed.where(F.col("row_no") > _HEADER_ROW).drop("error")
 
-    def united(self, always: Sequence[str] = ()) -> DataFrame:
-        """One text column per header of any workbook or of `always`, null where a workbook lacks it."""
+    def united(self, always: Sequence[str] = (), with_origin: bool = True) -> DataFrame:
+        """One text column per header of any workbook or of `always`, null where a workbook lacks it.
+
+        `with_origin` puts `file_name` and `row_no` before them.
+        """
+        origin = ["file_name", "row_no"] if with_origin else []
         found = self.parsed.where(F.col("row_no") == _HEADER_ROW).select(F.explode("headers")).distinct()
         headers = sorted({*always, *(header for (header,) in found.limit(MAX_COLUMNS + 1).collect())})
         if len(headers) > MAX_COLUMNS:
             raise ValueError(f"The workbooks have over {MAX_COLUMNS} different headers, more than a sheet can hold")
 
         # Spark ignores case in column names, so a header that would collide gets underscores. Lower case goes first.
-        names, taken = {}, {"file_name", "row_no"}
+        names, taken = {}, set(origin)
         for header in reversed(headers):
             names[header] = header
             while names[header].lower() in taken:
                 names[header] += "_"
             taken.add(names[header].lower())
-        return self.rows().select("file_name", "row_no", *(cell(header).alias(names[header]) for header in headers))
+        return self.rows().select(*origin, *(cell(header).alias(names[header]) for header in headers))
 
 
 def cell(header: str) -> Column:
