@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from msgscan.llm.selection import one_row_per_group
 from msgscan.operators.joins import Salting
 from msgscan.session import materialize
 
@@ -80,6 +81,22 @@ def find_copies(
     )
 
 
+def drop_copies(
+    documents: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    normalise: Callable[[Column], Column] = without_white_space,
+    prefer_longest: bool = True,
+) -> DataFrame:
+    """The rows that `find_copies` keeps, with all of their columns."""
+    members = find_copies(documents, id_column, text_column, normalise, prefer_longest).selectExpr(
+        "doc_id", "text_sha256 AS signature", "text_sha256 AS `group`", "kept AS leads"
+    )
+    return one_row_per_group(
+        documents, members, id_column, text_column, lambda text: F.sha2(normalise(F.coalesce(text, F.lit(""))), 256)
+    )
+
+
 def _compare_neighbours(rows: DataFrame, within: list[str], run: str) -> DataFrame:
     """Sort by content, best row first. Mark the rows that differ from their predecessor, and number the runs."""
     order = Window.partitionBy(*within).orderBy("content", F.desc("merit"), F.asc_nulls_last("doc_id"))

@@ -59,7 +59,7 @@ def web_archives(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hex, and the smallest id among its direct and indirect near duplicates."""
     grouped = find_near_duplicates(_documents(spark, data_dir), SHINGLE_WORDS, MAX_BIT_DISTANCE)
-    return grouped.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+    return grouped.select("doc_id", F.format_string("%016x", "fingerprint").alias("fingerprint"), "component_id")
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -1,9 +1,12 @@
-"""Removing listed rows from a table of large texts."""
+"""Picking rows of a table of large texts by decisions that were made on a narrow one."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from msgscan.operators.joins import fits_broadcast
+from msgscan.session import materialize
 
 
 def without_listed(rows: DataFrame, listed: DataFrame) -> DataFrame:
@@ -13,3 +16,33 @@ def without_listed(rows: DataFrame, listed: DataFrame) -> DataFrame:
     """
     keys = F.broadcast(listed) if fits_broadcast(listed) else listed.hint("shuffle_hash")
     return rows.join(keys, listed.columns, "left_anti")
+
+
+def one_row_per_group(
+    documents: DataFrame, members: DataFrame, id_column: str, text_column: str, signature: Callable[[Column], Column]
+) -> DataFrame:
+    """Keep exactly one row of each group of documents, with all of its columns.
+
+    `members` has a row for each document: `doc_id`, the `signature` of its text, its `group`, and whether its id
+    `leads` the group. Rows are picked by id. Only where a leading id is null or repeats is the signature computed
+    again, and of that id's rows in the group the longest text stays.
+    """
+    members = materialize(members)
+    ids = members.groupBy("doc_id").agg(F.count("doc_id").alias("rows"), F.max("leads").alias("leads"))
+    listed = materialize(ids.where((F.col("rows") != 1) | ~F.col("leads")))
+    rows = documents.select(F.col(id_column).alias("doc_id"), F.struct("*").alias("row"))
+    kept = without_listed(rows.where(F.col("doc_id").isNotNull()), listed.select("doc_id")).select("row")
+
+    ambiguous = listed.where("leads").select(F.col("doc_id").alias("ambiguous_id"))
+    if not ambiguous.isEmpty():
+        text, key = F.col("row")[text_column], F.struct("doc_id", "signature").alias("key")
+        winners = (
+            rows.join(ambiguous, F.equal_null("doc_id", "ambiguous_id"), "left_semi")
+            .withColumn("signature", signature(text))
+            .select(key, "row")
+            .join(members.where("leads").select(key, "group").distinct(), "key")
+            .groupBy("group")
+            .agg(F.max_by("row", F.struct(F.length(text), F.xxhash64(text))).alias("row"))
+        )
+        kept = kept.union(winners.select("row"))
+    return kept.select("row.*")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from msgscan.llm import batches
 from msgscan.llm.components import connected_components
-from msgscan.llm.selection import without_listed
+from msgscan.llm.selection import one_row_per_group
 from msgscan.operators.joins import lookup_join
 from msgscan.session import materialize
 
@@ -56,14 +56,14 @@ def find_near_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Per row: `doc_id`, `fingerprint` and `component_id`, the smallest integer id reachable over close fingerprints.
+    """Per row: `doc_id`, `fingerprint`, and the smallest id (`component_id`) and fingerprint (`root`) that it reaches.
 
     Texts of any length are read whole; null and empty ones have fingerprint 0 and link like any other. Ids may
     repeat or be null, as only fingerprints make links; a component in which all ids are null has a null id.
     An empty table gives an empty result.
     """
-    prints = _fingerprints(documents, shingle_words, id_column, text_column)
-    return group_fingerprints(materialize(prints.drop("row")), max_distance).drop("root")
+    hashed = fingerprint(text_column, shingle_words).alias("fingerprint")
+    return group_fingerprints(materialize(documents.select(F.col(id_column).alias("doc_id"), hashed)), max_distance)
 
 
 def drop_near_duplicates(
@@ -73,32 +73,11 @@ def drop_near_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Keep exactly one row of each component, with all of its columns: that with the smallest id.
-
-    A null id comes after all others. Of a component's rows with the same id, the one whose text has the lowest hash
-    stays. Only such rows, which their id can't tell apart, are fingerprinted a second time.
-    """
-    prints = _fingerprints(documents, shingle_words, id_column, text_column)
-    grouped = materialize(group_fingerprints(materialize(prints.drop("row")), max_distance))
-    leads = F.col("doc_id").eqNullSafe(F.col("component_id"))
-    ids = grouped.groupBy("doc_id").agg(F.count("doc_id").alias("rows"), F.max(leads).alias("leads"))
-    listed = materialize(ids.where((F.col("rows") != 1) | ~F.col("leads")))
-    kept = without_listed(prints.where(F.col("doc_id").isNotNull()), listed.select("doc_id")).select("row")
-
-    ambiguous = listed.where("leads").select(F.col("doc_id").alias("ambiguous_id"))
-    if not ambiguous.isEmpty():
-        rows = prints.drop("fingerprint").join(ambiguous, F.equal_null("doc_id", "ambiguous_id"), "left_semi")
-        key = F.struct("doc_id", "fingerprint").alias("key")
-        rivals = _fingerprints(rows.select("row.*"), shingle_words, id_column, text_column).select(key, "row")
-        rivals = rivals.join(grouped.where(leads).select(key, "root").distinct(), "key")
-        winners = rivals.groupBy("root").agg(F.min_by("row", F.xxhash64(F.col("row")[text_column])).alias("row"))
-        kept = kept.union(winners.select("row"))
-    return kept.select("row.*")
-
-
-def _fingerprints(documents: DataFrame, shingle_words: int, id_column: str, text_column: str) -> DataFrame:
-    hashed = fingerprint(text_column, shingle_words).alias("fingerprint")
-    return documents.select(F.col(id_column).alias("doc_id"), hashed, F.struct("*").alias("row"))
+    """Keep exactly one row of each component, with all of its columns: that with the smallest id, null ids last."""
+    members = find_near_duplicates(documents, shingle_words, max_distance, id_column, text_column).selectExpr(
+        "doc_id", "fingerprint AS signature", "root AS `group`", "doc_id <=> component_id AS leads"
+    )
+    return one_row_per_group(documents, members, id_column, text_column, lambda text: fingerprint(text, shingle_words))
 
 
 def group_fingerprints(prints: DataFrame, max_distance: int, tile_size: int = TILE_SIZE) -> DataFrame:

@@ -4,7 +4,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from msgscan.llm.exact_dedup import find_copies
+from msgscan.llm.exact_dedup import drop_copies, find_copies
 from tests.llm.corpora import documents, in_any_order, odd_rows, tuples
 
 
@@ -36,5 +36,12 @@ def test_the_smallest_id_can_win_whatever_the_length(spark):
     assert tuples(copies, "doc_id", "keep_id") == [(1, 1), (2, 1)]
 
 
+def test_dropping_keeps_one_whole_row_of_each_group(spark):
+    kept = [(2, "a b"), (3, "c"), (3, "d "), (None, "e"), (5, None)]
+    corpus = documents(spark, [*kept, (1, "ab"), (3, "c"), (3, "d"), (3, "ab"), (None, "e"), (None, "c"), (6, "")])
+    remaining = drop_copies(corpus)
+    assert remaining.columns == corpus.columns and tuples(remaining, "doc_id", "text") == in_any_order(kept)
+
+
 def test_an_empty_table(spark):
     assert find_copies(documents(spark, [])).count() == 0

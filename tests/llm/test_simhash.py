@@ -46,7 +46,7 @@ def test_odd_rows_and_dropping(spark):
     corpus, prints = documents(spark, rows), [(doc_id, plain_fingerprint(text)) for doc_id, text in rows]
     components = all_pairs_components(prints)
     expected = in_any_order((doc_id, signed(value), components[value]) for doc_id, value in prints)
-    assert tuples(simhash.find_near_duplicates(corpus)) == expected
+    assert tuples(simhash.find_near_duplicates(corpus), "doc_id", "fingerprint", "component_id") == expected
 
     kept = simhash.drop_near_duplicates(corpus)
     assert kept.columns == corpus.columns
