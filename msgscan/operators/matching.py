@@ -31,7 +31,7 @@ def with_hits(
 
     Also adds `unchecked_rule_ids`: the patterns that overflowed the stack on this text, and so count as no hit.
     """
-    if _can_all_be_shipped(rules, shipped_bytes):
+    if _check_size(rules, shipped_bytes) <= shipped_bytes:
         return _with_shipped_hits(rows, rules, F.col(text))
 
     is_pattern, digest = F.col("kind") == PATTERN, F.sha2(F.lower(text), 256)
@@ -43,13 +43,13 @@ def with_hits(
     return joined.select(*rows.columns, both.alias("hits"), "unchecked_rule_ids")
 
 
-def _can_all_be_shipped(rules: DataFrame, limit: int) -> bool:
-    """Measure the rules. Keywords can be joined instead, but patterns that don't fit are an error."""
+def _check_size(rules: DataFrame, limit: int) -> int:
+    """Refuse patterns beyond the limit, since only keywords can be joined instead. Returns the bytes of all rules."""
     size = F.octet_length("rule_text") + _BYTES_PER_RULE
     pattern_bytes, all_bytes = rules.agg(stats.total(size, F.col("kind") == PATTERN), stats.total(size)).first()
     if pattern_bytes > limit:
         raise ValueError(f"Every pattern runs on every text, and {pattern_bytes} bytes of them are too many")
-    return all_bytes <= limit
+    return all_bytes
 
 
 def _with_shipped_hits(rows: DataFrame, rules: DataFrame, text: Column) -> DataFrame:
@@ -140,7 +140,7 @@ def pattern_matches(messages: DataFrame, rules: DataFrame) -> DataFrame:
     A pattern that overflows the stack on a message gives a row in which both are null.
     """
     own = rules.where(F.col("kind") == PATTERN)
-    _can_all_be_shipped(own, SHIPPED_RULE_BYTES)
+    _check_size(own, SHIPPED_RULE_BYTES)
     tried = (
         F.struct(F.lit(rule.rule_id), F.lit(rule.weight), patterns.all_matches(F.col("message"), rule.rule_text))
         for rule in own.collect()

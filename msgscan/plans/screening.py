@@ -104,6 +104,7 @@ def route_by_policy(
     output.export(
         "spam_decisions.parquet", routed.where("is_spam").drop("outgoing_message", "blocked_message", "route")
     )
+    routed = reviewed(routed, output)
     return routed.select("message_id", "recipient", "is_spam", "action_taken", "delivered", "outgoing_message")
 
 

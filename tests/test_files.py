@@ -14,7 +14,7 @@ from msgscan.sources.workbooks import Workbooks, write_workbooks
 from msgscan.sources.xlsx import sheet_rows, workbook_bytes
 from tests.awkward_tables import TEXTS
 from tests.plain_python import uploaded_rows
-from tests.support import assert_same_rows, at, by_key, document, only, rows_of, table_rows, write_tables
+from tests.support import assert_same_rows, at, by_key, document, only, rows_of, settings, table_rows, write_tables
 
 
 def elaborate_workbook() -> bytes:
@@ -173,6 +173,13 @@ def test_the_masked_table_holds_no_original_text(spark, small_dir, tmp_path):
     assert "message" not in read_files(spark, only(tmp_path, "masked_messages_*")).columns
 
 
+def test_a_csv_file_without_line_breaks_in_its_fields_can_be_split(spark, tmp_path):
+    (tmp_path / "large.csv").write_text("message\n" + "".join(f"text {no}\n" for no in range(2_000)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        rows = read_files(spark, tmp_path / "large.csv", multiline=False)
+        assert rows.rdd.getNumPartitions() > 1 and rows.distinct().count() == 2_000
+
+
 def test_sample_messages_have_the_requested_mix(spark):
     sample = rows_of(sample_messages(spark, 55))
     assert (len({row["row_id"] for row in sample}), sum(row["is_spam"] for row in sample)) == (55, 16)
