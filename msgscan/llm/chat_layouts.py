@@ -74,11 +74,17 @@ class Layout:
     parts: tuple[FieldTurn | TurnList, ...]
     optional: tuple[str, ...] = ("system",)
 
+    @property
+    def paths(self) -> set[str]:
+        return {path for part in self.parts for path in part.paths}
+
+    def turns(self, available: set[str]) -> Column:
+        return F.concat(*(part.turns(available) for part in self.parts))
+
     def shapes(self, available: set[str]) -> list[set[str]]:
         """The sets of filled paths that select this layout, among those that a table's schema allows."""
-        paths = {path for part in self.parts for path in part.paths}
         omissions = (left for count in range(len(self.optional) + 1) for left in combinations(self.optional, count))
-        return [shape for left in omissions if (shape := paths - set(left)) <= available]
+        return [shape for left in omissions if (shape := self.paths - set(left)) <= available]
 
 
 _SYSTEM = FieldTurn("system", ("system",))
@@ -116,20 +122,27 @@ def nest_turn_rows(rows: DataFrame, id_column: str = "conv_id") -> DataFrame:
 def canonical_turns(records: DataFrame, id_column: str = "conv_id", layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """Per record: `conv_id`, `fingerprint`, the name of its `layout`, and its `turns` of role and text.
 
-    Fields that no layout names don't count. A record that fits no layout keeps its row, with null layout and turns.
-    A null role or text in a list of turns is empty. Ids may be null or repeat, and no records give no rows.
+    Fields that no layout names don't count. A record that also fills fields of another layout takes the first layout
+    whose own fields match, and one that fits none keeps its row, with null layout and turns. A null role or text in a
+    list of turns is empty. Ids may be null or repeat, and no records give no rows.
     """
     available = set(field_paths(records.schema))
-    known = sorted(available & {path for layout in layouts for part in layout.parts for path in part.paths})
-    filled = [F.when(F.col(path.partition("[]")[0]).isNotNull(), F.lit(path)) for path in known]
-    fingerprint = _fingerprint(filled)
-
-    name, turns = F.lit(None).cast("string"), F.lit(None).cast(TURNS)
-    for layout in reversed(layouts):
-        if shapes := layout.shapes(available):
-            selected = fingerprint.isin(*(_fingerprint([F.lit(path) for path in sorted(shape)]) for shape in shapes))
-            name = F.when(selected, layout.name).otherwise(name)
-            turns = F.when(selected, F.concat(*(part.turns(available) for part in layout.parts))).otherwise(turns)
+    possible = [layout for layout in layouts if layout.shapes(available)]
+
+    def of_filled(paths: set[str]) -> Column:
+        present = sorted(paths & available)
+        return _fingerprint([F.when(F.col(path.partition("[]")[0]).isNotNull(), path) for path in present])
+
+    def selects(fingerprint: Column, layout: Layout) -> Column:
+        known = (_fingerprint(list(map(F.lit, sorted(shape)))) for shape in layout.shapes(available))
+        return F.when(fingerprint.isin(*known), layout.name)
+
+    fingerprint = of_filled({path for layout in layouts for path in layout.paths})
+    exact = [selects(fingerprint, layout) for layout in possible]
+    partial = [selects(of_filled(layout.paths), layout) for layout in possible]
+    name = F.coalesce(*exact, *partial, F.lit(None).cast("string"))
+    mapped = (F.when(name == layout.name, layout.turns(available)) for layout in possible)
+    turns = F.coalesce(*mapped, F.lit(None).cast(TURNS))
     return records.select(
         F.col(id_column).alias("conv_id"), fingerprint.alias("fingerprint"), name.alias("layout"), turns.alias("turns")
     )

@@ -1,6 +1,7 @@
 """The corpus tables: their schemas, and how to read them from a folder of Parquet data."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from msgscan.sources.tables import table_path
 
@@ -14,5 +15,7 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table as it is stored. It may have more columns than its schema lists."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read a table with all of its columns. Those that its schema lists get their listed types."""
+    rows = spark.read.parquet(table_path(data_dir, name))
+    listed = (field for field in StructType.fromDDL(SCHEMAS[name]) if field.name in rows.columns)
+    return rows.withColumns({field.name: rows[field.name].cast(field.dataType) for field in listed})

@@ -47,6 +47,7 @@ def test_each_record_gets_the_layout_of_its_fingerprint(spark, tmp_path):
         ({"messages": []}, "messages", []),
         ({"conversations": [{"from": "human", "value": "q"}, {"from": "gpt", "value": "a"}]}, "speakers", exchange),
         ({"prompt": "q", "output": "a"}, None, None),
+        ({"prompt": "an extra field", "messages": [{"role": "user", "content": "q"}]}, "messages", exchange[:1]),
     ]
     records = records_from_json(spark, tmp_path, [record for record, *_ in cases])
     found = by_key(canonical_turns(records), "conv_id")
