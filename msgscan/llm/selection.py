@@ -1,21 +1,51 @@
 """Picking rows of a table of large texts by decisions that were made on a narrow one."""
 
+import math
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from msgscan.operators.joins import fits_broadcast
+from msgscan.functions.stats import holds
 from msgscan.session import materialize
 
+# The broadcast Bloom filter has one 64-bit word for this many keys, and at most this many words.
+KEYS_PER_WORD = 4
+MAX_FILTER_WORDS = 1 << 22
+_KEYS_THAT_FILL_A_WORD = 32
+_BITS_PER_KEY = 4
 
-def without_listed(rows: DataFrame, listed: DataFrame) -> DataFrame:
+
+def without_listed(rows: DataFrame, listed: DataFrame, max_filter_words: int = MAX_FILTER_WORDS) -> DataFrame:
     """The rows that match no row of `listed`, a materialized table of keys, in all of its columns.
 
-    If the list is measured to fit a broadcast, the texts aren't shuffled.
+    A Bloom filter of the keys lets nearly all unlisted rows pass where they lie, and only the others are shuffled for
+    the exact join. A list that would fill even the largest filter is joined without one.
     """
-    keys = F.broadcast(listed) if fits_broadcast(listed) else listed.hint("shuffle_hash")
-    return rows.join(keys, listed.columns, "left_anti")
+
+    def unlisted(candidates: DataFrame) -> DataFrame:
+        return candidates.join(listed.hint("shuffle_hash"), listed.columns, "left_anti").select(*rows.columns)
+
+    keys = listed.count()
+    if not keys:
+        return rows
+    if keys > max_filter_words * _KEYS_THAT_FILL_A_WORD:
+        return unlisted(rows)
+
+    word, bits = _filter_cell(F.xxhash64(*listed.columns), min(math.ceil(keys / KEYS_PER_WORD), max_filter_words))
+    bloom = listed.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    screened = rows.join(F.broadcast(bloom), word == F.col("_word"), "left")
+    maybe_listed = holds(F.col("_bits").bitwiseAND(bits) == bits)
+    return screened.where(~maybe_listed).select(*rows.columns).union(unlisted(screened.where(maybe_listed)))
+
+
+def _filter_cell(hashed: Column, words: int) -> tuple[Column, Column]:
+    """The word of the filter that a hash belongs to, and the bits that it sets there. Six hash bits choose each."""
+    places = (F.shiftright(hashed, 6 * number).bitwiseAND(63).cast("int") for number in range(_BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    word = F.pmod(F.shiftright(hashed, 6 * _BITS_PER_KEY), F.lit(words))
+    return word, reduce(lambda so_far, bit: so_far.bitwiseOR(bit), bits)
 
 
 def one_row_per_group(
