@@ -19,7 +19,8 @@ _ONE_CHARACTER_ESCAPE = re.compile(r"\\(?:[uxpP].+|[dDsSwWhHvVtnrfae]|[^0-9A-Za-
 _DOT = r"[^\n\r\x85\u2028\u2029]"
 _LEADING_FLAGS = re.compile(r"(?:\(\?[imsuU]+\))*")
 _BACK_REFERENCE_OR_FLAG = re.compile(r"\\[1-9k]|\(\?[-a-zA-Z]")
-_RECURSIVE_REPEAT = re.compile(r"(?:\)|\\[RX])\s*[*+{]|,\d{4,}\}|\(\?[a-zA-Z]*x")
+# A group repeated more than nine times, a bound in the thousands, or comment mode, which can hide either.
+_RECURSIVE_REPEAT = re.compile(r"(?:\)|\\[RX])(?:[*+]|\{(?!\d(?:,\d)?\}))|,\d{4,}\}|\(\?[a-zA-Z]*x")
 _MATCH_BORDER = f"<{uuid.uuid4().hex}>"
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from msgscan.functions import patterns, stats
+from msgscan.functions.vectors import constant_array
 from msgscan.operators.joins import salted_join
 from msgscan.operators.rules import KEYWORD, PATTERN
 from msgscan.session import materialize
@@ -61,14 +62,14 @@ def _with_shipped_hits(rows: DataFrame, rules: DataFrame, text: Column) -> DataF
     records = F.lit(f"[{','.join(rule.record for rule in shipped)}]")
     records = F.from_json(records, ArrayType(rules.schema.toNullable()), _INSTANTS)
 
+    places_by_pattern = constant_array(list(places[PATTERN].values()), "array<int>")
+
     def pattern_places(outcome: bool | None) -> Column:
-        tested = enumerate(places[PATTERN].values())
-        found = F.array(*(F.when(F.col("_outcomes")[at].eqNullSafe(outcome), F.lit(own)) for at, own in tested))
-        return F.flatten(F.array_compact(found.cast("array<array<int>>")))
+        return F.flatten(F.filter(places_by_pattern, lambda _, at: F.col("_outcomes")[at].eqNullSafe(outcome)))
 
-    outcomes = (F.when(text.isNull(), False).otherwise(patterns.occurs(text, pattern)) for pattern in places[PATTERN])
+    outcomes = F.array(*(patterns.occurs(text, pattern) for pattern in places[PATTERN])).cast("array<boolean>")
     searched = {
-        "_outcomes": F.array(*outcomes).cast("array<boolean>"),
+        "_outcomes": F.when(text.isNull(), F.array_repeat(F.lit(False), len(places[PATTERN]))).otherwise(outcomes),
         "_keywords": _keyword_places(text, places[KEYWORD]),
     }
     hit = F.sort_array(F.concat("_keywords", pattern_places(True)))
