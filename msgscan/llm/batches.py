@@ -32,8 +32,10 @@ def bounded_ranges(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
-    """Ranges of whole texts that hold about `limit` bytes."""
-    return bounded_ranges(np.diff(unpack(texts)[1]), limit)
+    """Ranges of whole texts that hold about `limit` bytes. After each, Arrow hands back the memory that it freed."""
+    for part in bounded_ranges(np.diff(unpack(texts)[1]), limit):
+        yield part
+        pa.default_memory_pool().release_unused()
 
 
 def text_function(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column | str], Column]:

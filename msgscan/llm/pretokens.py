@@ -18,7 +18,8 @@ from tokenizers import Tokenizer
 
 from msgscan.llm import batches
 
-CACHE_ENTRIES = 700_000
+# Each of the two generations then just fits a dictionary of 2**19 slots.
+CACHE_ENTRIES = 690_000
 # Longer pre-tokens hardly repeat. Leaving them out of tables and caches bounds those in bytes.
 MAX_CACHED_BYTES = 64
 _ENCODED_AT_ONCE = 2048
@@ -98,7 +99,7 @@ class PretokenEncoder:
                 encoded[place] = array("I", encoding.ids).tobytes()
 
         # Two generations approximate least-recently-used eviction without any bookkeeping on a hit.
-        if len(self._recent) >= self._generation_entries:
+        if len(self._recent) + len(not_recent) > self._generation_entries:
             self._recent, self._older = {}, self._recent
         self._recent.update((keys[at], encoded[at]) for at in not_recent if len(keys[at]) <= MAX_CACHED_BYTES)
 
