@@ -6,6 +6,7 @@ joined with the texts on short substrings.
 """
 
 from collections import defaultdict
+from collections.abc import Callable
 
 import ahocorasick
 import pyarrow as pa
@@ -24,6 +25,8 @@ _BYTES_PER_RULE = 100
 _KEY_LENGTH = 6
 _INSTANTS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
+type Step = Callable[[DataFrame], DataFrame]
+
 
 def with_hits(
     rows: DataFrame, rules: DataFrame, text: str = "message", shipped_bytes: int = SHIPPED_RULE_BYTES
@@ -32,16 +35,26 @@ def with_hits(
 
     Also adds `unchecked_rule_ids`: the patterns that overflowed the stack on this text, and so count as no hit.
     """
+    return matcher(rules, text, shipped_bytes)(rows)
+
+
+def matcher(rules: DataFrame, text: str = "message", shipped_bytes: int = SHIPPED_RULE_BYTES) -> Step:
+    """`with_hits` for any number of tables, with the rules measured and compiled only once."""
     if _check_size(rules, shipped_bytes) <= shipped_bytes:
-        return _with_shipped_hits(rows, rules, F.col(text))
+        return _shipped_matcher(rules, F.col(text))
 
     is_pattern, digest = F.col("kind") == PATTERN, F.sha2(F.lower(text), 256)
-    texts = rows.select(digest.alias("_digest"), F.lower(text).alias("lowered")).dropna().distinct()
-    by_keyword = _joined_keyword_hits(materialize(texts), rules.where(~is_pattern))
-    by_pattern = _with_shipped_hits(rows, rules.where(is_pattern), F.col(text)).withColumn("_digest", digest)
+    with_pattern_hits = _shipped_matcher(rules.where(is_pattern), F.col(text))
     both = F.sort_array(F.flatten(F.array_compact(F.array("hits", "_keywords"))))
-    joined = salted_join(by_pattern, by_keyword, "_digest", rows.columns[0])
-    return joined.select(*rows.columns, both.alias("hits"), "unchecked_rule_ids")
+
+    def with_joined_hits(rows: DataFrame) -> DataFrame:
+        texts = rows.select(digest.alias("_digest"), F.lower(text).alias("lowered")).dropna().distinct()
+        by_keyword = _joined_keyword_hits(materialize(texts), rules.where(~is_pattern))
+        by_pattern = with_pattern_hits(rows).withColumn("_digest", digest)
+        joined = salted_join(by_pattern, by_keyword, "_digest", rows.columns[0])
+        return joined.select(*rows.columns, both.alias("hits"), "unchecked_rule_ids")
+
+    return with_joined_hits
 
 
 def _check_size(rules: DataFrame, limit: int) -> int:
@@ -53,7 +66,7 @@ def _check_size(rules: DataFrame, limit: int) -> int:
     return all_bytes
 
 
-def _with_shipped_hits(rows: DataFrame, rules: DataFrame, text: Column) -> DataFrame:
+def _shipped_matcher(rules: DataFrame, text: Column) -> Step:
     shipped = rules.select("rule_id", F.to_json(F.struct("*"), _INSTANTS).alias("record"), "kind", "rule_text")
     shipped = sorted(shipped.collect())
     places = {KEYWORD: defaultdict(list), PATTERN: defaultdict(list)}
@@ -77,7 +90,7 @@ def _with_shipped_hits(rows: DataFrame, rules: DataFrame, text: Column) -> DataF
         "hits": F.transform(hit, lambda place: records[place]),
         "unchecked_rule_ids": F.transform(F.sort_array(pattern_places(None)), lambda place: records[place]["rule_id"]),
     }
-    return rows.withColumns(searched).withColumns(results).drop(*searched)
+    return lambda rows: rows.withColumns(searched).withColumns(results).drop(*searched)
 
 
 def _keyword_places(text: Column, places: dict[str, list[int]]) -> Column:

@@ -12,12 +12,17 @@ from msgscan.operators.rules import KEYWORD
 from msgscan.session import materialize
 
 
+def matched_examples(examples: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per labelled message, the usable rules that hit it, and the patterns that could not be checked on it."""
+    rule_ids = F.col("hits.rule_id").alias("rule_ids")
+    return materialize(with_hits(examples, rules).select("row_id", "is_spam", rule_ids, "unchecked_rule_ids"))
+
+
 def effectiveness(examples: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each usable rule's hits on spam and non-spam, and the spam that it alone catches."""
+    """From `matched_examples`: each usable rule's hits on spam and non-spam, and the spam that it alone catches."""
     is_spam = F.col("is_spam") == 1
     counts = (
-        with_hits(examples, rules)
-        .select("is_spam", (F.size("hits") == 1).alias("alone"), F.explode("hits.rule_id").alias("rule_id"))
+        examples.select("is_spam", (F.size("rule_ids") == 1).alias("alone"), F.explode("rule_ids").alias("rule_id"))
         .groupBy("rule_id")
         .agg(
             F.count_if(is_spam).alias("spam_hits"),
@@ -39,12 +44,10 @@ def effectiveness(examples: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def changed_decisions(
-    messages: DataFrame, old_rules: DataFrame, new_rules: DataFrame, blacklist: DataFrame, threshold: float
-) -> DataFrame:
-    """The messages that are spam under exactly one of two sets of usable rules.
+def rescored(messages: DataFrame, old_rules: DataFrame, new_rules: DataFrame, threshold: float) -> DataFrame:
+    """The messages that are spam under exactly one of two sets of usable rules, with the `direction` of the change.
 
-    A rule in both sets is matched once, and only the messages whose decision differs are looked up in the blacklist.
+    Those on which a pattern could not be checked are kept too. A rule in both sets is matched once.
     """
     both = (
         old_rules.withColumn("is_new", F.lit(False))
@@ -57,19 +60,23 @@ def changed_decisions(
         scores = screening.rule_scores(F.filter("hits", lambda hit: hit[membership]))
         return screening.combined_score(*((part, 1.0) for part in scores.values()))
 
-    is_spam_now = F.col("new_score") >= threshold
-    changed = materialize(
+    was_spam, is_spam = F.col("old_score") >= threshold, F.col("new_score") >= threshold
+    direction = F.when(is_spam & ~was_spam, "newly_blocked").when(was_spam & ~is_spam, "newly_passed")
+    scores = score("in_old").alias("old_score"), score("in_new").alias("new_score")
+    unchecked = F.array_distinct("unchecked_rule_ids").alias("unchecked_rule_ids")
+    return materialize(
         with_hits(messages, both)
-        .select(
-            "message_id", "sender", "sent_at", score("in_old").alias("old_score"), score("in_new").alias("new_score")
-        )
-        .where(is_spam_now != (F.col("old_score") >= threshold))
-    )
-    direction = F.when(is_spam_now, "newly_blocked").otherwise("newly_passed")
+        .select("message_id", "sender", "sent_at", *scores, unchecked)
+        .where((was_spam != is_spam) | (F.size("unchecked_rule_ids") > 0))
+    ).withColumn("direction", direction)
+
+
+def changed_decisions(messages: DataFrame, blacklist: DataFrame) -> DataFrame:
+    """The `rescored` messages whose decision changes. That of a blocked sender's message never does."""
     return (
-        with_block_status(changed, blacklist)
+        with_block_status(messages.dropna(subset=["direction"]), blacklist)
         .where(~F.col("blocked"))
-        .select("message_id", "sender", "old_score", "new_score", direction.alias("direction"))
+        .select("message_id", "sender", "old_score", "new_score", "direction")
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from msgscan.functions import stats, text
 from msgscan.operators import rules as rule_ops
 from msgscan.operators.blacklist import with_block_status
-from msgscan.operators.matching import with_hits
+from msgscan.operators.matching import Step, matcher, with_hits
 
 SPAM_THRESHOLD = 0.7
 SCORE_DECIMALS = 6
@@ -60,6 +60,13 @@ def screen(
     With a `model_weight`, the messages' `spam_probability` takes part as a third score, beside the weight of 1
     that keywords and patterns each have. A blacklisted sender always scores 1.
     """
+    return screener(rules, blacklist, threshold, model_weight)(messages)
+
+
+def screener(
+    rules: DataFrame, blacklist: DataFrame, threshold: float = SPAM_THRESHOLD, model_weight: float | None = None
+) -> Step:
+    """`screen` for batch after batch. The rules are read here, once, and the blacklist for each batch."""
     _check_threshold(threshold)
     scores = [(F.col("keyword_score"), 1.0), (F.col("pattern_score"), 1.0)]
     model_score = F.lit(None).cast("double")
@@ -70,32 +77,35 @@ def screen(
         scores.append((model_score, float(model_weight)))
 
     is_spam = F.col("spam_score") >= threshold
-    return (
-        with_hits(with_block_status(messages, blacklist), rules)
-        .withColumns(rule_scores(F.col("hits")))
-        .withColumn("spam_score", F.when(F.col("blocked"), 1.0).otherwise(combined_score(*scores)))
-        .select(
-            "message_id",
-            F.current_timestamp().alias("detected_at"),
-            "sent_at",
-            "sender",
-            "recipient",
-            "message_type",
-            is_spam.alias("is_spam"),
-            "spam_score",
-            F.when(is_spam, BLOCKED).otherwise(PASSED).alias("action_taken"),
-            F.struct(
-                F.col("keyword_score").alias("keyword_filter"),
-                F.col("pattern_score").alias("pattern_filter"),
-                F.col("blocked").cast("double").alias("blacklist"),
-                model_score.alias("ml_model"),
-            ).alias("details"),
-            F.col("hits.rule_id").alias("rule_ids"),
-            F.sort_array(F.array_distinct("hits.rule_text")).alias("detected_patterns"),
-            "unchecked_rule_ids",
-            "message",
-        )
+    log_columns = (
+        "message_id",
+        F.current_timestamp().alias("detected_at"),
+        "sent_at",
+        "sender",
+        "recipient",
+        "message_type",
+        is_spam.alias("is_spam"),
+        "spam_score",
+        F.when(is_spam, BLOCKED).otherwise(PASSED).alias("action_taken"),
+        F.struct(
+            F.col("keyword_score").alias("keyword_filter"),
+            F.col("pattern_score").alias("pattern_filter"),
+            F.col("blocked").cast("double").alias("blacklist"),
+            model_score.alias("ml_model"),
+        ).alias("details"),
+        F.col("hits.rule_id").alias("rule_ids"),
+        F.sort_array(F.array_distinct("hits.rule_text")).alias("detected_patterns"),
+        "unchecked_rule_ids",
+        "message",
     )
+    with_rule_hits, by_rules = matcher(rules), rule_scores(F.col("hits"))
+    spam_score = F.when(F.col("blocked"), 1.0).otherwise(combined_score(*scores))
+
+    def decide(messages: DataFrame) -> DataFrame:
+        matched = with_rule_hits(with_block_status(messages, blacklist))
+        return matched.withColumns(by_rules).withColumn("spam_score", spam_score).select(*log_columns)
+
+    return decide
 
 
 def with_contributions(log: DataFrame) -> DataFrame:

@@ -26,16 +26,16 @@ def validated(all_rules: DataFrame, output: OutputFolder) -> DataFrame:
 
 
 def report_unchecked(pairs: DataFrame, output: OutputFolder) -> None:
-    """Report the rows of `message_id` and `rule_id` for which the pattern overflowed the stack."""
+    """Report the pairs of a message's id and a `rule_id` for which the pattern overflowed the stack."""
     unchecked = output.embed("unchecked_patterns", pairs)
     if unchecked:
         path = output.document("unchecked_patterns", {"pairs": unchecked})
         logger.warning("Some patterns repeat a group too often for some messages, and count as no hit; see %s", path)
 
 
-def reviewed(log: DataFrame, output: OutputFolder) -> DataFrame:
+def reviewed(log: DataFrame, output: OutputFolder, row_id: str = "message_id") -> DataFrame:
     """Stored decisions without their `unchecked_rule_ids`, which are reported."""
-    report_unchecked(log.select("message_id", F.explode("unchecked_rule_ids").alias("rule_id")), output)
+    report_unchecked(log.select(row_id, F.explode("unchecked_rule_ids").alias("rule_id")), output)
     return log.drop("unchecked_rule_ids")
 
 

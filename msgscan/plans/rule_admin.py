@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from msgscan.operators import blacklist, rule_analysis, rules
 from msgscan.operators.screening import SPAM_THRESHOLD
-from msgscan.plans.common import validated
+from msgscan.plans.common import reviewed, validated
 from msgscan.session import spread
 from msgscan.sources.outputs import OutputFolder
 from msgscan.sources.stored import StoredTable
@@ -36,19 +36,24 @@ def blacklist_feed_merge(spark: SparkSession, data_dir: str, output_dir: str | N
     return blacklist.per_sender(stored.read())
 
 
-def rule_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_effectiveness(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Test every usable rule on the labelled messages, to find the useful, the harmful and the idle ones."""
     usable = rules.usable(read_table(spark, data_dir, "filter_rules"))
-    return rule_analysis.effectiveness(spread(read_examples(spark, data_dir)), usable)
+    matched = rule_analysis.matched_examples(spread(read_examples(spark, data_dir)), usable)
+    output = OutputFolder(spark, "rule_effectiveness", output_dir)
+    return rule_analysis.effectiveness(reviewed(matched, output, "row_id"), usable)
 
 
-def rule_change_impact(spark: SparkSession, data_dir: str, threshold: float = SPAM_THRESHOLD) -> DataFrame:
+def rule_change_impact(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, threshold: float = SPAM_THRESHOLD
+) -> DataFrame:
     """Replay the traffic under the old and the edited rules, and list the messages whose decision changes."""
     old = read_table(spark, data_dir, "filter_rules")
     new = rules.after_edits(old, read_table(spark, data_dir, "rule_edits"))
     messages = read_traffic(spark, data_dir, "sender", "sent_at", "message")
-    entries = read_table(spark, data_dir, "sender_blacklist")
-    return rule_analysis.changed_decisions(messages, rules.usable(old), rules.usable(new), entries, threshold)
+    rescored = rule_analysis.rescored(messages, rules.usable(old), rules.usable(new), threshold)
+    output = OutputFolder(spark, "rule_change_impact", output_dir)
+    return rule_analysis.changed_decisions(reviewed(rescored, output), read_table(spark, data_dir, "sender_blacklist"))
 
 
 def keyword_candidates(spark: SparkSession, data_dir: str, min_spam_rows: int = 5, spam_per_ham: int = 9) -> DataFrame:

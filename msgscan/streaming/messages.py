@@ -33,10 +33,10 @@ def start_screening(
     threshold: float = screening.SPAM_THRESHOLD,
 ) -> StreamingQuery:
     """Check each message against fixed, usable rules and the blacklist, and append the decision to the log."""
-    fixed_rules = materialize(rules)
+    decide = screening.screener(materialize(rules), blacklist, threshold)
 
     def store(batch: DataFrame, load: str) -> None:
-        log.append(screening.screen(batch, fixed_rules, blacklist, threshold), load)
+        log.append(decide(batch), load)
 
     return _for_new_messages(messages, screening.MESSAGE_COLUMNS, run, store)
 
