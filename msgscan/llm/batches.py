@@ -12,10 +12,20 @@ from pyspark.sql import functions as F
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 SLICE_BYTES = 4 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # 2**64 divided by the golden ratio: an odd factor that spreads a number's bits over the upper half of a word.
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send texts to Python a slice at a time, unless the session has a batch size of its own.
+
+    A batch is held several times over, outside the JVM's heap and in the worker, and Spark's default is 64 MB.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
+
+
 def utf8(text: Column | str) -> Column:
     """A text's bytes, with null as empty."""
     return F.coalesce(text, F.lit("")).cast("binary")
@@ -44,6 +54,7 @@ def text_function(compute: Callable[[pa.Array], pa.Array], result_type: str) ->
     def by_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[part]) for part in text_slices(texts)])
 
+    use_small_batches(SparkSession.active())
     return lambda text: F.arrow_udf(by_slices, result_type)(utf8(text))
 
 

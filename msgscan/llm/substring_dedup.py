@@ -57,6 +57,7 @@ def remove_repeats(
     and rows equal in id and text are one document with one result. An empty table gives an empty result.
     """
     spark = documents.sparkSession
+    batches.use_small_batches(spark)
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), batches.utf8(text_column).alias("text"))
     texts = texts.withColumn("variant", F.hash("text"))
 

@@ -86,6 +86,7 @@ def write_token_shards(
     null ids come last. An empty table gives an empty manifest.
     """
     spark = documents.sparkSession
+    batches.use_small_batches(spark)
     folder_uri = task_files.prepare_folder(spark, folder)
     encoder = batches.broadcast(spark, PretokenEncoder(tokenizer_path))
 

@@ -48,6 +48,7 @@ def write_archives(
     record and read back as null; white space and control characters in a URL are percent-encoded. A page without
     an id is always a response, and so are all rows that share their group's largest id. No pages give no archives.
     """
+    batches.use_small_batches(pages.sparkSession)
     folder_uri = task_files.prepare_folder(pages.sparkSession, folder)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     described = pages.select(
