@@ -7,22 +7,21 @@ the other, are exactly the ids of the text.
 
 import json
 import os
-from array import array
 from functools import cached_property
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from msgscan.llm import batches
+from msgscan.llm.pretoken_cache import PretokenCache
 
-# Each of the two generations then just fits a dictionary of 2**19 slots.
-CACHE_ENTRIES = 690_000
-# Longer pre-tokens hardly repeat. Leaving them out of tables and caches bounds those in bytes.
-MAX_CACHED_BYTES = 64
-_ENCODED_AT_ONCE = 2048
+# About 68 MB, for a vocabulary of up to 65,536 ids.
+CACHE_ENTRIES = 1 << 20
+_JOINED_PRETOKENS = 64
+_BYTES_PER_CALL = 4096
 
 # The bytes with which a non-ASCII white-space character can begin in UTF-8.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
@@ -63,9 +62,7 @@ class PretokenEncoder:
     def __init__(self, tokenizer_path: str, cache_entries: int = CACHE_ENTRIES):
         self._definition = Path(tokenizer_path).read_text(encoding="utf-8")
         self._starts_word = _word_starts(json.loads(self._definition))
-        self._generation_entries = cache_entries // 2
-        self._recent: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
+        self._cache_entries = cache_entries
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -75,36 +72,64 @@ class PretokenEncoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _cache(self) -> PretokenCache:
+        return PretokenCache(self._cache_entries, max(self._tokenizer.get_vocab().values()))
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray | None:
+        """How many bytes of text each id stands for, if the tokens spell the text byte by byte."""
+        tokenizer = self._tokenizer
+        if tokenizer.normalizer is not None or not isinstance(tokenizer.pre_tokenizer, ByteLevel):
+            return None
+        vocabulary = tokenizer.get_vocab()
+        sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+        for number, token in tokenizer.get_added_tokens_decoder().items():
+            sizes[number] = len(token.content.encode())
+        return sizes
+
     def split(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The pre-tokens of all texts in one array, and the offsets of each text's pre-tokens."""
         data, offsets = batches.unpack(texts)
+        is_cut = self._cuts(data, offsets)
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        return batches.pack(data, cuts).dictionary_encode(), np.searchsorted(cuts, offsets)
+
+    def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """For each place, whether a white-space character and then a word of the same text follow it."""
         spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[spaces] = self._starts_word[data[spaces + 1]]
         is_cut[offsets[offsets > 0] - 1] = False
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        return batches.pack(data, cuts).dictionary_encode(), np.searchsorted(cuts, offsets)
+        return is_cut
 
     def encode_pretokens(self, pretokens: pa.Array) -> pa.ListArray:
         """The ids of distinct pre-tokens, from the cache where it has them."""
-        keys = pretokens.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self._recent.get, keys))
-        not_recent = [place for place, ids in enumerate(encoded) if ids is None]
-        for place in not_recent:
-            encoded[place] = self._older.get(keys[place])
-        for places in batched([place for place in not_recent if encoded[place] is None], _ENCODED_AT_ONCE):
-            texts = [keys[place].decode(errors="replace") for place in places]
-            for place, encoding in zip(places, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                encoded[place] = array("I", encoding.ids).tobytes()
-
-        # Two generations approximate least-recently-used eviction without any bookkeeping on a hit.
-        if len(self._recent) + len(not_recent) > self._generation_entries:
-            self._recent, self._older = {}, self._recent
-        self._recent.update((keys[at], encoded[at]) for at in not_recent if len(keys[at]) <= MAX_CACHED_BYTES)
-
-        data, offsets = batches.unpack(pa.array(encoded, pa.binary()))
-        return batches.as_lists(offsets // 4, data.view(np.uint32))
+        return self._cache.ids_of(pretokens, self._tokenize)
+
+    def _tokenize(self, pretokens: pa.Array) -> pa.ListArray:
+        """The library's cost is mostly per text, so pre-tokens go in joined where their bytes can part them again."""
+        if self._token_bytes is not None:
+            data, offsets = batches.unpack(pretokens)
+            opens_text = ~self._cuts(data, offsets)[offsets]
+            opens_text[::_JOINED_PRETOKENS] = True
+            ids = self._tokenize_each(batches.pack(data, offsets[opens_text])).values.to_numpy()
+            spelled = batches.offsets_of(self._token_bytes[ids])
+            borders = np.searchsorted(spelled, offsets)
+            if spelled[-1] == offsets[-1] and np.array_equal(spelled[borders], offsets):
+                return batches.as_lists(borders, ids)
+        return self._tokenize_each(pretokens)
+
+    def _tokenize_each(self, texts: pa.Array) -> pa.ListArray:
+        ids, counts = [], []
+        for part in batches.bounded_ranges(np.diff(batches.unpack(texts)[1]), _BYTES_PER_CALL):
+            decoded = [text.decode(errors="replace") for text in texts[part].to_numpy(zero_copy_only=False)]
+            for encoding in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False):
+                ids += encoding.ids
+                counts.append(len(encoding))
+        return batches.as_lists(batches.offsets_of(counts), np.array(ids, np.uint32))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offsets of each text's ids."""

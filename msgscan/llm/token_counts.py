@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from msgscan.llm import batches
-from msgscan.llm.pretokens import MAX_CACHED_BYTES, PretokenEncoder
+from msgscan.llm.pretokens import PretokenEncoder
 
+# Longer pre-tokens hardly repeat. Leaving them out bounds the table in bytes.
+_MAX_ENTRY_BYTES = 64
 _CANDIDATES_PER_ENTRY = 4
 
 
@@ -103,7 +105,7 @@ def _frequent_pretokens(sample: Iterator[pa.Array], encoder: PretokenEncoder, en
         for part in batches.text_slices(texts):
             pretokens, _ = encoder.split(texts[part])
             tally = pa.table({"pretoken": pretokens.dictionary, "n": np.bincount(pretokens.indices)})
-            tallies.append(tally.filter(pc.less_equal(pc.binary_length(tally["pretoken"]), MAX_CACHED_BYTES)))
+            tallies.append(tally.filter(pc.less_equal(pc.binary_length(tally["pretoken"]), _MAX_ENTRY_BYTES)))
         summed = pa.concat_tables(tallies).group_by("pretoken", use_threads=False).aggregate([("n", "sum")])
         counts = summed.rename_columns({"n_sum": "n"}).sort_by([("n", "descending")])[: entries * _CANDIDATES_PER_ENTRY]
     counts = counts[:entries]

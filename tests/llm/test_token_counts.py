@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
 from msgscan.llm import queries
+from msgscan.llm.pretoken_cache import PretokenCache
 from msgscan.llm.pretokens import PretokenEncoder, tokenizer_file
 from msgscan.llm.token_counts import LengthTable, count_tokens
 from tests.llm.corpora import documents, in_any_order, odd_rows, tuples
@@ -39,6 +40,14 @@ def test_pretokens_give_the_ids_of_the_whole_text(both_encoders, texts):
     assert found == [library.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_broken_utf8_is_encoded_as_replacement_characters(both_encoders):
+    library, cached = both_encoders
+    # Deliberately corrupted for the test.
+    text = b"one\xff two \xf0\x9f three\xf0\x9f\x98 four"
+    ids, _ = cached.encode(pa.array([text]))
+    assert ids.tolist() == library.encode(text.decode(errors="replace"), add_special_tokens=False).ids
+
+
 @settings(deadline=None)
 @given(st.dictionaries(st.binary(max_size=3), st.integers(0, 99)), st.lists(st.binary(max_size=3)))
 def test_the_table_answers_like_a_dictionary(lengths, others):
@@ -47,6 +56,36 @@ def test_the_table_answers_like_a_dictionary(lengths, others):
     assert table.lookup(pa.array(asked, pa.binary())).tolist() == [lengths.get(key, -1) for key in asked]
 
 
+def spelled_out(pretokens: pa.Array) -> pa.ListArray:
+    """A stand-in tokenizer with one large id for each byte but "x"."""
+    ids = [[70_000 + byte for byte in pretoken.replace(b"x", b"")] for pretoken in pretokens.to_pylist()]
+    return pa.array(ids, pa.list_(pa.uint32()))
+
+
+NEAR_THE_LIMITS = st.lists(st.sampled_from([b"\0", b"a", b"\x1f", b"b" * 15, b"x" * 30]), max_size=4).map(b"".join)
+
+
+@settings(deadline=None)
+@given(st.integers(1, 50), st.lists(st.lists(NEAR_THE_LIMITS)))
+def test_the_cache_never_mixes_up_pretokens(slots, requests):
+    cache = PretokenCache(slots, largest_id=70_255)
+    for request in requests * 2:
+        pretokens = pa.array(request, pa.binary())
+        assert cache.ids_of(pretokens, spelled_out).equals(spelled_out(pretokens))
+
+
+def test_the_cache_encodes_a_pretoken_once():
+    cache, asked = PretokenCache(1_000, largest_id=70_255), []
+
+    def encode(pretokens: pa.Array) -> pa.ListArray:
+        asked.append(pretokens.to_pylist())
+        return spelled_out(pretokens)
+
+    for request in ([b"one", b" two"], [b" two", b" three", b"one"]):
+        cache.ids_of(pa.array(request), encode)
+    assert asked == [[b"one", b" two"], [b" three"]]
+
+
 def by_the_library(rows):
     tokenizer = Tokenizer.from_file(tokenizer_file(queries.COUNTING_TOKENIZER))
     for doc_id, text in rows:
