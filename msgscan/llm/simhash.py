@@ -3,9 +3,12 @@
 Cut into `b` blocks, two fingerprints that differ in at most `k` bits agree in at least `b - k` blocks. Distinct
 fingerprints are joined on every choice of that many blocks, and the Hamming distance of those that meet is verified
 (Manku, Jain and Das Sarma, "Detecting Near-Duplicates for Web Crawling", 2007). No link is missed.
+
+A large group of near copies crowds a few buckets. Sorted neighbours connect most of it at linear cost, and only the
+fingerprints outside a bucket's largest component are then compared with the rest of that bucket.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import combinations, repeat
 
 import numpy as np
@@ -17,17 +20,21 @@ from pyspark.sql import functions as F
 from msgscan.llm import batches
 from msgscan.llm.components import connected_components
 from msgscan.llm.selection import one_row_per_group
-from msgscan.operators.joins import lookup_join
+from msgscan.operators.joins import lookup_join, salted_join
 from msgscan.session import materialize
 
 BITS = 64
 SEED = 42
 # Blocks are added until no more than this many unrelated fingerprints are expected to share a join key.
 CHANCE_BUCKET_SIZE = 16
-# A larger bucket is cut into tiles of about this size, and each pair of its tiles is compared on its own.
+# A larger bucket is crowded: it is cut into tiles of about this size, which are compared in different tasks.
 TILE_SIZE = 1024
+_SORT_ORDERS = 8
+_SORTED_NEIGHBOURS = 32
 _COMPARED_AT_ONCE = 1 << 20
 
+Pairs = tuple[np.ndarray, np.ndarray]
+
 
 def fingerprint(text: Column | str, shingle_words: int = 4) -> Column:
     """The SimHash of a text's shingles, as a signed 64-bit number.
@@ -87,8 +94,8 @@ def group_fingerprints(prints: DataFrame, max_distance: int, tile_size: int = TI
     rooted = distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
     rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
     names = materialize(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")))
-    named = materialize(lookup_join(rooted, names, "root", "fingerprint").drop("first_id"))
-    return lookup_join(prints, named, "fingerprint", "doc_id").select("doc_id", "fingerprint", "component_id", "root")
+    named = materialize(salted_join(rooted, names, "root", "fingerprint").drop("first_id"))
+    return salted_join(prints, named, "fingerprint", "doc_id").select("doc_id", "fingerprint", "component_id", "root")
 
 
 def block_masks(fingerprints: int, max_distance: int) -> list[int]:
@@ -109,42 +116,98 @@ def _links(distinct: DataFrame, max_distance: int, tile_size: int) -> DataFrame:
     keyed = distinct.select("fingerprint", F.explode(masks).alias("mask")).select(
         "fingerprint", F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("block")
     )
-    sizes = keyed.groupBy("block").agg(F.ceil(F.count("*") / tile_size).cast("int").alias("tiles"))
-    crowded = materialize(sizes.where(F.col("tiles") > 1))
+    crowded = materialize(keyed.groupBy("block").count().where(F.col("count") > tile_size))
+    marked = lookup_join(keyed, crowded, "block", "fingerprint")
+    buckets = marked.where(F.isnull("count")).groupBy("block").agg(F.collect_list("fingerprint").alias("members"))
+    shared = buckets.where(F.size("members") > 1).select("members", F.col("members").alias("others"))
+    links = _verified_links(shared, _across_lists, max_distance)
+    if crowded.isEmpty():
+        return links
+
+    crowd = materialize(marked.where(F.isnotnull("count")).select("block", "fingerprint"))
+    known = neighbour_components(crowd, max_distance)
+    remaining = _verified_links(unsettled_tiles(crowd, known, tile_size), _across_lists, max_distance)
+    return links.union(known).union(remaining)
+
+
+def neighbour_components(crowd: DataFrame, max_distance: int) -> DataFrame:
+    """`fingerprint` and `root` of the components that close neighbours form, sorted under several bit rotations."""
+    turns = F.explode(F.lit(list(range(0, BITS, BITS // _SORT_ORDERS)))).alias("turn")
+    rotated = F.expr(f"shiftleft(fingerprint, turn) | shiftrightunsigned(fingerprint, {BITS} - turn)")
+    in_order = crowd.select("fingerprint").distinct().select("fingerprint", turns).orderBy("turn", rotated)
+    return connected_components(_verified_links(in_order, _with_following, max_distance)).toDF("fingerprint", "root")
+
+
+def unsettled_tiles(crowd: DataFrame, known: DataFrame, tile_size: int) -> DataFrame:
+    """The lists of `members` and `others` in which two fingerprints of a `block` could still make a new link.
+
+    A bucket's largest `known` component is its core. Every tile of the other, loose fingerprints meets itself, the
+    later loose tiles and those of the core. Tiles of the core never meet each other.
+    """
+
+    def tiles_for(size: Column) -> Column:
+        return F.ceil(size / tile_size).cast("int")
+
+    rooted = crowd.join(known.hint("merge"), "fingerprint", "left")
+    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
+    layout = materialize(
+        rooted.groupBy("block", "root")
+        .count()
+        .groupBy("block")
+        .agg(
+            F.max_by("root", F.struct("count", "root")).alias("core"),
+            tiles_for(F.max("count")).alias("core_tiles"),
+            tiles_for(F.sum("count") - F.max("count")).alias("loose_tiles"),
+        )
+    )
+    draw, loose, core = F.hash("fingerprint"), F.col("loose_tiles"), F.col("core_tiles")
+    tile = F.when(F.col("root") == F.col("core"), loose + F.pmod(draw, core)).otherwise(F.pmod(draw, loose))
     tiles = materialize(
-        lookup_join(keyed, crowded, "block", "fingerprint")
-        .fillna({"tiles": 1})
-        .groupBy("block", "tiles", F.pmod(F.hash("fingerprint"), "tiles").alias("tile"))
+        lookup_join(rooted, layout, "block", "fingerprint")
+        .where(loose > 0)
+        .groupBy("block", loose, core, tile.alias("tile"))
         .agg(F.collect_list("fingerprint").alias("members"))
-        .where((F.size("members") > 1) | (F.col("tiles") > 1))
     )
-    later, earlier = F.sequence("tile", F.col("tiles") - 1), F.sequence(F.lit(0), "tile")
-    left = tiles.select("block", F.col("tile").alias("low"), F.explode(later).alias("high"), "members")
-    right = tiles.select("block", F.explode(earlier).alias("low"), F.col("tile").alias("high"), "members")
-    met = left.join(right.withColumnRenamed("members", "others"), ["block", "low", "high"])
+    later = F.explode(F.sequence("tile", loose + core - 1)).alias("high")
+    earlier = F.explode(F.sequence(F.lit(0), F.least("tile", loose - 1))).alias("low")
+    left = tiles.where(F.col("tile") < loose).select("block", F.col("tile").alias("low"), later, "members")
+    right = tiles.select("block", earlier, F.col("tile").alias("high"), F.col("members").alias("others"))
+    return left.join(right.hint("merge"), ["block", "low", "high"]).select("members", "others")
+
+
+def _verified_links(
+    rows: DataFrame, candidates: Callable[[pa.RecordBatch], Iterator[Pairs]], max_distance: int
+) -> DataFrame:
+    """Check the distance of each batch's `candidates`, and return just enough links to connect the close ones."""
+
+    def verify(partition: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in partition:
+            for one, other in candidates(batch):
+                distances = np.bitwise_count((one ^ other).view(np.uint64))
+                close = (distances > 0) & (distances <= max_distance)
+                yield pa.record_batch(list(_spanning_stars(one[close], other[close])), ["one", "other"])
+
+    return rows.mapInArrow(verify, "one bigint, other bigint")
 
-    def verify(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rows:
-            work = batch["members"].value_lengths().to_numpy() * batch["others"].value_lengths().to_numpy()
-            for part in batches.bounded_ranges(work, _COMPARED_AT_ONCE):
-                close = _close_pairs(batch["members"][part], batch["others"][part], max_distance)
-                yield pa.record_batch(list(_spanning_stars(*close)), ["one", "other"])
 
-    return met.select("members", "others").mapInArrow(verify, "one bigint, other bigint")
+def _with_following(batch: pa.RecordBatch) -> Iterator[Pairs]:
+    """Each `fingerprint` with the few after it."""
+    prints, steps = batch["fingerprint"].to_numpy(), range(1, _SORTED_NEIGHBOURS + 1)
+    yield np.concatenate([prints[:-step] for step in steps]), np.concatenate([prints[step:] for step in steps])
 
 
-def _close_pairs(members: pa.ListArray, others: pa.ListArray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
-    """Compare each list of `members` with the list of `others` beside it."""
-    tile_of = np.repeat(np.arange(len(members)), members.value_lengths())
-    sizes = others.value_lengths().to_numpy()
-    one = np.repeat(members.flatten().to_numpy(), sizes[tile_of])
-    other = others.flatten().to_numpy()[batches.expand_ranges(batches.offsets_of(sizes)[tile_of], sizes[tile_of])]
-    distances = np.bitwise_count((one ^ other).view(np.uint64))
-    close = (distances > 0) & (distances <= max_distance)
-    return one[close], other[close]
+def _across_lists(batch: pa.RecordBatch) -> Iterator[Pairs]:
+    """Each of a row's `members` with each of its `others`, a bounded number at a time."""
+    work = batch["members"].value_lengths().to_numpy() * batch["others"].value_lengths().to_numpy()
+    for part in batches.bounded_ranges(work, _COMPARED_AT_ONCE):
+        members, others = batch["members"][part], batch["others"][part]
+        row_of = np.repeat(np.arange(len(members)), members.value_lengths())
+        sizes = others.value_lengths().to_numpy()
+        places = batches.expand_ranges(batches.offsets_of(sizes)[row_of], sizes[row_of])
+        yield np.repeat(members.flatten().to_numpy(), sizes[row_of]), others.flatten().to_numpy()[places]
 
 
-def _spanning_stars(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _spanning_stars(one: np.ndarray, other: np.ndarray) -> Pairs:
     """Reduce links to at most one per node, leading to the root of its component among these links."""
     nodes = np.union1d(one, other)
     one, other, roots = np.searchsorted(nodes, one), np.searchsorted(nodes, other), np.arange(len(nodes))

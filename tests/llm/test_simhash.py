@@ -4,6 +4,7 @@ from itertools import combinations
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from msgscan.llm import queries, simhash
 from msgscan.llm.components import connected_components
@@ -66,6 +67,26 @@ def test_crowded_buckets_are_tiled_without_losing_a_link(spark, as_on_a_cluster)
     assert tuples(grouped, "doc_id", "component_id") == in_any_order((n, components[value]) for n, value in prints)
 
 
+def test_tiles_meet_for_every_pair_that_is_not_within_the_core(spark):
+    crowd = small_table(spark, [(7, value) for value in range(60)], "block bigint, fingerprint bigint")
+    stars = [*((value, 0) for value in range(1, 30)), *((value, 30) for value in range(31, 40))]
+    known = small_table(spark, stars, "fingerprint bigint, root bigint")
+    tiles = simhash.unsettled_tiles(crowd, known, tile_size=8).collect()
+    met = {(min(a, b), max(a, b)) for members, others in tiles for a in members for b in others if a != b}
+    assert met == {(one, other) for one, other in combinations(range(60), 2) if other >= 30}
+
+
+def test_a_large_group_of_near_copies_leaves_few_comparisons(spark):
+    chance = random.Random(0)
+    centre, weak_bits = chance.getrandbits(64), chance.sample(range(64), 24)
+    prints = {centre ^ sum(1 << bit for bit in weak_bits if chance.random() < 0.2) for _ in range(30_000)}
+    crowd = small_table(spark, [(7, signed(value)) for value in prints], "block bigint, fingerprint bigint")
+    tiles = simhash.unsettled_tiles(crowd, simhash.neighbour_components(crowd, 4), simhash.TILE_SIZE)
+    comparisons = tiles.agg(F.sum(F.size("members") * F.size("others"))).first()[0] or 0
+    assert len(prints) > 20_000
+    assert comparisons < 100 * len(prints)
+
+
 @pytest.mark.parametrize("fingerprints", [1_000, 10**9, 10**11])
 def test_close_fingerprints_share_a_key_at_any_corpus_size(fingerprints):
     masks, chance = simhash.block_masks(fingerprints, 4), random.Random(0)
