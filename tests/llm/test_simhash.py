@@ -2,6 +2,7 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -87,6 +88,25 @@ def test_a_large_group_of_near_copies_leaves_few_comparisons(spark):
     assert comparisons < 100 * len(prints)
 
 
+def test_a_crowd_at_the_default_tile_size_matches_brute_force(spark):
+    chance = random.Random(1)
+    centre, weak_bits = chance.getrandbits(64), chance.sample(range(64), 40)
+    drawn = {centre ^ sum(1 << bit for bit in weak_bits if chance.random() < 0.15) for _ in range(15_000)}
+    prints = np.array(sorted(drawn), np.uint64)
+    buckets = (np.unique_counts(prints.view(np.int64) & mask).counts for mask in simhash.block_masks(len(prints), 4))
+    assert max(map(max, buckets)) > 2 * simhash.TILE_SIZE
+
+    expected = np.arange(len(prints))
+    for value in prints:
+        reached = np.unique(expected[np.bitwise_count(prints ^ value) <= 4])
+        expected[np.isin(expected, reached[1:])] = reached[0]
+    assert len(set(expected)) > 100
+
+    table = small_table(spark, enumerate(prints.view(np.int64).tolist()), "doc_id bigint, fingerprint bigint")
+    grouped = simhash.group_fingerprints(table, max_distance=4)
+    assert tuples(grouped, "doc_id", "component_id") == in_any_order(enumerate(expected.tolist()))
+
+
 @pytest.mark.parametrize("fingerprints", [1_000, 10**9, 10**11])
 def test_close_fingerprints_share_a_key_at_any_corpus_size(fingerprints):
     masks, chance = simhash.block_masks(fingerprints, 4), random.Random(0)
