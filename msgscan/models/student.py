@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from msgscan.functions.vectors import constant_array
 from msgscan.models.forest import ForestModel, ForestSettings
-from msgscan.models.learning import training_rows, with_prediction
+from msgscan.models.learning import classify, training_rows, with_prediction
 from msgscan.operators.tfidf import Vocabulary
 from msgscan.sources import filesystem
 
 STUDENT_TERMS = 800
 _DECIMALS = 4
+# A linear learner keeps its rows sparse, and starts every task anew in each of its many passes.
+_ROWS_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -36,11 +38,14 @@ class StudentModel:
         """
         important = np.argsort(-teacher.forest.featureImportances.toArray(), kind="stable")[:terms]
         vocabulary = teacher.vocabulary.at_places(set(important.tolist()))
-        taught = teacher.settings.vectorize(teacher.settings.with_terms(teacher.score(traffic)), vocabulary)
+        documents = teacher.settings.with_terms(traffic).select("message_id", "terms", F.col("terms").alias("kept"))
+        scored = classify(teacher.forest, teacher.settings.vectorize(documents, teacher.vocabulary))
+        taught = teacher.settings.vectorize(scored.withColumnRenamed("kept", "terms"), vocabulary)
         both_ways = taught.withColumnRenamed("message_id", "row_id").withColumn("is_spam", F.explode(F.lit([0, 1])))
         belief = F.abs(1 - F.col("is_spam") - F.col("spam_probability")).alias("weight")
         learner = LogisticRegression(weightCol="weight", regParam=1e-5, standardization=False, maxIter=40)
-        fitted = learner.fit(training_rows(both_ways, 2 * traffic.count(), "features", belief))
+        prepared = training_rows(both_ways, 2 * traffic.count(), "features", belief, rows_per_task=_ROWS_PER_TASK)
+        fitted = learner.fit(prepared)
         coefficients = fitted.coefficients.toArray().round(_DECIMALS).tolist()
         return cls(teacher.settings, vocabulary, coefficients, round(fitted.intercept, _DECIMALS))
 

@@ -212,3 +212,9 @@ def test_recurrent_model_is_accurate_and_scores_every_message(spark, data_dir, t
     assert len({(texts[key], row["spam_probability"]) for key, row in rows.items()}) == len(set(texts.values()))
     saved = document(tmp_path, "sequence_model_results")["model_path"]
     assert by_key(jobs.sequence_model_scoring(spark, data_dir, epochs=0, model_path=saved), "message_id") == rows
+
+
+def test_a_learner_of_sparse_rows_can_ask_for_larger_tasks(spark):
+    rows = spark.range(200_000).selectExpr("id AS row_id", "int(id % 2) AS is_spam")
+    prepared = training_rows(rows, 200_000, rows_per_task=20_000)
+    assert (prepared.rdd.getNumPartitions(), prepared.count()) == (10, 200_000)
