@@ -64,3 +64,12 @@ def test_a_single_label_or_no_terms_give_a_constant_forest(spark, tmp_path, monk
     rows = [{"row_id": no, "message": "same" * label or None, "is_spam": label} for no in range(30)]
     folder = write_tables(tmp_path, labelled_messages=rows)
     assert set(scores(standard_model(spark, folder).score(read_examples(spark, folder)))) == {label}
+
+
+def test_the_parts_of_a_forest_vote_as_the_whole_does(spark, monkeypatch):
+    monkeypatch.setattr(sparse_rows, "MOST_UNPACKED_BYTES", 0)
+    made_up = [(no, int(no % 7 < 2 + 3 * (no % 2)), Vectors.dense([no % 2]), 1.0) for no in range(200)]
+    examples = spark.createDataFrame(made_up, ["row_id", "is_spam", "features", "weight"])
+    rows, learner = training_rows(examples, 200, "features", "weight"), ForestSettings(trees=5).learner()
+    first, rest = (np.array(scores(classify(part, rows))) for part in learner.fit_in_parts(rows, [0, 2, 5]))
+    assert (2 * first + 3 * rest) / 5 == pytest.approx(scores(classify(learner.fit(rows), rows)))
