@@ -8,6 +8,7 @@ import json
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pandas as pd
@@ -70,51 +71,60 @@ class RecurrentModel:
         # Rounding hides the last bits, which depend on the other rows of a matrix product.
         return with_prediction(rows, F.round(probability(token_ids(text_column)), 9))
 
-    def forward(self, sequences: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, list]:
-        """The probabilities, the mean states, and a record of each step. A step involves only the unfinished rows."""
+    def forward(self, sequences: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, tuple]:
+        """The probabilities, the mean states, and a record of all steps.
+
+        The tokens are laid out place by place, longest row first, so each step works on one slice of the states.
+        """
         embeddings, recurrence, readout, bias = _layers(self.weights)
         lengths = np.fromiter(map(len, sequences), int)
-        tokens, starts = np.concatenate(sequences).astype(int), lengths.cumsum() - lengths
-        states, summed = np.zeros((2, len(lengths), STATE_SIZE))
-        steps = []
-        for place in range(lengths.max()):
-            rows = np.flatnonzero(lengths > place)
-            read, before = tokens[starts[rows] + place], states[rows]
-            states[rows] = after = np.tanh(embeddings[read] + before @ recurrence)
-            summed[rows] += after
-            steps.append((rows, read, before, after))
-        means = summed / np.maximum(lengths, 1)[:, None]
-        return (1 + np.tanh((means @ readout + bias) / 2)) / 2, means, steps
+        widths = len(lengths) - np.bincount(lengths).cumsum()[:-1]
+        starts, places = widths.cumsum() - widths, np.repeat(np.arange(len(widths)), widths)
+        rows = np.argsort(-lengths, kind="stable")[np.arange(len(places)) - starts[places]]
+        read = np.concatenate(sequences).astype(int)[(lengths.cumsum() - lengths)[rows] + places]
+        states = embeddings.take(read, axis=0)
+        state = np.zeros((len(lengths), STATE_SIZE))
+        for start, width in zip(starts.tolist(), widths.tolist()):
+            inputs = states[start : start + width]
+            state = np.tanh(inputs + state[:width].dot(recurrence), out=inputs)
+        means = _sums_by(rows, states, len(lengths)) / np.maximum(lengths, 1)[:, None]
+        return (1 + np.tanh((means @ readout + bias) / 2)) / 2, means, (lengths, starts, widths, rows, read, states)
 
     def gradient(self, sequences: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
-        """The gradient of the mean log loss, by back-propagation through time."""
-        probabilities, means, steps = self.forward(sequences)
-        _, recurrence, readout, _ = _layers(self.weights)
-        gradient = np.zeros_like(self.weights)
-        d_embeddings, d_recurrence, d_readout, d_bias = _layers(gradient)
+        """The gradient of the mean log loss, for all weights."""
+        return np.bincount(*self.sparse_gradient(sequences, labels), len(self.weights))
 
+    def sparse_gradient(self, sequences: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The positions of the weights that the rows use, and the gradient there, by back-propagation through time."""
+        probabilities, means, (lengths, starts, widths, rows, read, states) = self.forward(sequences)
+        embeddings, recurrence, readout, _ = _layers(self.weights)
         errors = (probabilities - labels) / len(labels)
-        d_readout += errors @ means
-        d_bias += errors.sum()
-        from_mean = np.outer(errors / np.maximum(np.fromiter(map(len, sequences), int), 1), readout)
-        from_later = np.zeros_like(from_mean)
-        for rows, read, before, after in reversed(steps):
-            d_input = (from_mean[rows] + from_later[rows]) * (1 - after**2)
-            np.add.at(d_embeddings, read, d_input)
-            d_recurrence += before.T @ d_input
-            from_later[rows] = np.clip(d_input @ recurrence.T, -1, 1)
-        return gradient
+        d_inputs, slopes = np.outer((errors / np.maximum(lengths, 1))[rows], readout), 1 - states**2
+        from_later, backwards = np.zeros((0, STATE_SIZE)), recurrence.T.copy()
+        for start, width in zip(starts[::-1].tolist(), widths[::-1].tolist()):
+            d_input = d_inputs[start : start + width]
+            d_input[: len(from_later)] += from_later
+            d_input *= slopes[start : start + width]
+            from_later = np.minimum(np.maximum(d_input.dot(backwards), -1.0), 1.0)
+
+        later = np.arange(np.count_nonzero(lengths), len(rows))
+        d_recurrence = states[later - np.repeat(widths[:-1], widths[1:])].T @ d_inputs[later]
+        used, which = np.unique(read, return_inverse=True)
+        positions = np.append(_positions(used), np.arange(embeddings.size, len(self.weights)))
+        parts = _sums_by(which, d_inputs, len(used)), d_recurrence, errors @ means, errors.sum()
+        return positions, np.concatenate(parts, axis=None)
 
     def _after_epoch(self, rows: DataFrame, seed: int) -> "RecurrentModel":
         def improve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            local, squares, seen = self, np.full_like(self.weights, 1e-8), 0
+            local, squares, seen = RecurrentModel(self.weights.copy()), np.full_like(self.weights, 1e-8), 0
             for batch in batches:
                 shuffled = batch.sample(frac=1, random_state=seed)
+                sequences, labels = shuffled["token_ids"].to_numpy(), shuffled["label"].to_numpy()
                 for start in range(0, len(shuffled), _ROWS_PER_STEP):
-                    step = shuffled[start : start + _ROWS_PER_STEP]
-                    gradient = local.gradient(step["token_ids"].to_numpy(), step["label"].to_numpy())
-                    squares += gradient**2
-                    local = RecurrentModel(local.weights - _LEARNING_RATE * gradient / np.sqrt(squares))
+                    step = slice(start, start + _ROWS_PER_STEP)
+                    positions, gradient = local.sparse_gradient(sequences[step], labels[step])
+                    squares[positions] += gradient**2
+                    local.weights[positions] -= _LEARNING_RATE * gradient / np.sqrt(squares[positions])
                 seen += len(batch)
             yield pd.DataFrame({"seen": [seen], "weights": [local.weights]})
 
@@ -125,5 +135,14 @@ class RecurrentModel:
 
 def _layers(flat: np.ndarray) -> list[np.ndarray]:
     """Views of the embeddings, the recurrence, the readout and the bias in one flat array."""
-    ends = np.cumsum([math.prod(shape) for shape in _SHAPES])
-    return [layer.reshape(shape) for layer, shape in zip(np.split(flat, ends[:-1]), _SHAPES)]
+    ends = pairwise(accumulate(map(math.prod, _SHAPES), initial=0))
+    return [flat[start:end].reshape(shape) for (start, end), shape in zip(ends, _SHAPES)]
+
+
+def _positions(rows: np.ndarray) -> np.ndarray:
+    """Where the given rows of a matrix of states lie once it is flattened."""
+    return (rows[:, None] * STATE_SIZE + np.arange(STATE_SIZE)).ravel()
+
+
+def _sums_by(groups: np.ndarray, states: np.ndarray, group_count: int) -> np.ndarray:
+    return np.bincount(_positions(groups), states.ravel(), group_count * STATE_SIZE).reshape(-1, STATE_SIZE)

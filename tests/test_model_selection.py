@@ -214,6 +214,14 @@ def test_recurrent_model_is_accurate_and_scores_every_message(spark, data_dir, t
     assert by_key(jobs.sequence_model_scoring(spark, data_dir, epochs=0, model_path=saved), "message_id") == rows
 
 
+def test_a_recurrent_step_touches_only_the_embeddings_of_its_tokens():
+    model, labels = RecurrentModel.untrained(), np.array([1.0, 0.0])
+    shared = 16 * 16 + 16 + 1
+    positions, gradient = model.sparse_gradient([np.array([3, 5, 3]), np.array([5])], labels)
+    assert len(set(positions)) == np.count_nonzero(gradient) == 2 * 16 + shared
+    assert len(model.sparse_gradient([np.array([], int)] * 2, labels)[1]) == shared
+
+
 def test_a_learner_of_sparse_rows_can_ask_for_larger_tasks(spark):
     rows = spark.range(200_000).selectExpr("id AS row_id", "int(id % 2) AS is_spam")
     prepared = training_rows(rows, 200_000, rows_per_task=20_000)
