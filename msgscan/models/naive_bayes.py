@@ -34,9 +34,11 @@ class TokenOdds:
     def score(self, messages: DataFrame) -> DataFrame:
         """Each message's known tokens, log odds and prediction. Without a prior there are no rows."""
         occurrences = messages.select("message_id", F.explode_outer(text.tokens("message")).alias("token"))
+        # A token takes at least two characters and a gap, and a message without any still takes one row.
+        most_rows = messages.agg(stats.total(F.floor(F.length(text.or_empty("message")) / 3) + 1)).first()[0]
         log_odds = F.lit(self.prior).cast("double") + stats.total("evidence")
         return (
-            lookup_join(occurrences, self.tokens, "token", "message_id")
+            lookup_join(occurrences, self.tokens, "token", "message_id", most_rows)
             .groupBy("message_id")
             .agg(F.count("evidence").cast("int").alias("known_tokens"), log_odds.alias("log_odds"))
             .where(F.col("log_odds").isNotNull())

@@ -1,5 +1,6 @@
 """Looking values up for a large table whose keys are skewed."""
 
+import math
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -12,6 +13,7 @@ from msgscan.functions.stats import or_zero, total
 SALT = "_salt"
 _PIECES_PER_TASK = 4
 _BYTES_PER_FIELD = 16
+_MOST_ROWS_PER_TASK = 1_000_000
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -28,18 +30,26 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return limit > 0 and rows.agg(total(width)).first()[0] <= limit
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, row_id: str) -> DataFrame:
+def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, row_id: str, most_rows: int = 0) -> DataFrame:
     """Left-join `lookup`, which has one row per key: broadcast if it is measured to fit, else salted."""
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), key, "left")
-    return salted_join(facts, lookup, key, row_id)
+    return salted_join(facts, lookup, key, row_id, most_rows)
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, key: str, row_id: str) -> DataFrame:
-    """A shuffled left join in which a frequent key, null included, is split by `row_id` over many tasks."""
-    salting = Salting.measure(facts, key)
-    repeated = salting.repeat(lookup, key).hint("merge")
-    return salting.scatter(facts, key, row_id).join(repeated, [key, SALT], "left").drop(SALT)
+def salted_join(facts: DataFrame, lookup: DataFrame, key: str, row_id: str, most_rows: int = 0) -> DataFrame:
+    """A shuffled left join in which a frequent key, null included, is split by `row_id` over many tasks.
+
+    Spark sizes tasks by compressed bytes, which says little of the memory that sorting many narrow rows takes.
+    Given `most_rows`, an upper limit on the number of facts, the tasks grow in number instead of in size.
+    """
+    tasks = math.ceil(most_rows / _MOST_ROWS_PER_TASK)
+    salting = Salting.measure(facts, key, tasks)
+    scattered, repeated = salting.scatter(facts, key, row_id), salting.repeat(lookup, key)
+    if tasks > 1:
+        tasks = max(tasks, facts.sparkSession.sparkContext.defaultParallelism)
+        scattered, repeated = (side.repartition(tasks, key, SALT) for side in (scattered, repeated))
+    return scattered.join(repeated.hint("merge"), [key, SALT], "left").drop(SALT)
 
 
 @dataclass(frozen=True)
@@ -49,9 +59,9 @@ class Salting:
     hot_keys: DataFrame
 
     @classmethod
-    def measure(cls, facts: DataFrame, key: str) -> "Salting":
+    def measure(cls, facts: DataFrame, key: str, tasks: int = 0) -> "Salting":
         """Fewer than `pieces` keys can have more than a `1 / pieces` share, so the list is safe to broadcast."""
-        pieces = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _PIECES_PER_TASK
+        pieces = max(tasks, int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))) * _PIECES_PER_TASK
         sizes = facts.groupBy(F.col(key).alias("_hot_key")).count()
         salts = F.ceil(F.col("count") / sizes.agg(F.sum("count")).scalar() * pieces)
         return cls(sizes.select("_hot_key", salts.alias("_salts")).where(F.col("_salts") > 1))

@@ -63,3 +63,11 @@ def test_only_a_table_measured_below_the_limit_is_broadcast(spark):
     for limit, fits in {"-1": False, "8kb": False, "1m": True, "20000": True}.items():
         with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
             assert joins.fits_broadcast(wide) is fits
+
+
+def test_a_salted_join_gets_more_tasks_for_more_rows(facts, monkeypatch):
+    monkeypatch.setattr(joins, "_MOST_ROWS_PER_TASK", 150)
+    lookup = facts.where("id < 600").select("key", F.upper("key").alias("name")).distinct()
+    joined = joins.lookup_join(facts, lookup, "key", "id", most_rows=ROWS)
+    assert_same_rows(rows_of(joined), rows_of(facts.join(lookup, "key", "left")))
+    assert largest_task(joined) < 3 * 150
