@@ -1,12 +1,19 @@
 """Scoring batches of made-up messages, compared with MLlib's scoring of single rows."""
 
+from datetime import UTC, datetime
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassificationModel
 
 from msgscan.models.forest import ForestModel, ForestSettings
 from msgscan.models.learning import classify
-from tests.support import by_key
+from msgscan.models.registry import ModelRegistry
+from msgscan.plans import classifier
+from msgscan.sources.tables import read_examples
+from tests.support import by_key, write_tables
+
+NOON = datetime(2025, 1, 1, 12, tzinfo=UTC)
 
 
 @pytest.mark.parametrize("plain_words", [False, True])
@@ -22,3 +29,35 @@ def test_batches_get_exactly_the_probabilities_of_mllib(spark, monkeypatch, plai
     monkeypatch.setattr(RandomForestClassificationModel, "_transform", lambda *_: pytest.fail("Scored row by row"))
     assert by_key(model.score(rows), "row_id") == expected
     assert len({row["spam_probability"] for row in expected.values()}) > 50
+
+
+@pytest.fixture(scope="module")
+def tables(spark, tmp_path_factory) -> str:
+    """Made-up messages that one word tells apart, with a small saved model beside them."""
+    rows = [{"row_id": no, "message": ("hello", "prize")[no % 2], "is_spam": no % 2} for no in range(40)]
+    folder = write_tables(
+        tmp_path_factory.mktemp("votes"),
+        labelled_messages=rows,
+        user_feedback=[{"feedback_id": no, "message": rows[no]["message"], "user_label": no % 2} for no in range(6)],
+        relay_messages=[
+            {"message_id": no, "message": rows[no]["message"], "sent_at": NOON, "queued_at": NOON} for no in range(6)
+        ],
+        filter_rules=[{"rule_id": 1, "kind": "keyword", "rule_text": "prize", "weight": 0.5}],
+        sender_blacklist=[],
+    )
+    registry = ModelRegistry(spark, f"{folder}/model")
+    model = ForestModel.fit(read_examples(spark, folder), ForestSettings(trees=3))
+    registry.activate(registry.register(model, "small forest"))
+    return folder
+
+
+@pytest.fixture
+def arrays_only(monkeypatch):
+    monkeypatch.setattr(RandomForestClassificationModel, "load", lambda *_: pytest.fail("The trees were rebuilt"))
+    monkeypatch.setattr(RandomForestClassificationModel, "_transform", lambda *_: pytest.fail("Scored row by row"))
+
+
+@pytest.mark.usefixtures("arrays_only")
+def test_evaluation_scores_from_the_saved_nodes(spark, tables, tmp_path):
+    row = classifier.evaluate_classifier(spark, tables, tmp_path, f"{tables}/model").first()
+    assert (row.tp, row.fp, row.fn, row.tn) == (3, 0, 0, 3)
