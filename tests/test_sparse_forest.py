@@ -73,3 +73,16 @@ def test_the_parts_of_a_forest_vote_as_the_whole_does(spark, monkeypatch):
     rows, learner = training_rows(examples, 200, "features", "weight"), ForestSettings(trees=5).learner()
     first, rest = (np.array(scores(classify(part, rows))) for part in learner.fit_in_parts(rows, [0, 2, 5]))
     assert (2 * first + 3 * rest) / 5 == pytest.approx(scores(classify(learner.fit(rows), rows)))
+
+
+def test_bin_borders_are_added_up_in_few_tasks_however_small_the_partitions(spark):
+    made_up = [(Vectors.sparse(2, [0], [no % 3 + 1]),) for no in range(90)]
+    rows = spark.createDataFrame(made_up, ["features"]).repartition(40).localCheckpoint()
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "bin borders")
+    try:
+        assert sparse_rows.thresholds(rows, 4).tolist() == [[0.5, 1.5, 2.5], [np.inf] * 3]
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    stages = [stage for job in tracker.getJobIdsForGroup("bin borders") for stage in tracker.getJobInfo(job).stageIds]
+    assert max(found.numTasks for found in map(tracker.getStageInfo, stages) if found) < 40
