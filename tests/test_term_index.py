@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from msgscan.operators.tfidf import Vocabulary, with_word_pairs
+from msgscan.operators.tokens import term_counts
 
 MESSAGES = ["win win win a prize", "a prize", None, "", "Café 인증 코드 인증 코드", "prize a", "unknown"]
 
@@ -23,3 +24,11 @@ def test_vectors_hold_the_term_weights_without_a_detour_through_json(spark, caps
     vectors.explain()
     plan = capsys.readouterr().out
     assert "json" not in plan.lower() and plan.count("ArrowEvalPython") == 1
+
+
+def test_terms_are_listed_twice_only_for_documents_with_repeats(spark, monkeypatch):
+    documents = spark.createDataFrame([(["a", "b", "c"],), (["a", "a"],), ([],), (None,)], "terms array<string>")
+    listed, frame, group = [], type(documents), type(documents).groupBy
+    monkeypatch.setattr(frame, "groupBy", lambda rows, *keys: listed.append(rows.count()) or group(rows, *keys))
+    assert sorted(term_counts(documents).collect()) == [("a", 3, 2), ("b", 1, 1), ("c", 1, 1)]
+    assert listed == [6]
