@@ -62,9 +62,9 @@ def report_classifier(
 ) -> DataFrame:
     """Learn spam against non-spam from the reports' human classes, and report the quality and the top words."""
     output = OutputFolder(spark, "report_classifier", output_dir)
-    reports = reported.with_features(spread(read_table(spark, data_dir, "spam_reports", REQUIRED_REPORT_COLUMNS)))
+    reports = reported.with_features(read_table(spark, data_dir, "spam_reports", REQUIRED_REPORT_COLUMNS))
     examples = reports.select(F.col("seq_no").alias("row_id"), "is_spam", F.col("content").alias("message"))
-    examples = sampling.split(examples, "row_id", test_size=test_size, validation_size=0, seed=seed)
+    examples = spread(sampling.split(examples, "row_id", test_size=test_size, validation_size=0, seed=seed))
     settings = ForestSettings(min_split=2, balanced=False, plain_words=True, seed=seed)
     model = ForestModel.fit(part(examples, "train"), settings)
     scored = model.score(examples).select(F.col("row_id").alias("seq_no"), "is_spam", "split", "prediction")
