@@ -9,7 +9,7 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from msgscan.models.forest import ForestModel, ForestSettings
 from msgscan.models.learning import classify
 from msgscan.models.registry import ModelRegistry
-from msgscan.plans import classifier
+from msgscan.plans import classifier, screening
 from msgscan.sources.tables import read_examples
 from tests.support import by_key, write_tables
 
@@ -61,3 +61,9 @@ def arrays_only(monkeypatch):
 def test_evaluation_scores_from_the_saved_nodes(spark, tables, tmp_path):
     row = classifier.evaluate_classifier(spark, tables, tmp_path, f"{tables}/model").first()
     assert (row.tp, row.fp, row.fn, row.tn) == (3, 0, 0, 3)
+
+
+@pytest.mark.usefixtures("arrays_only")
+def test_hybrid_screening_scores_from_the_saved_nodes(spark, tables, tmp_path):
+    rows = screening.screen_messages_hybrid(spark, tables, tmp_path, f"{tables}/model").orderBy("message_id").collect()
+    assert [(row.keyword_score, row.model_score > 0.5) for row in rows] == [(0, False), (0.5, True)] * 3
