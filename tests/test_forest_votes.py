@@ -9,7 +9,7 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from msgscan.models.forest import ForestModel, ForestSettings
 from msgscan.models.learning import classify
 from msgscan.models.registry import ModelRegistry
-from msgscan.plans import classifier, screening
+from msgscan.plans import classifier, screening, streams
 from msgscan.sources.tables import read_examples
 from tests.support import by_key, write_tables
 
@@ -67,3 +67,9 @@ def test_evaluation_scores_from_the_saved_nodes(spark, tables, tmp_path):
 def test_hybrid_screening_scores_from_the_saved_nodes(spark, tables, tmp_path):
     rows = screening.screen_messages_hybrid(spark, tables, tmp_path, f"{tables}/model").orderBy("message_id").collect()
     assert [(row.keyword_score, row.model_score > 0.5) for row in rows] == [(0, False), (0.5, True)] * 3
+
+
+@pytest.mark.usefixtures("arrays_only")
+def test_a_stream_is_scored_from_the_saved_nodes(spark, tables, tmp_path):
+    rows = streams.stream_model_scoring(spark, tables, tmp_path, f"{tables}/model").orderBy("message_id").collect()
+    assert [(row.prediction, row.model_version) for row in rows] == [(0, 1), (1, 1)] * 3
