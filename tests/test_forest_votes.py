@@ -73,3 +73,10 @@ def test_hybrid_screening_scores_from_the_saved_nodes(spark, tables, tmp_path):
 def test_a_stream_is_scored_from_the_saved_nodes(spark, tables, tmp_path):
     rows = streams.stream_model_scoring(spark, tables, tmp_path, f"{tables}/model").orderBy("message_id").collect()
     assert [(row.prediction, row.model_version) for row in rows] == [(0, 1), (1, 1)] * 3
+
+
+@pytest.mark.usefixtures("arrays_only")
+def test_a_mode_run_scores_from_the_saved_nodes(spark, tables, tmp_path):
+    runs = [("predict", {}), ("predict", {"model_path": f"{tables}/model"})]
+    history = classifier.mode_runs(spark, tables, tmp_path, runs).orderBy("run_no").collect()
+    assert [(run.status, run.rows_used) for run in history] == [("failed", None), ("ok", 40)]
