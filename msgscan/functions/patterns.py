@@ -21,6 +21,9 @@ _LEADING_FLAGS = re.compile(r"(?:\(\?[imsuU]+\))*")
 _BACK_REFERENCE_OR_FLAG = re.compile(r"\\[1-9k]|\(\?[-a-zA-Z]")
 # A group repeated more than nine times, a bound in the thousands, or comment mode, which can hide either.
 _RECURSIVE_REPEAT = re.compile(r"(?:\)|\\[RX])(?:[*+]|\{(?!\d(?:,\d)?\}))|,\d{4,}\}|\(\?[a-zA-Z]*x")
+# Flags, and escapes that take in the characters after them: with these, a character may not stand for itself.
+_CHANGES_LITERALS = re.compile(r"\\[0-9ckNQ]|\(\?[-a-zA-Z]")
+_LITERAL = re.compile(r"[^\\.^$|?*+()\[\]{}\ufffd]|\\[ -/:-@\[-`{-~]")
 _MATCH_BORDER = f"<{uuid.uuid4().hex}>"
 
 
@@ -64,6 +67,24 @@ def may_overflow(pattern: str) -> bool:
     return bool(_RECURSIVE_REPEAT.search(pattern))
 
 
+def required_text(pattern: str) -> str:
+    """The longest stretch of plain characters that every match is sure to hold; empty if none is known."""
+    elements = _ELEMENT.findall(pattern)
+    if "[" in elements or _CHANGES_LITERALS.search(pattern):
+        return ""
+    stretches, depth, in_bounds = [""], 0, False
+    for element, following in zip(elements, [*elements[1:], ""]):
+        depth += (element == "(") - (element == ")")
+        in_bounds = element == "{" or (in_bounds and element != "}")
+        if element == "|" and not depth:
+            return ""
+        if depth or in_bounds or following in ("?", "*", "+", "{") or not _LITERAL.fullmatch(element):
+            stretches.append("")
+        else:
+            stretches[-1] += element[-1]
+    return max(stretches, key=lambda stretch: len(stretch.encode()))
+
+
 def all_matches(text: Column, pattern: str) -> Column:
     """The non-overlapping matches from left to right; null for a null text, or one that overflows the stack."""
     pattern = without_needless_groups(pattern)
@@ -78,4 +99,8 @@ def all_matches(text: Column, pattern: str) -> Column:
 def occurs(text: Column, pattern: str) -> Column:
     """Whether the pattern matches somewhere; null for a null text, or one that overflows the stack."""
     plain = without_needless_groups(pattern)
-    return F.array_size(all_matches(text, pattern)) > 0 if may_overflow(plain) else text.rlike(plain)
+    if may_overflow(plain):
+        return F.array_size(all_matches(text, pattern)) > 0
+    # Looking for plain bytes costs a fraction of a match, and settles most texts.
+    required = required_text(pattern)
+    return text.contains(required) & text.rlike(plain) if required else text.rlike(plain)

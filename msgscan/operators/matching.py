@@ -97,14 +97,16 @@ def _keyword_places(text: Column, places: dict[str, list[int]]) -> Column:
     """The places of the keywords that the text holds, ignoring case."""
     if not places:
         return F.array().cast("array<int>")
+    # The automaton tries a node's branches one by one. Over UTF-8 bytes they are few, over Hangul syllables hundreds.
     automaton = ahocorasick.Automaton()
     for keyword, own in places.items():
-        automaton.add_word(keyword, own)
+        automaton.add_word(keyword.encode().decode("latin-1"), own)
     automaton.make_automaton()
 
     @F.arrow_udf("array<int>")
     def search(lowered: pa.Array) -> pa.Array:
-        found = ({place for _, own in automaton.iter(one or "") for place in own} for one in lowered.to_pylist())
+        texts = lowered.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False)
+        found = ({place for _, own in automaton.iter(one.decode("latin-1")) for place in own} for one in texts)
         return pa.array(map(list, found), pa.list_(pa.int32()))
 
     # Marked so that the optimiser doesn't copy the search into every filter on its result.

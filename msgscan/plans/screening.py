@@ -10,7 +10,7 @@ from msgscan.functions import stats
 from msgscan.models.registry import ModelRegistry
 from msgscan.operators import blacklist, matching, rules, screening
 from msgscan.plans.common import report_unchecked, reviewed, serving_registry, validated
-from msgscan.session import materialize
+from msgscan.session import in_even_tasks, materialize
 from msgscan.sources.outputs import OutputFolder
 from msgscan.sources.stored import StoredTable
 from msgscan.sources.tables import SCHEMAS, read_table, read_traffic, small_table
@@ -20,7 +20,9 @@ def _log_new_messages(output: OutputFolder, data_dir: str, decide: Callable[[Dat
     """Decide on the messages that the output folder's detection log lacks, and return the whole log."""
     log = StoredTable(output.spark, output.path("detection_log"), screening.LOG_SCHEMA)
     messages = read_traffic(output.spark, data_dir, *screening.MESSAGE_COLUMNS)
-    log.append(decide(messages.join(log.read(), "message_id", "left_anti") if log.exists() else messages))
+    new = messages.join(log.read(), "message_id", "left_anti") if log.exists() else messages
+    deliveries = read_table(output.spark, data_dir, "relay_messages").count()
+    log.append(decide(in_even_tasks(new, "message_id", deliveries)))
     return reviewed(log.read(), output)
 
 
